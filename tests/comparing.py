@@ -1,11 +1,14 @@
 """Comparing results as unordered collections of rows, with each other and with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TABLES = (
     "claims",
@@ -38,6 +41,19 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the result's rows that its busiest task produces."""
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Doubles may differ in their last digits; everything else must be equal."""
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
