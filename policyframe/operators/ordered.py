@@ -42,7 +42,7 @@ def scan_in_order(
         window = Window.partitionBy(*group).orderBy(direction(order))
         return rows.withColumns(_window_columns(window, sums, neighbours))
 
-    window = Window.partitionBy(*group, SLICE).orderBy(F.desc(_OPENER), direction(order))
+    window = Window.partitionBy(SLICE, *group).orderBy(F.desc(_OPENER), direction(order))
     columns = _window_columns(window, sums, neighbours)
     for name in (f"{name}_total" for name in sums):
         columns[name] = F.coalesce(F.first(name).over(_whole(window)), columns[name])

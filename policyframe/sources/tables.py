@@ -34,8 +34,8 @@ class ParquetFolder:
 
 def prepare_claims(stored: DataFrame) -> DataFrame:
     """Check that the needed columns are there, in any case, and add ``net_claim``. No value is changed."""
-    names = [name.lower() if name.lower() in CLAIM_COLUMNS else name for name in stored.columns]
-    claims = require_columns(stored.toDF(*names), REQUIRED_CLAIM_COLUMNS, "claims")
+    respelled = {name: name.lower() for name in stored.columns if name.lower() in CLAIM_COLUMNS and not name.islower()}
+    claims = require_columns(stored.withColumnsRenamed(respelled), REQUIRED_CLAIM_COLUMNS, "claims")
     return claims.withColumn("net_claim", net_claim())
 
 
