@@ -13,7 +13,7 @@ from policyframe.sources.schemas import require_columns
 def join_sizes(
     claims: DataFrame, rates: DataFrame, handlers: DataFrame, handler_key: str = "policy_type"
 ) -> DataFrame:
-    """The number of rows in each join of the join section."""
+    """The number of rows in each join of the join section; null for a self join too large for a bigint."""
 
     def rows_per_key(lookup: DataFrame, key: str, name: str) -> DataFrame:
         return lookup.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
@@ -29,7 +29,8 @@ def join_sizes(
         "type_summary": "claims",
     }
     sizes = counts.selectExpr(*(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in products.items()))
-    self_match = matching_groups(claims).selectExpr("'self_match'", "coalesce(sum(pair_count), 0)")
+    pairs = F.col("claim_count").cast("decimal(19, 0)") * F.col("claim_count")
+    self_match = matching_groups(claims).agg(F.lit("self_match"), F.zeroifnull(F.sum(pairs)).try_cast("long"))
     return sizes.unpivot([], None, "join_name", "row_count").union(self_match)
 
 

@@ -11,13 +11,14 @@ from policyframe.functions.money import total
 from policyframe.functions.scoring import is_high_risk
 from policyframe.operators.joins import join_lookup
 from policyframe.operators.selection import top_per_group
+from policyframe.workspace import materialize
 
 
 def assign_handlers(claims: DataFrame, policy_handlers: DataFrame, type_handlers: DataFrame) -> DataFrame:
     """The claims with a ``handler_name``, once for each of their handlers."""
 
     def named(handlers: DataFrame, key: str) -> DataFrame:
-        return handlers.select(key, "handler_name").dropna().distinct()
+        return materialize(handlers.select(key, "handler_name").dropna().distinct(), "handlers")
 
     by_policy = join_lookup(claims, named(policy_handlers, "policy_id"), ["policy_id"])
     unassigned = by_policy.withColumn("_open_type", F.when(F.isnull("handler_name"), F.col("policy_type")))

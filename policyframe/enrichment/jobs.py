@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.enrichment import audit, handlers, joins, ledger
 from policyframe.enrichment.lookups import list_entries, read_handlers, read_rates, read_statuses
+from policyframe.operators.sizes import use_all_cores
 from policyframe.sinks.parquet import export, export_by_value
 from policyframe.sources.tables import read_claims
 from policyframe.workspace import new_folder
@@ -51,9 +52,8 @@ def matching_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_export_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export enriched claims with a subfolder per policy type; status rows match on both status and type."""
-    enriched = joins.enrich(
-        read_claims(spark, data_dir), *_read_lookups(spark, data_dir), status_keys=["claim_status", "policy_type"]
-    )
+    claims = use_all_cores(read_claims(spark, data_dir))
+    enriched = joins.enrich(claims, *_read_lookups(spark, data_dir), status_keys=["claim_status", "policy_type"])
     path = f"{output_dir or new_folder(spark, 'export')}/joined_by_type"
     return export_by_value(enriched, path, "policy_type")
 

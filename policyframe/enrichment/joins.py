@@ -13,6 +13,7 @@ from policyframe.functions.money import mean, total
 from policyframe.functions.names import unique_names
 from policyframe.operators.joins import join_lookup, join_summary
 from policyframe.sources.schemas import require_columns
+from policyframe.workspace import materialize
 
 
 def attach(
@@ -69,17 +70,19 @@ def with_type_summary(claims: DataFrame) -> DataFrame:
         .groupBy("policy_type")
         .agg(total("net_claim").alias("total_net_claim"), mean("claim_amount").alias("avg_claim"))
     )
-    return join_summary(claims.select("policy_type", "claim_amount"), summary, ["policy_type"])
+    amounts = claims.select("policy_type", "claim_amount")
+    return join_summary(amounts, materialize(summary, "type-summary"), ["policy_type"])
 
 
 def matching_groups(claims: DataFrame) -> DataFrame:
     """The claims' join with themselves on type and amount, counted per key instead of written out.
 
     Every claim of a group matches every other in both orders, and itself: n claims make n² pairs.
+    Beyond three billion claims in a group that no longer fits a bigint, and ``pair_count`` is null.
     """
     size = F.count("*")
     return (
         claims.where("policy_type IS NOT NULL AND claim_amount IS NOT NULL")
         .groupBy("policy_type", "claim_amount")
-        .agg(size.alias("claim_count"), (size * size).alias("pair_count"))
+        .agg(size.alias("claim_count"), F.try_multiply(size, size).alias("pair_count"))
     )

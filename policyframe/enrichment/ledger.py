@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame
 from policyframe.operators.pivot import pivot_cells, pivot_sums
 from policyframe.sources.schemas import require_columns
 
+PIVOT_COLUMNS = ("policy_type", "amount")
 
-def status_pivot(statuses: DataFrame) -> DataFrame:
-    """One row per policy type and one column per status found, holding the booked total or 0."""
-    require_columns(statuses, ["policy_type", "claim_status", "amount"], "status")
-    return pivot_sums(statuses, "policy_type", "claim_status", "amount")
+
+def status_pivot(statuses: DataFrame, status_key: str = "claim_status") -> DataFrame:
+    """One row per policy type and one column per value of ``status_key``, holding the booked total or 0."""
+    require_columns(statuses, [*PIVOT_COLUMNS, status_key], "status")
+    booked = statuses.select(*PIVOT_COLUMNS, statuses[status_key].alias("claim_status"))
+    return pivot_sums(booked, "policy_type", "claim_status", "amount")
 
 
 def status_cells(pivot: DataFrame) -> DataFrame:

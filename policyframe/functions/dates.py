@@ -19,7 +19,7 @@ def month_number(time: str) -> Column:
 def epoch_micros(time: str) -> Column:
     """Microseconds on the clock since the start of 1970."""
     elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("long")
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def days(count: int) -> Column:

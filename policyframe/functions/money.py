@@ -38,13 +38,13 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
-def amount_slice(amount: Column) -> Column:
+def amount_slice(amount: Column, fineness: int = 1) -> Column:
     """The number of the narrow band that an amount falls into; never smaller for a greater amount.
 
     Bands are narrowest where claims are dense, and none holds more than a million different amounts
     in cents. They depend on nothing but the amount, so no pass over the data is needed to find them.
-    Nulls get the lowest band.
+    Nulls get the lowest band. A greater ``fineness`` makes bands that many times narrower.
     """
     value = amount.cast("double")
-    relative = F.rint(F.signum(value) * F.log1p(F.abs(value)) * SLICES_PER_LOG_UNIT)
+    relative = F.rint(F.signum(value) * F.log1p(F.abs(value)) * (SLICES_PER_LOG_UNIT * fineness))
     return F.coalesce(relative + F.rint(value / WIDEST_SLICE), F.lit(float("-inf")))

@@ -12,8 +12,11 @@ ANONYMOUS_NAME = r"(?i)\A *+(unknown)? *+\z"
 
 def customer_key() -> Column:
     """``customer_name`` without surplus spaces and with A to Z lowered; all other characters stay."""
-    squeezed = F.regexp_replace(F.trim("customer_name"), " {2,}", " ")
-    return F.translate(squeezed, string.ascii_uppercase, string.ascii_lowercase)
+    name = F.trim("customer_name")
+    squeezed = F.when(name.contains("  "), F.regexp_replace(name, " {2,}", " ")).otherwise(name)
+    # ``lower`` is much faster than ``translate``, but would also lower accented letters.
+    lowered = F.translate(squeezed, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(name) == F.length(name), F.lower(squeezed)).otherwise(lowered)
 
 
 def names_a_customer() -> Column:

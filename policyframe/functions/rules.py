@@ -70,5 +70,5 @@ def passes_all(rules: Iterable[Rule]) -> Column:
 
 
 def failed_rules(rules: Iterable[Rule]) -> Column:
-    """The names of the rules that the claim fails, as an array."""
-    return F.array_compact(F.array(*(F.when(rule.fails, rule.name) for rule in rules)))
+    """The names of the rules that the claim fails, as an array. ``array_compact`` would leave generated code."""
+    return F.array_remove(F.array(*(F.when(rule.fails, rule.name).otherwise("") for rule in rules)), "")

@@ -3,10 +3,13 @@
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 Grade = str | float
@@ -35,6 +38,7 @@ class PythonRule:
     """A caller's function of one claim, for scores that a ``Scale`` cannot express.
 
     It gets the ``inputs`` columns as arguments: None for null, and ``Decimal`` for money.
+    It returns a value of ``result_type``, or None.
     """
 
     function: Callable[..., Any]
@@ -43,7 +47,21 @@ class PythonRule:
 
     def column(self) -> Column:
         """The function's result. Only the input columns travel to Python, in Arrow batches."""
-        return F.udf(self.function, self.result_type, useArrow=True)(*self.inputs)
+        declared = DataType.fromDDL(self.result_type) if isinstance(self.result_type, str) else self.result_type
+        function, arrow_type = self.function, to_arrow_type(declared)
+
+        # Both are nested, so that they are shipped by value and executors need not have the library installed.
+        def python_values(values: pa.Array) -> list:
+            if not pa.types.is_decimal(values.type):
+                return values.to_pylist()
+            # Going through text is several times faster than Arrow's own conversion, and as exact.
+            texts = values.cast(pa.string()).to_numpy(zero_copy_only=False)
+            return [None if text is None else Decimal(text) for text in texts]
+
+        def score_batch(*batch: pa.Array) -> pa.Array:
+            return pa.array(list(map(function, *map(python_values, batch))), arrow_type)
+
+        return F.arrow_udf(score_batch, declared)(*self.inputs)
 
 
 # The limits and grades of the three standard scales.

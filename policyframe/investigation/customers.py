@@ -34,13 +34,15 @@ def linked_policies(claims: DataFrame) -> DataFrame:
     holdings = materialize(claims.where("policy_id IS NOT NULL").select("policy_id", holder).distinct(), "holdings")
     named = holdings.where("customer IS NOT NULL")
     portfolios = named.groupBy("customer").agg(F.min("policy_id").alias("label"), F.count("*").alias("policies"))
-    memberships = join_summary(named, portfolios.where("policies > 1"), ["customer"], "inner")
+    portfolios = materialize(portfolios.where("policies > 1").drop("policies"), "portfolios")
+    memberships = join_summary(named, portfolios, ["customer"], "inner")
 
     merged = merge_overlapping_sets(memberships.select(F.col("policy_id").alias("member"), "label"))
     labelled = materialize(merged.withColumnRenamed("member", "policy_id"), "linked-policies")
     groups = labelled.groupBy("label").agg(F.min("policy_id").alias("group_id"), F.count("*").alias("group_size"))
-    linked = join_summary(labelled, groups, ["label"])
-    return join_summary(holdings.select("policy_id").distinct(), linked, ["policy_id"]).select(
+    linked = join_summary(labelled, materialize(groups, "policy-groups"), ["label"])
+    policies = holdings.select("policy_id").distinct()
+    return policies.join(linked, "policy_id", "left").select(
         "policy_id",
         F.coalesce("group_id", "policy_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -60,5 +60,5 @@ def _reports_on_several_policies(claims: DataFrame) -> DataFrame:
     reports = claims.select(*SAME_LOSS, "policy_id", "reported_at").dropna()
     reports = reports.where(~F.col("customer_name").isin(*PLACEHOLDER_NAMES))
     losses = reports.groupBy(*SAME_LOSS).agg((F.min("policy_id") < F.max("policy_id")).alias("shared"))
-    shared = join_summary(reports, losses.where("shared").drop("shared"), SAME_LOSS, "left_semi")
-    return materialize(shared.distinct(), "shared-losses")
+    shared = materialize(losses.where("shared").drop("shared"), "shared-losses")
+    return materialize(join_summary(reports, shared, SAME_LOSS, "left_semi").distinct(), "shared-loss-reports")

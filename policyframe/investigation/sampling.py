@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.operators.selection import rows_at_places
+from policyframe.operators.narrowing import rows_at_places
 
 
 def sample_by_type(claims: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:

@@ -79,5 +79,5 @@ def unusual_claims(claims: DataFrame, least_score: float = UNUSUAL_SCORE) -> Dat
     """All clean claims that reach ``least_score``, with an ``anomaly_rank`` of 1 for the most unusual."""
     unusual = materialize(score_claims(claims).where(F.col("anomaly_score") >= least_score), "unusual-claims")
     ranks = ties_descending(unusual.withColumn("book", F.lit(0)), ["book"], "anomaly_score")
-    ranks = ranks.selectExpr("anomaly_score", "tie_rows_before + 1 AS anomaly_rank")
+    ranks = materialize(ranks.selectExpr("anomaly_score", "tie_rows_before + 1 AS anomaly_rank"), "anomaly-ranks")
     return join_summary(unusual, ranks, ["anomaly_score"]).select("anomaly_rank", *unusual.columns)

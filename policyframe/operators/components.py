@@ -31,7 +31,8 @@ def merge_overlapping_sets(
     extremes = memberships.groupBy("member").agg(F.min("label").alias("least"), F.max("label").alias("most"))
     chosen = extremes.select("member", F.col("least").alias("label"))
 
-    shared = join_summary(memberships, extremes.where("least < most"), ["member"], "inner")
+    in_several = materialize(extremes.where("least < most").drop("most"), "shared-members")
+    shared = join_summary(memberships, in_several, ["member"], "inner")
     overlaps = materialize(shared.where("least < label").select("least", "label").distinct(), "overlaps")
     tasks = math.ceil(overlaps.count() / overlaps_per_task)
     if tasks == 0:
@@ -40,7 +41,7 @@ def merge_overlapping_sets(
     merged = _merge_within_tasks(overlaps, tasks, seed=level)
     if tasks > 1:
         merged = merge_overlapping_sets(merged, overlaps_per_task, level + 1)
-    relabelled = join_summary(chosen, merged.toDF("label", "merged_label"), ["label"])
+    relabelled = join_summary(chosen, materialize(merged.toDF("label", "merged_label"), "merged-sets"), ["label"])
     return relabelled.select("member", F.coalesce("merged_label", "label").alias("label"))
 
 

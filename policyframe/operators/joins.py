@@ -1,6 +1,6 @@
 """Equi-joins of a large, skewed table with a second table of any size.
 
-A second table that is known to be small is broadcast, and the large one is never shuffled.
+A second table that is measured to be small is broadcast, and the large one is never shuffled.
 Any other is joined by shuffle, with the hot keys salted over many tasks.
 """
 
@@ -10,21 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.names import column
+from policyframe.operators.sizes import fits_broadcast
 from policyframe.operators.skew import hot_key_pieces, hot_values, salt
-from policyframe.workspace import materialize
 
 _FACT_SALT, _LOOKUP_SALT, _MATCHED = "_fact_salt", "_lookup_salt", "_matched"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` put it within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    A table of unknown size, such as a live database table, never fits.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Left or inner join with a table in which keys may repeat. Null keys match nothing.
 
@@ -36,39 +27,46 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return _join(facts, F.broadcast(lookup), keys, how)
     if facts.isStreaming:
         # A stream cannot be sampled in advance; the size limit of its batches bounds the tasks instead.
-        return _join(facts, lookup, keys, how)
+        return _join(facts, lookup.hint("merge"), keys, how)
 
     lookup = lookup.dropna(subset=list(keys))
     fingerprint = _key_fingerprint(facts, lookup, keys)
     hot_facts, hot_lookups = hot_values(facts, fingerprint), hot_values(lookup, fingerprint)
-    facts, lookup = _scatter_and_copy(facts, lookup, fingerprint.isin(hot_facts), _FACT_SALT)
-    lookup, facts = _scatter_and_copy(lookup, facts, fingerprint.isin(hot_lookups), _LOOKUP_SALT)
-    joined = _join(facts, lookup.withColumn(_MATCHED, F.lit(True)), [*keys, _FACT_SALT, _LOOKUP_SALT], how)
+    if hot_facts:
+        facts, lookup = _scatter_and_copy(facts, lookup, fingerprint.isin(hot_facts), _FACT_SALT)
+        keys = [*keys, _FACT_SALT]
+    if not hot_lookups:
+        return _join(facts, lookup.hint("merge"), keys, how).drop(_FACT_SALT)
+
+    copied = fingerprint.isin(hot_lookups)
+    lookup, facts = _scatter_and_copy(lookup.withColumn(_MATCHED, F.lit(True)), facts, copied, _LOOKUP_SALT)
+    joined = _join(facts, lookup.hint("merge"), [*keys, _LOOKUP_SALT], how)
     # A copied fact has matches in some pieces, so copies that met an empty piece are not unmatched rows.
-    wanted = F.col(_MATCHED) | ~fingerprint.isin(hot_lookups)
-    return joined.where(wanted).drop(_FACT_SALT, _LOOKUP_SALT, _MATCHED)
+    return joined.where(F.col(_MATCHED) | ~copied).drop(_FACT_SALT, _LOOKUP_SALT, _MATCHED)
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Left, inner, semi or anti join with a table of one row per key. As in a group, null matches null.
 
-    A summary of a large table has no known size until it is computed. It is written out first, so
-    that it can be broadcast if it turns out to be small.
+    The size of an aggregate is not known until it is computed, so ``materialize`` it first: only a
+    stored summary can be found small enough to broadcast.
     """
-    if not fits_broadcast(summary):
-        summary = materialize(summary, "summary")
     if fits_broadcast(summary):
         return _join(facts, F.broadcast(summary), keys, how, match_nulls=True)
 
     fingerprint = _key_fingerprint(facts, summary, keys)
-    hot = fingerprint.isin(hot_values(facts, fingerprint))
-    facts, summary = _scatter_and_copy(facts, summary, hot, _FACT_SALT)
-    return _join(facts, summary, [*keys, _FACT_SALT], how, match_nulls=True).drop(_FACT_SALT)
+    if hot := hot_values(facts, fingerprint):
+        facts, summary = _scatter_and_copy(facts, summary, fingerprint.isin(hot), _FACT_SALT)
+        keys = [*keys, _FACT_SALT]
+    return _join(facts, summary.hint("merge"), keys, how, match_nulls=True).drop(_FACT_SALT)
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Left or inner join of two tables with one row per key, so that no key is hot. Null matches null."""
+    return _join(left, right, keys, how, match_nulls=True)
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
-) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False) -> DataFrame:
     partners = {key: f"_partner_{number}" for number, key in enumerate(keys)}
     pairs = [(column(key), F.col(partner)) for key, partner in partners.items()]
     condition = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
@@ -82,9 +80,7 @@ def _key_fingerprint(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return F.xxhash64(*(key.cast(field.dataType) for key, field in zip(columns, common, strict=True)))
 
 
-def _scatter_and_copy(
-    scattered: DataFrame, copied: DataFrame, hot: Column, piece: str
-) -> tuple[DataFrame, DataFrame]:
+def _scatter_and_copy(scattered: DataFrame, copied: DataFrame, hot: Column, piece: str) -> tuple[DataFrame, DataFrame]:
     """Put each hot row of the first table in one piece, and each hot row of the second in all pieces."""
     last_piece = F.when(hot, hot_key_pieces(scattered.sparkSession) - 1).otherwise(0)
     return (

@@ -5,18 +5,15 @@ rows, and each slice is a window of its own. What a slice needs to know about th
 group is worked out from one summary row per slice, and handed to it as an extra opening row.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from policyframe.operators.skew import hot_key_pieces, hot_values, sample_fraction
+from policyframe.operators.skew import even_cuts, hot_values, number_ranges
 
 SLICE = "_slice"
 _OPENER = "_opener"
-_POSITION = "_slice_position"
 
 
 def scan_in_order(
@@ -32,7 +29,7 @@ def scan_in_order(
 
     For each name in ``sums`` this adds ``<name>_before``, the sum over the earlier rows, and
     ``<name>_total``, the sum over the group. For each name in ``neighbours`` it adds
-    ``previous_<name>`` and ``next_<name>``.
+    ``previous_<name>`` and ``next_<name>``. Columns that go unused are never computed.
 
     Groups are cut by the ``SLICE`` column, which must not decrease as ``order`` increases. Where
     that column is absent, or null throughout a group, the group is handled in one piece.
@@ -40,36 +37,26 @@ def scan_in_order(
     direction = F.desc if descending else F.asc
     if SLICE not in rows.columns:
         window = Window.partitionBy(*group).orderBy(direction(order))
-        return rows.withColumns(_window_columns(window, sums, neighbours))
+        return rows.withColumns(running_sums(window, sums) | _neighbours(window, neighbours))
 
     window = Window.partitionBy(SLICE, *group).orderBy(F.desc(_OPENER), direction(order))
-    columns = _window_columns(window, sums, neighbours)
-    for name in (f"{name}_total" for name in sums):
-        columns[name] = F.coalesce(F.first(name).over(_whole(window)), columns[name])
+    columns = running_sums(window, sums) | _neighbours(window, neighbours)
+
+    def from_opener(name: str) -> Column:
+        return F.first(name).over(_earlier(window))
+
+    has_whole_groups = rows.schema[SLICE].nullable
+    for total in (f"{name}_total" for name in sums):
+        columns[total] = F.coalesce(from_opener(total), columns[total]) if has_whole_groups else from_opener(total)
     ends_slice = F.lead(F.lit(True)).over(window).isNull()
-    for name in (f"next_{name}" for name in neighbours):
-        columns[name] = F.when(ends_slice, F.first(name).over(_whole(window))).otherwise(columns[name])
+    for following in (f"next_{name}" for name in neighbours):
+        columns[following] = F.when(ends_slice, from_opener(following)).otherwise(columns[following])
 
     openers = _opening_rows(rows, group, order, descending, sums, neighbours)
     scanned = rows.unionByName(openers, allowMissingColumns=True).withColumns(columns)
     return scanned.where(F.isnull(_OPENER)).drop(_OPENER)
 
 
-def slice_evenly(rows: DataFrame, position: Column, like: DataFrame) -> DataFrame:
-    """Add a ``SLICE`` column that cuts at quantiles of the numeric ``position``; null where that is null.
-
-    The quantiles are taken from a sample of ``like``, a table that is cheaper to read than ``rows``.
-    """
-    spark = rows.sparkSession
-    pieces = hot_key_pieces(spark)
-    position = position.cast("double")
-    sample = like.select(position.alias(_POSITION)).sample(fraction=sample_fraction(spark), seed=0)
-    cuts = sample.approxQuantile(_POSITION, [piece / pieces for piece in range(1, pieces)], 0.25 / pieces)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    slicer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=SLICE, handleInvalid="keep")
-    return slicer.transform(rows.withColumn(_POSITION, position)).drop(_POSITION).withMetadata(SLICE, {})
-
-
 def distinct_events(events: DataFrame, group: Sequence[str], position: Column) -> DataFrame:
     """The distinct rows of ``events``, laid out for ``scan_in_order`` along the numeric ``position``.
 
@@ -80,7 +67,25 @@ def distinct_events(events: DataFrame, group: Sequence[str], position: Column) -
     hot = hot_values(events, fingerprint)
     if not hot:
         return events.repartition(*group).distinct()
-    return slice_evenly(events.distinct(), F.when(fingerprint.isin(hot), position), like=events)
+    hot_position = F.when(fingerprint.isin(hot), position)
+    return number_ranges(events.distinct(), hot_position, even_cuts(events, hot_position), SLICE)
+
+
+def running_sums(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:
+    """``<name>_before`` and ``<name>_total`` for each name, over an ordered window that fits in one task."""
+    columns = {}
+    for name in names:
+        columns[f"{name}_before"] = F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0))
+        columns[f"{name}_total"] = F.sum(name).over(_whole(window))
+    return columns
+
+
+def _neighbours(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:
+    columns = {}
+    for name in names:
+        columns[f"previous_{name}"] = F.lag(name).over(window)
+        columns[f"next_{name}"] = F.lead(name).over(window)
+    return columns
 
 
 def _opening_rows(
@@ -111,17 +116,6 @@ def _opening_rows(
     )
 
 
-def _window_columns(window: WindowSpec, sums: Sequence[str], neighbours: Sequence[str]) -> dict[str, Column]:
-    columns = {}
-    for name in sums:
-        columns[f"{name}_before"] = F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0))
-        columns[f"{name}_total"] = F.sum(name).over(_whole(window))
-    for name in neighbours:
-        columns[f"previous_{name}"] = F.lag(name).over(window)
-        columns[f"next_{name}"] = F.lead(name).over(window)
-    return columns
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

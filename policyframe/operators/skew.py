@@ -3,6 +3,11 @@
 What is found here decides only where rows are processed, never which rows come out.
 """
 
+import math
+import sys
+from collections.abc import Iterable
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,8 @@ SAMPLE_FRACTION_SETTING = "spark.policyframe.skew.sampleFraction"
 MIN_HOT_ROWS_SETTING = "spark.policyframe.skew.minHotRows"
 MOST_PARTIAL_SKETCHES = 8192
 
+_POSITION = "_position"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -29,19 +36,23 @@ def sample_fraction(spark: SparkSession) -> float:
 
 
 def hot_values(rows: DataFrame, key: Column) -> list:
-    """The non-null values of ``key`` that would each fill more than half of a shuffle partition.
+    """The non-null values of ``key`` that would each fill more than half of a shuffle partition."""
+    return common_values(rows, key, one_in=hot_key_pieces(rows.sparkSession))
+
+
+def common_values(rows: DataFrame, key: Column, one_in: int) -> list:
+    """The non-null values of ``key`` that a sample finds on more than one in ``one_in`` rows.
 
-    There are fewer of them than ``hot_key_pieces``, however large the table is, and each was seen on
-    at least two rows.
+    There are fewer of them than ``one_in``, however large the table is, and each was seen on at least two rows.
     """
     spark = rows.sparkSession
-    pieces, fraction = hot_key_pieces(spark), sample_fraction(spark)
+    fraction = sample_fraction(spark)
     fewest = max(2.0, fraction * int(spark.conf.get(MIN_HOT_ROWS_SETTING, "1000")))
     sampled = rows.select(key.alias("value")).dropna().sample(fraction=fraction, seed=0)
     largest = sampled.rollup("value").count().where(F.col("count") >= fewest).orderBy(F.desc("count"))
-    counts = dict(largest.take(pieces + 1))
+    counts = dict(largest.take(one_in + 1))
     all_rows = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count * pieces > all_rows]
+    return [value for value, count in counts.items() if count * one_in > all_rows]
 
 
 def salt(rows: DataFrame) -> Column:
@@ -55,6 +66,23 @@ def salt(rows: DataFrame) -> Column:
     return F.pmod(scattered, F.lit(hot_key_pieces(rows.sparkSession))).cast("int")
 
 
+def even_cuts(rows: DataFrame, position: Column) -> list[float]:
+    """Values of the numeric ``position`` that cut its non-null rows into about ``hot_key_pieces`` equal ranges."""
+    spark = rows.sparkSession
+    pieces = hot_key_pieces(spark)
+    sample = rows.select(position.cast("double").alias(_POSITION)).sample(fraction=sample_fraction(spark), seed=0)
+    return sample.approxQuantile(_POSITION, [piece / pieces for piece in range(1, pieces)], 0.25 / pieces)
+
+
+def number_ranges(rows: DataFrame, position: Column, cuts: Iterable[float], name: str) -> DataFrame:
+    """Add the column ``name``: how many distinct ``cuts`` lie at or below ``position``; null where that is null."""
+    # Bucketizer insists on two ranges, so without a cut it gets one that no position reaches.
+    splits = [-math.inf, *sorted(set(cuts) or {sys.float_info.max}), math.inf]
+    numbering = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=name, handleInvalid="keep")
+    numbered = numbering.transform(rows.withColumn(_POSITION, position.cast("double")))
+    return numbered.withColumn(name, F.col(name).cast("int")).drop(_POSITION)
+
+
 def limit_sketches(rows: DataFrame) -> DataFrame:
     """Bound the tasks that feed a sketch aggregate, since one task must merge a sketch from each of them."""
     return rows.coalesce(MOST_PARTIAL_SKETCHES)

@@ -1,15 +1,18 @@
 """Counts and sums over the stretch of time just before each row.
 
-A sliding window frame adds up its rows anew for every row, which is quadratic for a busy key.
-Both methods here use running sums instead, and are linear.
+A sliding window frame adds up its rows anew for every row, which is quadratic for a busy key, so
+two running sums are subtracted instead. A key that is too large for one task is also cut by season.
+With a span of a year and months as seasons, the year before 10 March is made of the rest of last
+March, eleven whole months, and the start of this March. A window over all Marches gives the two
+ends, and a small table of monthly totals gives the months between. Every row is shuffled once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.operators.joins import join_summary
-from policyframe.operators.ordered import scan_in_order, slice_evenly
-from policyframe.operators.skew import hot_values
+from policyframe.operators.skew import even_cuts, hot_values, number_ranges, salt
+from policyframe.workspace import materialize
 
 
 def trailing_totals(rows: DataFrame, key: str, time: str, amount: str, span: int) -> DataFrame:
@@ -18,44 +21,48 @@ def trailing_totals(rows: DataFrame, key: str, time: str, amount: str, span: int
     ``time`` is a whole-number column in the unit of ``span``. Rows at the same time are not prior to
     each other. Both figures are null where the key or the time is null.
     """
-    placed = F.isnotnull(key) & F.isnotnull(time)
-    known = rows.where(placed)
-    hot_keys = hot_values(known, F.col(key))
-    hot = F.col(key).isin(hot_keys)
-    totals = _within_one_task(known.where(~hot), key, time, amount, span)
-    if hot_keys:
-        totals = totals.unionByName(_across_tasks(known.where(hot), key, time, amount, span))
-    return totals.unionByName(rows.where(~placed), allowMissingColumns=True)
-
-
-def _within_one_task(rows: DataFrame, key: str, time: str, amount: str, span: int) -> DataFrame:
-    """Everything earlier, less everything that is too old."""
-    timeline = Window.partitionBy(key).orderBy(time)
-    earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
-    too_old = timeline.rangeBetween(Window.unboundedPreceding, -span - 1)
-
-    def within_span(aggregate: Column) -> Column:
-        return F.coalesce(aggregate.over(earlier), F.lit(0)) - F.coalesce(aggregate.over(too_old), F.lit(0))
+    figures = {"prior_count": F.count("*"), "prior_amount": F.sum(amount)}
+    unplaced = F.isnull(key) | F.isnull(time)
+    scattered = rows.withColumn("_salt", F.when(unplaced, salt(rows)))
+    if hot_keys := hot_values(rows.where(~unplaced), F.col(key)):
+        totals = _by_season(scattered, key, time, span, figures, hot=F.col(key).isin(hot_keys) & ~unplaced)
+    else:
+        totals = scattered.withColumns(_within_reach(figures, [key, "_salt"], time, span))
+    return totals.select(*rows.columns, *(F.when(~unplaced, F.col(name)).alias(name) for name in figures))
 
-    return rows.withColumns(
-        {"prior_count": within_span(F.count("*")), "prior_amount": within_span(F.sum(amount))}
-    )
 
+def _by_season(rows: DataFrame, key: str, time: str, span: int, figures: dict[str, Column], hot: Column) -> DataFrame:
+    """Seasons hold about equally many hot rows, and a slot is one season of one span. Other rows have neither.
 
-def _across_tasks(rows: DataFrame, key: str, time: str, amount: str, span: int) -> DataFrame:
-    """Each row is booked in at its time and out again ``span`` later; the running balance is the answer."""
+    No cut can divide the rows of a single moment. So the moment on each cut is a season of its own:
+    its rows look back over whole slots only, can do without the window, and are scattered.
+    """
+    phase = F.when(hot, F.pmod(time, F.lit(span)))
+    moments = {int(cut) for cut in even_cuts(rows, phase)}
+    cuts = moments | {moment + 1 for moment in moments}
+    seasons, on_cut = len(cuts) + 1, F.col("_on_cut")
+    slot = F.call_function("div", F.col(time) - phase, F.lit(span)) * seasons + F.col("_season")
+    dated = number_ranges(rows, phase, cuts, "_season").withColumns({"_slot": slot, "_on_cut": phase.isin(*moments)})
 
-    def booking(sign: int, delay: int) -> Column:
-        return F.struct((F.col(time) + delay).alias(time), F.lit(sign).alias("sign"))
+    slots = dated.where(hot).groupBy(key, "_slot", on_cut).agg(*(figures[name].alias(name) for name in figures))
+    sums = {name: F.sum(name) for name in figures}
+    whole_span, between_ends = (_within_reach(sums, [key], "_slot", reach) for reach in (seasons, seasons - 1))
+    covered = {f"_{name}": F.when(on_cut, whole_span[name]).otherwise(between_ends[name]) for name in figures}
+    slots = materialize(slots.withColumns(covered).select(key, "_slot", *covered), "season-totals")
 
-    sign = F.col("sign")
-    bookings = rows.select(key, amount, F.inline(F.array(booking(1, 0), booking(-1, span))))
-    moments = bookings.groupBy(key, time).agg(
-        F.sum(sign).alias("rows"), F.sum(sign * F.col(amount)).alias("sum"), F.max(sign).alias("sign")
+    ends = _within_reach(figures, [key, "_season", "_salt"], time, span)
+    scanned = dated.withColumn("_salt", F.when(on_cut, salt(rows)).otherwise(F.col("_salt"))).withColumns(ends)
+    return join_summary(scanned, slots, [key, "_slot"]).withColumns(
+        {name: F.when(on_cut, 0).otherwise(F.col(name)) + F.coalesce(f"_{name}", F.lit(0)) for name in figures}
     )
-    sliced = slice_evenly(moments, F.col(time), like=bookings)
-    balances = scan_in_order(sliced, [key], time, sums=["rows", "sum"]).where(sign > 0)
-    priors = balances.select(
-        key, time, F.col("rows_before").alias("prior_count"), F.col("sum_before").alias("prior_amount")
-    )
-    return join_summary(rows, priors, [key, time])
+
+
+def _within_reach(aggregates: dict[str, Column], group: list[str], position: str, reach: int) -> dict[str, Column]:
+    """Each aggregate over the group's rows 1 to ``reach`` before the row: all earlier ones less those too old."""
+    timeline = Window.partitionBy(*group).orderBy(position)
+    earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = timeline.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    return {
+        name: F.coalesce(aggregate.over(earlier), F.lit(0)) - F.coalesce(aggregate.over(too_old), F.lit(0))
+        for name, aggregate in aggregates.items()
+    }

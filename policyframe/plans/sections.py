@@ -1,21 +1,22 @@
-"""The results that make up a run, in order, and which of them the settings ask for."""
+"""The results that make up a run, section by section, and which of them the settings ask for."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from policyframe.enrichment import audit, joins, ledger
 from policyframe.enrichment.lookups import conform_handlers, conform_rates, conform_statuses
+from policyframe.operators.sizes import use_all_cores
 from policyframe.plans.settings import Settings
 from policyframe.profiling import columns
-from policyframe.quality import checks
+from policyframe.quality import checks, duplicates
 from policyframe.reports import ranking, scoring, totals
+from policyframe.session import shared_between_threads
 from policyframe.sinks.parquet import export
 from policyframe.sources.schemas import require_columns
 from policyframe.sources.tables import TableSource
-from policyframe.workspace import new_folder
+from policyframe.workspace import materialize, new_folder
 
 
 @dataclass(frozen=True)
@@ -30,56 +31,80 @@ class Step:
 
 def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> list[Step]:
     """The steps of a run. Missing columns and join keys are reported here, before any step starts."""
-    steps = [] if settings.joins_only else _claim_steps(claims, settings)
-    return steps + (_join_steps(claims, source, settings) if "joins" in settings.sections else [])
+    steps = []
+    if not settings.joins_only:
+        on_claims_alone = _reports(claims, settings) + _quality(claims, settings) + _profile(claims, settings)
+        steps += [step for step in on_claims_alone if step.section in settings.sections]
+    if "joins" not in settings.sections:
+        return steps
 
+    require_columns(claims, [settings.handler_key, *settings.status_keys], "claims")
+    rates = conform_rates(source.read(settings.tables.rates))
+    handlers = conform_handlers(source.read(settings.tables.handlers), settings.handler_key)
+    steps += _joins(claims, rates, handlers, settings)
+    if settings.export or not settings.joins_only:
+        statuses = conform_statuses(source.read(settings.tables.statuses), settings.status_keys)
+        steps += _export(claims, rates, handlers, statuses, settings)
+    return steps
 
-def _claim_steps(claims: DataFrame, settings: Settings) -> list[Step]:
-    allowed = settings.allowed_statuses
-    samples = partial(checks.issue_samples, claims, allowed, settings.preview_rows)
-    steps = [
+
+def _reports(claims: DataFrame, settings: Settings) -> list[Step]:
+    return [
         Step("basic", "policy_type_totals", lambda: totals.type_totals(totals.publish_view(claims))),
-        Step("window", "claim_window_report", partial(ranking.window_report, claims)),
-        Step("scoring", "claim_risk_scoring", partial(scoring.risk_scores, claims, settings.extra_scores)),
-        Step("quality", "quality_check_report", partial(checks.failure_report, claims, allowed), brief=True),
+        Step("window", "claim_window_report", lambda: ranking.window_report(claims)),
+        Step("scoring", "claim_risk_scoring", lambda: scoring.risk_scores(claims, settings.extra_scores)),
+    ]
+
+
+def _quality(claims: DataFrame, settings: Settings) -> list[Step]:
+    allowed = settings.allowed_statuses
+
+    @shared_between_threads
+    def repeated_ids() -> DataFrame:
+        return materialize(duplicates.duplicate_ids(claims), "repeated-ids")
+
+    def report() -> DataFrame:
+        return checks.failure_report(claims, allowed, repeated_ids())
+
+    def samples() -> DataFrame:
+        return checks.issue_samples(claims, allowed, settings.preview_rows, repeated_ids())
+
+    return [
+        Step("quality", "quality_check_report", report, brief=True),
         Step("quality", "quality_issue_samples", samples, brief=True),
-        Step("quality", "invalid_claim_rows", partial(checks.invalid_claims, claims, allowed)),
-        Step("profile", "column_profile_report", partial(columns.column_profile, claims), brief=True),
-        Step("profile", "numeric_summary", partial(columns.numeric_profile, claims), brief=True),
-        Step("profile", "top_category_values", partial(columns.top_values, claims, settings.top_values), brief=True),
+        Step("quality", "invalid_claim_rows", lambda: checks.invalid_claims(claims, allowed)),
     ]
-    return [step for step in steps if step.section in settings.sections]
 
 
-def _join_steps(claims: DataFrame, source: TableSource, settings: Settings) -> list[Step]:
-    require_columns(claims, [settings.handler_key, *settings.status_keys], "claims")
-    rates = conform_rates(source.read(settings.tables.rates))
-    handlers = conform_handlers(source.read(settings.tables.handlers), settings.handler_key)
-    joined = (claims, rates, handlers, settings.handler_key)
+def _profile(claims: DataFrame, settings: Settings) -> list[Step]:
+    return [
+        Step("profile", "column_profile_report", lambda: columns.column_profile(claims), brief=True),
+        Step("profile", "numeric_summary", lambda: columns.numeric_profile(claims), brief=True),
+        Step("profile", "top_category_values", lambda: columns.top_values(claims, settings.top_values), brief=True),
+    ]
+
 
-    main_join = Step("joins", "rates_handlers_join", partial(joins.with_rates_and_handlers, *joined))
+def _joins(claims: DataFrame, rates: DataFrame, handlers: DataFrame, settings: Settings) -> list[Step]:
+    tables = (claims, rates, handlers, settings.handler_key)
+    main_join = Step("joins", "rates_handlers_join", lambda: joins.with_rates_and_handlers(*tables))
     if settings.joins_only:
         steps = [main_join]
     elif "join_variants" in settings.sections:
         steps = [
-            Step("joins", "claims_with_rates_inner", partial(joins.with_rates, claims, rates, "inner")),
-            Step("joins", "claims_with_rates_left", partial(joins.with_rates, claims, rates, "left")),
+            Step("joins", "claims_with_rates_inner", lambda: joins.with_rates(claims, rates, "inner")),
+            Step("joins", "claims_with_rates_left", lambda: joins.with_rates(claims, rates, "left")),
             main_join,
-            Step("joins", "matching_claim_groups", partial(joins.matching_groups, claims)),
-            Step("joins", "claims_with_type_summary", partial(joins.with_type_summary, claims)),
+            Step("joins", "matching_claim_groups", lambda: joins.matching_groups(claims)),
+            Step("joins", "claims_with_type_summary", lambda: joins.with_type_summary(claims)),
         ]
     else:
-        steps = []
-    if steps and not settings.fast_mode:
-        steps.append(Step("joins", "join_section_counts", partial(audit.join_sizes, *joined), brief=True))
-
-    if settings.export or not settings.joins_only:
-        statuses = conform_statuses(source.read(settings.tables.statuses), settings.status_keys)
-        steps += _export_steps(claims, rates, handlers, statuses, settings)
+        return []
+    if not settings.fast_mode:
+        steps.append(Step("joins", "join_section_counts", lambda: audit.join_sizes(*tables), brief=True))
     return steps
 
 
-def _export_steps(
+def _export(
     claims: DataFrame, rates: DataFrame, handlers: DataFrame, statuses: DataFrame, settings: Settings
 ) -> list[Step]:
     """With export off the two results are still built, but not written."""
@@ -90,12 +115,13 @@ def _export_steps(
 
     def enriched() -> DataFrame:
         keys = settings.handler_key, settings.status_keys
-        return deliver(joins.enrich(claims, rates, handlers, statuses, *keys), "joined")
+        return deliver(joins.enrich(use_all_cores(claims), rates, handlers, statuses, *keys), "joined")
 
     def pivoted() -> DataFrame:
-        return ledger.status_cells(deliver(ledger.status_pivot(statuses), "pivot"))
+        return ledger.status_cells(deliver(ledger.status_pivot(statuses, settings.status_keys[0]), "pivot"))
 
     steps = [Step("export", "enriched_claims_export", enriched)]
     if "pivot" in settings.sections and not settings.joins_only:
+        require_columns(statuses, ledger.PIVOT_COLUMNS, "status")
         steps.append(Step("export", "status_pivot_export", pivoted))
     return steps

@@ -2,20 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.money import amount_slice, mean, ratio
-from policyframe.operators.joins import join_summary
-from policyframe.operators.ordered import SLICE, scan_in_order
-from policyframe.operators.selection import rows_at_places
-from policyframe.workspace import materialize
+from policyframe.operators.joins import join_one_to_one
+from policyframe.operators.narrowing import narrow_down, rows_at_places
 
 MONEY_COLUMNS = ("claim_amount", "recovery_amount", "premium", "net_claim")
 
-# Keeps a value that lies exactly on a limit from being pushed over it by floating-point error.
-_ON_THE_LIMIT = 1 + 1e-12
-
 
 def amount_profile(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """Counts, extremes, percentiles, mean and sample deviation of every money column per policy type.
@@ -42,97 +37,47 @@ def amount_profile(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)
     percentiles = found.groupBy(*group).agg(
         *(F.max(F.when(F.col("place_no") == number, value)).alias(name) for number, name in enumerate(names, 1))
     )
-    return join_summary(moments, percentiles, group).select(
+    return join_one_to_one(moments, percentiles, group).select(
         *group, "null_count", "value_count", "min_value", *names, "max_value", "mean", "stddev"
     )
 
 
 def yearly_drift(claims: DataFrame) -> DataFrame:
-    """The Kolmogorov-Smirnov distance between each type's claim amounts in a year and in the year before."""
+    """The Kolmogorov-Smirnov distance between each type's claim amounts in a year and in the year before.
+
+    That is the widest gap between the two years' shares of claims up to an amount. Only bands of
+    amounts in which the gap could reach the widest one seen between bands are looked at in detail.
+    """
     group = ["policy_type", "report_year"]
     # A claim takes part in two comparisons: as this year's in its own, and as last year's in the next.
     sides = claims.where("claim_amount IS NOT NULL AND reported_at IS NOT NULL").selectExpr(
         "policy_type",
         "claim_amount",
-        "stack(2, year(reported_at), 1, 0, year(reported_at) + 1, 0, 1) AS (report_year, newer, older)",
-    )
-    amount, newer, older = F.col("claim_amount"), F.col("newer"), F.col("older")
-    counts = sides.groupBy(*group, amount).agg(F.sum(newer).alias("newer"), F.sum(older).alias("older"))
-    sliced = counts.withColumn(SLICE, amount_slice(amount))
-    gap = F.expr("abs((newer_before + newer) / newer_total - (older_before + older) / older_total)")
-    return (
-        scan_in_order(sliced, group, "claim_amount", sums=["newer", "older"])
-        .where("newer_total > 0 AND older_total > 0")
-        .groupBy(*group)
-        .agg(
-            F.sum(newer).alias("claim_count"),
-            F.sum(older).alias("previous_count"),
-            ratio(F.sum(amount * newer), F.sum(newer)).alias("avg_claim"),
-            ratio(F.sum(amount * older), F.sum(older)).alias("previous_avg_claim"),
-            F.max(gap).alias("drift"),
-        )
-    )
-
-
-def outliers(claims: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """The claims that lie more than ``deviations`` standard deviations from their type's average."""
-    spread = (
-        claims.groupBy("policy_type")
-        .agg(
-            mean("claim_amount").alias("avg_claim"),
-            F.stddev_samp("claim_amount").alias("stddev_claim"),
-            (F.min("claim_amount") < F.max("claim_amount")).alias("varies"),
-        )
-        .where("varies")
-        .drop("varies")
-    )
-    return (
-        join_summary(claims.select("policy_id", "policy_type", "claim_amount"), spread, ["policy_type"], "inner")
-        .withColumn("z_score", F.expr("try_divide(double(claim_amount) - avg_claim, stddev_claim)"))
-        .where(F.abs("z_score") > deviations * _ON_THE_LIMIT)
+        "stack(2, year(reported_at), true, year(reported_at) + 1, false) AS (report_year, is_newer)",
     )
-
-
-def clipped_averages(claims: DataFrame, deviations: float = 3.0, passes: int = 5) -> DataFrame:
-    """Each type's average claim after repeatedly removing amounts far from the mean of those that remain.
-
-    The claims are read once; all passes work on the distinct amounts and their counts.
-    """
-    amounts = materialize(
-        claims.where("claim_amount IS NOT NULL")
-        .groupBy("policy_type", "claim_amount")
-        .agg(F.count("*").alias("n"))
-        .selectExpr("*", "claim_amount * n AS total", "claim_amount * claim_amount * n AS squares"),
-        "distinct-amounts",
-    )
-    distance = F.expr("abs(double(claim_amount - centre) - off_centre)")
-    near = F.coalesce(distance <= F.col("stddev_claim") * (deviations * _ON_THE_LIMIT), F.lit(True))
-    stays = F.expr("claim_amount BETWEEN min_kept AND max_kept") & near
-
-    kept = _describe_kept(amounts.withColumn("kept", F.lit(True)))
-    for _ in range(passes):
-        judged = join_summary(amounts, materialize(kept, "kept-amounts"), ["policy_type"])
-        kept = _describe_kept(judged.withColumn("kept", stays))
-    return kept.drop("centre", "off_centre")
-
-
-def _describe_kept(amounts: DataFrame) -> DataFrame:
-    """Squares are summed in decimals around a ``centre`` next to the mean, so nothing cancels in doubles."""
-    sums = amounts.groupBy("policy_type").agg(
-        F.expr("sum(n) AS value_count"),
-        F.expr("sum(n) FILTER (WHERE kept) AS kept_count"),
-        F.expr("min(claim_amount) FILTER (WHERE kept) AS min_kept"),
-        F.expr("max(claim_amount) FILTER (WHERE kept) AS max_kept"),
-        F.expr("sum(total) FILTER (WHERE kept) AS total"),
-        F.expr("sum(squares) FILTER (WHERE kept) AS squares"),
+    sums = {}
+    for side, belongs in (("newer", F.col("is_newer")), ("older", ~F.col("is_newer"))):
+        sums |= {side: belongs.cast("int"), f"{side}_amount": F.when(belongs, F.col("claim_amount"))}
+
+    def shares(side: str) -> tuple[Column, Column]:
+        before, total = F.col(f"{side}_before"), F.col(f"{side}_total")
+        return ratio(before, total), ratio(before + F.col(side), total)
+
+    (newer_start, newer_end), (older_start, older_end) = shares("newer"), shares("older")
+    gap = F.abs(newer_end - older_end)
+    widest_possible = F.greatest(newer_end - older_start, older_end - newer_start)
+    candidates = narrow_down(
+        sides,
+        group,
+        ["claim_amount"],
+        slice_number=amount_slice(F.col("claim_amount"), fineness=8),
+        sums=sums,
+        may_hold_answer=widest_possible >= F.max(gap).over(Window.partitionBy(*group)),
     )
-    return (
-        sums.selectExpr("*", "round(total / kept_count, 2) AS centre")
-        .selectExpr("*", "double(total - kept_count * centre) / kept_count AS off_centre")
-        .selectExpr("*", "double(squares - centre * (2 * total - kept_count * centre)) AS scatter")
-        .selectExpr(
-            "* EXCEPT (total, squares, scatter)",
-            "double(total) / kept_count AS avg_claim",
-            "sqrt(try_divide(scatter - kept_count * off_centre * off_centre, kept_count - 1)) AS stddev_claim",
-        )
+    return candidates.groupBy(*group).agg(
+        F.max("newer_total").alias("claim_count"),
+        F.max("older_total").alias("previous_count"),
+        F.max(ratio(F.col("newer_amount_total"), F.col("newer_total"))).alias("avg_claim"),
+        F.max(ratio(F.col("older_amount_total"), F.col("older_total"))).alias("previous_avg_claim"),
+        F.max(gap).alias("drift"),
     )

@@ -1,72 +1,58 @@
-"""The profile of a table, whatever columns it has."""
+"""The profile of a table, whatever columns it has.
 
-from collections.abc import Callable, Sequence
+Every column is read and aggregated on its own, side by side in one job. A columnar source is still
+read only once in all, while a single wide aggregate would shuffle each value in a row as wide as the table.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StructField
 
 from policyframe.functions.money import mean
 from policyframe.functions.names import column
-from policyframe.operators.selection import top_per_group
 from policyframe.operators.skew import limit_sketches
+from policyframe.sources.schemas import empty_table
 
 CATEGORY_COLUMNS = ("policy_type", "claim_status", "customer_name")
 
 # A quartile's place in the order is off by at most the number of values divided by this.
 QUARTILE_ACCURACY = 20_000
 
+_NUMERIC_PROFILE = """
+    column_name string, value_count long, min_value double, p25 double, p50 double, p75 double,
+    max_value double, mean double, stddev double
+"""
 
-def per_column(
-    table: DataFrame, fields: Sequence[StructField], figures: Callable[[StructField], dict[str, Column]]
-) -> DataFrame:
-    """One row per field, with its ``column_name`` and its aggregates, all from one pass over the table."""
-    rows = [
-        F.struct(F.lit(field.name).alias("column_name"), *(v.alias(k) for k, v in figures(field).items()))
-        for field in fields
-    ]
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+def value_counts(table: DataFrame, name: str) -> DataFrame:
+    """Each ``value`` of a column, null included, with its ``row_count``."""
+    return table.groupBy(column(name).alias("value")).agg(F.count("*").alias("row_count"))
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Each column's position and type, with the exact numbers of rows, nulls and distinct values."""
-
-    def figures(field: StructField) -> dict[str, Column]:
-        value = column(field.name)
-        return {
-            "position": F.lit(table.columns.index(field.name) + 1),
-            "data_type": F.lit(field.dataType.simpleString()),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(value),
-            "distinct_count": F.count_distinct(value),
-        }
-
-    profile = per_column(table, table.schema.fields, figures)
-    return profile.select("position", "column_name", "data_type", "row_count", "null_count", "distinct_count")
+    rows = F.col("row_count")
+    profiles = [
+        value_counts(table, field.name).agg(
+            F.lit(position).alias("position"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.zeroifnull(F.sum(rows)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), rows))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+        for position, field in enumerate(table.schema, 1)
+    ]
+    return reduce(DataFrame.union, profiles)
 
 
 def numeric_profile(table: DataFrame) -> DataFrame:
     """Count, extremes, mean and sample deviation of every numeric column, and its approximate quartiles."""
-
-    def figures(field: StructField) -> dict[str, Column]:
-        exact = column(field.name)
-        value = exact.cast("double")
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
-        return {
-            "value_count": F.count(exact),
-            "min_value": F.min(exact).cast("double"),
-            "p25": quartiles[0],
-            "p50": quartiles[1],
-            "p75": quartiles[2],
-            "max_value": F.max(exact).cast("double"),
-            "mean": mean(exact) if isinstance(field.dataType, DecimalType) else F.avg(value),
-            "stddev": F.stddev_samp(value),
-        }
-
-    numeric = [field for field in table.schema if isinstance(field.dataType, NumericType)]
-    if not numeric:
-        raise ValueError(f"None of the columns {table.columns} is numeric.")
-    return per_column(limit_sketches(table), numeric, figures)
+    summaries = [_summarize(table, field) for field in table.schema if isinstance(field.dataType, NumericType)]
+    return reduce(DataFrame.union, summaries, empty_table(table.sparkSession, _NUMERIC_PROFILE))
 
 
 def top_values(table: DataFrame, count: int = 10, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -74,9 +60,26 @@ def top_values(table: DataFrame, count: int = 10, columns: Sequence[str] = CATEG
 
     Null is a value. Of equally frequent values the smaller comes first, so the list is repeatable.
     """
-    present = [name for name in columns if name in table.columns]
-    cells = F.array(*(F.struct(F.lit(name), column(name).cast("string")) for name in present))
-    values = table.select(F.inline(cells.cast("array<struct<column_name: string, column_value: string>>")))
-    counts = values.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
-    top = top_per_group(counts, ["column_name"], [F.desc("row_count"), "column_value"], count, "position")
-    return top.select("column_name", "position", "column_value", "row_count")
+    order = [F.desc("row_count"), "column_value"]
+    tops = empty_table(table.sparkSession, "column_name string, column_value string, row_count long")
+    for name in columns:
+        if name in table.columns:
+            counted = value_counts(table, name).select(F.lit(name), F.col("value").cast("string"), "row_count")
+            tops = tops.union(counted.toDF(*tops.columns).orderBy(*order).limit(count))
+    position = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
+    return tops.select("column_name", position.alias("position"), "column_value", "row_count")
+
+
+def _summarize(table: DataFrame, field: StructField) -> DataFrame:
+    stored = column(field.name)
+    values = limit_sketches(table.select(stored.alias("exact"), stored.cast("double").alias("value")))
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+    return values.agg(
+        F.lit(field.name),
+        F.count("value"),
+        F.min("value"),
+        *(quartiles[index] for index in range(3)),
+        F.max("value"),
+        mean("exact") if isinstance(field.dataType, DecimalType) else F.avg("value"),
+        F.stddev_samp("value"),
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyframe.profiling import amounts, columns, sketches
+from policyframe.profiling import amounts, columns, extremes, sketches
 from policyframe.sinks.parquet import export
 from policyframe.sources.tables import read_claims
 from policyframe.workspace import new_folder
@@ -30,12 +30,12 @@ def amount_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims more than three standard deviations from their policy type's average."""
-    return amounts.outliers(read_claims(spark, data_dir))
+    return extremes.outliers(read_claims(spark, data_dir))
 
 
 def clipped_type_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average claim per policy type without the extreme amounts, so keying errors do not distort it."""
-    return amounts.clipped_averages(read_claims(spark, data_dir))
+    return extremes.clipped_averages(read_claims(spark, data_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

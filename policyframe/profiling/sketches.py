@@ -2,13 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from policyframe.functions.dates import month_start
 from policyframe.functions.names import column
 from policyframe.operators.joins import join_summary
 from policyframe.operators.skew import limit_sketches
-from policyframe.profiling.columns import per_column
+from policyframe.workspace import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -21,12 +20,15 @@ def distinct_sketch(value: Column) -> Column:
 
 def distinct_estimates(table: DataFrame) -> DataFrame:
     """For every column, the exact number of values and an estimate of how many are distinct."""
-
-    def figures(field: StructField) -> dict[str, Column]:
-        value = column(field.name)
-        return {"value_count": F.count(value), "approx_distinct": F.hll_sketch_estimate(distinct_sketch(value))}
-
-    return per_column(limit_sketches(table), table.schema.fields, figures)
+    estimates = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(column(name)).alias("value_count"),
+            F.hll_sketch_estimate(distinct_sketch(column(name))).alias("approx_distinct"),
+        )
+        for name in table.columns
+    ]
+    return limit_sketches(table).agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
 def frequent_customers(claims: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -80,7 +82,8 @@ def amount_percentiles(claims: DataFrame, halvings: int = 7) -> DataFrame:
         .agg(F.percentile_approx(amount, shares, 16 * bands).alias("_limits"))
     )
     # A binary search through the band limits, unrolled so that it stays in generated code.
-    placed = join_summary(claims, limits, ["policy_type"]).withColumns({"_amount": amount, "_band": F.lit(0)})
+    placed = join_summary(claims, materialize(limits, "band-limits"), ["policy_type"])
+    placed = placed.withColumns({"_amount": amount, "_band": F.lit(0)})
     for step in (bands >> halving for halving in range(1, halvings + 1)):
         reached = f"element_at(_limits, _band + {step}) <= _amount"
         placed = placed.withColumn("_band", F.expr(f"_band + if({reached}, {step}, 0)"))

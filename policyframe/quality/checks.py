@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.dates import month_start
@@ -18,9 +18,8 @@ from policyframe.functions.rules import (
     row_rules,
     status_rule,
 )
-from policyframe.operators.joins import join_summary
 from policyframe.operators.selection import top_per_group
-from policyframe.quality.duplicates import duplicate_ids, duplicate_rows
+from policyframe.quality.duplicates import duplicate_ids, split_duplicates
 
 DUPLICATE_RULE = "duplicate_policy_id"
 
@@ -42,26 +41,40 @@ def count_failures(claims: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return claims.agg(F.count("*").alias("checked_count"), *failures)
 
 
-def failure_report(claims: DataFrame, allowed_statuses: Sequence[str] = ALLOWED_STATUSES) -> DataFrame:
-    """The number of failures of every check. The duplicate check counts repeated ids, the others rows."""
-    counts = count_failures(claims, [*row_rules(allowed_statuses), net_rule()]).drop("checked_count")
-    duplicates = duplicate_ids(claims).agg(F.lit(DUPLICATE_RULE), F.count("*"))
+def failure_report(
+    claims: DataFrame, allowed_statuses: Sequence[str] = ALLOWED_STATUSES, repeated_ids: DataFrame | None = None
+) -> DataFrame:
+    """The number of failures of every check. The duplicate check counts repeated ids, the others rows.
+
+    A caller that has the ``duplicate_ids`` already can pass them as ``repeated_ids`` to save a shuffle.
+    """
+    counts = count_failures(claims, _rules(allowed_statuses)).drop("checked_count")
+    repeated_ids = duplicate_ids(claims) if repeated_ids is None else repeated_ids
+    duplicates = repeated_ids.agg(F.lit(DUPLICATE_RULE), F.count("*"))
     return counts.unpivot([], None, "rule_name", "failed_count").union(duplicates)
 
 
 def violations(claims: DataFrame, allowed_statuses: Sequence[str] = ALLOWED_STATUSES) -> DataFrame:
     """Every failing claim, once under each rule that it fails."""
     claims = claims.select(*ISSUE_COLUMNS)
-    return _list_by_rule(claims, duplicate_rows(claims), allowed_statuses)
+    has_hot_id, other_duplicates = split_duplicates(claims)
+    failing = _list_by_rule(claims, allowed_statuses, is_duplicate=has_hot_id)
+    return failing.unionByName(other_duplicates.withColumn("rule_name", F.lit(DUPLICATE_RULE)))
 
 
 def issue_samples(
-    claims: DataFrame, allowed_statuses: Sequence[str] = ALLOWED_STATUSES, count: int = 5
+    claims: DataFrame,
+    allowed_statuses: Sequence[str] = ALLOWED_STATUSES,
+    count: int = 5,
+    repeated_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Up to ``count`` failing claims per rule: those with the lowest policy ids, so reruns show the same."""
-    claims = claims.select(*ISSUE_COLUMNS)
-    few_ids = duplicate_ids(claims.where("policy_id IS NOT NULL")).orderBy("policy_id").limit(count)
-    failing = _list_by_rule(claims, join_summary(claims, few_ids, ["policy_id"], "left_semi"), allowed_statuses)
+    """Up to ``count`` failing claims per rule: those with the lowest policy ids, so reruns show the same.
+
+    ``repeated_ids`` is as in ``failure_report``.
+    """
+    repeated_ids = duplicate_ids(claims) if repeated_ids is None else repeated_ids
+    lowest = [row.policy_id for row in repeated_ids.dropna().orderBy("policy_id").take(count)]
+    failing = _list_by_rule(claims, allowed_statuses, is_duplicate=F.col("policy_id").isin(lowest))
     order = [F.asc_nulls_last(name) for name in ISSUE_COLUMNS]
     samples = top_per_group(failing, ["rule_name"], order, count, "sample_no")
     return samples.select("rule_name", "sample_no", *ISSUE_COLUMNS)
@@ -100,7 +113,10 @@ def monthly_scorecard(claims: DataFrame, allowed_statuses: Sequence[str] = ALLOW
     )
 
 
-def _list_by_rule(claims: DataFrame, duplicates: DataFrame, allowed_statuses: Sequence[str]) -> DataFrame:
-    rules = [*row_rules(allowed_statuses), net_rule()]
-    failing = claims.where(fails_any(rules)).select(F.explode(failed_rules(rules)).alias("rule_name"), "*")
-    return failing.unionByName(duplicates.withColumn("rule_name", F.lit(DUPLICATE_RULE)))
+def _rules(allowed_statuses: Sequence[str]) -> list[Rule]:
+    return [*row_rules(allowed_statuses), net_rule()]
+
+
+def _list_by_rule(claims: DataFrame, allowed_statuses: Sequence[str], is_duplicate: Column) -> DataFrame:
+    rules = [*_rules(allowed_statuses), Rule(DUPLICATE_RULE, "duplicate", is_duplicate)]
+    return claims.where(fails_any(rules)).select(F.explode(failed_rules(rules)).alias("rule_name"), *ISSUE_COLUMNS)

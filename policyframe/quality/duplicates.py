@@ -1,6 +1,6 @@
 """Policy ids are expected to be unique. These functions find the ones that are not, and resolve them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.operators.skew import hot_values
@@ -24,15 +24,21 @@ def duplicate_ids(claims: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(claims: DataFrame) -> DataFrame:
-    """The rows whose non-null policy id also stands on another row.
+    """The rows whose non-null policy id also stands on another row."""
+    has_hot_id, other_duplicates = split_duplicates(claims)
+    return other_duplicates.unionByName(claims.where(has_hot_id))
 
-    A hot id is known to repeat, so its rows pass straight through; only the rest is shuffled to be counted.
+
+def split_duplicates(claims: DataFrame) -> tuple[Column, DataFrame]:
+    """The duplicate rows in two parts: a condition that picks those of hot ids, and a table of all others.
+
+    A hot id is known to repeat, so its rows can pass straight through; only the rest is shuffled to be counted.
     """
     policy = F.col("policy_id")
-    hot = policy.isin(hot_values(claims, policy))
+    has_hot_id = policy.isin(hot_values(claims, policy))
     rows_of_policy = F.count("*").over(Window.partitionBy(policy))
-    counted = claims.where(policy.isNotNull() & ~hot).withColumn("_rows", rows_of_policy)
-    return counted.where("_rows > 1").drop("_rows").unionByName(claims.where(hot))
+    counted = claims.where(policy.isNotNull() & ~has_hot_id).withColumn("_rows", rows_of_policy)
+    return has_hot_id, counted.where("_rows > 1").drop("_rows")
 
 
 def latest_per_policy(claims: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.money import total_or_zero
 from policyframe.functions.rules import ALLOWED_STATUSES, failed_rules, fails_any, row_rules
+from policyframe.operators.sizes import use_all_cores
 from policyframe.sinks.parquet import export_split
 
 
@@ -18,7 +19,7 @@ def split_claims(
     Quarantined claims list their ``failed_rules``. A rerun replaces both tables.
     """
     rules = row_rules(allowed_statuses)
-    judged = claims.withColumn("failed_rules", F.when(fails_any(rules), failed_rules(rules)))
+    judged = use_all_cores(claims).withColumn("failed_rules", F.when(fails_any(rules), failed_rules(rules)))
     clean, quarantine = export_split(judged, f"{output_dir}/gated", accept=F.isnull("failed_rules"))
     return clean.drop("failed_rules"), quarantine
 

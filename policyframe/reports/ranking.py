@@ -5,11 +5,14 @@ These reports rank the distinct amounts instead, and never shuffle the claims th
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.functions.money import ratio, widen
+from policyframe.functions.money import amount_slice, ratio, widen
+from policyframe.operators.narrowing import narrow_down
 from policyframe.operators.selection import top_per_group
 from policyframe.operators.ties import expand_ties, ties_descending
 
@@ -59,17 +62,29 @@ def largest_claims(claims: DataFrame, count: int = 5) -> DataFrame:
 def concentration(claims: DataFrame, percents: Sequence[int] = (50, 80, 95)) -> DataFrame:
     """How many of a type's largest net losses it takes to reach each percentage of its total net loss."""
 
+    def missing(percent: int) -> Column:
+        # Kept in hundredths and divided in whole numbers, so that reaching a mark is judged exactly.
+        return F.col("loss_total") * percent - F.col("loss_before") * 100
+
+    def reaches(percent: int) -> Column:
+        return (missing(percent) > 0) & (missing(percent) <= F.col("loss") * 100)
+
     def claims_for(percent: int) -> Column:
-        # Kept in hundredths and divided in whole numbers, so that reaching the mark is judged exactly.
-        missing = F.col("tie_sum_total") * percent - F.col("tie_sum_before") * 100
         each = F.col("net_claim") * 100
-        needed = F.call_function("div", missing, each) + (missing % each > 0).cast("long")
-        reaches_mark = (missing > 0) & (missing <= F.col("tie_sum") * 100)
-        return F.min(F.when(reaches_mark, F.col("tie_rows_before") + needed)).alias(f"claims_for_{percent}")
-
-    ties = ties_descending(claims.where("net_claim > 0"), ["policy_type"], "net_claim")
-    return ties.groupBy("policy_type").agg(
-        F.sum("tie_rows").alias("claim_count"),
-        widen(F.max("tie_sum_total")).alias("total_net_claim"),
+        needed = F.call_function("div", missing(percent), each) + (missing(percent) % each > 0).cast("long")
+        return F.min(F.when(reaches(percent), F.col("claims_before") + needed)).alias(f"claims_for_{percent}")
+
+    at_marks = narrow_down(
+        claims.where("net_claim > 0"),
+        ["policy_type"],
+        ["net_claim"],
+        slice_number=amount_slice(F.col("net_claim")),
+        sums={"claims": F.lit(1), "loss": F.col("net_claim")},
+        may_hold_answer=reduce(or_, map(reaches, percents)),
+        descending=True,
+    )
+    return at_marks.groupBy("policy_type").agg(
+        F.max("claims_total").alias("claim_count"),
+        widen(F.max("loss_total")).alias("total_net_claim"),
         *map(claims_for, percents),
     )

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.scoring import RISK_SCORE, STANDARD_SCALES, PythonRule, Scale
+from policyframe.operators.sizes import use_all_cores
 
 
 def score_claims(claims: DataFrame, rules: Mapping[str, Scale | PythonRule] = STANDARD_SCALES) -> DataFrame:
     """Add one column per rule, under the rule's name."""
+    if any(isinstance(rule, PythonRule) for rule in rules.values()):
+        claims = use_all_cores(claims)
     return claims.withColumns({name: rule.column() for name, rule in rules.items()})
 
 
@@ -25,9 +28,13 @@ def risk_score_in_python() -> PythonRule:
     steps, otherwise, if_null = RISK_SCORE.steps, RISK_SCORE.otherwise, RISK_SCORE.if_null
 
     def score(claimed: Decimal | None, recovered: Decimal | None) -> float:
-        if None in (claimed, recovered):
+        if claimed is None or recovered is None:
             return if_null
-        return next((grade for holds, limit, grade in steps if holds(claimed - recovered, limit)), otherwise)
+        net = claimed - recovered
+        for holds, limit, grade in steps:
+            if holds(net, limit):
+                return grade
+        return otherwise
 
     return PythonRule(score, inputs=["claim_amount", "recovery_amount"], result_type="double")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.dates import month_start
 from policyframe.functions.money import ratio, total, total_or_zero
-from policyframe.operators.joins import join_summary
 
 CLAIMS_VIEW = "claims"
 
@@ -84,9 +83,8 @@ def loss_ratios(claims: DataFrame, rates: DataFrame) -> DataFrame:
         )
         .withColumn("loss_ratio", ratio(F.col("total_net_claim"), F.col("total_premium")))
     )
-    typed_rates = rates.where("policy_type IS NOT NULL")
-    highest = typed_rates.groupBy("policy_type").agg(F.max("rate_factor").alias("rate_factor"))
-    rated = join_summary(totals, highest, ["policy_type"])
+    highest = rates.groupBy("policy_type").agg(F.max("rate_factor").alias("rate_factor"))
+    rated = totals.join(highest, "policy_type", "left")
     return rated.withColumn("rated_loss_ratio", ratio(F.col("loss_ratio"), F.col("rate_factor")))
 
 

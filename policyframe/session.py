@@ -1,5 +1,7 @@
 """Creating a Spark session, and running independent actions on it side by side."""
 
+import functools
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-# No job depends on these for its result; all of them also run on a session made elsewhere.
+# No job depends on any of these for its result; all of them also run on a session made elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,15 +22,38 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are cheap to start, so small files and shuffles are cut finer to reach every core.
+ONE_MACHINE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, spark-submit chooses the cluster."""
     builder = SparkSession.builder.appName("policyframe").config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        set_defaults(spark, {"spark.sql.shuffle.partitions": cores, **ONE_MACHINE_DEFAULTS})
+    return spark
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run where the session does."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the user has not chosen, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], threads: int = 4
+    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], threads: int = 6
 ) -> list[Outcome]:
     """Apply ``action`` to every item from several threads, so that their Spark jobs share the cluster.
 
@@ -37,3 +62,14 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def shared_between_threads(compute: Callable[[], Outcome]) -> Callable[[], Outcome]:
+    """``compute``, run by the first thread that asks for it; the others wait and get the same outcome."""
+    lock, cached = threading.Lock(), functools.cache(compute)
+
+    def outcome() -> Outcome:
+        with lock:
+            return cached()
+
+    return outcome

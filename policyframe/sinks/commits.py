@@ -4,9 +4,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from policyframe.sources.schemas import empty_table
 from policyframe.workspace import list_paths
 
 
@@ -50,8 +50,7 @@ class Commits:
         """The rows in any of the commits' folders or subfolders; none if no folder is given."""
         folders = list(folders)
         if not folders:
-            nothing = self.spark.range(0)
-            return nothing.select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 

@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policyframe.operators.skew import common_values
+
 ROWS_PER_FILE = 20_000_000
 
+# A value on fewer rows than one in this many is too rare for every task to give it a file.
+RARE_VALUE_ONE_IN = 100
+
 
 def export(rows: DataFrame, path: str, partition_by: str | None = None, files: int | None = None) -> DataFrame:
     """Write ``rows`` to ``path`` and return them as read back.
@@ -23,9 +28,14 @@ def export_by_value(rows: DataFrame, path: str, name: str) -> DataFrame:
     Partitioning on the column itself would read empty text back as null, and would mix up values
     that differ only in case on some file systems. So the column stays in the files, and folders are
     named by ``folder_name``; a filter on ``<name>_folder`` reads only that folder.
+
+    Common values are written where they are. Rare ones are gathered first, since otherwise every task
+    would leave a tiny file in each of their folders.
     """
-    folder = f"{name}_folder"
-    return export(rows.withColumn(folder, folder_name(F.col(name))), path, partition_by=folder).drop(folder)
+    fingerprint, folder = F.xxhash64(name), f"{name}_folder"
+    common = fingerprint.isin(common_values(rows, fingerprint, RARE_VALUE_ONE_IN))
+    arranged = rows.where(common).union(rows.where(~common).hint("rebalance", name))
+    return export(arranged.withColumn(folder, folder_name(F.col(name))), path, partition_by=folder).drop(folder)
 
 
 def folder_name(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from policyframe.operators.joins import join_summary
 from policyframe.operators.selection import newest_per_key
 from policyframe.sinks.commits import Commits, folder_number
-from policyframe.workspace import list_paths
+from policyframe.workspace import list_paths, materialize
 
 _PART = "part"
 
@@ -89,5 +89,5 @@ class UpsertTable:
         winners = newest_per_key(stored.where(updated).unionByName(updates), self._keys, self._sequence)
         if 0 not in self._stored.numbers():
             return winners
-        changed_keys = updates.select(*self._keys).distinct()
+        changed_keys = materialize(updates.select(*self._keys).distinct(), "changed-keys")
         return join_summary(stored.where(~updated), changed_keys, self._keys, "left_anti").unionByName(winners)

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 MONEY = DecimalType(12, 2)
@@ -45,3 +46,9 @@ def require_columns(table: DataFrame, names: Iterable[str], table_name: str) ->
     if missing:
         raise MissingColumnError(f"The {table_name} table lacks {missing}; it has {table.columns}.")
     return table
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. Unlike one from ``createDataFrame``, it starts no Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))

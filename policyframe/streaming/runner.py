@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from policyframe.session import set_defaults
 from policyframe.sinks.upserts import UpsertTable
 from policyframe.workspace import list_paths
 
@@ -85,10 +86,8 @@ def keep_current(
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply the settings that the user has not chosen, for a while. A query copies them when it starts."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policyframe.session import runs_on_one_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     temporary = tempfile.mkdtemp(prefix="policyframe-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -1,5 +1,7 @@
 """Conforming the lookup tables, clashing column names, and exports."""
 
+from functools import partial
+
 import pytest
 
 from policyframe.enrichment import audit, jobs, joins
@@ -31,7 +33,7 @@ def test_missing_names_and_descriptions_become_null_text(spark):
     assert statuses.dtypes == [("policy_type", "string"), ("status_description", "string")]
 
 
-@pytest.mark.parametrize("conform", [conform_rates, conform_statuses, lambda table: conform_handlers(table, "policy_id")])
+@pytest.mark.parametrize("conform", [conform_rates, conform_statuses, partial(conform_handlers, key="policy_id")])
 def test_a_missing_rate_or_key_stops_with_the_available_columns(spark, conform):
     with pytest.raises(MissingColumnError, match=r"it has \['policy_type', 'RATE'\]"):
         conform(columns_frame(spark, policy_type=["Auto"], RATE=[1]))

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.money import amount_slice
 from policyframe.operators.components import merge_overlapping_sets
-from policyframe.operators.joins import fits_broadcast, join_lookup, join_summary
+from policyframe.operators.joins import join_lookup, join_summary
+from policyframe.operators.narrowing import rows_at_places
 from policyframe.operators.ordered import SLICE, distinct_events, scan_in_order
 from policyframe.operators.pivot import pivot_cells, pivot_sums
-from policyframe.operators.selection import rows_at_places, top_per_group
+from policyframe.operators.selection import top_per_group
+from policyframe.operators.sizes import fits_broadcast
 from policyframe.operators.skew import hot_values
 from policyframe.operators.ties import expand_ties, ties_descending
 from policyframe.operators.trailing import trailing_totals
+from policyframe.workspace import materialize
 from tests.building import columns_frame
 from tests.comparing import assert_same_rows, largest_task_share, plan_of, rows_of
 
@@ -73,7 +76,7 @@ def test_only_tables_under_the_size_limit_are_broadcast(spark, sample_dir):
 
     per_type = claims.groupBy("policy_type").count()
     assert not fits_broadcast(per_type)
-    assert "BroadcastHashJoin" in plan_of(join_summary(claims, per_type, ["policy_type"]))
+    assert "BroadcastHashJoin" in plan_of(join_summary(claims, materialize(per_type, "types"), ["policy_type"]))
 
 
 @pytest.mark.parametrize("descending", [False, True])

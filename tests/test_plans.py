@@ -34,10 +34,15 @@ def test_row_by_row_jobs_neither_shuffle_nor_call_python(spark, tiny_dir, name):
     assert not re.search(r"\bExchange|Python", plan_of(JOBS[name](spark, tiny_dir)))
 
 
-@pytest.mark.parametrize("name", ["top_claims_per_type", "top_category_values", "handler_review_queue"])
+@pytest.mark.parametrize("name", ["top_claims_per_type", "quality_issue_samples", "handler_review_queue"])
 def test_top_lists_are_trimmed_before_the_shuffle(spark, tiny_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, tiny_dir)))
 
 
+def test_top_values_are_trimmed_in_every_task_before_they_meet(spark, tiny_dir):
+    plan = plan_of(JOBS["top_category_values"](spark, tiny_dir))
+    assert len(re.findall(r"\) TakeOrderedAndProject\nInput .*\nArguments: 10,", plan)) == 3
+
+
 def test_python_rules_travel_in_arrow_batches(spark, tiny_dir):
     assert "ArrowEvalPython" in plan_of(JOBS["caller_rule_scoring"](spark, tiny_dir))

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from policyframe.profiling import amounts, columns, jobs
+from policyframe.profiling import columns, extremes, jobs
 from tests.building import claim, claims_frame, columns_frame
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -105,5 +105,5 @@ def test_an_amount_exactly_three_deviations_out_is_not_extreme(spark):
     # Seventeen values at the mean and one on each side put those two at exactly three deviations.
     values = ["9000000000.10"] * 17 + ["9000000000.13", "9000000000.07"]
     claims = claims_frame(spark, [claim(claim_amount=value) for value in values])
-    [clipped] = amounts.clipped_averages(claims, passes=1).collect()
+    [clipped] = extremes.clipped_averages(claims, passes=1).collect()
     assert (clipped.kept_count, clipped.stddev_claim) == (19, pytest.approx(0.01, rel=1e-12))
