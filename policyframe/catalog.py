@@ -14,16 +14,29 @@ from policyframe.plans import jobs as plans
 from policyframe.profiling import jobs as profiling
 from policyframe.quality import jobs as quality
 from policyframe.reports import jobs as reports
+from policyframe.reserving import jobs as reserving
 from policyframe.sources import jobs as sources
 from policyframe.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (plans, sources, reports, quality, profiling, enrichment, investigation, changes, models, streaming)
+_TOPICS = (
+    plans,
+    sources,
+    reports,
+    quality,
+    profiling,
+    enrichment,
+    investigation,
+    changes,
+    reserving,
+    models,
+    streaming,
+)
 
 JOBS: dict[str, Job] = {
     name: function
-    for module in _JOB_MODULES
+    for module in _TOPICS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

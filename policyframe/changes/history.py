@@ -1,10 +1,11 @@
-"""The periods that each claim spent in each status."""
+"""The periods that each claim spent in each status, and how claims move between statuses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.changes.log import CLAIM_KEY, has_key, is_delete
-from policyframe.operators.ordered import distinct_events, scan_in_order
+from policyframe.changes.log import CLAIM_KEY, changes_in_order, is_delete
+from policyframe.functions.dates import MICROS_PER_DAY, epoch_micros
+from policyframe.operators.ordered import scan_in_order
 
 
 def status_periods(changes: DataFrame) -> DataFrame:
@@ -12,24 +13,42 @@ def status_periods(changes: DataFrame) -> DataFrame:
 
     A delete ends a period without starting one. Null is a status like any other.
     """
-    # A null state means that the claim does not exist: before its first change, and after a delete.
-    state = F.when(~is_delete(), F.struct("claim_status")).alias("state")
-    events = changes.where(has_key()).select(*CLAIM_KEY, "change_id", "changed_at", state)
-    events = distinct_events(events, CLAIM_KEY, F.col("change_id"))
+    return _period_starts(changes).select(
+        *CLAIM_KEY,
+        (F.col("starts_before") + 1).cast("int").alias("period_no"),
+        "state.claim_status",
+        F.col("changed_at").alias("valid_from"),
+        F.col("next_changed_at").alias("valid_to"),
+    )
+
+
+def transitions(changes: DataFrame) -> DataFrame:
+    """How often a period in one status was ``changed`` to another, was ``deleted``, or is still ``open``.
+
+    ``avg_days`` is the mean length of those periods, and null for open ones.
+    """
+    ending = F.when(F.isnull("next_changed_at"), "open").when(F.isnull("next_state"), "deleted").otherwise("changed")
+    days = (epoch_micros("next_changed_at") - epoch_micros("changed_at")) / MICROS_PER_DAY
+    return (
+        _period_starts(changes)
+        .groupBy(
+            F.col("state.claim_status").alias("from_status"),
+            ending.alias("ending"),
+            F.col("next_state.claim_status").alias("to_status"),
+        )
+        .agg(F.count("*").alias("period_count"), F.avg(days).alias("avg_days"))
+    )
 
+
+def _period_starts(changes: DataFrame) -> DataFrame:
+    """The changes that start a period, each with the time and the state of the change that ends it."""
+    # A null state means that the claim does not exist: before its first change, and after a delete.
+    stated = changes.withColumn("state", F.when(~is_delete(), F.struct("claim_status")))
     turns = (
-        scan_in_order(events, CLAIM_KEY, "change_id", neighbours=["state"])
+        changes_in_order(stated, ["changed_at", "state"], neighbours=["state"])
         .where("state IS DISTINCT FROM previous_state")
+        .drop("previous_state", "next_state")
         .withColumn("starts", F.isnotnull("state").cast("int"))
     )
-    return (
-        scan_in_order(turns, CLAIM_KEY, "change_id", sums=["starts"], neighbours=["changed_at"])
-        .where("starts = 1")
-        .selectExpr(
-            *CLAIM_KEY,
-            "int(starts_before + 1) AS period_no",
-            "state.claim_status",
-            "changed_at AS valid_from",
-            "next_changed_at AS valid_to",
-        )
-    )
+    ordered = scan_in_order(turns, CLAIM_KEY, "change_id", sums=["starts"], neighbours=["changed_at", "state"])
+    return ordered.where("starts = 1")

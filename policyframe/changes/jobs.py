@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyframe.changes import history
+from policyframe.changes import conflicts, history, versions
+from policyframe.changes.log import CLAIM_KEY
 from policyframe.changes.store import ClaimStore
 from policyframe.changes.totals import StoredTotals
 from policyframe.sinks.parquet import export
-from policyframe.sources.tables import read_claims, read_table
+from policyframe.sources.schemas import CLAIM_COLUMNS
+from policyframe.sources.tables import read_changes, read_claims
 from policyframe.workspace import new_folder
 
 
@@ -14,18 +16,34 @@ def claim_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the logged inserts, updates and deletes into the stored claims; returns the merged table."""
     store = ClaimStore(spark, output_dir or new_folder(spark, "claim-store"))
     store.load(read_claims(spark, data_dir))
-    store.merge(read_table(spark, data_dir, "claim_changes"))
+    store.merge(read_changes(spark, data_dir))
     return store.read().drop("change_id")
 
 
 def type_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored totals per policy type up to date from the change log; returns old beside new."""
     totals = StoredTotals(read_claims(spark, data_dir), output_dir or new_folder(spark, "type-totals"))
-    totals.refresh(read_table(spark, data_dir, "claim_changes"))
+    totals.refresh(read_changes(spark, data_dir))
     return totals.compare_with_start()
 
 
 def claim_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the periods that each claim spent in each status, and return them as read back."""
-    periods = history.status_periods(read_table(spark, data_dir, "claim_changes"))
+    periods = history.status_periods(read_changes(spark, data_dir))
     return export(periods, f"{output_dir or new_folder(spark, 'history')}/status_history")
+
+
+def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often claims move from each status to each other one, and after how many days."""
+    return history.transitions(read_changes(spark, data_dir))
+
+
+def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every claim with the time it held, from which the book can be read as of any day."""
+    columns = [name for name in (*CLAIM_COLUMNS, "net_claim") if name not in CLAIM_KEY]
+    return versions.claim_versions(read_claims(spark, data_dir), read_changes(spark, data_dir), columns)
+
+
+def change_log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that name no claim, a missing claim or several claims, or insert one that exists."""
+    return conflicts.find_conflicts(read_claims(spark, data_dir), read_changes(spark, data_dir))

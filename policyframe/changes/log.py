@@ -1,8 +1,11 @@
 """Reading the change log. A change names its claim by policy and reporting time; the greatest id is newest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policyframe.operators.ordered import distinct_events, scan_in_order
 from policyframe.operators.selection import newest_per_key
 
 CLAIM_KEY = ("policy_id", "reported_at")
@@ -21,3 +24,13 @@ def is_delete() -> Column:
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The newest change of each claim, whatever the order of delivery and however often it was delivered."""
     return newest_per_key(changes.where(has_key()), CLAIM_KEY, "change_id")
+
+
+def changes_in_order(changes: DataFrame, columns: Sequence[str], neighbours: Sequence[str]) -> DataFrame:
+    """Each change that names a claim, once, with its key, its id and the ``columns``.
+
+    Those among ``neighbours`` also come as ``previous_<name>`` and ``next_<name>`` from the same claim's changes.
+    """
+    events = changes.where(has_key()).select(*CLAIM_KEY, "change_id", *columns)
+    delivered_once = distinct_events(events, CLAIM_KEY, F.col("change_id"))
+    return scan_in_order(delivered_once, CLAIM_KEY, "change_id", neighbours=neighbours)

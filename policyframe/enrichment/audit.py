@@ -1,12 +1,12 @@
-"""What the joins will yield, worked out from counts per key without running them."""
+"""What joins will yield, worked out from counts per key without running them, and what they did."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.enrichment.joins import matching_groups
-from policyframe.operators.joins import join_summary
+from policyframe.functions.money import total_or_zero
 from policyframe.sources.schemas import require_columns
 
 
@@ -14,21 +14,23 @@ def join_sizes(
     claims: DataFrame, rates: DataFrame, handlers: DataFrame, handler_key: str = "policy_type"
 ) -> DataFrame:
     """The number of rows in each join of the join section; null for a self join too large for a bigint."""
-
-    def rows_per_key(lookup: DataFrame, key: str, name: str) -> DataFrame:
-        return lookup.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
-
     keys = dict.fromkeys(["policy_type", handler_key])
-    counts = require_columns(claims, keys, "claims").groupBy(*keys).agg(F.count("*").alias("claims"))
-    counts = join_summary(counts, rows_per_key(handlers, handler_key, "handlers"), [handler_key])
-    counts = join_summary(counts, rows_per_key(rates, "policy_type", "rates"), ["policy_type"])
-    products = {
-        "inner_rates": "claims * rates",
-        "left_rates": "claims * coalesce(rates, 1)",
-        "rates_handlers": "claims * coalesce(rates, 1) * coalesce(handlers, 1)",
-        "type_summary": "claims",
+    per_type = (
+        require_columns(claims, keys, "claims")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("claims"))
+        .join(_rows_per_key(handlers, handler_key, "handlers"), handler_key, "left")
+        .groupBy("policy_type")
+        .agg(F.sum("claims").alias("claims"), F.sum(F.col("claims") * _at_least_once("handlers")).alias("handled"))
+        .join(_rows_per_key(rates, "policy_type", "rates"), "policy_type", "left")
+    )
+    rows_per_type = {
+        "inner_rates": F.col("claims") * F.col("rates"),
+        "left_rates": F.col("claims") * _at_least_once("rates"),
+        "rates_handlers": F.col("handled") * _at_least_once("rates"),
+        "type_summary": F.col("claims"),
     }
-    sizes = counts.selectExpr(*(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in products.items()))
+    sizes = per_type.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_per_type.items()))
     pairs = F.col("claim_count").cast("decimal(19, 0)") * F.col("claim_count")
     self_match = matching_groups(claims).agg(F.lit("self_match"), F.zeroifnull(F.sum(pairs)).try_cast("long"))
     return sizes.unpivot([], None, "join_name", "row_count").union(self_match)
@@ -61,3 +63,44 @@ def key_coverage(claims: DataFrame, rates: DataFrame, handlers: DataFrame, statu
         .agg(F.sum(claim_rows).alias("claim_rows"), F.sum(reference_rows).alias("reference_rows"))
         .withColumn("verdict", verdict)
     )
+
+
+def reconcile(
+    exported: DataFrame, claims: DataFrame, rates: DataFrame, handlers: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """Control totals per policy type for an export of the claims joined on type and on status.
+
+    The joins repeat claims, so the export cannot be compared with the claims directly. Its rows and
+    net amount are compared with what the keys of the lookup tables predict, and must be equal.
+    """
+    repeats = _at_least_once("rates") * _at_least_once("handlers") * _at_least_once("statuses")
+    source = (
+        claims.groupBy("policy_type", "claim_status")
+        .agg(F.count("*").alias("claim_rows"), F.sum("net_claim").alias("claim_net"))
+        .join(_rows_per_key(rates, "policy_type", "rates"), "policy_type", "left")
+        .join(_rows_per_key(handlers, "policy_type", "handlers"), "policy_type", "left")
+        .join(_rows_per_key(statuses, "claim_status", "statuses"), "claim_status", "left")
+        .withColumns({"expected_rows": F.col("claim_rows") * repeats, "expected_net": F.col("claim_net") * repeats})
+    )
+    written = exported.groupBy("policy_type").agg(
+        F.count("*").alias("exported_rows"), F.sum("net_claim").alias("exported_net")
+    )
+    sides = ("claim", "expected", "exported")
+    return (
+        source.unionByName(written, allowMissingColumns=True)
+        .groupBy("policy_type")
+        .agg(
+            *(F.zeroifnull(F.sum(f"{side}_rows")).alias(f"{side}_rows") for side in sides),
+            *(total_or_zero(f"{side}_net").alias(f"{side}_net") for side in sides),
+        )
+        .withColumn("reconciled", F.expr("expected_rows = exported_rows AND expected_net = exported_net"))
+    )
+
+
+def _rows_per_key(lookup: DataFrame, key: str, name: str) -> DataFrame:
+    return lookup.groupBy(key).agg(F.count("*").alias(name))
+
+
+def _at_least_once(matches: str) -> Column:
+    """How often a left join gives a claim with this many matches."""
+    return F.coalesce(matches, F.lit(1))

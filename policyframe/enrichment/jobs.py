@@ -58,6 +58,19 @@ def enriched_export_by_type(spark: SparkSession, data_dir: str, output_dir: str
     return export_by_value(enriched, path, "policy_type")
 
 
+def export_reconciliation(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Prove with control totals that an export lost and doubled nothing.
+
+    ``export_dir`` is the output folder of an earlier run. Without one, a new export is written and checked.
+    """
+    claims, lookups = read_claims(spark, data_dir), _read_lookups(spark, data_dir)
+    if export_dir:
+        exported = spark.read.parquet(f"{export_dir}/joined")
+    else:
+        exported = export(joins.enrich(use_all_cores(claims), *lookups), f"{new_folder(spark, 'export')}/joined")
+    return audit.reconcile(exported, claims, *lookups)
+
+
 def status_pivot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the status table's amounts with one column per status; returns the cells as read back."""
     pivot = ledger.status_pivot(read_statuses(spark, data_dir))

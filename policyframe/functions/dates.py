@@ -16,6 +16,11 @@ def month_number(time: str) -> Column:
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
 
 
+def months_apart(earlier: str, later: str) -> Column:
+    """How many calendar months ``later`` lies after ``earlier``, whatever their days."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
 def epoch_micros(time: str) -> Column:
     """Microseconds on the clock since the start of 1970."""
     elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -19,6 +19,11 @@ def claim_rejection_model(spark: SparkSession, data_dir: str, cutoff: str = TRAI
     return scored.select("policy_id", "reported_at", "claim_amount", "claim_status", "reject_probability")
 
 
+def rejection_model_calibration(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+    """Whether the rejection model's probabilities come true on the claims that it did not learn from."""
+    return rejection.calibration(claim_rejection_model(spark, data_dir, cutoff))
+
+
 def claim_severity_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """Learn typical amounts from the claims before ``cutoff``, to estimate each later claim unassessed."""
     earlier, later = split_by_time(read_claims(spark, data_dir), cutoff)

@@ -1,6 +1,6 @@
 """How likely a claim is to be rejected: logistic regression on its type, size, premium and recovery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.models.linear import LinearModel, fit_linear
@@ -15,10 +15,8 @@ _RECOVERED = "coalesce(double(recovery_amount > 0), 0.5D)"
 
 def fit(claims: DataFrame) -> LinearModel | None:
     """Learn from the claims that were approved or rejected; None if there are none."""
-    decided = claims.where(F.col("claim_status").isin("Approved", "Rejected"))
-    rejected = (F.col("claim_status") == "Rejected").cast("int")
     terms = [_SIZE_FOR_PREMIUM, _PREMIUM, _RECOVERED, _UNSIZED]
-    return fit_linear(decided, rejected, "binomial", terms, line_terms=[_SIZE_FOR_PREMIUM, _UNSIZED])
+    return fit_linear(_decided(claims), _rejected(), "binomial", terms, line_terms=[_SIZE_FOR_PREMIUM, _UNSIZED])
 
 
 def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:
@@ -27,3 +25,25 @@ def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:
         return claims.withColumn("reject_probability", F.lit(0.5))
     scored = model.add_score(claims, "_log_odds")
     return scored.withColumn("reject_probability", F.expr("1 / (1 + exp(-_log_odds))")).drop("_log_odds")
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``reject_probability``, the predicted and the actual share of rejections among decided claims."""
+    band = F.least(F.floor(F.col("reject_probability") * bands), F.lit(bands - 1))
+    return (
+        _decided(scored)
+        .groupBy((band / bands).alias("probability_from"))
+        .agg(
+            F.count("*").alias("claim_count"),
+            F.avg("reject_probability").alias("predicted_share"),
+            F.avg(_rejected()).alias("rejected_share"),
+        )
+    )
+
+
+def _decided(claims: DataFrame) -> DataFrame:
+    return claims.where(F.col("claim_status").isin("Approved", "Rejected"))
+
+
+def _rejected() -> Column:
+    return (F.col("claim_status") == "Rejected").cast("int")

@@ -61,8 +61,8 @@ def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return _join(facts, summary.hint("merge"), keys, how, match_nulls=True).drop(_FACT_SALT)
 
 
-def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Left or inner join of two tables with one row per key, so that no key is hot. Null matches null."""
+def join_aggregates(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Left or inner join of two aggregates, in which no key can be hot. As in a group, null matches null."""
     return _join(left, right, keys, how, match_nulls=True)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.money import amount_slice, mean, ratio
-from policyframe.operators.joins import join_one_to_one
+from policyframe.operators.joins import join_aggregates
 from policyframe.operators.narrowing import narrow_down, rows_at_places
 
 MONEY_COLUMNS = ("claim_amount", "recovery_amount", "premium", "net_claim")
@@ -37,7 +37,7 @@ def amount_profile(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)
     percentiles = found.groupBy(*group).agg(
         *(F.max(F.when(F.col("place_no") == number, value)).alias(name) for number, name in enumerate(names, 1))
     )
-    return join_one_to_one(moments, percentiles, group).select(
+    return join_aggregates(moments, percentiles, group).select(
         *group, "null_count", "value_count", "min_value", *names, "max_value", "mean", "stddev"
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyframe.functions.money import widen
 from policyframe.operators.skew import hot_values
 from policyframe.sources.schemas import CLAIM_COLUMNS
 
@@ -41,6 +42,13 @@ def split_duplicates(claims: DataFrame) -> tuple[Column, DataFrame]:
     return has_hot_id, counted.where("_rows > 1").drop("_rows")
 
 
+def exact_repeats(claims: DataFrame) -> DataFrame:
+    """Each row that occurs several times, once, with its ``copies`` and the net amount of the surplus ones."""
+    copies = F.col("copies")
+    repeated = claims.groupBy(*claims.columns).agg(F.count("*").alias("copies")).where(copies > 1)
+    return repeated.withColumn("surplus_net_claim", widen(F.col("net_claim") * (copies - 1)))
+
+
 def latest_per_policy(claims: DataFrame) -> DataFrame:
     """The most recently reported row of each policy, with the number of rows that the policy had."""
     latest = (

@@ -1,26 +1,32 @@
 """Data quality jobs over a folder of Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from policyframe.functions.rules import parse_list
-from policyframe.quality import checks, duplicates, gate
-from policyframe.sources.tables import read_claims, read_table
-from policyframe.workspace import new_folder
+from policyframe.functions.rules import ALLOWED_STATUSES, parse_list
+from policyframe.quality import checks, duplicates, gate, spelling
+from policyframe.sources.tables import read_changes, read_claims
+from policyframe.workspace import materialize, new_folder
+
+Statuses = Sequence[str]
 
 
-def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_violations(spark: SparkSession, data_dir: str, allowed_statuses: Statuses = ALLOWED_STATUSES) -> DataFrame:
     """The work list behind the quality counts: every failing claim under every rule that it fails."""
-    return checks.violations(read_claims(spark, data_dir))
+    return checks.violations(read_claims(spark, data_dir), allowed_statuses)
 
 
-def quality_issue_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five example claims for each rule that is failed."""
-    return checks.issue_samples(read_claims(spark, data_dir))
+def quality_issue_samples(
+    spark: SparkSession, data_dir: str, allowed_statuses: Statuses = ALLOWED_STATUSES, count: int = 5
+) -> DataFrame:
+    """A few example claims for each rule that is failed."""
+    return checks.issue_samples(read_claims(spark, data_dir), allowed_statuses, count)
 
 
-def invalid_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_claim_rows(spark: SparkSession, data_dir: str, allowed_statuses: Statuses = ALLOWED_STATUSES) -> DataFrame:
     """The claims whose recovery exceeds the claim or whose status is not allowed."""
-    return checks.invalid_claims(read_claims(spark, data_dir))
+    return checks.invalid_claims(read_claims(spark, data_dir), allowed_statuses)
 
 
 def status_domain_check(
@@ -32,12 +38,14 @@ def status_domain_check(
 
 def booked_net_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged changes in which a clerk's net figure disagrees with claim minus recovery."""
-    return checks.wrong_bookings(read_table(spark, data_dir, "claim_changes"))
+    return checks.wrong_bookings(read_changes(spark, data_dir))
 
 
-def monthly_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_quality_scorecard(
+    spark: SparkSession, data_dir: str, allowed_statuses: Statuses = ALLOWED_STATUSES
+) -> DataFrame:
     """Failures by policy type and month, to see where and when bad rows come in."""
-    return checks.monthly_scorecard(read_claims(spark, data_dir))
+    return checks.monthly_scorecard(read_claims(spark, data_dir), allowed_statuses)
 
 
 def duplicate_policy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +58,30 @@ def duplicate_policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_rows(read_claims(spark, data_dir).select(*checks.ISSUE_COLUMNS))
 
 
+def repeated_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that were loaded more than once, and by how much their copies overstate the net total."""
+    return duplicates.exact_repeats(read_claims(spark, data_dir))
+
+
 def latest_claim_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per policy: the one that was reported last."""
     return duplicates.latest_per_policy(read_claims(spark, data_dir))
 
 
-def clean_claims_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spelling_repairs(spark: SparkSession, data_dir: str, allowed_statuses: Statuses = ALLOWED_STATUSES) -> DataFrame:
+    """The misspelled policy types and statuses, each with its standard spelling and its number of claims."""
+    return spelling.propose_repairs(read_claims(spark, data_dir), allowed_statuses)
+
+
+def standardized_claims(spark: SparkSession, data_dir: str, allowed_statuses: Statuses = ALLOWED_STATUSES) -> DataFrame:
+    """All claims with their type and status in standard spelling, so that fewer miss a join or fail a check."""
+    claims = read_claims(spark, data_dir)
+    return spelling.apply_repairs(claims, materialize(spelling.propose_repairs(claims, allowed_statuses), "repairs"))
+
+
+def clean_claims_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allowed_statuses: Statuses = ALLOWED_STATUSES
+) -> DataFrame:
     """Write passing claims to a clean table and the others to quarantine; returns both counts per type."""
-    clean, quarantine = gate.split_claims(read_claims(spark, data_dir), output_dir or new_folder(spark, "gate"))
-    return gate.gate_summary(clean, quarantine)
+    folder = output_dir or new_folder(spark, "gate")
+    return gate.gate_summary(*gate.split_claims(read_claims(spark, data_dir), folder, allowed_statuses))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.enrichment.lookups import read_rates
 from policyframe.functions.scoring import PythonRule
-from policyframe.reports import ranking, scoring, totals
+from policyframe.reports import ranking, scoring, surges, totals
 from policyframe.sources.tables import read_claims
 
 
@@ -39,6 +39,11 @@ def monthly_claim_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.monthly_trend(read_claims(spark, data_dir))
 
 
+def claim_surge_days(spark: SparkSession, data_dir: str, weeks: int = 4, times_usual: float = 2.0) -> DataFrame:
+    """The days on which a policy type had far more claims than usual for that weekday."""
+    return surges.surge_days(read_claims(spark, data_dir), weeks, times_usual)
+
+
 def claim_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each claim stands within its policy type: ranks, neighbours, total, and distance from average."""
     return ranking.window_report(read_claims(spark, data_dir))

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.functions.money import net_claim
-from policyframe.sources.schemas import CLAIM_COLUMNS, REQUIRED_CLAIM_COLUMNS, require_columns
+from policyframe.sources.schemas import CHANGES_SCHEMA, CLAIM_COLUMNS, REQUIRED_CLAIM_COLUMNS, require_columns
 
 
 class TableSource(Protocol):
@@ -52,3 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``claims`` table of a Parquet folder, with ``net_claim``."""
     return load_claims(ParquetFolder(spark, data_dir))
+
+
+def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``claim_changes`` table of a Parquet folder."""
+    return require_columns(read_table(spark, data_dir, "claim_changes"), CHANGES_SCHEMA.names, "change log")
