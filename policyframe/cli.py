@@ -7,7 +7,8 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
-from policyframe.catalog import JOBS
+from policyframe.catalog import JOBS, Job
+from policyframe.functions.rules import parse_list
 from policyframe.plans.run import run_claims
 from policyframe.plans.settings import DATABASE_TABLES, Environment
 from policyframe.session import build_session
@@ -15,6 +16,8 @@ from policyframe.sinks.console import preview
 from policyframe.sinks.parquet import export
 from policyframe.sources.tables import ParquetFolder
 
+DEFAULT_OUTPUT_DIR = "output"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry out its command."""
@@ -30,10 +33,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir", help="folder of Parquet tables")
     job.add_argument("--output-dir", help="keep the job's tables, and its result, in a subfolder of this folder")
+    job.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="set an option of the job")
     job.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
     job.set_defaults(command=_run_job)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+    listing = commands.add_parser("list", help="list the jobs")
+    listing.add_argument("--options", action="store_true", help="also show each job's options and their defaults")
+    listing.set_defaults(command=_list_jobs)
 
     arguments = parser.parse_args(argv)
     arguments.command(arguments)
@@ -45,23 +51,59 @@ def _run_sections(arguments: argparse.Namespace) -> None:
         source, settings = ParquetFolder(spark, arguments.data_dir), environment.settings()
     else:
         source, settings = environment.database(spark), environment.settings(DATABASE_TABLES)
+    settings = replace(settings, output_dir=settings.output_dir or DEFAULT_OUTPUT_DIR)
     run = run_claims(source, settings, console=sys.stdout)
     if arguments.summary:
         print(preview("summary", run.summary(), len(run.results)))
+    if settings.export and "joins" in settings.sections:
+        print(f"The export is in {settings.output_dir}.")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.name]
-    folder = arguments.output_dir and f"{arguments.output_dir}/{arguments.name}"
-    settings = Environment(os.environ).settings()
-    offered = {"output_dir": folder, "settings": replace(settings, output_dir=folder or settings.output_dir)}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    options = dict(_parse_option(job, assignment) for assignment in arguments.set)
+    parameters = inspect.signature(job).parameters
+    folder = f"{arguments.output_dir or DEFAULT_OUTPUT_DIR}/{arguments.name}"
+    if "output_dir" in parameters:
+        options["output_dir"] = folder
+    if "settings" in parameters:
+        settings = Environment(os.environ).settings()
+        keeps_own_folder = settings.output_dir and not arguments.output_dir
+        options["settings"] = settings if keeps_own_folder else replace(settings, output_dir=folder)
+
     result = job(build_session(), arguments.data_dir, **options)
-    if folder:
+    if arguments.output_dir:
         result = export(result, f"{folder}/result")
     print(preview(arguments.name, result, arguments.rows))
 
 
-def _list_jobs(_arguments: argparse.Namespace) -> None:
+def _list_jobs(arguments: argparse.Namespace) -> None:
     for name, job in JOBS.items():
-        print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        for option, default in _options(job).items() if arguments.options else ():
+            shown = ",".join(map(str, default)) if isinstance(default, tuple) else default
+            print(f"{'':<32}{option}={shown}")
+
+
+def _options(job: Job) -> dict[str, object]:
+    """The parameters of a job that can be written as text, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if name != "output_dir" and isinstance(parameter.default, int | float | str | tuple)
+    }
+
+
+def _parse_option(job: Job, assignment: str) -> tuple[str, object]:
+    """``OPTION=VALUE`` as a value of the same type as the option's default; lists are separated by commas."""
+    name, _, text = assignment.partition("=")
+    options = _options(job)
+    if name not in options:
+        raise SystemExit(f"{job.__name__} has no option {name!r}; it has {list(options)}.")
+    default = options[name]
+    try:
+        if isinstance(default, tuple):
+            return name, tuple(map(type(default[0]), parse_list(text)))
+        return name, type(default)(text)
+    except ValueError:
+        raise SystemExit(f"{text!r} is not a value for {name}, whose default is {default}.") from None

@@ -58,7 +58,7 @@ def enriched_export_by_type(spark: SparkSession, data_dir: str, output_dir: str
     return export_by_value(enriched, path, "policy_type")
 
 
-def export_reconciliation(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def export_reconciliation(spark: SparkSession, data_dir: str, export_dir: str = "") -> DataFrame:
     """Prove with control totals that an export lost and doubled nothing.
 
     ``export_dir`` is the output folder of an earlier run. Without one, a new export is written and checked.
@@ -82,9 +82,9 @@ def handler_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return handlers.workload(read_claims(spark, data_dir), *_read_staff(spark, data_dir))
 
 
-def handler_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each handler should look at first: their five most expensive pending high-risk claims."""
-    return handlers.urgent_claims(read_claims(spark, data_dir), *_read_staff(spark, data_dir))
+def handler_review_queue(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """What each handler should look at first: their most expensive pending high-risk claims."""
+    return handlers.urgent_claims(read_claims(spark, data_dir), *_read_staff(spark, data_dir), count)
 
 
 def _read_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

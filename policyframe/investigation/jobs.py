@@ -17,20 +17,20 @@ def linked_policy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.linked_policies(read_claims(spark, data_dir))
 
 
-def policy_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_claim_history(spark: SparkSession, data_dir: str, within_days: int = 365) -> DataFrame:
     """For every claim, how often and how much the same policy claimed in the year before."""
     claims = read_claims(spark, data_dir)
-    return history.with_prior_claims(claims.select("policy_id", "reported_at", "claim_amount"))
+    return history.with_prior_claims(claims.select("policy_id", "reported_at", "claim_amount"), within_days)
 
 
-def resubmitted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def resubmitted_claims(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
     """Amounts that were claimed again on the same policy within 30 days."""
-    return repeats.resubmissions(read_claims(spark, data_dir))
+    return repeats.resubmissions(read_claims(spark, data_dir), within_days)
 
 
-def double_claim_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_claim_pairs(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
     """Pairs of policies on which one customer claimed the same type and amount within 30 days."""
-    return repeats.double_claims(read_claims(spark, data_dir))
+    return repeats.double_claims(read_claims(spark, data_dir), within_days)
 
 
 def audit_sample_by_type(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 0) -> DataFrame:

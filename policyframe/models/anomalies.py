@@ -7,9 +7,10 @@ premium (both on a logarithmic scale), and how often each share of a claim is re
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policyframe.functions.money import ratio
 from policyframe.functions.rules import ALLOWED_STATUSES, passes_all, row_rules
 from policyframe.operators.joins import join_summary
 from policyframe.operators.ties import ties_descending
@@ -22,62 +23,89 @@ FEWEST_CLAIMS = 30
 UNUSUAL_SCORE = 7.0
 
 # Keeps a type whose figures hardly vary from making a small difference look enormous.
-_LEAST_SPREAD = 0.1
-_RECOVERY_BANDS = 5
-
-_FEATURES = [
-    "ln(1 + double(claim_amount)) AS size",
-    "ln(premium) AS price",
-    f"int(coalesce(ceil({_RECOVERY_BANDS - 1} * try_divide(double(recovery_amount), claim_amount)), 0)) AS band",
-]
-_NORMS = f"""
-    struct(
-        count(*) AS claims,
-        avg(price) AS price,
-        greatest(stddev_pop(price), {_LEAST_SPREAD}D) AS price_spread,
-        avg(size) AS size,
-        var_pop(size) AS size_variance,
-        covar_pop(size, price) AS covariance,
-        array({", ".join(f"count_if(band = {band}) + 1" for band in range(_RECOVERY_BANDS))}) AS bands
-    ) AS norm
-"""
+_LEAST_VARIANCE = 0.01
+
+# Band 0 holds the claims without a recovery, and each further band a quarter of the claim.
+_RECOVERY_BANDS = range(5)
+
+
+def unusual_claims(claims: DataFrame, least_score: float = UNUSUAL_SCORE) -> DataFrame:
+    """All clean claims that reach ``least_score``, with an ``anomaly_rank`` of 1 for the most unusual."""
+    unusual = materialize(score_claims(claims).where(F.col("anomaly_score") >= least_score), "unusual-claims")
+    ties = ties_descending(unusual.withColumn("book", F.lit(0)), ["book"], "anomaly_score")
+    ranks = ties.select("anomaly_score", (F.col("tie_rows_before") + 1).alias("anomaly_rank"))
+    ranked = join_summary(unusual, materialize(ranks, "anomaly-ranks"), ["anomaly_score"])
+    return ranked.select("anomaly_rank", *unusual.columns)
 
 
 def score_claims(claims: DataFrame, allowed_statuses: Sequence[str] = ALLOWED_STATUSES) -> DataFrame:
     """The clean claims with their ``typical_amount``, ``anomaly_score`` and its ``main_reason``."""
-    clean = claims.where(passes_all(row_rules(allowed_statuses))).selectExpr("*", *_FEATURES)
-    learned = clean.rollup("policy_type").agg(F.expr(_NORMS), (F.grouping("policy_type") == 1).alias("overall"))
-    learned = materialize(learned, "claim-norms")
-    own = learned.where(f"NOT overall AND norm.claims >= {FEWEST_CLAIMS}").drop("overall")
-    overall = learned.where("overall").select("norm").scalar()
-    return (
-        join_summary(clean, own, ["policy_type"])
-        .withColumn("norm", F.coalesce("norm", overall))
-        .selectExpr(
-            "*",
-            "norm.covariance / pow(norm.price_spread, 2) AS slope",
-            "norm.size + slope * (price - norm.price) AS typical_size",
-            f"greatest(norm.size_variance - slope * norm.covariance, {_LEAST_SPREAD**2}D) AS unexplained",
-            "pow(size - typical_size, 2) / unexplained / 2 AS odd_amount",
-            "pow((price - norm.price) / norm.price_spread, 2) / 2 AS odd_premium",
-            "ln(array_max(norm.bands) / norm.bands[band]) AS odd_recovery",
-        )
-        .selectExpr(
-            *claims.columns,
-            "round(exp(typical_size) - 1, 2) AS typical_amount",
-            "round(odd_amount + odd_premium + odd_recovery, 4) AS anomaly_score",
-            """CASE greatest(odd_amount, odd_premium, odd_recovery)
-                   WHEN odd_amount THEN if(size > typical_size, 'large_for_premium', 'small_for_premium')
-                   WHEN odd_premium THEN 'unusual_premium'
-                   ELSE 'unusual_recovery'
-               END AS main_reason""",
-        )
+    clean = _with_features(claims.where(passes_all(row_rules(allowed_statuses))))
+    size, price = F.col("size"), F.col("price")
+    typical_size = F.col("mean_size") + F.col("slope") * (price - F.col("mean_price"))
+    odd_amount = _surprise(size - typical_size, F.col("unexplained_variance"))
+    odd_premium = _surprise(price - F.col("mean_price"), F.col("price_variance"))
+    odd_recovery = F.col("band_surprises")[F.col("band")]
+
+    oddest = F.greatest(odd_amount, odd_premium, odd_recovery)
+    reason = (
+        F.when(odd_amount == oddest, F.when(size > typical_size, "large_for_premium").otherwise("small_for_premium"))
+        .when(odd_premium == oddest, "unusual_premium")
+        .otherwise("unusual_recovery")
+    )
+    return join_summary(clean, _learn_norms(clean), ["policy_type"]).select(
+        *claims.columns,
+        _rounded(F.expm1(typical_size), 2).alias("typical_amount"),
+        _rounded(odd_amount + odd_premium + odd_recovery, 4).alias("anomaly_score"),
+        reason.alias("main_reason"),
     )
 
 
-def unusual_claims(claims: DataFrame, least_score: float = UNUSUAL_SCORE) -> DataFrame:
-    """All clean claims that reach ``least_score``, with an ``anomaly_rank`` of 1 for the most unusual."""
-    unusual = materialize(score_claims(claims).where(F.col("anomaly_score") >= least_score), "unusual-claims")
-    ranks = ties_descending(unusual.withColumn("book", F.lit(0)), ["book"], "anomaly_score")
-    ranks = materialize(ranks.selectExpr("anomaly_score", "tie_rows_before + 1 AS anomaly_rank"), "anomaly-ranks")
-    return join_summary(unusual, ranks, ["anomaly_score"]).select("anomaly_rank", *unusual.columns)
+def _with_features(clean: DataFrame) -> DataFrame:
+    recovered_share = F.zeroifnull(ratio(F.col("recovery_amount"), F.col("claim_amount")))
+    band = F.ceil(recovered_share * _RECOVERY_BANDS[-1])
+    return clean.withColumns({"size": F.log1p("claim_amount"), "price": F.log("premium"), "band": band})
+
+
+def _learn_norms(clean: DataFrame) -> DataFrame:
+    """One row per type. Norms follow from plain sums, so those of the whole book cost no further pass."""
+    size, price = F.col("size"), F.col("price")
+    terms = {
+        "claims": F.lit(1),
+        "size": size,
+        "price": price,
+        "size_size": size * size,
+        "size_price": size * price,
+        "price_price": price * price,
+        **{f"band_{band}": (F.col("band") == band).cast("int") for band in _RECOVERY_BANDS},
+    }
+    own = materialize(clean.groupBy("policy_type").agg(*(F.sum(terms[name]).alias(name) for name in terms)), "sums")
+    book = own.agg(F.struct(*(F.sum(name).alias(name) for name in terms))).scalar()
+    basis = F.when(F.col("claims") >= FEWEST_CLAIMS, F.struct(*terms)).otherwise(book)
+
+    mean = {name: F.col(f"basis.{name}") / F.col("basis.claims") for name in terms}
+    price_variance = F.greatest(mean["price_price"] - mean["price"] ** 2, F.lit(_LEAST_VARIANCE))
+    covariance = mean["size_price"] - mean["size"] * mean["price"]
+    unexplained = mean["size_size"] - mean["size"] ** 2 - covariance**2 / price_variance
+    # One more claim in every band keeps a share that was never seen from being impossible.
+    in_band = [F.col(f"basis.band_{band}") + 1 for band in _RECOVERY_BANDS]
+    norms = own.withColumn("basis", basis).select(
+        "policy_type",
+        mean["size"].alias("mean_size"),
+        mean["price"].alias("mean_price"),
+        price_variance.alias("price_variance"),
+        (covariance / price_variance).alias("slope"),
+        F.greatest(unexplained, F.lit(_LEAST_VARIANCE)).alias("unexplained_variance"),
+        F.array(*(F.log(F.greatest(*in_band) / claims) for claims in in_band)).alias("band_surprises"),
+    )
+    return materialize(norms, "claim-norms")
+
+
+def _surprise(deviation: Column, variance: Column) -> Column:
+    """The logarithm of how much less likely ``deviation`` is than none, under a normal distribution."""
+    return deviation * deviation / (2 * variance)
+
+
+def _rounded(value: Column, places: int) -> Column:
+    """Like ``round``, which goes through decimals and is many times slower."""
+    return F.rint(value * 10**places) / 10**places

@@ -41,12 +41,12 @@ def balanced_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating.balanced_factors(read_claims(spark, data_dir))
 
 
-def claim_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments learned from size, premium and recovery share, beside the fixed size categories."""
-    claims = read_claims(spark, data_dir)
-    return segments.segment_claims(claims.select("policy_id", "claim_amount", "recovery_amount", "premium"))
+def claim_segments(spark: SparkSession, data_dir: str, count: int = 5, seed: int = 0) -> DataFrame:
+    """Segments learned from size, premium and recovery share, beside the fixed size categories."""
+    claims = read_claims(spark, data_dir).select("policy_id", "claim_amount", "recovery_amount", "premium")
+    return segments.segment_claims(claims, count, seed)
 
 
-def claim_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_anomaly_model(spark: SparkSession, data_dir: str, least_score: float = anomalies.UNUSUAL_SCORE) -> DataFrame:
     """The claims that pass every quality rule but are very unlike their type's other claims, ranked."""
-    return anomalies.unusual_claims(read_claims(spark, data_dir).select(*CLAIM_COLUMNS))
+    return anomalies.unusual_claims(read_claims(spark, data_dir).select(*CLAIM_COLUMNS), least_score)

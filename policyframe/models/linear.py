@@ -4,8 +4,8 @@ The claims are read once and reduced to weighted cells, and MLlib iterates over
 A fitted model is a handful of numbers, and scores claims as one native expression.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -15,82 +15,103 @@ from pyspark.sql import functions as F
 
 from policyframe.workspace import materialize
 
-# Spellings of a policy type that differ only in case or blanks are one line of business.
-LINE = "coalesce(lower(trim(policy_type)), '')"
+# This many of the most common lines get coefficients of their own; all others use the shared ones.
 MOST_LINES = 100
 
 # Pulls each coefficient towards 0 about as strongly as this many claims would.
 PRIOR_CLAIMS = 5.0
 
+ORDINARY_PREMIUM = 500.0
+LEVEL = "level"
+
+_TARGET_STEP = 2**-14
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Coefficients for terms, which are SQL expressions over a claim.
+    """Coefficients by the name of their term; the term ``LEVEL`` is always 1.
 
-    ``per_line`` holds, for some of the terms, how far each of the ``lines`` departs from the shared
-    coefficient. A line that is not listed uses the shared coefficients alone.
+    ``per_line`` holds, for some of the terms, how far each of the ``lines`` departs from the ``shared`` one.
     """
 
-    intercept: float
+    terms: Mapping[str, Column] = field(compare=False, repr=False)
     shared: dict[str, float]
     lines: list[str]
     per_line: dict[str, list[float]]
 
     def add_score(self, claims: DataFrame, name: str) -> DataFrame:
         """The claims with the model's linear predictor in the column ``name``."""
-        slopes = {term: f"{slope!r}D" for term, slope in self.shared.items()}
+        slopes = {term: F.lit(slope) for term, slope in self.shared.items()}
         for term, departures in self.per_line.items():
-            listed = ", ".join(f"{departure!r}D" for departure in [0.0, *departures])
-            slopes[term] = f"{slopes.get(term, '0D')} + array({listed})[_line_no]"
-        score = " + ".join([f"{self.intercept!r}D", *(f"({slope}) * ({term})" for term, slope in slopes.items())])
-        numbered = claims.withColumn("_line_no", _line_number(self.lines, F.expr(LINE)))
-        return numbered.withColumn(name, F.expr(score)).drop("_line_no")
+            slopes[term] += F.lit([0.0, *departures])[F.col("_line_no")]
+        score = sum(slope * self.terms[term] for term, slope in slopes.items())
+        # A line that is not listed has number 0, and so no departure.
+        numbered = claims.withColumn("_line_no", F.array_position(F.lit(self.lines), line_of_business()))
+        return numbered.withColumn(name, score).drop("_line_no")
 
 
 def fit_linear(
-    claims: DataFrame, target: Column, family: str, terms: Sequence[str], line_terms: Sequence[str] = ()
+    claims: DataFrame, target: Column, family: str, terms: Mapping[str, Column], line_terms: Sequence[str] = ()
 ) -> LinearModel | None:
     """Fit a generalized linear model of ``target``; None if there are no claims.
 
     Terms must never be null, and must take few values, as those make up the cells. Each of the most
-    common lines gets a level of its own, and its own slope for those terms that are ``line_terms``.
+    common lines gets a level of its own, and its own slope for the terms named in ``line_terms``.
     """
-    names = {term: f"term_{number}" for number, term in enumerate(terms)}
-    keys = [F.expr(LINE).alias("line"), *(F.expr(term).alias(name) for term, name in names.items())]
-    # A decimal sum makes the cells, and so the model, independent of the order of rows.
-    target_sum = F.sum(target.cast("decimal(8, 5)")).cast("double")
-    cells = claims.groupBy(*keys).agg(F.count("*").alias("weight"), (target_sum / F.count("*")).alias("label"))
-    cells = materialize(cells, "training-cells")
-
+    cells = materialize(_cells(claims, target, terms), "training-cells")
     sizes = cells.groupBy("line").agg(F.sum("weight").alias("claims"))
     common = dict(sizes.orderBy(F.desc("claims"), "line").take(MOST_LINES))
     if not common:
         return None
-    lines = list(common)
+    lines, varying = list(common), [LEVEL, *line_terms]
 
-    varying = {"1": "1", **{term: names[term] for term in line_terms}}
-    own = [f"if(line_no = {number}, {name}, 0)" for name in varying.values() for number in range(1, len(lines) + 1)]
-    features = F.expr(f"CAST(array({', '.join([*names.values(), *own])}) AS ARRAY<DOUBLE>)")
-    design = cells.withColumn("line_no", _line_number(lines, F.col("line")))
+    def in_own_line(term: str) -> Column:
+        return F.transform(F.lit(lines), lambda line: F.when(line == F.col("line"), F.col(term)).otherwise(0.0))
+
+    features = array_to_vector(F.concat(F.array(*terms), *map(in_own_line, varying)))
+    design = cells.withColumn(LEVEL, F.lit(1.0)).select("label", "weight", features.alias("features"))
     fitted = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=PRIOR_CLAIMS / sum(common.values()), tol=1e-3, maxIter=15
-    ).fit(design.select("label", "weight", array_to_vector(features).alias("features")))
+    ).fit(design)
 
     shared, departures = np.split(fitted.coefficients.toArray(), [len(terms)])
     return LinearModel(
-        intercept=float(fitted.intercept),
-        shared=dict(zip(terms, shared.tolist(), strict=True)),
+        terms={LEVEL: F.lit(1.0), **terms},
+        shared={LEVEL: float(fitted.intercept), **dict(zip(terms, shared.tolist(), strict=True))},
         lines=lines,
         per_line=dict(zip(varying, departures.reshape(len(varying), -1).tolist(), strict=True)),
     )
 
 
+def line_of_business() -> Column:
+    """Spellings of a policy type that differ only in case or blanks are one line of business."""
+    return F.coalesce(F.lower(F.trim("policy_type")), F.lit(""))
+
+
+def log_premium() -> Column:
+    """The premium on a logarithmic scale that is 0 for an ordinary one, which is thus what a level refers to."""
+    return F.log(F.col("premium") / ORDINARY_PREMIUM)
+
+
+def in_steps(value: Column, step: float) -> Column:
+    """``value`` rounded to a multiple of ``step``, which keeps the cells of a term few."""
+    return F.rint(value / step) * step
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value``, or the nearer limit if it lies outside the two."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def split_by_time(claims: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The claims reported before ``cutoff``, to learn from, and those reported since. Undated ones are in neither."""
     earlier = F.col("reported_at") < F.lit(cutoff).cast("timestamp_ntz")
     return claims.where(earlier), claims.where(~earlier)
 
 
-def _line_number(lines: list[str], line: Column) -> Column:
-    """The line's place in the list, counted from 1; 0 if it is not listed."""
-    return F.array_position(F.lit(lines), line).cast("int")
+def _cells(claims: DataFrame, target: Column, terms: Mapping[str, Column]) -> DataFrame:
+    """The number of claims and their mean target for each line and combination of the terms' values."""
+    keys = [line_of_business().alias("line"), *(term.cast("double").alias(name) for name, term in terms.items())]
+    # A sum of whole numbers makes the cells, and so the model, independent of the order of rows.
+    target_sum = F.sum(F.rint(target / _TARGET_STEP).cast("long")) * _TARGET_STEP
+    return claims.groupBy(*keys).agg(F.count("*").alias("weight"), (target_sum / F.count("*")).alias("label"))

@@ -3,20 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.models.linear import LinearModel, fit_linear
+from policyframe.models.linear import LinearModel, clamp, fit_linear, in_steps, log_premium
 
-# Amounts under one currency unit are placeholders and say nothing about a claim's size.
-_SIZED = "coalesce(claim_amount >= 1 AND premium > 0, false)"
-_UNSIZED = f"int(NOT {_SIZED})"
-_SIZE_FOR_PREMIUM = f"if({_SIZED}, rint(10 * greatest(-4, least(4, ln(claim_amount) - ln(premium)))) / 10, 0)"
-_PREMIUM = f"if({_SIZED}, rint(2 * ln(premium / 500D)) / 2, 0)"
-_RECOVERED = "coalesce(double(recovery_amount > 0), 0.5D)"
+# A claim counts as at most e^4, about 55 times, larger or smaller than its premium.
+_FARTHEST_SIZE = 4
 
 
 def fit(claims: DataFrame) -> LinearModel | None:
     """Learn from the claims that were approved or rejected; None if there are none."""
-    terms = [_SIZE_FOR_PREMIUM, _PREMIUM, _RECOVERED, _UNSIZED]
-    return fit_linear(_decided(claims), _rejected(), "binomial", terms, line_terms=[_SIZE_FOR_PREMIUM, _UNSIZED])
+    return fit_linear(_decided(claims), _rejected(), "binomial", _terms(), ["size_for_premium", "unsized"])
 
 
 def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:
@@ -41,6 +36,18 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def _terms() -> dict[str, Column]:
+    # Amounts under one currency unit are placeholders and say nothing about a claim's size.
+    sized = (F.col("claim_amount") >= 1) & (F.col("premium") > 0)
+    size_for_premium = clamp(F.log("claim_amount") - F.log("premium"), -_FARTHEST_SIZE, _FARTHEST_SIZE)
+    return {
+        "size_for_premium": F.when(sized, in_steps(size_for_premium, 0.1)).otherwise(0),
+        "log_premium": F.when(sized, in_steps(log_premium(), 0.5)).otherwise(0),
+        "recovered": F.coalesce((F.col("recovery_amount") > 0).cast("double"), F.lit(0.5)),
+        "unsized": F.when(sized, 0).otherwise(1),
+    }
+
+
 def _decided(claims: DataFrame) -> DataFrame:
     return claims.where(F.col("claim_status").isin("Approved", "Rejected"))
 

@@ -1,12 +1,9 @@
 """The typical size of a claim: regression of the logarithm of its amount on type, premium and date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.models.linear import LinearModel, fit_linear
-
-_PREMIUM = "if(premium > 0, rint(10 * ln(premium / 500D)) / 10, 0)"
-_NO_PREMIUM = "if(premium > 0, 0, 1)"
+from policyframe.models.linear import LinearModel, clamp, fit_linear, in_steps, log_premium
 
 # A trend is not followed further than this from the base year.
 _LONGEST_TREND_YEARS = 10
@@ -20,16 +17,23 @@ def fit(claims: DataFrame, base_year: int) -> LinearModel | None:
 
     Each line of business gets its own rate of inflation, measured from ``base_year``.
     """
-    years = f"coalesce(year(reported_at) - {base_year} + (month(reported_at) - 1) / 12, 0)"
-    trend = f"greatest(-{_LONGEST_TREND_YEARS}, least({_LONGEST_TREND_YEARS}, {years}))"
     assessed = claims.where("claim_amount > 0 AND reported_at IS NOT NULL")
-    terms = [_PREMIUM, _NO_PREMIUM, trend]
-    return fit_linear(assessed, F.log("claim_amount"), "gaussian", terms, line_terms=[_NO_PREMIUM, trend])
+    return fit_linear(assessed, F.log("claim_amount"), "gaussian", _terms(base_year), ["no_premium", "years"])
 
 
 def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:
     """Add ``predicted_amount``, the median amount of claims like this one; null only without a model."""
     if model is None:
         return claims.withColumn("predicted_amount", F.lit(None).cast("double"))
-    amount = F.least(F.greatest(F.exp("_log_amount"), F.lit(_SMALLEST)), F.lit(_LARGEST))
+    amount = clamp(F.exp("_log_amount"), _SMALLEST, _LARGEST)
     return model.add_score(claims, "_log_amount").withColumn("predicted_amount", amount).drop("_log_amount")
+
+
+def _terms(base_year: int) -> dict[str, Column]:
+    priced = F.col("premium") > 0
+    years = F.year("reported_at") - base_year + (F.month("reported_at") - 1) / 12
+    return {
+        "log_premium": F.when(priced, in_steps(log_premium(), 0.1)).otherwise(0),
+        "no_premium": F.when(priced, 0).otherwise(1),
+        "years": clamp(F.zeroifnull(years), -_LONGEST_TREND_YEARS, _LONGEST_TREND_YEARS),
+    }

@@ -44,11 +44,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, ahead of work that costs far more per row than a shuffle.
 
-    A larger table is read by enough tasks as it is. It is returned unchanged, and so is a stream.
+    A larger table is read by enough tasks as it is, and is returned unchanged.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    small = not rows.isStreaming and estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if small else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE else rows
 
 
 def _field_bytes(field: StructField) -> Column | int:

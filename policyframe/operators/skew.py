@@ -7,6 +7,7 @@ import math
 import sys
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +59,12 @@ def common_values(rows: DataFrame, key: Column, one_in: int) -> list:
 def salt(rows: DataFrame) -> Column:
     """A number below ``hot_key_pieces`` that scatters the rows.
 
-    It depends on a row's values and on the partition the row is in, so identical copies are
-    scattered too. It does not depend on the order of rows, so a task that is run again after an
-    executor was lost sends every row to the same place.
+    It depends on a row's values, its partition and its place in its file, so identical copies are
+    scattered too. It does not depend on the order in which rows arrive, so a task that is run again
+    after an executor was lost sends every row to the same place. The exception is the result of
+    ``distinct``, which keeps the place of whichever copy came first: ``materialize`` that beforehand.
     """
-    scattered = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+    scattered = F.xxhash64(F.spark_partition_id(), _place_in_file(rows), *map(column, rows.columns))
     return F.pmod(scattered, F.lit(hot_key_pieces(rows.sparkSession))).cast("int")
 
 
@@ -86,3 +88,13 @@ def number_ranges(rows: DataFrame, position: Column, cuts: Iterable[float], name
 def limit_sketches(rows: DataFrame) -> DataFrame:
     """Bound the tasks that feed a sketch aggregate, since one task must merge a sketch from each of them."""
     return rows.coalesce(MOST_PARTIAL_SKETCHES)
+
+
+def _place_in_file(rows: DataFrame) -> Column:
+    """The row's number in the Parquet file that it was read from; 0 for rows that come from no such file."""
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place)
+    except AnalysisException:
+        return F.lit(0)
+    return place

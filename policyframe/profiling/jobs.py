@@ -28,14 +28,14 @@ def amount_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.yearly_drift(read_claims(spark, data_dir))
 
 
-def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_amount_outliers(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """The claims more than three standard deviations from their policy type's average."""
-    return extremes.outliers(read_claims(spark, data_dir))
+    return extremes.outliers(read_claims(spark, data_dir), deviations)
 
 
-def clipped_type_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_type_averages(spark: SparkSession, data_dir: str, deviations: float = 3.0, passes: int = 5) -> DataFrame:
     """The average claim per policy type without the extreme amounts, so keying errors do not distort it."""
-    return extremes.clipped_averages(read_claims(spark, data_dir))
+    return extremes.clipped_averages(read_claims(spark, data_dir), deviations, passes)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_estimates(read_claims(spark, data_dir))
 
 
-def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_customers(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """The customers behind more than a thousandth of all claims, with estimated counts."""
-    return sketches.frequent_customers(read_claims(spark, data_dir))
+    return sketches.frequent_customers(read_claims(spark, data_dir), one_in)
 
 
 def approx_customer_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.enrichment.lookups import read_rates
 from policyframe.functions.scoring import PythonRule
+from policyframe.operators.sizes import use_all_cores
 from policyframe.reports import ranking, scoring, surges, totals
 from policyframe.sources.tables import read_claims
 
@@ -72,7 +73,7 @@ def claim_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def caller_rule_scoring(spark: SparkSession, data_dir: str, rule: PythonRule | None = None) -> DataFrame:
     """Score every claim with the caller's own Python rule; by default, with the risk score written as one."""
     rule = rule or scoring.risk_score_in_python()
-    scored = scoring.score_claims(read_claims(spark, data_dir), {"score": rule})
+    scored = scoring.score_claims(use_all_cores(read_claims(spark, data_dir)), {"score": rule})
     return scored.select(*dict.fromkeys(["policy_id", *rule.inputs]), "score")
 
 

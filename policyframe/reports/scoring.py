@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.scoring import RISK_SCORE, STANDARD_SCALES, PythonRule, Scale
-from policyframe.operators.sizes import use_all_cores
 
 
 def score_claims(claims: DataFrame, rules: Mapping[str, Scale | PythonRule] = STANDARD_SCALES) -> DataFrame:
     """Add one column per rule, under the rule's name."""
-    if any(isinstance(rule, PythonRule) for rule in rules.values()):
-        claims = use_all_cores(claims)
     return claims.withColumns({name: rule.column() for name, rule in rules.items()})
 
 

@@ -4,9 +4,12 @@ Each one processes the files at hand and returns the current result. Called agai
 ``output_dir``, it processes only the files that have arrived since.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.enrichment.lookups import read_handlers, read_rates
+from policyframe.functions.rules import ALLOWED_STATUSES
 from policyframe.sources.schemas import CHANGES_SCHEMA, CLAIMS_SCHEMA
 from policyframe.sources.tables import ParquetFolder, prepare_claims
 from policyframe.streaming import changes, claims
@@ -29,9 +32,14 @@ def stream_duplicate_policies(spark: SparkSession, data_dir: str, output_dir: st
     return claims.repeated_policies(_claims(spark, data_dir), _folder(spark, output_dir)).catch_up()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    allowed_statuses: Sequence[str] = ALLOWED_STATUSES,
+) -> DataFrame:
     """Check arriving claims, keep the failure counts current, and quarantine the bad rows."""
-    return claims.quality_monitor(_claims(spark, data_dir), _folder(spark, output_dir)).catch_up()
+    return claims.quality_monitor(_claims(spark, data_dir), _folder(spark, output_dir), allowed_statuses).catch_up()
 
 
 def stream_scored_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from policyframe.enrichment import audit, jobs, joins
+from policyframe.enrichment import audit, jobs, joins, ledger
 from policyframe.enrichment.lookups import conform_handlers, conform_rates, conform_statuses, read_handlers, read_rates
+from policyframe.plans.jobs import enriched_claims_export
 from policyframe.sinks.parquet import export, export_by_value
 from policyframe.sources.schemas import MissingColumnError
 from policyframe.sources.tables import read_claims
@@ -79,3 +81,26 @@ def test_every_value_gets_a_folder_and_a_rerun_drops_stale_ones(spark, tmp_path)
 def test_the_number_of_export_files_can_be_chosen(spark, tmp_path):
     assert export(spark.range(0, 100, 1, 8), str(tmp_path), files=2).count() == 100
     assert len(list(tmp_path.glob("*.parquet"))) == 2
+
+
+def test_only_common_values_get_a_file_from_every_task(spark, tmp_path):
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("if(id % 1000 = 0, 'rare', 'common') AS kind")
+    assert export_by_value(rows, str(tmp_path), "kind").count() == 80_000
+    files = {kind: len(list(tmp_path.glob(f"kind_folder={kind}-*/*.parquet"))) for kind in ("rare", "common")}
+    assert files == {"rare": 1, "common": 8}
+
+
+def test_the_pivot_follows_the_status_key(spark):
+    statuses = columns_frame(spark, policy_type=["Auto", "Auto"], stage=["new", "old"], amount=[1, 2])
+    assert ledger.status_pivot(statuses, "stage").first().asDict() == {"policy_type": "Auto", "new": 1, "old": 2}
+
+
+def test_reconciliation_finds_lost_and_altered_rows(spark, tiny_dir, tmp_path):
+    damaged = (
+        enriched_claims_export(spark, tiny_dir)
+        .where("NOT (policy_type <=> 'Home' AND claim_status <=> 'Pending')")
+        .withColumn("net_claim", F.expr("net_claim + if(policy_type = 'Pet', 0.01, 0)"))
+    )
+    export(damaged, str(tmp_path / "joined"))
+    totals = jobs.export_reconciliation(spark, tiny_dir, str(tmp_path))
+    assert {row.policy_type for row in totals.collect() if not row.reconciled} == {"Home", "Pet"}

@@ -1,4 +1,4 @@
-"""The full run, its settings, and the command line."""
+"""The full run and its settings."""
 
 import io
 import operator
@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import pytest
 
-from policyframe import cli
 from policyframe.catalog import JOBS, plain_sql
 from policyframe.functions.scoring import Scale
 from policyframe.plans.jobs import claims_full_run
@@ -144,17 +143,3 @@ def test_the_database_from_the_environment(spark):
     on_port = Environment({"SQL_SERVER_INSTANCE": "", "SQL_SERVER_PORT": "1500", **login}).database(spark)
     assert on_port.url.startswith("jdbc:sqlserver://localhost:1500;") and "integratedSecurity=false" in on_port.url
     assert on_port.properties["user"] == "analyst" and "password" not in repr(on_port)
-
-
-def test_the_command_line(spark, tiny_dir, tmp_path, monkeypatch, capsys):
-    cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
-
-    cli.main(["job", "status_pivot_export", tiny_dir, "--output-dir", str(tmp_path), "--rows", "2"])
-    assert sorted(path.name for path in (tmp_path / "status_pivot_export").iterdir()) == ["pivot", "result"]
-
-    monkeypatch.setenv("RUN_ALL_SEQUENCE", "0")
-    monkeypatch.setenv("RUN_MULTIPLE_JOIN_ONLY", "1")
-    cli.main(["run", tiny_dir, "--summary"])
-    titles = [line for line in capsys.readouterr().out.splitlines() if line.startswith("==")]
-    assert titles == ["== status_pivot_export ==", "== joins: rates_handlers_join ==", "== summary =="]

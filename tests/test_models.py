@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from policyframe.models import anomalies, jobs, rating, rejection, segments, severity
 from policyframe.models.linear import split_by_time
 from policyframe.sources.tables import read_claims
-from tests.building import claim, claims_frame
+from tests.building import claim, claims_frame, columns_frame
 from tests.comparing import rows_of, sql_rows
 
 LATER = "reported_at >= TIMESTAMP '2024-07-01'"
@@ -40,6 +40,22 @@ def test_rejection_model_ranks_rejected_claims_above_approved_ones(spark, data_d
     assert decided.reject_probability.mean() == pytest.approx(rejected.mean(), abs=0.05)
 
 
+def test_rejection_probabilities_come_true(spark, sample_dir):
+    bands = jobs.rejection_model_calibration(spark, sample_dir).collect()
+    decided = f"SELECT count(*) FROM claims WHERE {LATER} AND claim_status IN ('Approved', 'Rejected')"
+    assert [(sum(band.claim_count for band in bands),)] == sql_rows(sample_dir, decided)
+    for start, count, predicted, actual in bands:
+        assert start <= predicted <= start + 0.1
+        assert abs(predicted - actual) <= 4 * math.sqrt(predicted * (1 - predicted) / count)
+
+
+def test_calibration_counts_decided_claims_and_includes_certainty(spark):
+    scored = columns_frame(
+        spark, claim_status=["Approved", "Rejected", "Rejected", None], reject_probability=[0.0, 0.25, 1.0, 0.1]
+    )
+    assert sorted(rows_of(rejection.calibration(scored, bands=2))) == [(0.0, 2, 0.125, 0.5), (0.5, 1, 1.0, 1.0)]
+
+
 def test_severity_model_beats_the_median_of_the_type(spark, data_dir):
     training = f"FROM claims WHERE claim_amount > 0 AND NOT {LATER}"
     medians = dict(sql_rows(data_dir, f"SELECT policy_type, median(claim_amount::DOUBLE) {training} GROUP BY 1"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from policyframe.functions.money import amount_slice
 from policyframe.operators.components import merge_overlapping_sets
 from policyframe.operators.joins import join_lookup, join_summary
-from policyframe.operators.narrowing import rows_at_places
+from policyframe.operators.narrowing import narrow_down, rows_at_places
 from policyframe.operators.ordered import SLICE, distinct_events, scan_in_order
 from policyframe.operators.pivot import pivot_cells, pivot_sums
 from policyframe.operators.selection import top_per_group
-from policyframe.operators.sizes import fits_broadcast
-from policyframe.operators.skew import hot_values
+from policyframe.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast, use_all_cores
+from policyframe.operators.skew import hot_values, salt
 from policyframe.operators.ties import expand_ties, ties_descending
 from policyframe.operators.trailing import trailing_totals
 from policyframe.workspace import materialize
@@ -59,6 +59,19 @@ def test_identical_copies_of_a_hot_fact_are_spread(many_tasks):
     assert largest_task_share(join_lookup(skewed(many_tasks).select("key"), lookup, ["key"])) < EVEN_ENOUGH
 
 
+def test_copies_that_one_task_reads_are_spread(many_tasks):
+    facts = materialize(skewed(many_tasks).select("key").coalesce(1), "one-file")
+    summary = many_tasks.range(60_000).selectExpr("id AS key", "-id AS figure")
+    assert largest_task_share(join_summary(facts, summary, ["key"])) < EVEN_ENOUGH
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_salt_does_not_depend_on_the_order_of_arrival(spark, stored):
+    rows = materialize(skewed(spark, 600), "rows") if stored else skewed(spark, 600)
+    orders = [rows.sortWithinPartitions(order) for order in (F.asc("id"), F.desc("id"))]
+    assert_same_rows(*(rows_of(arrived.withColumn("piece", salt(arrived))) for arrived in orders))
+
+
 def test_a_key_that_is_hot_in_the_lookup_is_spread(many_tasks):
     facts = many_tasks.range(60_000).toDF("key")
     assert largest_task_share(join_lookup(facts, skewed(many_tasks), ["key"])) < EVEN_ENOUGH
@@ -79,6 +92,24 @@ def test_only_tables_under_the_size_limit_are_broadcast(spark, sample_dir):
     assert "BroadcastHashJoin" in plan_of(join_summary(claims, materialize(per_type, "types"), ["policy_type"]))
 
 
+def test_a_small_file_with_very_many_rows_is_not_broadcast(spark):
+    lookup = materialize(spark.range(0, 500_000, 1, 1).selectExpr("0L AS key", "repeat('x', 50) AS entry"), "copies")
+    assert estimated_bytes(lookup) < broadcast_limit(spark) / 100
+    assert "Broadcast" not in plan_of(join_lookup(spark.range(10).toDF("key"), lookup, ["key"]))
+
+
+@pytest.mark.parametrize(("setting", "expected"), [("-1", -1), ("300", 300), ("20k", 20 * 1024), ("1GB", 1024**3)])
+def test_the_broadcast_limit_in_any_unit(spark, setting, expected):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    assert broadcast_limit(session) == expected
+
+
+def test_only_small_tables_are_dealt_out(spark):
+    assert "RoundRobin" in plan_of(use_all_cores(spark.range(0, 1000, 1, 1)))
+    assert "Exchange" not in plan_of(use_all_cores(spark.range(10**12)))
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_sliced_scan_equals_plain_window(spark, descending):
     rows = spark.range(300).selectExpr(
@@ -144,6 +175,40 @@ def test_trailing_totals_equal_brute_force(spark, at_scale, hot):
     assert_same_rows(rows_of(trailing_totals(table, "key", "time", "amount", span=10)), expected)
 
 
+def test_trailing_totals_over_wide_seasons_equal_a_sliding_window(at_scale):
+    # Times repeat, lie on both sides of 0, and are often exactly one span apart.
+    rows = at_scale.range(4000).selectExpr(
+        "if(id % 4 = 0, id % 200, id % 2) AS key", "if(id % 5 = 0, 70, pmod(hash(id), 900) - 400) * 10L AS time", "id"
+    )
+    sliding = Window.partitionBy("key").orderBy("time").rangeBetween(-2500, -1)
+    plain = rows.select("*", F.count("*").over(sliding), F.zeroifnull(F.sum("id").over(sliding)))
+    assert_same_rows(rows_of(trailing_totals(rows, "key", "time", "id", span=2500)), rows_of(plain))
+
+
+@pytest.mark.parametrize(
+    ("key", "time"),
+    [("key", "id"), ("key", "key"), ("nullif(key, 0)", "id")],
+    ids=["a busy key", "a busy moment", "no key"],
+)
+def test_trailing_totals_are_spread(many_tasks, key, time):
+    rows = skewed(many_tasks, 300_000).selectExpr(f"{key} AS key", f"{time} AS time", "id AS amount")
+    totals = trailing_totals(rows, "key", "time", "amount", span=100_000)
+    assert largest_task_share(totals.where("prior_count IS DISTINCT FROM -1")) < EVEN_ENOUGH
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_narrowing_keeps_exact_sums_and_only_the_chosen_slices(spark, descending):
+    rows = spark.range(200).selectExpr("nullif(id % 2, 0) AS team", "id div 6 AS value", "id AS weight")
+    passes_half = F.expr("2 * weight_before < weight_total AND weight_total <= 2 * (weight_before + weight)")
+    options = {"slice_number": F.expr("value div 5"), "sums": {"weight": F.col("weight")}, "descending": descending}
+    found = narrow_down(rows, ["team"], ["value"], may_hold_answer=passes_half, **options)
+
+    values = rows.groupBy("team", "value").agg(F.sum("weight").alias("weight"))
+    plain = scan_in_order(values, ["team"], "value", sums=["weight"], descending=descending)
+    chosen = F.bool_or(passes_half).over(Window.partitionBy("team", F.expr("value div 5")))
+    assert_same_rows(rows_of(found), rows_of(plain.withColumn("chosen", chosen).where("chosen").drop("chosen")))
+
+
 def test_rows_at_places_equal_a_full_sort(spark):
     values = [value // 3 for value in range(100)] + [7] * 40
     rows = columns_frame(spark, team=[None] * len(values) + ["b"], value=[*values, 5])

@@ -7,6 +7,9 @@ import pytest
 from policyframe.catalog import JOBS
 from tests.comparing import plan_of
 
+# The salt of a hot key uses this column, which the reader counts up and does not take from the file.
+ROW_NUMBER = "_tmp_metadata_row_index"
+
 
 def columns_read(plan):
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
@@ -17,7 +20,7 @@ def columns_read(plan):
     [
         ("claim_window_report", {"policy_type", "claim_amount"}),
         ("duplicate_policy_groups", {"policy_id"}),
-        ("policy_handler_join", {"policy_id", "policy_type", "claim_amount", "rate", "handler_name"}),
+        ("policy_handler_join", {"policy_id", "policy_type", "claim_amount", "rate", "handler_name", ROW_NUMBER}),
         ("approx_frequent_customers", {"customer_name"}),
     ],
 )

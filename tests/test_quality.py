@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from policyframe.catalog import plain_sql
 from policyframe.functions.rules import parse_list
-from policyframe.quality import checks, gate, jobs
+from policyframe.quality import checks, gate, jobs, spelling
 from tests.building import claim, claims_frame
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir", "empty_dir"])
@@ -50,3 +50,30 @@ def test_the_gate_writes_both_tables_and_a_rerun_replaces_them(spark, tmp_path):
 
     clean, quarantine = gate.split_claims(claims_frame(spark, rows[:1]), str(tmp_path))
     assert (clean.count(), quarantine.count()) == (1, 0)
+
+
+def test_only_misspellings_are_repaired(spark):
+    spellings = [
+        *[("Auto", "Approved")] * 2,
+        ("AUTO ", "Aproved"),
+        ("Autos", "pending\N{NO-BREAK SPACE}"),
+        ("Boat\t", "Unapproved"),
+        (None, ""),
+    ]
+    claims = claims_frame(spark, [claim(policy_type=kind, claim_status=status) for kind, status in spellings])
+    repaired = spelling.apply_repairs(claims, spelling.propose_repairs(claims))
+    assert_same_rows(
+        rows_of(repaired.select("policy_type", "claim_status", "repaired")),
+        [
+            *[("Auto", "Approved", False)] * 2,
+            ("Auto", "Approved", True),
+            ("Autos", "Pending", True),
+            ("Boat", "Unapproved", True),
+            (None, "", False),
+        ],
+    )
+
+
+def test_an_allowed_status_is_never_repaired_into_a_similar_one(spark):
+    claims = claims_frame(spark, [claim(claim_status=status) for status in ("Tier 1", "Tier 2", "tier 2")])
+    assert rows_of(spelling.propose_repairs(claims, ["Tier 1", "Tier 2"])) == [("claim_status", "tier 2", "Tier 2", 1)]

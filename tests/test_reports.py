@@ -4,10 +4,11 @@ import operator
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from policyframe.functions.scoring import PythonRule, Scale
-from policyframe.reports import jobs, ranking, scoring, totals
-from tests.building import claim, claims_frame, columns_frame
+from policyframe.reports import jobs, ranking, scoring, surges, totals
+from tests.building import claim, claims_frame, columns_frame, day
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -72,3 +73,20 @@ def test_the_totals_job_offers_a_view_to_sql_users(spark, tiny_dir):
     per_type = jobs.policy_type_totals(session, tiny_dir).select("policy_type", "total_net_claim")
     asked = session.sql("SELECT policy_type, sum(net_claim) FROM claims GROUP BY 1")
     assert_same_rows(rows_of(asked), rows_of(per_type))
+
+
+def test_a_surge_is_judged_against_the_same_weekday(spark):
+    # One weekday is always busy. Day 10 surges before there is enough history, and day 38 after.
+    volumes = {number: 40 if number % 7 == 0 or number in (10, 38) else 2 for number in range(45)}
+    claims = [claim(reported_at=day(number)) for number, volume in volumes.items() for _ in range(volume)]
+    assert rows_of(surges.surge_days(claims_frame(spark, claims))) == [("Auto", day(38).date(), 40, 4000, 11.5)]
+
+
+def test_a_python_rule_sees_times_and_may_return_money_or_nothing(spark):
+    def doubled_in_spring(time, amount):
+        return 2 * amount if time and (time.month, time.hour) == (3, 2) else None
+
+    rule = PythonRule(doubled_in_spring, ["reported_at", "claim_amount"], DecimalType(13, 2))
+    claims = claims_frame(spark, [claim(claim_amount="9999999999.99"), claim(reported_at=None)])
+    scores = rows_of(scoring.score_claims(claims, {"score": rule}).select("score"))
+    assert_same_rows(scores, [(Decimal("19999999999.98"),), (None,)])
