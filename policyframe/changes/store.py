@@ -35,12 +35,9 @@ class ClaimStore:
         unchanged = {"change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
         self._table.load(claims.withColumns(unchanged).to(_STORED_SCHEMA))
 
-    def merge(self, changes: DataFrame, number: int | None = None, compact_every: int = 1) -> None:
-        """Apply a batch of changes. A batch whose ``number`` was applied before is skipped.
-
-        Frequent small batches should rewrite the stored months only every so many batches.
-        """
-        number = self._table.next_number() if number is None else number
+    def merge(self, changes: DataFrame, compact_every: int = 1) -> None:
+        """Apply a batch of changes. Frequent small batches should rewrite the stored months only every so often."""
+        number = max(self._table.next_number(), self._quarantine.latest() + 1)
         self._quarantine.write(number, changes.where(~has_key()))
         keyed = changes.where(has_key()).withColumn("deleted", is_delete())
         self._table.upsert(keyed.to(_STORED_SCHEMA), number)

@@ -68,17 +68,22 @@ def run_claims(
     if only is not None:
         steps = [step for step in steps if step.section in only or step.name in only]
 
-    def build(step: Step) -> Result:
-        rows = materialize(step.build(), step.name) if step.brief else step.build()
-        shown = _LONGEST_PREVIEW if step.brief else settings.preview_rows
-        return Result(step.section, rows, preview(f"{step.section}: {step.name}", rows, shown))
-
     if settings.cache_claims:
         claims.persist()
     try:
-        results = map_concurrently(spark, build, steps)
+        results = map_concurrently(spark, lambda step: _carry_out(step, settings.preview_rows), steps)
     finally:
         if settings.cache_claims:
             claims.unpersist()
     print(*(result.preview for result in results), sep="\n", file=console or sys.stderr)
     return Run(spark, {step.name: result for step, result in zip(steps, results, strict=True)})
+
+
+def _carry_out(step: Step, preview_rows: int) -> Result:
+    title = f"{step.section}: {step.name}"
+    if step.brief:
+        # Showing it computes all of it, so it is stored and costs nothing more when it is used.
+        rows = materialize(step.build(), step.name)
+        return Result(step.section, rows, preview(title, rows.orderBy(*rows.columns), _LONGEST_PREVIEW))
+    rows = step.build()
+    return Result(step.section, rows, preview(title, step.arrange(rows) if step.arrange else rows, preview_rows))

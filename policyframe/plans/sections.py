@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from policyframe.enrichment import audit, joins, ledger
 from policyframe.enrichment.lookups import conform_handlers, conform_rates, conform_statuses
@@ -21,12 +22,16 @@ from policyframe.workspace import materialize, new_folder
 
 @dataclass(frozen=True)
 class Step:
-    """How to build one result. A ``brief`` result has few rows whatever the input, and is shown in full."""
+    """How to build one result, and how to ``arrange`` it for its preview.
+
+    A ``brief`` result has few rows whatever the input, and is shown in full.
+    """
 
     section: str
     name: str
     build: Callable[[], DataFrame]
     brief: bool = False
+    arrange: Callable[[DataFrame], DataFrame] | None = None
 
 
 def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> list[Step]:
@@ -49,9 +54,12 @@ def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> li
 
 
 def _reports(claims: DataFrame, settings: Settings) -> list[Step]:
+    def largest_first(report: DataFrame) -> DataFrame:
+        return report.where(F.col("rank") <= settings.preview_rows).orderBy(F.desc("partition_total"), "row_num")
+
     return [
         Step("basic", "policy_type_totals", lambda: totals.type_totals(totals.publish_view(claims))),
-        Step("window", "claim_window_report", lambda: ranking.window_report(claims)),
+        Step("window", "claim_window_report", lambda: ranking.window_report(claims), arrange=largest_first),
         Step("scoring", "claim_risk_scoring", lambda: scoring.risk_scores(claims, settings.extra_scores)),
     ]
 
@@ -123,5 +131,5 @@ def _export(
     steps = [Step("export", "enriched_claims_export", enriched)]
     if "pivot" in settings.sections and not settings.joins_only:
         require_columns(statuses, ledger.PIVOT_COLUMNS, "status")
-        steps.append(Step("export", "status_pivot_export", pivoted))
+        steps.append(Step("export", "status_pivot_export", pivoted, arrange=ledger.status_pivot))
     return steps

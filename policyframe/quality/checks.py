@@ -70,11 +70,11 @@ def issue_samples(
 ) -> DataFrame:
     """Up to ``count`` failing claims per rule: those with the lowest policy ids, so reruns show the same.
 
-    ``repeated_ids`` is as in ``failure_report``.
+    Duplicates are taken from the ids with the fewest rows. ``repeated_ids`` is as in ``failure_report``.
     """
     repeated_ids = duplicate_ids(claims) if repeated_ids is None else repeated_ids
-    lowest = [row.policy_id for row in repeated_ids.dropna().orderBy("policy_id").take(count)]
-    failing = _list_by_rule(claims, allowed_statuses, is_duplicate=F.col("policy_id").isin(lowest))
+    few_ids = [row.policy_id for row in repeated_ids.dropna().orderBy("row_count", "policy_id").take(count)]
+    failing = _list_by_rule(claims, allowed_statuses, is_duplicate=F.col("policy_id").isin(few_ids))
     order = [F.asc_nulls_last(name) for name in ISSUE_COLUMNS]
     samples = top_per_group(failing, ["rule_name"], order, count, "sample_no")
     return samples.select("rule_name", "sample_no", *ISSUE_COLUMNS)

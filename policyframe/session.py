@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets adaptive execution split a skewed join even when a later step reuses its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per type and month are few and small, but more than the 128 at which Spark starts to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A full run generates several hundred classes, and uses many of them again for counts after previews.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column makes building a plan several times slower.

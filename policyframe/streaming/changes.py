@@ -10,11 +10,14 @@ from policyframe.streaming.runner import COMPACT_EVERY_BATCHES, StreamJob, keep_
 
 
 def current_claims(changes: DataFrame, folder: str) -> StreamJob:
-    """Apply the changes to the ``ClaimStore`` in ``folder``, which may be empty or loaded beforehand."""
+    """Apply the changes to the ``ClaimStore`` in ``folder``, which may be empty or in use already.
+
+    A batch that is replayed after a stop is simply merged again, which changes nothing.
+    """
     store = ClaimStore(changes.sparkSession, folder)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id + 1, COMPACT_EVERY_BATCHES)
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        store.merge(batch, COMPACT_EVERY_BATCHES)
 
     return StreamJob(changes.sparkSession, folder, changes.writeStream.foreachBatch(write_batch), store.read)
 

@@ -163,6 +163,44 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     }
 
 
+def extreme_tables(seed: int = 11) -> dict[str, list]:
+    """Tables whose ids, amounts and times lie at the ends of what their types can hold."""
+    chance = random.Random(seed)
+    amounts = ["9999999999.99", "-9999999999.99", "9999999999.98", "0.01", "0", None]
+    times = [datetime.min, datetime(1582, 10, 10), datetime(1970, 1, 1) - TICK, datetime(2024, 7, 1), datetime.max]
+    choices = {
+        "policy_id": [-(2**63), 2**63 - 1, 2**63 - 2, 0, None],
+        "policy_type": ["Auto", "\x00", "..", "%2F", "x" * 3000, None],
+        "customer_name": ["\N{KELVIN SIGN}im", "kim", "UN\N{KELVIN SIGN}NOWN", "unknown\n", "\t", None],
+        "claim_amount": amounts,
+        "recovery_amount": amounts,
+        "premium": amounts,
+        "claim_status": ["Approved", "Pending", "Rejected", "`", None],
+        "reported_at": [*times, None],
+    }
+
+    def some(*names: str) -> dict:
+        return {name: chance.choice(choices[name]) for name in names or choices}
+
+    def logged(change_id: int) -> dict:
+        kind, booked = chance.choice(["insert", "update", "delete", ""]), chance.choice(["99999999999.9999", None])
+        return {"change_id": change_id, "change_type": kind, "changed_at": chance.choice(times), "booked_net": booked}
+
+    def rows_of(count: int, *names: str) -> list[tuple]:
+        return [tuple(some(*names).values()) for _ in range(count)]
+
+    change_ids = [*range(-(2**63), -(2**63) + 12), *range(2**63 - 12, 2**63)]
+    return {
+        "claims": [some() for _ in range(300)],
+        "claim_changes": [some() | logged(change_id) for change_id in change_ids],
+        "policy_rates": [("Auto", "99.9999"), ("..", "-99.9999"), ("%2F", "0.0001")],
+        "claim_handlers": rows_of(6, "policy_type", "customer_name"),
+        "policy_handlers": rows_of(8, "policy_id", "customer_name"),
+        "claim_statuses": rows_of(10, "claim_status", "policy_type", "claim_amount", "customer_name"),
+        "claim_extract": [(2**63 - 1, "999999999999999999|a|b|-9999999999.99|9999999999.99|0|c|0001-01-01 00:00:00")],
+    }
+
+
 EXTRACT_LINES = [
     ("7|Auto|Ada|10.5|-0.25|3|Approved|2023-03-12 02:30:00.000001", "loaded"),
     ("  007 | Auto\t|   | 9999999999.99 | -0 | 1 |  | 2024-02-29 23:59:59 ", "loaded"),

@@ -6,7 +6,7 @@ import pytest
 
 from policyframe.operators.skew import MIN_HOT_ROWS_SETTING, SAMPLE_FRACTION_SETTING
 from policyframe.session import build_session
-from tests.building import SCHEMAS, awkward_tables, write_tables
+from tests.building import SCHEMAS, awkward_tables, extreme_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +62,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=2)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))

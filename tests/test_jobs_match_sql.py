@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state returns exactly that, on ordinary, awkward and empty tables."""
+"""Every job whose result SQL can state returns exactly that, on ordinary, awkward, extreme and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,11 +11,12 @@ EXACT_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, at_scale, tiny_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, at_scale, tiny_dir, awkward_dir, extreme_dir, empty_dir):
     """The selected comparisons, run side by side because each alone would leave most cores idle."""
     setups = {
         "ordinary": (spark, tiny_dir),
         "awkward": (at_scale, awkward_dir),
+        "extreme": (spark.newSession(), extreme_dir),
         "empty": (spark.newSession(), empty_dir),
     }
 
@@ -29,7 +30,7 @@ def comparisons(request, spark, at_scale, tiny_dir, awkward_dir, empty_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "extreme", "empty"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()

@@ -6,7 +6,7 @@ from policyframe.catalog import JOBS, plain_sql
 from policyframe.sources.schemas import CLAIMS_SCHEMA
 from policyframe.sources.tables import prepare_claims
 from policyframe.streaming import changes, claims, jobs, runner
-from tests.building import add_file, awkward_tables, claim, day, write_tables
+from tests.building import add_file, awkward_tables, change, claim, day, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 STREAMED_TABLES = ("claims", "claim_changes")
@@ -40,6 +40,14 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, name):
     assert_matches_sql(result, str(data), plain_sql(JOBS[name]))
 
 
+def test_a_stream_carries_on_from_batch_merges(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    write_tables(data, {"claims": [claim()], "claim_changes": [change(1, claim_amount=200)]})
+    JOBS["claim_changes_merge"](spark, str(data), output)
+    add_file(data, "claim_changes", [change(2, claim_amount=300)])
+    assert rows_of(jobs.stream_changes_upsert(spark, str(data), output).select("claim_amount")) == [(300,)]
+
+
 def test_a_running_stream_corrects_a_day_when_a_late_claim_arrives(spark, tmp_path):
     add_file(tmp_path, "claims", [claim(), claim(reported_at=day(400))])
     job = claims.daily_volume(claims_stream(spark, tmp_path), str(tmp_path / "output"))
