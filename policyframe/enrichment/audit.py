@@ -11,9 +11,16 @@ from policyframe.sources.schemas import require_columns
 
 
 def join_sizes(
-    claims: DataFrame, rates: DataFrame, handlers: DataFrame, handler_key: str = "policy_type"
+    claims: DataFrame,
+    rates: DataFrame,
+    handlers: DataFrame,
+    handler_key: str = "policy_type",
+    ties: DataFrame | None = None,
 ) -> DataFrame:
-    """The number of rows in each join of the join section; null for a self join too large for a bigint."""
+    """The number of rows in each join of the join section; null for a self join too large for a bigint.
+
+    ``ties`` is as in ``matching_groups``.
+    """
     keys = dict.fromkeys(["policy_type", handler_key])
     per_type = (
         require_columns(claims, keys, "claims")
@@ -32,7 +39,7 @@ def join_sizes(
     }
     sizes = per_type.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_per_type.items()))
     pairs = F.col("claim_count").cast("decimal(19, 0)") * F.col("claim_count")
-    self_match = matching_groups(claims).agg(F.lit("self_match"), F.zeroifnull(F.sum(pairs)).try_cast("long"))
+    self_match = matching_groups(claims, ties).agg(F.lit("self_match"), F.zeroifnull(F.sum(pairs)).try_cast("long"))
     return sizes.unpivot([], None, "join_name", "row_count").union(self_match)
 
 

@@ -52,10 +52,10 @@ def matching_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_export_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export enriched claims with a subfolder per policy type; status rows match on both status and type."""
-    claims = use_all_cores(read_claims(spark, data_dir))
-    enriched = joins.enrich(claims, *_read_lookups(spark, data_dir), status_keys=["claim_status", "policy_type"])
+    claims, lookups = read_claims(spark, data_dir), _read_lookups(spark, data_dir)
+    enriched = joins.enrich(use_all_cores(claims), *lookups, status_keys=["claim_status", "policy_type"])
     path = f"{output_dir or new_folder(spark, 'export')}/joined_by_type"
-    return export_by_value(enriched, path, "policy_type")
+    return export_by_value(enriched, path, "policy_type", like=claims)
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str, export_dir: str = "") -> DataFrame:

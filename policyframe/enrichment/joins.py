@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from policyframe.functions.money import mean, total
 from policyframe.functions.names import unique_names
 from policyframe.operators.joins import join_lookup, join_summary
+from policyframe.reports.ranking import amount_ties
 from policyframe.sources.schemas import require_columns
 from policyframe.workspace import materialize
 
@@ -74,15 +75,16 @@ def with_type_summary(claims: DataFrame) -> DataFrame:
     return join_summary(amounts, materialize(summary, "type-summary"), ["policy_type"])
 
 
-def matching_groups(claims: DataFrame) -> DataFrame:
+def matching_groups(claims: DataFrame, ties: DataFrame | None = None) -> DataFrame:
     """The claims' join with themselves on type and amount, counted per key instead of written out.
 
     Every claim of a group matches every other in both orders, and itself: n claims make n² pairs.
     Beyond three billion claims in a group that no longer fits a bigint, and ``pair_count`` is null.
+    A caller that has the ``amount_ties`` already can pass them as ``ties`` to save a shuffle.
     """
-    size = F.count("*")
     return (
-        claims.where("policy_type IS NOT NULL AND claim_amount IS NOT NULL")
-        .groupBy("policy_type", "claim_amount")
-        .agg(size.alias("claim_count"), F.try_multiply(size, size).alias("pair_count"))
+        (amount_ties(claims) if ties is None else ties)
+        .where("policy_type IS NOT NULL AND claim_amount IS NOT NULL")
+        .withColumnRenamed("tie_rows", "claim_count")
+        .withColumn("pair_count", F.try_multiply("claim_count", "claim_count"))
     )

@@ -38,6 +38,11 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value``, or the nearer limit if it lies outside the two; ``low`` if it is null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def amount_slice(amount: Column, fineness: int = 1) -> Column:
     """The number of the narrow band that an amount falls into; never smaller for a greater amount.
 

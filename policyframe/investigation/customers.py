@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from policyframe.functions.money import total
 from policyframe.functions.names import customer_key, names_a_customer
 from policyframe.operators.components import merge_overlapping_sets
-from policyframe.operators.joins import join_summary
+from policyframe.operators.groups import with_group_aggregates
 from policyframe.workspace import materialize
 
 
@@ -32,18 +32,14 @@ def linked_policies(claims: DataFrame) -> DataFrame:
     """
     holder = F.when(names_a_customer(), customer_key()).alias("customer")
     holdings = materialize(claims.where("policy_id IS NOT NULL").select("policy_id", holder).distinct(), "holdings")
-    named = holdings.where("customer IS NOT NULL")
-    portfolios = named.groupBy("customer").agg(F.min("policy_id").alias("label"), F.count("*").alias("policies"))
-    portfolios = materialize(portfolios.where("policies > 1").drop("policies"), "portfolios")
-    memberships = join_summary(named, portfolios, ["customer"], "inner")
-
-    merged = merge_overlapping_sets(memberships.select(F.col("policy_id").alias("member"), "label"))
-    labelled = materialize(merged.withColumnRenamed("member", "policy_id"), "linked-policies")
-    groups = labelled.groupBy("label").agg(F.min("policy_id").alias("group_id"), F.count("*").alias("group_size"))
-    linked = join_summary(labelled, materialize(groups, "policy-groups"), ["label"])
-    policies = holdings.select("policy_id").distinct()
-    return policies.join(linked, "policy_id", "left").select(
-        "policy_id",
-        F.coalesce("group_id", "policy_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    least_and_size = {"group_id": F.min("policy_id"), "group_size": F.count("*")}
+
+    portfolios = with_group_aggregates(holdings.where("customer IS NOT NULL"), "customer", least_and_size)
+    everyone = portfolios.unionByName(holdings.where("customer IS NULL"), allowMissingColumns=True)
+    memberships = everyone.select("policy_id", F.when(F.col("group_size") > 1, F.col("group_id")))
+    merged = merge_overlapping_sets(memberships.toDF("member", "label"))
+    labelled = materialize(merged.toDF("policy_id", "label"), "linked-policies")
+
+    linked = with_group_aggregates(labelled.where("label IS NOT NULL"), "label", least_and_size).drop("label")
+    alone = labelled.where("label IS NULL").selectExpr("policy_id", "policy_id AS group_id", "1 AS group_size")
+    return linked.unionByName(alone)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.dates import days, epoch_micros
-from policyframe.operators.joins import join_lookup, join_summary
+from policyframe.operators.groups import with_group_aggregates
+from policyframe.operators.joins import join_lookup
 from policyframe.operators.ordered import distinct_events, scan_in_order
 from policyframe.workspace import materialize
 
@@ -56,9 +57,12 @@ def double_claims(claims: DataFrame, within_days: int = 30) -> DataFrame:
 
 
 def _reports_on_several_policies(claims: DataFrame) -> DataFrame:
-    """The distinct reports of those few losses that appear on more than one policy at all."""
+    """The distinct reports of those few losses that appear on more than one policy at all.
+
+    Losses are told apart by a hash, which sorts far faster. A collision only lets a few more reports through.
+    """
     reports = claims.select(*SAME_LOSS, "policy_id", "reported_at").dropna()
     reports = reports.where(~F.col("customer_name").isin(*PLACEHOLDER_NAMES))
-    losses = reports.groupBy(*SAME_LOSS).agg((F.min("policy_id") < F.max("policy_id")).alias("shared"))
-    shared = materialize(losses.where("shared").drop("shared"), "shared-losses")
-    return materialize(join_summary(reports, shared, SAME_LOSS, "left_semi").distinct(), "shared-loss-reports")
+    policies = {"least": F.min("policy_id"), "most": F.max("policy_id")}
+    losses = with_group_aggregates(reports.withColumn("loss", F.xxhash64(*SAME_LOSS)), "loss", policies)
+    return materialize(losses.where("least < most").select(*reports.columns).distinct(), "shared-losses")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from policyframe.functions.money import ratio
 from policyframe.functions.rules import ALLOWED_STATUSES, passes_all, row_rules
 from policyframe.operators.joins import join_summary
-from policyframe.operators.ties import ties_descending
+from policyframe.operators.ties import count_ties, place_ties
 from policyframe.workspace import materialize
 
 # A type with fewer clean claims than this is judged by the norms of the whole book.
@@ -32,7 +32,8 @@ _RECOVERY_BANDS = range(5)
 def unusual_claims(claims: DataFrame, least_score: float = UNUSUAL_SCORE) -> DataFrame:
     """All clean claims that reach ``least_score``, with an ``anomaly_rank`` of 1 for the most unusual."""
     unusual = materialize(score_claims(claims).where(F.col("anomaly_score") >= least_score), "unusual-claims")
-    ties = ties_descending(unusual.withColumn("book", F.lit(0)), ["book"], "anomaly_score")
+    scores = count_ties(unusual.withColumn("book", F.lit(0)), ["book"], "anomaly_score")
+    ties = place_ties(scores, ["book"], "anomaly_score")
     ranks = ties.select("anomaly_score", (F.col("tie_rows_before") + 1).alias("anomaly_rank"))
     ranked = join_summary(unusual, materialize(ranks, "anomaly-ranks"), ["anomaly_score"])
     return ranked.select("anomaly_rank", *unusual.columns)

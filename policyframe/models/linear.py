@@ -98,11 +98,6 @@ def in_steps(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """``value``, or the nearer limit if it lies outside the two."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def split_by_time(claims: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The claims reported before ``cutoff``, to learn from, and those reported since. Undated ones are in neither."""
     earlier = F.col("reported_at") < F.lit(cutoff).cast("timestamp_ntz")

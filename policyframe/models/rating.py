@@ -43,40 +43,46 @@ def balanced_factors(claims: DataFrame, limits: Sequence[int] = BAND_LIMITS) ->
         ),
         "rating-experience",
     )
+    band_factors = _solve_band_factors(experience, len(bands)).tolist()
+    band = F.col("band")
     return (
-        _apply_factors(experience, _solve_band_factors(experience, len(bands)))
-        .select("*", F.posexplode("counts").alias("band", "claim_count"))
+        experience.select("*", F.posexplode("counts").alias("band", "claim_count"))
         .where("claim_count > 0")
-        .selectExpr(
+        .select(
             "policy_type",
-            "band + 1 AS premium_band",
+            (band + 1).alias("premium_band"),
             "claim_count",
-            "nets[band] AS total_net_claim",
-            "type_factor",
-            "band_factors[band] AS band_factor",
-            "type_factor * band_factors[band] AS expected_net_claim",
+            F.col("nets")[band].alias("total_net_claim"),
+            _type_factor(band_factors).alias("type_factor"),
+            F.lit(band_factors)[band].alias("band_factor"),
         )
+        .withColumn("expected_net_claim", F.col("type_factor") * F.col("band_factor"))
     )
 
 
-def _apply_factors(experience: DataFrame, band_factors: np.ndarray) -> DataFrame:
-    """Add the band factors, and the type factor that balances each type under them."""
-    listed = ", ".join(f"{factor!r}D" for factor in band_factors.tolist())
-    exposure = " + ".join(f"counts[{band}] * band_factors[{band}]" for band in range(len(band_factors)))
-    with_bands = experience.selectExpr("*", f"array({listed}) AS band_factors")
-    return with_bands.selectExpr("*", f"type_net / ({exposure}) AS type_factor")
+def _exposures(band_factors: list[float]) -> Column:
+    """Per band, the type's number of claims times the band's factor."""
+    return F.zip_with("counts", F.lit(band_factors), lambda count, factor: count * factor)
+
+
+def _type_factor(band_factors: list[float]) -> Column:
+    """The factor that balances a type under the given band factors."""
+    return F.col("type_net") / F.aggregate(_exposures(band_factors), F.lit(0.0), lambda so_far, more: so_far + more)
 
 
 def _solve_band_factors(experience: DataFrame, bands: int) -> np.ndarray:
-    expected_in = [f"(type_factor * counts[{band}] * band_factors[{band}])" for band in range(bands)]
-    figures = [
-        *(f"double(sum(nets[{band}]))" for band in range(bands)),
-        *(f"sum({one} * {other} / type_net)" for one in expected_in for other in expected_in),
-    ]
+    """``overlap`` says how strongly two bands are tied through shared types; its rows add up to the expected nets."""
+    expected_in = [F.col("exposures")[band] * F.col("type_factor") for band in range(bands)]
+    actual_sums = F.array(*(F.sum(F.col("nets")[band]).cast("double") for band in range(bands)))
+    overlap_sums = F.array(*(F.sum(one * other / F.col("type_net")) for one in expected_in for other in expected_in))
+
     factors = np.ones(bands)
     for _ in range(_MOST_STEPS):
-        sums = np.array([value or 0.0 for value in _apply_factors(experience, factors).selectExpr(*figures).first()])
-        actual, overlap = sums[:bands], sums[bands:].reshape(bands, bands)
+        listed = factors.tolist()
+        rated = experience.withColumns({"exposures": _exposures(listed), "type_factor": _type_factor(listed)})
+        sums = rated.agg(actual_sums.alias("actual"), overlap_sums.alias("overlap")).first()
+        actual = np.nan_to_num(np.array(sums.actual, float))
+        overlap = np.nan_to_num(np.array(sums.overlap, float)).reshape(bands, bands)
         expected = overlap.sum(axis=1)
         if np.allclose(expected, actual, rtol=_BALANCED_WITHIN, atol=0):
             return factors

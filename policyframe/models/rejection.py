@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.models.linear import LinearModel, clamp, fit_linear, in_steps, log_premium
+from policyframe.functions.money import clamp
+from policyframe.models.linear import LinearModel, fit_linear, in_steps, log_premium
 
 # A claim counts as at most e^4, about 55 times, larger or smaller than its premium.
 _FARTHEST_SIZE = 4

@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COORDINATES = {"x0": "ln(claim_amount)", "x1": "ln(premium)", "x2": "double(recovery_amount) / double(claim_amount)"}
+from policyframe.functions.money import clamp, ratio
+
+COORDINATES = ("log_amount", "log_premium", "recovered_share")
 
 # Cells are a quarter of a standard deviation wide, out to four deviations: 33³ cells at most.
 _CELLS_PER_DEVIATION, _OUTERMOST_CELL = 4, 16
@@ -21,7 +23,8 @@ _SETTLED = 0.03
 def segment_claims(claims: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """The claims with plausible amounts, each with its ``segment``, numbered from 1 by rising claim size."""
     plausible = claims.where("claim_amount > 0 AND premium > 0 AND recovery_amount BETWEEN 0 AND claim_amount")
-    points = _standardize(plausible.selectExpr("*", *(f"{sql} AS {name}" for name, sql in COORDINATES.items())))
+    position = [F.log("claim_amount"), F.log("premium"), ratio(F.col("recovery_amount"), F.col("claim_amount"))]
+    points = _standardize(plausible.withColumns(dict(zip(COORDINATES, position, strict=True))))
     cells, weights = _grid(points)
     if not len(cells):
         return plausible.withColumn("segment", F.lit(1))
@@ -31,18 +34,18 @@ def segment_claims(claims: DataFrame, segments: int = 5, seed: int = 0) -> DataF
 
 def _standardize(points: DataFrame) -> DataFrame:
     """Scale every coordinate to mean 0 and deviation 1; a constant one becomes 0."""
-    figures = (f"struct(avg({name}), if(min({name}) < max({name}), stddev({name}), null))" for name in COORDINATES)
+    figures = (F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev(name))) for name in COORDINATES)
     scaled = {
         name: (F.col(name) - centre) / spread if spread else F.lit(0.0)
-        for name, (centre, spread) in zip(COORDINATES, points.selectExpr(*figures).first(), strict=True)
+        for name, (centre, spread) in zip(COORDINATES, points.agg(*figures).first(), strict=True)
     }
     return points.withColumns(scaled)
 
 
 def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of points of every occupied cell, in a fixed order."""
-    cell = "greatest(-{0}, least({0}, rint({1} * {2})))"
-    keys = [F.expr(cell.format(_OUTERMOST_CELL, _CELLS_PER_DEVIATION, name)) for name in COORDINATES]
+    steps = [F.rint(F.col(name) * _CELLS_PER_DEVIATION) for name in COORDINATES]
+    keys = [clamp(step, -_OUTERMOST_CELL, _OUTERMOST_CELL) for step in steps]
     occupied = sorted(points.groupBy(*keys).agg(*map(F.avg, COORDINATES), F.count("*")).collect())
     table = np.array(occupied, dtype=float).reshape(-1, 2 * len(keys) + 1)
     return table[:, len(keys) : -1], table[:, -1]
@@ -79,25 +82,34 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray
         found = sorted(points.groupBy(_nearest(centres)).agg(*means_and_widths).collect())
         means, widths = (np.array([row[index] for row in found]) for index in (1, 2))
         if len(means) < segments and widths.any():
-            widest, axis = np.unravel_index(widths.argmax(), widths.shape)
-            nudge = np.eye(len(COORDINATES))[axis] * widths.max() / 100
-            means = np.vstack([np.delete(means, widest, axis=0), means[widest] - nudge, means[widest] + nudge])
-        elif len(means) == len(centres):
-            gaps = _squared_distances(centres, centres)[np.triu_indices(len(centres), 1)]
-            if ((means - centres) ** 2).sum(axis=1).max() <= _SETTLED**2 * gaps.min(initial=np.inf):
-                break
+            means = _split_widest(means, widths)
+        elif len(means) == len(centres) and _settled(centres, means):
+            break
         centres = means
     return centres
 
 
+def _split_widest(means: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Replace the centre of the widest segment by two, just to either side of it."""
+    widest, axis = np.unravel_index(widths.argmax(), widths.shape)
+    nudge = np.eye(len(COORDINATES))[axis] * widths.max() / 100
+    return np.vstack([np.delete(means, widest, axis=0), means[widest] - nudge, means[widest] + nudge])
+
+
+def _settled(centres: np.ndarray, moved: np.ndarray) -> bool:
+    gaps = _squared_distances(centres, centres)[np.triu_indices(len(centres), 1)]
+    return ((moved - centres) ** 2).sum(axis=1).max() <= _SETTLED**2 * gaps.min(initial=np.inf)
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre that is nearest to a point, counted from 1."""
-    distances = [
-        " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(COORDINATES, centre, strict=True))
-        for centre in centres.tolist()
-    ]
-    listed = F.expr(f"array({', '.join(distances)})")
-    return F.array_position(listed, F.array_min(listed)).cast("int")
+
+    def squared_distance(centre: list[float]) -> Column:
+        offsets = [F.col(name) - at for name, at in zip(COORDINATES, centre, strict=True)]
+        return sum(offset * offset for offset in offsets)
+
+    distances = F.array(*map(squared_distance, centres.tolist()))
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -26,13 +26,14 @@ def merge_overlapping_sets(
     """Reduce (``member``, ``label``) pairs of whole numbers to one row per member.
 
     Two members end up with the same label exactly if a chain of shared labels connects them.
+    A null label connects nothing, and a member that has no other keeps it.
     """
     memberships = materialize(memberships, "memberships")
     extremes = memberships.groupBy("member").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    extremes = materialize(extremes, "members")
     chosen = extremes.select("member", F.col("least").alias("label"))
 
-    in_several = materialize(extremes.where("least < most").drop("most"), "shared-members")
-    shared = join_summary(memberships, in_several, ["member"], "inner")
+    shared = join_summary(memberships, extremes.where("least < most").drop("most"), ["member"], "inner")
     overlaps = materialize(shared.where("least < label").select("least", "label").distinct(), "overlaps")
     tasks = math.ceil(overlaps.count() / overlaps_per_task)
     if tasks == 0:

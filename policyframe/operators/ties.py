@@ -16,23 +16,22 @@ from policyframe.operators.skew import shuffle_partitions
 SMALLEST_PIECE_ROWS = 1024
 
 
-def ties_descending(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
-    """One row per group and distinct amount, placed from the largest amount down with null last.
+def count_ties(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
+    """One row per group and distinct amount, with the number of its rows as ``tie_rows``."""
+    return rows.groupBy(*group, amount).agg(F.count("*").alias("tie_rows"))
 
-    ``tie_rows`` counts the tie's rows, ``tie_values`` those that have an amount, ``tie_sum`` adds up
-    the amounts, and ``ties`` is 1. Each comes with the ``_before`` and ``_total`` columns of
+
+def place_ties(ties: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
+    """Place the result of ``count_ties`` from the largest amount down, with null last.
+
+    Beside ``tie_rows``, ``tie_values`` counts the rows that have an amount, ``tie_sum`` adds up the
+    amounts, and ``ties`` is 1. Each comes with the ``_before`` and ``_total`` columns of
     ``scan_in_order``, and the amount with its ``previous_`` and ``next_`` columns.
     """
-    value, size = F.col(amount), F.count("*")
-    figures = {
-        "tie_rows": size,
-        "tie_values": F.when(value.isNotNull(), size),
-        "tie_sum": value * size,
-        "ties": F.lit(1),
-    }
-    ties = rows.groupBy(*group, amount).agg(*(figure.alias(name) for name, figure in figures.items()))
-    sliced = ties.withColumn(SLICE, amount_slice(value))
-    return scan_in_order(sliced, group, amount, descending=True, sums=list(figures), neighbours=[amount])
+    value, size = F.col(amount), F.col("tie_rows")
+    figures = {"tie_values": F.when(value.isNotNull(), size), "tie_sum": value * size, "ties": F.lit(1)}
+    sliced = ties.withColumns({**figures, SLICE: amount_slice(value)})
+    return scan_in_order(sliced, group, amount, descending=True, sums=["tie_rows", *figures], neighbours=[amount])
 
 
 def expand_ties(ties: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,6 +19,8 @@ from policyframe.sources.schemas import require_columns
 from policyframe.sources.tables import TableSource
 from policyframe.workspace import materialize, new_folder
 
+Builder = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -29,16 +31,21 @@ class Step:
 
     section: str
     name: str
-    build: Callable[[], DataFrame]
+    build: Builder
     brief: bool = False
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
 
 def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> list[Step]:
     """The steps of a run. Missing columns and join keys are reported here, before any step starts."""
+
+    @shared_between_threads
+    def ties() -> DataFrame:
+        return materialize(ranking.amount_ties(claims), "amount-ties")
+
     steps = []
     if not settings.joins_only:
-        on_claims_alone = _reports(claims, settings) + _quality(claims, settings) + _profile(claims, settings)
+        on_claims_alone = _reports(claims, ties, settings) + _quality(claims, settings) + _profile(claims, settings)
         steps += [step for step in on_claims_alone if step.section in settings.sections]
     if "joins" not in settings.sections:
         return steps
@@ -46,20 +53,20 @@ def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> li
     require_columns(claims, [settings.handler_key, *settings.status_keys], "claims")
     rates = conform_rates(source.read(settings.tables.rates))
     handlers = conform_handlers(source.read(settings.tables.handlers), settings.handler_key)
-    steps += _joins(claims, rates, handlers, settings)
+    steps += _joins(claims, ties, rates, handlers, settings)
     if settings.export or not settings.joins_only:
         statuses = conform_statuses(source.read(settings.tables.statuses), settings.status_keys)
         steps += _export(claims, rates, handlers, statuses, settings)
     return steps
 
 
-def _reports(claims: DataFrame, settings: Settings) -> list[Step]:
+def _reports(claims: DataFrame, ties: Builder, settings: Settings) -> list[Step]:
     def largest_first(report: DataFrame) -> DataFrame:
         return report.where(F.col("rank") <= settings.preview_rows).orderBy(F.desc("partition_total"), "row_num")
 
     return [
         Step("basic", "policy_type_totals", lambda: totals.type_totals(totals.publish_view(claims))),
-        Step("window", "claim_window_report", lambda: ranking.window_report(claims), arrange=largest_first),
+        Step("window", "claim_window_report", lambda: ranking.window_report(claims, ties()), arrange=largest_first),
         Step("scoring", "claim_risk_scoring", lambda: scoring.risk_scores(claims, settings.extra_scores)),
     ]
 
@@ -92,7 +99,7 @@ def _profile(claims: DataFrame, settings: Settings) -> list[Step]:
     ]
 
 
-def _joins(claims: DataFrame, rates: DataFrame, handlers: DataFrame, settings: Settings) -> list[Step]:
+def _joins(claims: DataFrame, ties: Builder, rates: DataFrame, handlers: DataFrame, settings: Settings) -> list[Step]:
     tables = (claims, rates, handlers, settings.handler_key)
     main_join = Step("joins", "rates_handlers_join", lambda: joins.with_rates_and_handlers(*tables))
     if settings.joins_only:
@@ -102,13 +109,13 @@ def _joins(claims: DataFrame, rates: DataFrame, handlers: DataFrame, settings: S
             Step("joins", "claims_with_rates_inner", lambda: joins.with_rates(claims, rates, "inner")),
             Step("joins", "claims_with_rates_left", lambda: joins.with_rates(claims, rates, "left")),
             main_join,
-            Step("joins", "matching_claim_groups", lambda: joins.matching_groups(claims)),
+            Step("joins", "matching_claim_groups", lambda: joins.matching_groups(claims, ties())),
             Step("joins", "claims_with_type_summary", lambda: joins.with_type_summary(claims)),
         ]
     else:
         return []
     if not settings.fast_mode:
-        steps.append(Step("joins", "join_section_counts", lambda: audit.join_sizes(*tables), brief=True))
+        steps.append(Step("joins", "join_section_counts", lambda: audit.join_sizes(*tables, ties()), brief=True))
     return steps
 
 

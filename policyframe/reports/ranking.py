@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 from policyframe.functions.money import amount_slice, ratio, widen
 from policyframe.operators.narrowing import narrow_down
 from policyframe.operators.selection import top_per_group
-from policyframe.operators.ties import expand_ties, ties_descending
+from policyframe.operators.ties import count_ties, expand_ties, place_ties
 
 
-def window_report(claims: DataFrame) -> DataFrame:
+def amount_ties(claims: DataFrame) -> DataFrame:
+    """How many claims share each policy type and amount."""
+    return count_ties(claims, ["policy_type"], "claim_amount")
+
+
+def window_report(claims: DataFrame, ties: DataFrame | None = None) -> DataFrame:
     """Each claim's ranks and neighbours from the largest amount down, and its type's total and average.
 
     ``partition_total`` is the total of the whole type; ``running_sums`` gives the sum so far.
+    A caller that has the ``amount_ties`` already can pass them as ``ties`` to save a shuffle.
     """
     amount, copy_no = F.col("claim_amount"), F.col("copy_no")
     average = ratio(F.col("tie_sum_total"), F.col("tie_values_total"))
-    ties = ties_descending(claims, ["policy_type"], "claim_amount").withColumn("avg_claim", average)
-    return expand_ties(ties, ["policy_type", "claim_amount"]).select(
+    placed = place_ties(amount_ties(claims) if ties is None else ties, ["policy_type"], "claim_amount")
+    return expand_ties(placed.withColumn("avg_claim", average), ["policy_type", "claim_amount"]).select(
         "policy_type",
         "claim_amount",
         (F.col("tie_rows_before") + copy_no).alias("row_num"),
@@ -41,7 +47,7 @@ def window_report(claims: DataFrame) -> DataFrame:
 
 def running_sums(claims: DataFrame) -> DataFrame:
     """The sum of a type's amounts from its largest claim down to each claim; tied claims add one at a time."""
-    ties = ties_descending(claims, ["policy_type"], "claim_amount")
+    ties = place_ties(amount_ties(claims), ["policy_type"], "claim_amount")
     so_far = F.col("tie_sum_before") + F.coalesce(F.col("claim_amount") * F.col("copy_no"), F.lit(0))
     return expand_ties(ties, ["policy_type", "claim_amount"]).select(
         "policy_type",

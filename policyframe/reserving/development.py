@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from policyframe.changes.versions import claim_versions
 from policyframe.functions.dates import month_start, months_apart
-from policyframe.functions.money import ratio, total_or_zero
+from policyframe.functions.money import clamp, ratio, total_or_zero
 from policyframe.operators.joins import join_aggregates
 from policyframe.workspace import materialize
 
@@ -20,8 +20,7 @@ def triangle(claims: DataFrame, changes: DataFrame, months: int = 12) -> DataFra
     """
 
     def development_month(time: str) -> Column:
-        clamped = F.least(F.greatest(months_apart("reported_at", time), F.lit(0)), F.lit(months))
-        return F.when(F.isnotnull(time), clamped)
+        return F.when(F.isnotnull(time), clamp(months_apart("reported_at", time), 0, months))
 
     versions = claim_versions(claims.where("reported_at IS NOT NULL"), changes, ["policy_type", "net_claim"])
     stretches = versions.groupBy(

@@ -22,7 +22,7 @@ def export(rows: DataFrame, path: str, partition_by: str | None = None, files: i
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def export_by_value(rows: DataFrame, path: str, name: str) -> DataFrame:
+def export_by_value(rows: DataFrame, path: str, name: str, like: DataFrame | None = None) -> DataFrame:
     """Export with one subfolder for each value of the text column ``name``.
 
     Partitioning on the column itself would read empty text back as null, and would mix up values
@@ -30,10 +30,11 @@ def export_by_value(rows: DataFrame, path: str, name: str) -> DataFrame:
     named by ``folder_name``; a filter on ``<name>_folder`` reads only that folder.
 
     Common values are written where they are. Rare ones are gathered first, since otherwise every task
-    would leave a tiny file in each of their folders.
+    would leave a tiny file in each of their folders. Which are rare is judged from ``like``, if given:
+    a table with about the same shares that is cheaper to read than ``rows``.
     """
     fingerprint, folder = F.xxhash64(name), f"{name}_folder"
-    common = fingerprint.isin(common_values(rows, fingerprint, RARE_VALUE_ONE_IN))
+    common = fingerprint.isin(common_values(rows if like is None else like, fingerprint, RARE_VALUE_ONE_IN))
     arranged = rows.where(common).union(rows.where(~common).hint("rebalance", name))
     return export(arranged.withColumn(folder, folder_name(F.col(name))), path, partition_by=folder).drop(folder)
 

@@ -73,8 +73,9 @@ def quality_monitor(claims: DataFrame, folder: str, allowed_statuses: Sequence[s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(batch_id, failing(batch))
-        earlier = counts.read([batch_id - 1] if batch_id else [])
-        counts.write(batch_id, add_up(count_failures(batch, rules).unionByName(earlier)))
+        # Every failure is among the few quarantined rows, so the batch's columns need not be read again.
+        failures = count_failures(quarantine.read([batch_id]), rules).withColumn("checked_count", F.lit(batch.count()))
+        counts.write(batch_id, add_up(failures.unionByName(counts.read([batch_id - 1] if batch_id else []))))
 
     def read() -> DataFrame:
         latest = add_up(counts.read(counts.numbers()[-1:]))

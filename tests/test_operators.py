@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.money import amount_slice
 from policyframe.operators.components import merge_overlapping_sets
+from policyframe.operators.groups import with_group_aggregates
 from policyframe.operators.joins import join_lookup, join_summary
 from policyframe.operators.narrowing import narrow_down, rows_at_places
 from policyframe.operators.ordered import SLICE, distinct_events, scan_in_order
@@ -15,7 +16,7 @@ from policyframe.operators.pivot import pivot_cells, pivot_sums
 from policyframe.operators.selection import top_per_group
 from policyframe.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast, use_all_cores
 from policyframe.operators.skew import hot_values, salt
-from policyframe.operators.ties import expand_ties, ties_descending
+from policyframe.operators.ties import count_ties, expand_ties, place_ties
 from policyframe.operators.trailing import trailing_totals
 from policyframe.workspace import materialize
 from tests.building import columns_frame
@@ -105,6 +106,15 @@ def test_the_broadcast_limit_in_any_unit(spark, setting, expected):
     assert broadcast_limit(session) == expected
 
 
+@pytest.mark.parametrize("key", ["key div 4", "nullif(key, 0) div 4", "id div 4"], ids=["hot", "hot null", "even"])
+def test_group_aggregates_equal_a_plain_window_and_are_spread(many_tasks, key):
+    rows = skewed(many_tasks).selectExpr(f"{key} AS key", "id")
+    found = with_group_aggregates(rows, "key", {"most": F.max("id"), "size": F.count("*")})
+    group = Window.partitionBy("key")
+    assert_same_rows(rows_of(found), rows_of(rows.select("*", F.max("id").over(group), F.count("*").over(group))))
+    assert largest_task_share(found.where("size > 0")) < EVEN_ENOUGH
+
+
 def test_only_small_tables_are_dealt_out(spark):
     assert "RoundRobin" in plan_of(use_all_cores(spark.range(0, 1000, 1, 1)))
     assert "Exchange" not in plan_of(use_all_cores(spark.range(10**12)))
@@ -142,7 +152,8 @@ def test_without_hot_groups_a_scan_takes_one_shuffle(many_tasks):
 
 def test_a_huge_tie_is_written_out_by_many_tasks(many_tasks):
     amounts = skewed(many_tasks, 150_000).selectExpr("'Auto' AS team", "key % 1000 AS amount")
-    expanded = expand_ties(ties_descending(amounts, ["team"], "amount"), ["team", "amount"])
+    placed = place_ties(count_ties(amounts, ["team"], "amount"), ["team"], "amount")
+    expanded = expand_ties(placed, ["team", "amount"])
     assert largest_task_share(expanded) < EVEN_ENOUGH
     places = expanded.selectExpr("tie_rows_before + copy_no AS place")
     assert places.selectExpr("min(place)", "max(place)", "count(DISTINCT place)").first() == (1, 150_000, 150_000)
