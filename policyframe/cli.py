@@ -1,4 +1,4 @@
-"""The command line: the full run, a single job, or the list of jobs."""
+"""The command line: the full run, a single job, a SQL query, or the list of jobs."""
 
 import argparse
 import inspect
@@ -10,11 +10,12 @@ from dataclasses import replace
 from policyframe.catalog import JOBS, Job
 from policyframe.functions.rules import parse_list
 from policyframe.plans.run import run_claims
-from policyframe.plans.settings import DATABASE_TABLES, Environment
+from policyframe.plans.settings import DATABASE_TABLES, Environment, Settings
+from policyframe.reports.totals import publish_view
 from policyframe.session import build_session
 from policyframe.sinks.console import preview
 from policyframe.sinks.parquet import export
-from policyframe.sources.tables import ParquetFolder
+from policyframe.sources.tables import ParquetFolder, TableSource, load_claims
 
 DEFAULT_OUTPUT_DIR = "output"
 
@@ -37,6 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
     job.set_defaults(command=_run_job)
 
+    sql = commands.add_parser("sql", help="run a SQL query on the view 'claims', which has net_claim")
+    sql.add_argument("query")
+    sql.add_argument("data_dir", nargs="?", help="folder of Parquet tables; without it, read the database")
+    sql.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
+    sql.set_defaults(command=_run_sql)
+
     listing = commands.add_parser("list", help="list the jobs")
     listing.add_argument("--options", action="store_true", help="also show each job's options and their defaults")
     listing.set_defaults(command=_list_jobs)
@@ -45,12 +52,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
-def _run_sections(arguments: argparse.Namespace) -> None:
+def _source_and_settings(data_dir: str | None) -> tuple[TableSource, Settings]:
     spark, environment = build_session(), Environment(os.environ)
-    if arguments.data_dir:
-        source, settings = ParquetFolder(spark, arguments.data_dir), environment.settings()
-    else:
-        source, settings = environment.database(spark), environment.settings(DATABASE_TABLES)
+    if data_dir:
+        return ParquetFolder(spark, data_dir), environment.settings()
+    return environment.database(spark), environment.settings(DATABASE_TABLES)
+
+
+def _run_sections(arguments: argparse.Namespace) -> None:
+    source, settings = _source_and_settings(arguments.data_dir)
     settings = replace(settings, output_dir=settings.output_dir or DEFAULT_OUTPUT_DIR)
     run = run_claims(source, settings, console=sys.stdout)
     if arguments.summary:
@@ -77,6 +87,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
     print(preview(arguments.name, result, arguments.rows))
 
 
+def _run_sql(arguments: argparse.Namespace) -> None:
+    source, settings = _source_and_settings(arguments.data_dir)
+    claims = publish_view(load_claims(source, settings.tables.claims))
+    print(preview("result", claims.sparkSession.sql(arguments.query), arguments.rows))
+
+
 def _list_jobs(arguments: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")

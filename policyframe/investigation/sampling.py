@@ -1,12 +1,14 @@
 """Random samples of claims for manual audit."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.operators.narrowing import rows_at_places
 
+# Slices must be few enough for every task to add its rows up, and small enough for one task to sort.
+_FEWEST_SLICE_BITS = 10
+_MOST_ROWS_PER_SLICE = 20_000_000
+
 
 def sample_by_type(claims: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """Draw ``size`` claims of each policy type without replacement, or all if there are fewer.
@@ -18,8 +20,7 @@ def sample_by_type(claims: DataFrame, size: int = 50, seed: int = 0) -> DataFram
     """
     others = [name for name in claims.columns if name != "policy_type"]
     shuffled = claims.withColumn("_draw", F.xxhash64(F.lit(seed), *claims.columns))
-    # With about the square root of the rows as slices, both the slices and their number stay small.
-    slice_bits = max(1, math.isqrt(claims.count()).bit_length())
+    slice_bits = max(_FEWEST_SLICE_BITS, (claims.count() // _MOST_ROWS_PER_SLICE).bit_length())
 
     def places(rows: Column) -> Column:
         drawn = F.least(rows, F.lit(size))

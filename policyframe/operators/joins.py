@@ -82,8 +82,9 @@ def _key_fingerprint(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def _scatter_and_copy(scattered: DataFrame, copied: DataFrame, hot: Column, piece: str) -> tuple[DataFrame, DataFrame]:
     """Put each hot row of the first table in one piece, and each hot row of the second in all pieces."""
-    last_piece = F.when(hot, hot_key_pieces(scattered.sparkSession) - 1).otherwise(0)
+    pieces = hot_key_pieces(scattered.sparkSession)
+    last_piece = F.when(hot, pieces - 1).otherwise(0)
     return (
-        scattered.withColumn(piece, F.when(hot, salt(scattered)).otherwise(0)),
+        scattered.withColumn(piece, F.when(hot, salt(scattered, pieces)).otherwise(0)),
         copied.withColumn(piece, F.explode(F.sequence(F.lit(0), last_piece))),
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from policyframe.operators.skew import even_cuts, hot_values, number_ranges
+from policyframe.operators.skew import common_values, even_cuts, number_ranges
 
 SLICE = "_slice"
 _OPENER = "_opener"
@@ -45,6 +45,7 @@ def scan_in_order(
     def from_opener(name: str) -> Column:
         return F.first(name).over(_earlier(window))
 
+    # Only a group without slices has no opener to take its totals from.
     has_whole_groups = rows.schema[SLICE].nullable
     for total in (f"{name}_total" for name in sums):
         columns[total] = F.coalesce(from_opener(total), columns[total]) if has_whole_groups else from_opener(total)
@@ -64,11 +65,12 @@ def distinct_events(events: DataFrame, group: Sequence[str], position: Column) -
     single shuffle serves both the removal of repeats and every later scan.
     """
     fingerprint = F.xxhash64(*group)
-    hot = hot_values(events, fingerprint)
+    hot = common_values(events, fingerprint)
     if not hot:
         return events.repartition(*group).distinct()
-    hot_position = F.when(fingerprint.isin(hot), position)
-    return number_ranges(events.distinct(), hot_position, even_cuts(events, hot_position), SLICE)
+    hot_position = F.when(fingerprint.isin(*hot), position)
+    cuts = even_cuts(events, hot_position, expected_rows=sum(hot.values()))
+    return number_ranges(events.distinct(), hot_position, cuts, SLICE)
 
 
 def running_sums(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:

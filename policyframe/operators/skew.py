@@ -17,6 +17,7 @@ from policyframe.functions.names import column
 SAMPLE_FRACTION_SETTING = "spark.policyframe.skew.sampleFraction"
 MIN_HOT_ROWS_SETTING = "spark.policyframe.skew.minHotRows"
 MOST_PARTIAL_SKETCHES = 8192
+SAMPLES_PER_RANGE = 30
 
 _POSITION = "_position"
 
@@ -31,33 +32,28 @@ def hot_key_pieces(spark: SparkSession) -> int:
     return 2 * shuffle_partitions(spark)
 
 
-def sample_fraction(spark: SparkSession) -> float:
-    """The share of rows looked at to judge how keys are distributed."""
-    return float(spark.conf.get(SAMPLE_FRACTION_SETTING, "0.01"))
-
-
 def hot_values(rows: DataFrame, key: Column) -> list:
     """The non-null values of ``key`` that would each fill more than half of a shuffle partition."""
-    return common_values(rows, key, one_in=hot_key_pieces(rows.sparkSession))
+    return list(common_values(rows, key))
 
 
-def common_values(rows: DataFrame, key: Column, one_in: int) -> list:
-    """The non-null values of ``key`` that a sample finds on more than one in ``one_in`` rows.
+def common_values(rows: DataFrame, key: Column, one_in: int | None = None) -> dict[object, float]:
+    """The non-null values of ``key`` that a sample finds on over one in ``one_in`` rows, with their estimated rows.
 
-    There are fewer of them than ``one_in``, however large the table is, and each was seen on at least two rows.
+    By default these are the hot values. There are fewer of them than ``one_in``, however large the
+    table is, and each was seen on at least two rows.
     """
     spark = rows.sparkSession
-    fraction = sample_fraction(spark)
+    fraction = float(spark.conf.get(SAMPLE_FRACTION_SETTING, "0.01"))
     fewest = max(2.0, fraction * int(spark.conf.get(MIN_HOT_ROWS_SETTING, "1000")))
-    sampled = rows.select(key.alias("value")).dropna().sample(fraction=fraction, seed=0)
-    largest = sampled.rollup("value").count().where(F.col("count") >= fewest).orderBy(F.desc("count"))
-    counts = dict(largest.take(one_in + 1))
-    all_rows = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count * one_in > all_rows]
+    counts = rows.select(key.alias("value")).dropna().sample(fraction=fraction, seed=0).groupBy("value").count()
+    seen, sampled = F.col("count"), counts.agg(F.sum("count")).scalar()
+    common = counts.where((seen >= fewest) & (seen * (one_in or hot_key_pieces(spark)) > sampled))
+    return {value: count / fraction for value, count in common.collect()}
 
 
-def salt(rows: DataFrame) -> Column:
-    """A number below ``hot_key_pieces`` that scatters the rows.
+def salt(rows: DataFrame, pieces: int | None = None) -> Column:
+    """A number below ``pieces``, by default ``hot_key_pieces``, that scatters the rows.
 
     It depends on a row's values, its partition and its place in its file, so identical copies are
     scattered too. It does not depend on the order in which rows arrive, so a task that is run again
@@ -65,14 +61,17 @@ def salt(rows: DataFrame) -> Column:
     ``distinct``, which keeps the place of whichever copy came first: ``materialize`` that beforehand.
     """
     scattered = F.xxhash64(F.spark_partition_id(), _place_in_file(rows), *map(column, rows.columns))
-    return F.pmod(scattered, F.lit(hot_key_pieces(rows.sparkSession))).cast("int")
+    return F.pmod(scattered, F.lit(pieces or hot_key_pieces(rows.sparkSession))).cast("int")
 
 
-def even_cuts(rows: DataFrame, position: Column) -> list[float]:
-    """Values of the numeric ``position`` that cut its non-null rows into about ``hot_key_pieces`` equal ranges."""
-    spark = rows.sparkSession
-    pieces = hot_key_pieces(spark)
-    sample = rows.select(position.cast("double").alias(_POSITION)).sample(fraction=sample_fraction(spark), seed=0)
+def even_cuts(rows: DataFrame, position: Column, expected_rows: float) -> list[float]:
+    """Values of the numeric ``position`` that cut its non-null rows into about ``hot_key_pieces`` equal ranges.
+
+    ``expected_rows`` is roughly how many those are. It keeps the sample the same size at any scale.
+    """
+    pieces = hot_key_pieces(rows.sparkSession)
+    fraction = min(1.0, SAMPLES_PER_RANGE * pieces / expected_rows)
+    sample = rows.select(position.cast("double").alias(_POSITION)).sample(fraction=fraction, seed=0)
     return sample.approxQuantile(_POSITION, [piece / pieces for piece in range(1, pieces)], 0.25 / pieces)
 
 

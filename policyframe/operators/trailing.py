@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.operators.joins import join_summary
-from policyframe.operators.skew import even_cuts, hot_values, number_ranges, salt
+from policyframe.operators.skew import common_values, even_cuts, number_ranges, salt
 from policyframe.workspace import materialize
 
 
@@ -24,21 +24,24 @@ def trailing_totals(rows: DataFrame, key: str, time: str, amount: str, span: int
     figures = {"prior_count": F.count("*"), "prior_amount": F.sum(amount)}
     unplaced = F.isnull(key) | F.isnull(time)
     scattered = rows.withColumn("_salt", F.when(unplaced, salt(rows)))
-    if hot_keys := hot_values(rows.where(~unplaced), F.col(key)):
-        totals = _by_season(scattered, key, time, span, figures, hot=F.col(key).isin(hot_keys) & ~unplaced)
+    if hot_keys := common_values(rows.where(~unplaced), F.col(key)):
+        totals = _by_season(scattered, key, time, span, figures, hot_keys)
     else:
         totals = scattered.withColumns(_within_reach(figures, [key, "_salt"], time, span))
     return totals.select(*rows.columns, *(F.when(~unplaced, F.col(name)).alias(name) for name in figures))
 
 
-def _by_season(rows: DataFrame, key: str, time: str, span: int, figures: dict[str, Column], hot: Column) -> DataFrame:
+def _by_season(
+    rows: DataFrame, key: str, time: str, span: int, figures: dict[str, Column], hot_keys: dict[object, float]
+) -> DataFrame:
     """Seasons hold about equally many hot rows, and a slot is one season of one span. Other rows have neither.
 
     No cut can divide the rows of a single moment. So the moment on each cut is a season of its own:
     its rows look back over whole slots only, can do without the window, and are scattered.
     """
+    hot = F.col(key).isin(*hot_keys) & F.isnotnull(time)
     phase = F.when(hot, F.pmod(time, F.lit(span)))
-    moments = {int(cut) for cut in even_cuts(rows, phase)}
+    moments = {int(cut) for cut in even_cuts(rows, phase, expected_rows=sum(hot_keys.values()))}
     cuts = moments | {moment + 1 for moment in moments}
     seasons, on_cut = len(cuts) + 1, F.col("_on_cut")
     slot = F.call_function("div", F.col(time) - phase, F.lit(span)) * seasons + F.col("_season")

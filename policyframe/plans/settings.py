@@ -104,6 +104,7 @@ class Environment:
             database=self.text("SQL_SERVER_DB", "InsuranceDB"),
             integrated_security=not login["user"],
             trust_certificate=self.switch("SQL_SERVER_TRUST_CERTIFICATE", False),
+            login_seconds=self.count("SQL_SERVER_CONNECT_TIMEOUT", 5),
         )
         return Database(
             spark,

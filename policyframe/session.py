@@ -39,7 +39,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     spark = (builder.master(master) if master else builder).getOrCreate()
     if runs_on_one_machine(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        set_defaults(spark, {"spark.sql.shuffle.partitions": cores, **ONE_MACHINE_DEFAULTS})
+        for key, value in not_chosen(spark, {"spark.sql.shuffle.partitions": cores, **ONE_MACHINE_DEFAULTS}).items():
+            spark.conf.set(key, value)
     return spark
 
 
@@ -48,12 +49,9 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the user has not chosen, and return their names."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the user has set no value of their own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def map_concurrently(

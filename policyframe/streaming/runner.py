@@ -1,21 +1,26 @@
 """Reading Parquet files as they arrive, and running a streaming job so that it can stop and resume."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from policyframe.session import set_defaults
+from policyframe.operators.skew import shuffle_partitions
+from policyframe.session import not_chosen
 from policyframe.sinks.upserts import UpsertTable
 from policyframe.workspace import list_paths
 
 BATCH_BYTES = 256 * 1024**3
 COMPACT_EVERY_BATCHES = 20
 
+# Every partition of the state writes a file in every batch, so state with few rows gets few partitions.
+SMALL_STATE_PARTITIONS = 8
+
 # State with a row per policy or claim outgrows the heap, so it is kept on disk and saved as a log of changes.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +29,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of a Parquet file or folder as a stream, in batches of about ``batch_bytes`` at most.
@@ -42,18 +49,19 @@ class StreamJob:
     """A streaming query that keeps its progress in ``<folder>/checkpoint``, and the way to ``read`` its result.
 
     Starting it again on the same folder resumes where it stopped, with every row counted once.
+    ``settings`` are Spark settings for this query alone.
     """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    large_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process new files at an interval such as ``"1 minute"``; without one, stop after those at hand."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.spark, LARGE_STATE_SETTINGS if self.large_state else {}):
+        with _applied(self.spark, self.settings):
             return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -81,15 +89,27 @@ def keep_current(
         table.compact(COMPACT_EVERY_BATCHES)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(spark, folder, writer, lambda: table.read().drop("batch_id"), large_state)
+    return StreamJob(spark, folder, writer, lambda: table.read().drop("batch_id"), _state_settings(spark, large_state))
+
+
+def _state_settings(spark: SparkSession, large_state: bool) -> Mapping[str, str]:
+    if large_state:
+        return not_chosen(spark, LARGE_STATE_SETTINGS)
+    return {"spark.sql.shuffle.partitions": str(min(SMALL_STATE_PARTITIONS, shuffle_partitions(spark)))}
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, for a while. A query copies them when it starts."""
-    unset = set_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

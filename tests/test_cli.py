@@ -4,7 +4,8 @@ import pytest
 
 from policyframe import cli
 from policyframe.catalog import JOBS
-from policyframe.session import ONE_MACHINE_DEFAULTS, set_defaults
+from policyframe.session import ONE_MACHINE_DEFAULTS, not_chosen
+from tests.comparing import sql_rows
 
 
 @pytest.fixture(autouse=True)
@@ -26,6 +27,12 @@ def test_the_command_line(spark, tiny_dir, tmp_path, monkeypatch, capsys):
     assert titles == ["== status_pivot_export ==", "== joins: rates_handlers_join ==", "== summary =="]
 
 
+def test_a_sql_query_sees_the_claims_with_their_net_amount(spark, tiny_dir, capsys):
+    cli.main(["sql", "SELECT sum(net_claim) FROM claims", tiny_dir])
+    [(expected,)] = sql_rows(tiny_dir, "SELECT sum(claim_amount - recovery_amount) FROM claims")
+    assert capsys.readouterr().out.split()[-1] == str(expected)
+
+
 def test_options_reach_the_job_in_their_own_types(spark, tiny_dir, tmp_path):
     cli.main(["job", "large_loss_layers", tiny_dir, "--set", "attachment_points=900,50", "--output-dir", str(tmp_path)])
     result = spark.read.parquet(str(tmp_path / "large_loss_layers" / "result"))
@@ -53,5 +60,5 @@ def test_an_export_outlives_a_run_that_names_no_folder(spark, tiny_dir, tmp_path
 def test_defaults_never_replace_a_setting_of_the_user(spark):
     session, chosen = spark.newSession(), next(iter(ONE_MACHINE_DEFAULTS))
     session.conf.set(chosen, "7m")
-    assert chosen not in set_defaults(session, ONE_MACHINE_DEFAULTS)
-    assert {key: session.conf.get(key) for key in ONE_MACHINE_DEFAULTS} == ONE_MACHINE_DEFAULTS | {chosen: "7m"}
+    assert set(not_chosen(session, ONE_MACHINE_DEFAULTS)) == set(ONE_MACHINE_DEFAULTS) - {chosen}
+    assert {key: spark.conf.get(key) for key in ONE_MACHINE_DEFAULTS} == ONE_MACHINE_DEFAULTS

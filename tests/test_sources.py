@@ -4,11 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from policyframe.plans.run import run_claims
+from policyframe.plans.settings import DATABASE_TABLES, Environment
 from policyframe.sources.database import Database
 from policyframe.sources.extracts import ingest_lines
 from policyframe.sources.schemas import REQUIRED_CLAIM_COLUMNS, MissingColumnError
 from policyframe.sources.tables import load_claims, prepare_claims
-from tests.building import EXTRACT_LINES, FLEET, TICK, claim, claims_frame, frame
+from tests.building import EXTRACT_LINES, FLEET, TICK, claim, claims_frame, columns_frame, frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 NOON = datetime(2023, 1, 10, 12)
@@ -83,3 +85,29 @@ def test_filters_and_column_choices_reach_the_database(spark, database_url):
 def test_a_table_name_cannot_carry_sql(spark, database_url):
     with pytest.raises(ValueError, match="not a table name"):
         Database(spark, database_url).read("book.claims WHERE 1 = 0")
+
+
+def test_the_full_run_on_a_database_with_other_names_and_types(spark, database_url):
+    tables = {
+        "dbo.Claims": {
+            "Policy_ID": ["P-1", "P-1", "P-2"],
+            "Policy_Type": ["Auto", "Auto", "Home"],
+            "Claim_Amount": [2500.5, 100.0, None],
+            "Recovery_Amount": [500.0, 150.0, 0.0],
+            "Premium": [300, 300, 0],
+            "Claim_Status": ["Approved", "Open", "Pending"],
+        },
+        "dbo.PolicyRates": {"policy_type": ["Auto"], "Rate": [1.5]},
+        "dbo.ClaimHandlers": {"policy_type": ["Auto", "Auto"], "HandlerName": ["Ira", "Jo"]},
+        "dbo.ClaimStatus": {"PolicyType": ["Auto"], "Status": ["Approved"], "Amount": [7]},
+    }
+    for name, columns in tables.items():
+        columns_frame(spark, **columns).write.jdbc(database_url, name)
+    environment = Environment({"JDBC_URL": database_url, "EXPORT_OUTPUTS": "1", "FAST_MODE": "0"})
+    run = run_claims(environment.database(spark), environment.settings(DATABASE_TABLES))
+
+    assert sorted(rows_of(run["policy_type_totals"])) == [("Auto", 1950.5, 2, 600), ("Home", None, 1, 600)]
+    failed = {rule for rule, count in rows_of(run["quality_check_report"]) if count}
+    assert failed == {row.rule_name for row in run["quality_issue_samples"].collect()} and len(failed) == 5
+    assert dict(rows_of(run["join_section_counts"]))["rates_handlers"] == run["enriched_claims_export"].count() == 5
+    assert rows_of(run["status_pivot_export"]) == [("Auto", "Approved", 7)]

@@ -77,3 +77,11 @@ def test_large_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(key, None) is None for key in runner.LARGE_STATE_SETTINGS)
+
+
+def test_small_state_gets_few_partitions_without_changing_the_session(many_tasks, tmp_path):
+    add_file(tmp_path, "claims", [claim()])
+    query = claims.type_totals(claims_stream(many_tasks, tmp_path), str(tmp_path / "output")).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == runner.SMALL_STATE_PARTITIONS
+    assert many_tasks.conf.get("spark.sql.shuffle.partitions") == "32"
