@@ -31,11 +31,11 @@ _RECOVERY_BANDS = range(5)
 
 def unusual_claims(claims: DataFrame, least_score: float = UNUSUAL_SCORE) -> DataFrame:
     """All clean claims that reach ``least_score``, with an ``anomaly_rank`` of 1 for the most unusual."""
-    unusual = materialize(score_claims(claims).where(F.col("anomaly_score") >= least_score), "unusual-claims")
-    scores = count_ties(unusual.withColumn("book", F.lit(0)), ["book"], "anomaly_score")
-    ties = place_ties(scores, ["book"], "anomaly_score")
+    unusual = score_claims(claims).where(F.col("anomaly_score") >= least_score)
+    stored = materialize(unusual.withColumn("book", F.lit("all types")), "unusual-claims")
+    ties = place_ties(count_ties(stored, ["book"], "anomaly_score"), ["book"], "anomaly_score")
     ranks = ties.select("anomaly_score", (F.col("tie_rows_before") + 1).alias("anomaly_rank"))
-    ranked = join_summary(unusual, materialize(ranks, "anomaly-ranks"), ["anomaly_score"])
+    ranked = join_summary(stored, materialize(ranks, "anomaly-ranks"), ["anomaly_score"])
     return ranked.select("anomaly_rank", *unusual.columns)
 
 

@@ -34,7 +34,7 @@ def export_by_value(rows: DataFrame, path: str, name: str, like: DataFrame | Non
     a table with about the same shares that is cheaper to read than ``rows``.
     """
     fingerprint, folder = F.xxhash64(name), f"{name}_folder"
-    common = fingerprint.isin(common_values(rows if like is None else like, fingerprint, RARE_VALUE_ONE_IN))
+    common = fingerprint.isin(*common_values(rows if like is None else like, fingerprint, RARE_VALUE_ONE_IN))
     arranged = rows.where(common).union(rows.where(~common).hint("rebalance", name))
     return export(arranged.withColumn(folder, folder_name(F.col(name))), path, partition_by=folder).drop(folder)
 
