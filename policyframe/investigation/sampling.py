@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from policyframe.operators.narrowing import rows_at_places
 
 # Slices must be few enough for every task to add its rows up, and small enough for one task to sort.
-_FEWEST_SLICE_BITS = 10
+_FEWEST_SLICE_BITS = 12
 _MOST_ROWS_PER_SLICE = 20_000_000
 
 

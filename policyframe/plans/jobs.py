@@ -7,40 +7,42 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyframe.plans.run import run_claims
-from policyframe.plans.settings import Settings
+from policyframe.plans.run import Run, run_claims
+from policyframe.plans.settings import DEFAULT_SETTINGS, Settings
 from policyframe.sources.tables import ParquetFolder
 
 
-def claims_full_run(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def claims_full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Load, totals, ranks, scores, quality checks, profile, joins, pivot and export; lists each result's size."""
     return run_claims(ParquetFolder(spark, data_dir), replace(settings, export=True)).summary()
 
 
-def quality_check_report(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def quality_check_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The failures of every quality check. Also shows examples for each rule, and of invalid claims."""
-    run = run_claims(ParquetFolder(spark, data_dir), replace(settings, sections=frozenset({"quality"})))
-    return run["quality_check_report"]
+    return _run_only(spark, data_dir, settings, "quality")["quality_check_report"]
 
 
-def column_profile_report(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def column_profile_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Type, nulls and distinct values of every claims column. Also shows the numeric summary and top values."""
-    run = run_claims(ParquetFolder(spark, data_dir), replace(settings, sections=frozenset({"profile"})))
-    return run["column_profile_report"]
+    return _run_only(spark, data_dir, settings, "profile")["column_profile_report"]
 
 
-def join_section_counts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def join_section_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """How many rows each of the five joins yields. Also shows a preview of each."""
-    run = run_claims(ParquetFolder(spark, data_dir), replace(settings, fast_mode=False), only=["joins"])
-    return run["join_section_counts"]
+    counting = replace(settings, fast_mode=False)
+    return _run_only(spark, data_dir, counting, "joins", "join_variants")["join_section_counts"]
 
 
-def rates_handlers_join(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def rates_handlers_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The joins-only run: every claim with its rate factors and its handlers."""
-    return run_claims(ParquetFolder(spark, data_dir), replace(settings, joins_only=True))["rates_handlers_join"]
+    joins_only = replace(settings, sections=frozenset({"joins"}), joins_only=True)
+    return run_claims(ParquetFolder(spark, data_dir), joins_only)["rates_handlers_join"]
 
 
-def enriched_claims_export(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def enriched_claims_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Export the claims joined to rates, handlers and statuses as ``joined``; returns them as read back."""
-    name = "enriched_claims_export"
-    return run_claims(ParquetFolder(spark, data_dir), replace(settings, export=True), only=[name])[name]
+    return _run_only(spark, data_dir, replace(settings, export=True), "joins", "full_join")["enriched_claims_export"]
+
+
+def _run_only(spark: SparkSession, data_dir: str, settings: Settings, *sections: str) -> Run:
+    return run_claims(ParquetFolder(spark, data_dir), replace(settings, sections=frozenset(sections), joins_only=False))

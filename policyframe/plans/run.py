@@ -1,7 +1,6 @@
 """The entry point that runs the sections on one load of the claims."""
 
 import sys
-from collections.abc import Collection
 from dataclasses import dataclass
 from typing import TextIO
 
@@ -9,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.plans.sections import Step, plan_steps
-from policyframe.plans.settings import Settings
+from policyframe.plans.settings import DEFAULT_SETTINGS, Settings
 from policyframe.session import map_concurrently
 from policyframe.sinks.console import preview
 from policyframe.sources.tables import TableSource, load_claims
@@ -51,22 +50,15 @@ class Run:
         return self.spark.createDataFrame(pa.table(summary))
 
 
-def run_claims(
-    source: TableSource,
-    settings: Settings = Settings(),
-    only: Collection[str] | None = None,
-    console: TextIO | None = None,
-) -> Run:
+def run_claims(source: TableSource, settings: Settings = DEFAULT_SETTINGS, console: TextIO | None = None) -> Run:
     """Load the claims once, build the results that the settings ask for, and show a preview of each.
 
-    ``only`` narrows that down to the named sections or results. The results do not depend on each
-    other, so they are built side by side. Previews go to ``console``, by default to standard error.
+    The results do not depend on each other, so they are built side by side. Previews go to
+    ``console``, by default to standard error.
     """
     claims = load_claims(source, settings.tables.claims)
     spark = claims.sparkSession
     steps = plan_steps(claims, source, settings)
-    if only is not None:
-        steps = [step for step in steps if step.section in only or step.name in only]
 
     if settings.cache_claims:
         claims.persist()

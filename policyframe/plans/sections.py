@@ -53,11 +53,7 @@ def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> li
     require_columns(claims, [settings.handler_key, *settings.status_keys], "claims")
     rates = conform_rates(source.read(settings.tables.rates))
     handlers = conform_handlers(source.read(settings.tables.handlers), settings.handler_key)
-    steps += _joins(claims, ties, rates, handlers, settings)
-    if settings.export or not settings.joins_only:
-        statuses = conform_statuses(source.read(settings.tables.statuses), settings.status_keys)
-        steps += _export(claims, rates, handlers, statuses, settings)
-    return steps
+    return steps + _joins(claims, ties, rates, handlers, settings) + _export(claims, rates, handlers, source, settings)
 
 
 def _reports(claims: DataFrame, ties: Builder, settings: Settings) -> list[Step]:
@@ -120,9 +116,14 @@ def _joins(claims: DataFrame, ties: Builder, rates: DataFrame, handlers: DataFra
 
 
 def _export(
-    claims: DataFrame, rates: DataFrame, handlers: DataFrame, statuses: DataFrame, settings: Settings
+    claims: DataFrame, rates: DataFrame, handlers: DataFrame, source: TableSource, settings: Settings
 ) -> list[Step]:
-    """With export off the two results are still built, but not written."""
+    """With export off the two results are still built, but not written. A joins-only run exports the full join."""
+    with_full_join = "full_join" in settings.sections and (settings.export or not settings.joins_only)
+    with_pivot = "pivot" in settings.sections and not settings.joins_only
+    if not with_full_join and not with_pivot:
+        return []
+    statuses = conform_statuses(source.read(settings.tables.statuses), settings.status_keys)
     output_dir = settings.output_dir or new_folder(claims.sparkSession, "export")
 
     def deliver(result: DataFrame, folder: str) -> DataFrame:
@@ -135,8 +136,8 @@ def _export(
     def pivoted() -> DataFrame:
         return ledger.status_cells(deliver(ledger.status_pivot(statuses, settings.status_keys[0]), "pivot"))
 
-    steps = [Step("export", "enriched_claims_export", enriched)]
-    if "pivot" in settings.sections and not settings.joins_only:
+    steps = [Step("export", "enriched_claims_export", enriched)] if with_full_join else []
+    if with_pivot:
         require_columns(statuses, ledger.PIVOT_COLUMNS, "status")
         steps.append(Step("export", "status_pivot_export", pivoted, arrange=ledger.status_pivot))
     return steps

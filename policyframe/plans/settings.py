@@ -9,7 +9,7 @@ from policyframe.functions.rules import ALLOWED_STATUSES, parse_list
 from policyframe.functions.scoring import PythonRule, Scale
 from policyframe.sources.database import SPLIT_COLUMNS, Database, sql_server_url
 
-# The parts of a run, with the variable that switches each. The last two run only together with "joins".
+# The parts of a run, with the variable that switches each. The last three run only together with "joins".
 SECTION_SWITCHES = {
     "basic": "RUN_BASIC",
     "window": "RUN_WINDOW",
@@ -18,6 +18,7 @@ SECTION_SWITCHES = {
     "profile": "RUN_PROFILE",
     "joins": "RUN_JOINS",
     "join_variants": "RUN_JOIN_DEMOS",
+    "full_join": "RUN_JOINS",
     "pivot": "RUN_PIVOT",
 }
 
@@ -64,13 +65,16 @@ class Settings:
             raise ValueError(f"Unknown sections {sorted(unknown)}; choose from {list(SECTION_SWITCHES)}.")
 
 
+DEFAULT_SETTINGS = Settings()
+
+
 class Environment:
     """Settings in the form of text variables, such as ``os.environ``."""
 
     def __init__(self, variables: Mapping[str, str]) -> None:
         self._variables = variables
 
-    def settings(self, tables: TableNames = TableNames()) -> Settings:
+    def settings(self, tables: TableNames = DEFAULT_SETTINGS.tables) -> Settings:
         """The settings of a run. ``RUN_ALL_SEQUENCE`` overrides the section switches and joins-only mode."""
         run_all = self.switch("RUN_ALL_SEQUENCE", True)
         return Settings(

@@ -14,6 +14,7 @@ from policyframe.plans.sections import plan_steps
 from policyframe.plans.settings import DATABASE_TABLES, Environment, Settings, TableNames
 from policyframe.sources.schemas import MissingColumnError
 from policyframe.sources.tables import ParquetFolder, load_claims
+from tests.building import claim, columns_frame, write_tables
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
 SECTIONS = {
@@ -104,6 +105,16 @@ def test_switches_choose_the_results(spark, tiny_dir, variables, expected):
     assert [step.name for step in steps] == expected
 
 
+def test_a_section_on_its_own_needs_only_its_own_tables_and_columns(spark, tmp_path):
+    tables = {"claims": [claim()], "policy_rates": [("Auto", 1)], "claim_handlers": []}
+    data_dir = write_tables(tmp_path, tables)
+    assert {size for _, size in rows_of(JOBS["join_section_counts"](spark, data_dir))} == {1}
+
+    # Without amounts there can be no pivot, but the claims can still be joined and exported.
+    columns_frame(spark, status=["Approved"]).write.parquet(f"{data_dir}/claim_statuses.parquet")
+    assert JOBS["enriched_claims_export"](spark, data_dir).count() == 1
+
+
 def test_a_wrong_join_key_stops_the_run_before_any_result(spark, tiny_dir):
     console = io.StringIO()
     with pytest.raises(MissingColumnError, match="premium"):
