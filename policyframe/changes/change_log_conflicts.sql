@@ -4,7 +4,8 @@ WITH changes AS (
     FROM (SELECT DISTINCT change_id, change_type, policy_id, reported_at FROM claim_changes)
 ), met AS (
     SELECT *, CASE WHEN previous = 'delete' THEN 0 WHEN previous IS NOT NULL THEN 1
-                   ELSE (SELECT count(*) FROM claims c WHERE c.policy_id = h.policy_id AND c.reported_at = h.reported_at)
+                   ELSE (SELECT count(*) FROM claims c
+                         WHERE c.policy_id = h.policy_id AND c.reported_at = h.reported_at)
               END AS rows_met
     FROM changes h
 )

@@ -10,7 +10,8 @@ WITH changes AS (
          OR claim_status IS DISTINCT FROM lag(claim_status) OVER in_order
 ), periods AS (
     SELECT claim_status AS from_status,
-           CASE lead(deletes) OVER in_order WHEN true THEN 'deleted' WHEN false THEN 'changed' ELSE 'open' END AS ending,
+           CASE lead(deletes) OVER in_order WHEN true THEN 'deleted' WHEN false THEN 'changed'
+                ELSE 'open' END AS ending,
            lead(CASE WHEN NOT deletes THEN claim_status END) OVER in_order AS to_status,
            (epoch_us(lead(changed_at) OVER in_order) - epoch_us(changed_at)) / 86400e6 AS days
     FROM turns

@@ -2,6 +2,9 @@
 
 A claim belongs to every handler of its policy. If the policy has none, it belongs to every handler
 of its type, and failing that to the null handler.
+
+Claims of the same policy and type have the same handlers. So they are reduced to a few rows before
+the join, and a fleet with very many claims and very many handlers is never paired off claim by claim.
 """
 
 from pyspark.sql import DataFrame
@@ -13,43 +16,45 @@ from policyframe.operators.joins import join_lookup
 from policyframe.operators.selection import top_per_group
 from policyframe.workspace import materialize
 
-
-def assign_handlers(claims: DataFrame, policy_handlers: DataFrame, type_handlers: DataFrame) -> DataFrame:
-    """The claims with a ``handler_name``, once for each of their handlers."""
-
-    def named(handlers: DataFrame, key: str) -> DataFrame:
-        return materialize(handlers.select(key, "handler_name").dropna().distinct(), "handlers")
-
-    by_policy = join_lookup(claims, named(policy_handlers, "policy_id"), ["policy_id"])
-    unassigned = by_policy.withColumn("_open_type", F.when(F.isnull("handler_name"), F.col("policy_type")))
-    deputies = named(type_handlers, "policy_type").toDF("_open_type", "_deputy")
-    by_type = join_lookup(unassigned, deputies, ["_open_type"])
-    return by_type.select(*claims.columns, F.coalesce("handler_name", "_deputy").alias("handler_name"))
+_SAME_HANDLERS = ("policy_id", "policy_type")
 
 
 def workload(claims: DataFrame, policy_handlers: DataFrame, type_handlers: DataFrame) -> DataFrame:
     """Claims, pending claims, high-risk claims and net amount per handler; a shared claim counts for each."""
-    pending = (F.col("claim_status") == "Pending").alias("pending")
-    narrow = claims.select("policy_id", "policy_type", "net_claim", pending)
+    counts = {
+        "claim_count": F.count("*"),
+        "pending_count": F.count_if(F.col("claim_status") == "Pending"),
+        "high_risk_count": F.count_if(is_high_risk()),
+    }
+    per_policy = claims.groupBy(*_SAME_HANDLERS).agg(
+        *(count.alias(name) for name, count in counts.items()), F.sum("net_claim").alias("net_claim")
+    )
     return (
-        assign_handlers(narrow, policy_handlers, type_handlers)
+        _assign_handlers(per_policy, policy_handlers, type_handlers)
         .groupBy("handler_name")
-        .agg(
-            F.count("*").alias("claim_count"),
-            F.count_if("pending").alias("pending_count"),
-            F.count_if(is_high_risk()).alias("high_risk_count"),
-            total("net_claim").alias("total_net_claim"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts), total("net_claim").alias("total_net_claim"))
     )
 
 
-def urgent_claims(
-    claims: DataFrame, policy_handlers: DataFrame, type_handlers: DataFrame, count: int = 5
-) -> DataFrame:
+def urgent_claims(claims: DataFrame, policy_handlers: DataFrame, type_handlers: DataFrame, count: int = 5) -> DataFrame:
     """Each handler's ``count`` most expensive pending high-risk claims; of equal ones, the oldest first."""
     urgent = claims.where((F.col("claim_status") == "Pending") & is_high_risk())
-    narrow = urgent.select("policy_id", "policy_type", "reported_at", "net_claim")
-    assigned = assign_handlers(narrow, policy_handlers, type_handlers)
+    narrow = urgent.select(*_SAME_HANDLERS, "reported_at", "net_claim")
     order = [F.desc("net_claim"), F.asc_nulls_last("reported_at"), F.asc_nulls_last("policy_id")]
+    contenders = top_per_group(narrow, _SAME_HANDLERS, order, count, "position").drop("position")
+    assigned = _assign_handlers(contenders, policy_handlers, type_handlers)
     queues = top_per_group(assigned, ["handler_name"], order, count, "position")
     return queues.select("handler_name", "position", "policy_id", "reported_at", "net_claim")
+
+
+def _assign_handlers(reduced: DataFrame, policy_handlers: DataFrame, type_handlers: DataFrame) -> DataFrame:
+    """The few rows of each policy and type with a ``handler_name``, once for each of their handlers."""
+
+    def named(handlers: DataFrame, key: str) -> DataFrame:
+        return materialize(handlers.select(key, "handler_name").dropna().distinct(), "handlers")
+
+    by_policy = join_lookup(reduced, named(policy_handlers, "policy_id"), ["policy_id"], facts_may_be_hot=False)
+    unassigned = by_policy.withColumn("_open_type", F.when(F.isnull("handler_name"), F.col("policy_type")))
+    deputies = named(type_handlers, "policy_type").toDF("_open_type", "_deputy")
+    by_type = join_lookup(unassigned, deputies, ["_open_type"])
+    return by_type.select(*reduced.columns, F.coalesce("handler_name", "_deputy").alias("handler_name"))

@@ -60,10 +60,12 @@ def _merge_within_tasks(overlaps: DataFrame, tasks: int, seed: int) -> DataFrame
         edges = pd.concat(frames)
         ends = edges[["source", "target"]].to_numpy().ravel()
         draws = edges[["source_draw", "target_draw"]].to_numpy().ravel()
+        # Nodes are numbered in the order of their draws, so a component's least number is a random node of it.
         nodes = pd.Index(pd.unique(ends[np.argsort(draws)]))
         source, target = nodes.get_indexer(ends).reshape(-1, 2).T
         root = np.arange(len(nodes))
         while (root[source] != root[target]).any():
+            # Hook the greater root of every edge onto the lesser, then let every node point at its new root.
             low, high = np.sort([root[source], root[target]], axis=0)
             np.minimum.at(root, high, low)
             while (root != root[root]).any():

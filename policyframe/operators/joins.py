@@ -16,10 +16,13 @@ from policyframe.operators.skew import hot_key_pieces, hot_values, salt
 _FACT_SALT, _LOOKUP_SALT, _MATCHED = "_fact_salt", "_lookup_salt", "_matched"
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", facts_may_be_hot: bool = True
+) -> DataFrame:
     """Left or inner join with a table in which keys may repeat. Null keys match nothing.
 
     The result has the columns of ``facts``, followed by the other columns of ``lookup``.
+    Facts that have only a few rows per key need not be searched for hot ones; say so with ``facts_may_be_hot``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}.")
@@ -31,7 +34,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     lookup = lookup.dropna(subset=list(keys))
     fingerprint = _key_fingerprint(facts, lookup, keys)
-    hot_facts, hot_lookups = hot_values(facts, fingerprint), hot_values(lookup, fingerprint)
+    hot_facts = hot_values(facts, fingerprint) if facts_may_be_hot else []
+    hot_lookups = hot_values(lookup, fingerprint)
     if hot_facts:
         facts, lookup = _scatter_and_copy(facts, lookup, fingerprint.isin(hot_facts), _FACT_SALT)
         keys = [*keys, _FACT_SALT]

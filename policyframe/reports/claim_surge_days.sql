@@ -6,7 +6,8 @@ WITH days AS (
     WHERE reported_at IS NOT NULL
     GROUP BY ALL
 ), compared AS (
-    SELECT d.*, coalesce(sum(e.claim_count) FILTER (d.report_date - e.report_date IN (7, 14, 21, 28)), 0) / 4 AS usual_count
+    SELECT d.*,
+           coalesce(sum(e.claim_count) FILTER (d.report_date - e.report_date IN (7, 14, 21, 28)), 0) / 4 AS usual_count
     FROM days d JOIN days e ON e.policy_type IS NOT DISTINCT FROM d.policy_type AND e.report_date < d.report_date
     GROUP BY ALL
     HAVING max(d.report_date - e.report_date) >= 28

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from policyframe.enrichment import audit, jobs, joins, ledger
+from policyframe.enrichment import audit, handlers, jobs, joins, ledger
 from policyframe.enrichment.lookups import conform_handlers, conform_rates, conform_statuses, read_handlers, read_rates
 from policyframe.plans.jobs import enriched_claims_export
 from policyframe.sinks.parquet import export, export_by_value
@@ -104,3 +104,17 @@ def test_reconciliation_finds_lost_and_altered_rows(spark, tiny_dir, tmp_path):
     export(damaged, str(tmp_path / "joined"))
     totals = jobs.export_reconciliation(spark, tiny_dir, str(tmp_path))
     assert {row.policy_type for row in totals.collect() if not row.reconciled} == {"Home", "Pet"}
+
+
+def test_a_fleet_with_very_many_handlers_is_not_paired_off_claim_by_claim(spark):
+    # Ten billion pairs, which would take far longer than any test run.
+    size = 100_000
+    claims = claims_frame(spark, [claim(claim_status="Pending")]).withColumn(
+        "net_claim", F.explode(F.sequence(F.lit(1), F.lit(size)))
+    )
+    staff = spark.range(size).selectExpr("1 AS policy_id", "'Home' AS policy_type", "string(id) AS handler_name")
+
+    loads = handlers.workload(claims, staff, staff).groupBy("claim_count", "high_risk_count").count()
+    assert rows_of(loads) == [(size, size - 3000, size)]
+    queues = handlers.urgent_claims(claims, staff, staff, count=2).groupBy("position", "net_claim").count()
+    assert sorted(rows_of(queues)) == [(1, size, size), (2, size - 1, size)]
