@@ -50,3 +50,7 @@ class ClaimStore:
     def quarantined(self) -> DataFrame:
         """The changes that were set aside for a null in their key, each once."""
         return self._quarantine.read().distinct()
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced months and merged batches, which take up space and can be deleted."""
+        return self._table.obsolete_folders()

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ DEFAULT_OUTPUT_DIR = "output"
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry out its command."""
     parser = argparse.ArgumentParser(prog="policyframe", description="Insurance claims analytics on Spark.")
+    parser.add_argument("--verbose", action="store_true", help="log table sizes, hot keys and intermediate tables")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser("run", help="run the sections chosen by environment variables")
@@ -49,6 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     listing.set_defaults(command=_list_jobs)
 
     arguments = parser.parse_args(argv)
+    if arguments.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("policyframe").setLevel(logging.INFO)
     arguments.command(arguments)
 
 

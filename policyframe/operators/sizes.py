@@ -1,5 +1,6 @@
 """How large a table is, and the two choices that follow from it: broadcasting it, and dealing it out."""
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ _FIELD_BYTES = 8
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 
+_log = logging.getLogger(__name__)
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate, which goes by the size of the files. It is huge for a table of unknown size."""
@@ -33,12 +36,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Large files settle that at once. Small files can hold any number of repeated rows, so those are measured.
     """
-    limit = broadcast_limit(table.sparkSession)
-    if estimated_bytes(table) > limit:
-        return False
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_FIELD_BYTES).cast("long"))
-    (table_bytes,) = table.agg(F.sum(row_bytes)).first()
-    return (table_bytes or 0) <= limit
+    size, limit = estimated_bytes(table), broadcast_limit(table.sparkSession)
+    if size <= limit:
+        row_bytes = sum(map(_field_bytes, table.schema), F.lit(_FIELD_BYTES).cast("long"))
+        (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    _log.info("A table of %s has %d bytes; up to %d are broadcast", table.columns, size, limit)
+    return size <= limit
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

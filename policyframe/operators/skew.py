@@ -3,6 +3,7 @@
 What is found here decides only where rows are processed, never which rows come out.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterable
@@ -21,6 +22,8 @@ SAMPLES_PER_RANGE = 30
 
 _POSITION = "_position"
 
+_log = logging.getLogger(__name__)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -49,7 +52,9 @@ def common_values(rows: DataFrame, key: Column, one_in: int | None = None) -> di
     counts = rows.select(key.alias("value")).dropna().sample(fraction=fraction, seed=0).groupBy("value").count()
     seen, sampled = F.col("count"), counts.agg(F.sum("count")).scalar()
     common = counts.where((seen >= fewest) & (seen * (one_in or hot_key_pieces(spark)) > sampled))
-    return {value: count / fraction for value, count in common.collect()}
+    found = {value: count / fraction for value, count in common.collect()}
+    _log.info("%d common values of %s hold about %d rows", len(found), key, sum(found.values()))
+    return found
 
 
 def salt(rows: DataFrame, pieces: int | None = None) -> Column:

@@ -1,5 +1,6 @@
 """A table of plain Parquet files that takes updates by key."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +69,12 @@ class UpsertTable:
         stored, waiting = self._read_stored(version), self._waiting(version)
         return self._overlay(stored, self._log.read(waiting)) if waiting else stored
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no later read or write needs. They can be deleted once earlier reads have finished."""
+        version = self._stored.latest()
+        replaced = [folder for folders in self._partition_folders(version).values() for folder in folders[:-1]]
+        return replaced + [self._log.folder(number) for number in self._log.numbers() if number < version]
+
     def _waiting(self, version: int) -> list[int]:
         return [number for number in self._log.numbers() if number > version]
 
@@ -75,14 +82,18 @@ class UpsertTable:
         self._stored.write(version, rows.select(*self._stored.schema.names, self._partition), _PART)
 
     def _read_stored(self, version: int, parts: Collection[int] | None = None) -> DataFrame:
-        """Each partition is read from the newest commit, up to ``version``, that wrote it."""
+        written = self._partition_folders(version)
+        return self._stored.read_folders(written[part][-1] for part in written if parts is None or part in parts)
+
+    def _partition_folders(self, version: int) -> dict[int, list[str]]:
+        """For each partition, its folders in the complete commits up to ``version``. The last is the one in use."""
         complete = {number for number in self._stored.numbers() if number <= version}
-        written = {
-            tuple(map(folder_number, folder.split("/")[-2:])): folder
-            for folder in list_paths(self._stored.spark, f"{self._stored.path}/commit=*/{_PART}=*")
-        }
-        newest = {part: folder for (number, part), folder in sorted(written.items()) if number in complete}
-        return self._stored.read_folders(newest[part] for part in newest if parts is None or part in parts)
+        folders = list_paths(self._stored.spark, f"{self._stored.path}/commit=*/{_PART}=*")
+        written = defaultdict(list)
+        for number, part, folder in sorted((*map(folder_number, path.split("/")[-2:]), path) for path in folders):
+            if number in complete:
+                written[part].append(folder)
+        return written
 
     def _overlay(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         updated = F.isnotnull(self._sequence)

@@ -86,7 +86,10 @@ def quality_monitor(claims: DataFrame, folder: str, allowed_statuses: Sequence[s
 
 
 def scored_export(claims: DataFrame, rates: DataFrame, handlers: DataFrame, folder: str) -> StreamJob:
-    """Append each claim, with its risk status, rates and handlers, to the Parquet folder ``<folder>/scored``."""
+    """Append each claim, with its risk status, rates and handlers, to the Parquet folder ``<folder>/scored``.
+
+    Read that folder with Spark, which goes by the sink's log and so skips the files of an interrupted batch.
+    """
     spark, path = claims.sparkSession, f"{folder}/scored"
     status = POLICY_STATUS.column().alias("policy_status")
     scored = claims.select("policy_id", "policy_type", "reported_at", "net_claim", status)

@@ -1,6 +1,7 @@
 """The shared folder that holds intermediate tables, and the output of jobs given no folder of their own."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 from uuid import uuid4
@@ -11,6 +12,8 @@ from policyframe.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the session.
@@ -41,6 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
+    _log.info("Writing %s", path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

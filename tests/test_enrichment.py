@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from policyframe.enrichment import audit, handlers, jobs, joins, ledger
@@ -78,6 +79,13 @@ def test_every_value_gets_a_folder_and_a_rerun_drops_stale_ones(spark, tmp_path)
     assert rows_of(export_by_value(columns_frame(session, kind=["Home"]), str(tmp_path), "kind")) == [("Home",)]
 
 
+def test_a_rerun_after_a_failed_export_has_every_row_once(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 20)
+    with pytest.raises(PySparkException, match="stopped"):
+        export(rows.where(F.isnull(F.assert_true(F.col("id") < 999, "stopped"))), str(tmp_path))
+    assert_same_rows(rows_of(export(rows, str(tmp_path))), zip(range(1000)))
+
+
 def test_the_number_of_export_files_can_be_chosen(spark, tmp_path):
     assert export(spark.range(0, 100, 1, 8), str(tmp_path), files=2).count() == 100
     assert len(list(tmp_path.glob("*.parquet"))) == 2
