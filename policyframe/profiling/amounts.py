@@ -20,14 +20,6 @@ def amount_profile(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)
     group = ["policy_type", "column_name"]
     values = claims.unpivot("policy_type", list(MONEY_COLUMNS), "column_name", "value")
     value = F.col("value")
-    moments = values.groupBy(*group).agg(
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count(value).alias("value_count"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        mean(value).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
-    )
 
     def places(size: Column) -> Column:
         return F.array(*(F.call_function("div", size * percent + 99, F.lit(100)) for percent in percents))
@@ -37,7 +29,7 @@ def amount_profile(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)
     percentiles = found.groupBy(*group).agg(
         *(F.max(F.when(F.col("place_no") == number, value)).alias(name) for number, name in enumerate(names, 1))
     )
-    return join_aggregates(moments, percentiles, group).select(
+    return join_aggregates(_moments(claims), percentiles, group).select(
         *group, "null_count", "value_count", "min_value", *names, "max_value", "mean", "stddev"
     )
 
@@ -81,3 +73,21 @@ def yearly_drift(claims: DataFrame) -> DataFrame:
         F.max(ratio(F.col("older_amount_total"), F.col("older_total"))).alias("previous_avg_claim"),
         F.max(gap).alias("drift"),
     )
+
+
+def _moments(claims: DataFrame) -> DataFrame:
+    """The figures that need no order, one row per policy type and money column."""
+
+    def figures(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (F.count("*") - F.count(name)).alias("null_count"),
+            F.count(name).alias("value_count"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+            mean(name).alias("mean"),
+            F.stddev_samp(name).alias("stddev"),
+        )
+
+    per_type = claims.groupBy("policy_type").agg(F.array(*map(figures, MONEY_COLUMNS)).alias("columns"))
+    return per_type.select("policy_type", F.inline("columns"))

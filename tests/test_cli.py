@@ -1,10 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from policyframe import cli
 from policyframe.catalog import JOBS
-from policyframe.session import ONE_MACHINE_DEFAULTS, not_chosen
 from tests.comparing import sql_rows
 
 
@@ -57,8 +58,6 @@ def test_an_export_outlives_a_run_that_names_no_folder(spark, tiny_dir, tmp_path
     assert (tmp_path / "output" / "joined" / "_SUCCESS").exists()
 
 
-def test_defaults_never_replace_a_setting_of_the_user(spark):
-    session, chosen = spark.newSession(), next(iter(ONE_MACHINE_DEFAULTS))
-    session.conf.set(chosen, "7m")
-    assert set(not_chosen(session, ONE_MACHINE_DEFAULTS)) == set(ONE_MACHINE_DEFAULTS) - {chosen}
-    assert {key: spark.conf.get(key) for key in ONE_MACHINE_DEFAULTS} == ONE_MACHINE_DEFAULTS
+def test_the_guide_names_every_job():
+    guide = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []

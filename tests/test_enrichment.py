@@ -56,12 +56,19 @@ def test_clashing_lookup_columns_are_prefixed(spark):
 
 
 def test_join_sizes_follow_the_handler_key(spark, awkward_dir):
-    handlers = read_handlers(spark, awkward_dir, "policy_handlers", "policy_id")
-    tables = read_claims(spark, awkward_dir), read_rates(spark, awkward_dir), handlers
+    staff = read_handlers(spark, awkward_dir, "policy_handlers", "policy_id")
+    tables = read_claims(spark, awkward_dir), read_rates(spark, awkward_dir), staff
     sizes = dict(rows_of(audit.join_sizes(*tables, "policy_id")))
     assert sizes["rates_handlers"] == jobs.policy_handler_join(spark, awkward_dir).count()
 
 
+def test_a_pair_count_beyond_a_bigint_is_null_instead_of_stopping_the_run(spark):
+    claims = claims_frame(spark, [claim()])
+    ties = columns_frame(spark, policy_type=["Auto"] * 2, claim_amount=[1, 2], tie_rows=[3 * 10**9, 10**12])
+    assert rows_of(joins.matching_groups(claims, ties).select("pair_count")) == [(9 * 10**18,), (None,)]
+    assert dict(rows_of(audit.join_sizes(claims, claims, claims, ties=ties)))["self_match"] is None
+
+
 def test_the_pivot_is_written_with_a_column_per_status(spark, tiny_dir, tmp_path):
     jobs.status_pivot_export(spark, tiny_dir, str(tmp_path))
     written = spark.read.parquet(str(tmp_path / "pivot"))
