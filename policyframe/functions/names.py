@@ -3,7 +3,7 @@
 import string
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A blank name, or the word "unknown" in any ASCII case, stands for nobody in particular.
@@ -29,6 +29,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def hashable_columns(table: DataFrame) -> dict[str, Column]:
+    """The table's columns by name. Those that hold a map, which Spark refuses to hash, are given as text."""
+    return {name: column(name).cast("string") if "map<" in kind else column(name) for name, kind in table.dtypes}
+
+
 def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """``wanted``, numbered where needed to differ from each other and from ``taken`` in any case."""
     used = {name.casefold() for name in taken}

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyframe.functions.names import column
+from policyframe.functions.names import hashable_columns
 
 SAMPLE_FRACTION_SETTING = "spark.policyframe.skew.sampleFraction"
 MIN_HOT_ROWS_SETTING = "spark.policyframe.skew.minHotRows"
@@ -65,7 +65,7 @@ def salt(rows: DataFrame, pieces: int | None = None) -> Column:
     after an executor was lost sends every row to the same place. The exception is the result of
     ``distinct``, which keeps the place of whichever copy came first: ``materialize`` that beforehand.
     """
-    scattered = F.xxhash64(F.spark_partition_id(), _place_in_file(rows), *map(column, rows.columns))
+    scattered = F.xxhash64(F.spark_partition_id(), _place_in_file(rows), *hashable_columns(rows).values())
     return F.pmod(scattered, F.lit(pieces or hot_key_pieces(rows.sparkSession))).cast("int")
 
 

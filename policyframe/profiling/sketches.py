@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.dates import month_start
-from policyframe.functions.names import column
+from policyframe.functions.names import hashable_columns
 from policyframe.operators.joins import join_summary
 from policyframe.operators.skew import limit_sketches
 from policyframe.workspace import materialize
@@ -23,10 +23,10 @@ def distinct_estimates(table: DataFrame) -> DataFrame:
     estimates = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("value_count"),
-            F.hll_sketch_estimate(distinct_sketch(column(name))).alias("approx_distinct"),
+            F.count(value).alias("value_count"),
+            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
         )
-        for name in table.columns
+        for name, value in hashable_columns(table).items()
     ]
     return limit_sketches(table).agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 

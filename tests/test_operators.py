@@ -60,6 +60,12 @@ def test_identical_copies_of_a_hot_fact_are_spread(many_tasks):
     assert largest_task_share(join_lookup(skewed(many_tasks).select("key"), lookup, ["key"])) < EVEN_ENOUGH
 
 
+def test_facts_with_a_map_column_can_be_salted(many_tasks):
+    facts = skewed(many_tasks).selectExpr("key", "array(map('id', id)) AS tags")
+    lookup = many_tasks.range(60_000).selectExpr("id AS key", "-id AS entry")
+    assert largest_task_share(join_lookup(facts, lookup, ["key"])) < EVEN_ENOUGH
+
+
 def test_copies_that_one_task_reads_are_spread(many_tasks):
     facts = materialize(skewed(many_tasks).select("key").coalesce(1), "one-file")
     summary = many_tasks.range(60_000).selectExpr("id AS key", "-id AS figure")

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from policyframe.profiling import columns, extremes, jobs
+from policyframe.profiling import columns, extremes, jobs, sketches
 from tests.building import claim, claims_frame, columns_frame
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -101,6 +101,14 @@ def test_profiles_take_any_columns(spark):
     assert rows_of(columns.top_values(table.drop("claim_status"))) == []
 
 
+def test_profiles_take_nested_columns(spark):
+    table = spark.range(6).selectExpr("array(id % 2) AS list", "map('k', id % 3) AS tags", "struct(id) AS pair")
+    expected = [("list", 2), ("pair", 6), ("tags", 3)]
+    assert sorted(rows_of(columns.column_profile(table).select("column_name", "distinct_count"))) == expected
+    assert sorted(rows_of(sketches.distinct_estimates(table).select("column_name", "approx_distinct"))) == expected
+    assert rows_of(columns.numeric_profile(table)) == []
+
+
 def test_an_amount_exactly_three_deviations_out_is_not_extreme(spark):
     # Seventeen values at the mean and one on each side put those two at exactly three deviations.
     values = ["9000000000.10"] * 17 + ["9000000000.13", "9000000000.07"]
