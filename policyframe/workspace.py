@@ -54,3 +54,9 @@ def list_paths(spark: SparkSession, pattern: str, files_only: bool = False) -> l
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     return [status.getPath().toString() for status in found if not files_only or status.isFile()]
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The full URI of a path as Spark understands it, for libraries that know nothing of its default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
