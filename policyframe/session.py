@@ -4,6 +4,7 @@ import functools
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return spark
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session on the same cluster, with the settings of ``spark`` but for those given."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    return own
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run where the session does."""
     return spark.sparkContext.master.startswith("local")
@@ -59,10 +70,10 @@ def map_concurrently(
 ) -> list[Outcome]:
     """Apply ``action`` to every item from several threads, so that their Spark jobs share the cluster.
 
-    Outcomes come back in the order of the items, and the jobs inherit the caller's job group.
+    Outcomes come back in the order of the items, and the jobs inherit the caller's job group and context.
     """
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

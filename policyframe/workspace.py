@@ -4,8 +4,12 @@ import atexit
 import logging
 import shutil
 import tempfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.session import runs_on_one_machine
@@ -13,6 +17,7 @@ from policyframe.session import runs_on_one_machine
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
+_collecting: ContextVar["Scratch | None"] = ContextVar("collecting", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,13 +42,54 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/policyframe/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
+class Scratch:
+    """The intermediate tables that were written for one piece of work, which can be freed together when it is over."""
+
+    def __init__(self) -> None:
+        self.tables: list[tuple[SparkSession, str]] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take charge of the intermediate tables that this thread, and those of ``map_concurrently``, write."""
+        token = _collecting.set(self)
+        try:
+            yield
+        finally:
+            _collecting.reset(token)
+
+    def release(self) -> None:
+        """Delete the tables. A DataFrame that reads one of them can no longer be computed."""
+        while self.tables:
+            spark, path = self.tables.pop()
+            remove_own_folders(spark, [path])
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free the intermediate tables that are written inside this block at its end."""
+    scratch = Scratch()
+    try:
+        with scratch.collecting():
+            yield
+    finally:
+        scratch.release()
+
+
+def new_table_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` for an intermediate table, of which the ``Scratch`` that is collecting takes charge."""
+    path = new_folder(spark, purpose)
+    if scratch := _collecting.get():
+        scratch.tables.append((spark, path))
+    return path
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, the table outlives the executors that wrote it, and its size is known to the planner.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = new_table_folder(spark, purpose)
     _log.info("Writing %s", path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -51,12 +97,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def list_paths(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [status.getPath().toString() for status in found if not files_only or status.isFile()]
+    files, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(path) or [] if not files_only or status.isFile()]
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The full URI of a path as Spark understands it, for libraries that know nothing of its default file system."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
+def remove_own_folders(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Delete folders that the caller has itself created during this run. It is not for any other path."""
+    for folder in folders:
+        files, path = _locate(spark, folder)
+        files.delete(path, True)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

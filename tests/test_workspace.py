@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from policyframe.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from policyframe.session import map_concurrently
+from policyframe.workspace import SHARED_FOLDER_SETTING, list_paths, materialize, shared_folder, temporary_tables
 
 
 def test_intermediate_tables_are_files_in_the_shared_folder(spark):
@@ -16,3 +17,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_block_frees_its_own_tables_and_no_others(spark):
+    def stored_file(_=None):
+        return materialize(spark.range(1), "numbers").inputFiles()[0]
+
+    before = stored_file()
+    with temporary_tables():
+        inside = [stored_file(), *map_concurrently(spark, stored_file, range(2))]
+    assert [bool(list_paths(spark, file)) for file in (before, *inside)] == [True, False, False, False]
