@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,12 +35,17 @@ _TOPICS = (
     streaming,
 )
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _TOPICS
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a ``jobs`` module defines, by name."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS: dict[str, Job] = {name: job for module in _TOPICS for name, job in jobs_of(module).items()}
 
 
 def plain_sql(job: Job) -> str | None:

@@ -18,6 +18,8 @@ TABLES = (
     "policy_handlers",
     "claim_changes",
     "claim_extract",
+    "documents",
+    "benchmark",
 )
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
