@@ -55,6 +55,7 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 def name_components(members: DataFrame, forest: DataFrame) -> DataFrame:
     """``members`` with a ``component_id``: the least ``first_id`` of all members that the forest connects it to.
 
+    Ids may repeat or be null, so each component is also told by its ``group``, which is one of its members.
     ``forest`` has the columns ``member`` and ``label``, where a label is itself a member with that label.
     """
     labels = merge_overlapping_sets(forest.select("member", "label").distinct())
@@ -62,4 +63,4 @@ def name_components(members: DataFrame, forest: DataFrame) -> DataFrame:
     labelled = materialize(labelled, "labelled-members")
     least = labelled.where("label IS NOT NULL").groupBy("group").agg(F.min("first_id").alias("least_id"))
     named = join_summary(labelled, materialize(least, "component-ids"), ["group"])
-    return named.select(*members.columns, F.coalesce("least_id", "first_id").alias("component_id"))
+    return named.select(*members.columns, "group", F.coalesce("least_id", "first_id").alias("component_id"))

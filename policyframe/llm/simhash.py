@@ -28,13 +28,14 @@ _COMPARISONS_AT_ONCE = 1 << 20
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every row its ``doc_id``, ``text_hash``, ``fingerprint`` as a long, and ``component_id``.
+    """For every row its ``doc_id``, ``text_hash``, ``fingerprint`` as a long, ``group`` and ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the least
     ``doc_id`` that a chain of links reaches. No link is missed.
 
     A null or blank text has the fingerprint zero, which links like any other. Repeated rows each get their row.
     A null ``doc_id`` never names a component, so ``component_id`` is null if no member has an id.
+    ``group`` is one of the component's fingerprints, and tells components apart even if ids repeat.
     """
     fingerprint = text_function(partial(_fingerprints, shingle_words=shingle_words), "long")
     prints = materialize(docs.select(*key_columns(), fingerprint.alias("fingerprint")), "fingerprints")
@@ -44,7 +45,7 @@ def near_duplicate_groups(
 def group_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, blocks: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Add the ``component_id`` to a stored table with a ``doc_id`` and a ``fingerprint``.
+    """Add ``group`` and ``component_id`` to a stored table with a ``doc_id`` and a ``fingerprint``.
 
     ``blocks`` and ``tile_rows`` only arrange the work. By default the blocks are those that cost the least.
     """
@@ -57,7 +58,7 @@ def group_fingerprints(
         .sortWithinPartitions("cell", "tile", F.desc("resident"))
         .mapInArrow(partial(_link_at_anchors, max_distance=max_distance), "member long, label long")
     )
-    groups = name_components(distinct, forest).select(F.col("member").alias("fingerprint"), "component_id")
+    groups = name_components(distinct, forest).select(F.col("member").alias("fingerprint"), "group", "component_id")
     return join_summary(prints, materialize(groups, "fingerprint-groups"), ["fingerprint"])
 
 
@@ -67,16 +68,14 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``, with all its columns.
 
     The least ``doc_id`` stays, null counting as the greatest. A hash of the text breaks ties, and a row that
-    repeats stays once. A group in which no row has an id keeps one row for each of its fingerprints.
+    repeats stays once.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    named = groups.withColumn("unnamed", F.when(F.isnull("component_id"), F.col("fingerprint")))
-    group = ["component_id", "unnamed"]
-    versions = materialize(named.groupBy(*group, *KEY).agg(F.count("*").alias("repeats")), "group-members")
+    versions = materialize(groups.groupBy("group", *KEY).agg(F.count("*").alias("repeats")), "group-members")
 
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), *KEY)
-    leaders = versions.groupBy(*group).agg(F.min(precedence).alias("leader"), F.sum("repeats").alias("size"))
-    rivals = join_summary(versions, materialize(leaders.where("size > 1"), "group-leaders"), group, "inner")
+    leaders = versions.groupBy("group").agg(F.min(precedence).alias("leader"), F.sum("repeats").alias("size"))
+    rivals = join_summary(versions, materialize(leaders.where("size > 1"), "group-leaders"), ["group"], "inner")
     leads, repeats = precedence.eqNullSafe(F.col("leader")), F.col("repeats") > 1
 
     kept, repeated_leaders = without(docs, rivals.where(~leads | repeats)), rivals.where(leads & repeats)
