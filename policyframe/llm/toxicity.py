@@ -23,30 +23,59 @@ from policyframe.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from policyframe.workspace import materialize
 
 THRESHOLD = 0.5
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
-# A term is worth a weight if toxic texts have it this many times as often as clean ones, and this many do.
+# A term is worth a weight if toxic texts use it this many times as often as clean ones, if this many of them do, and
+# if chance would explain that for only one term in ten thousand. No one text adds more than a few uses.
 _LEAST_LIFT = 3
-_LEAST_TOXIC_TEXTS = 3
-_LASSO = 0.2
-_DENSITY_SCALE = 10
-_SMOOTHING_WORDS = 50
+_LEAST_TOXIC_TEXTS = 2
+_LEAST_LIKELIHOOD_RATIO = 15.1
+_USES_PER_TEXT = 4
+
+_LASSO = 0.5
+
+# With these, one use of a term that clean texts never have is a feature of about 1.
+_LEAST_EXPECTED_USES = 0.01
+_DEVIATIONS_PER_UNIT = 3
+
 _PAIRS_AT_ONCE = 2000
 _COUNTED_BYTES_AT_ONCE = 4 << 20
+_LISTED_USES = "struct<n_words: long, terms: array<long>, uses: array<long>>"
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Two weights for each term, one for its presence and one for its density. A stem ends in ``-``."""
+class Vocabulary:
+    """Words and stems, the latter ending in ``-``, and how often clean texts use each of them per word."""
 
     terms: list[str]
+    clean_rates: np.ndarray
+
+    def features(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every term in every text: the number of the text, that of the term, and its ``excess``."""
+        row, term, uses, n_words = _term_uses(texts, self.terms)
+        return row, term, self.excess(term, uses, n_words[row])
+
+    def excess(self, term: np.ndarray, uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """How far the uses exceed those of a clean text of the same length, as a Poisson deviance residual.
+
+        So an insult counts even in a very long text, while the odd innocent use of an ambiguous term does not.
+        """
+        expected = np.minimum(self.clean_rates[term] * n_words + _LEAST_EXPECTED_USES, uses)
+        return np.sqrt(2 * np.abs(uses * np.log(uses / expected) - uses + expected)) / _DEVIATIONS_PER_UNIT
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A weight for each term of the vocabulary."""
+
+    vocabulary: Vocabulary
     weights: np.ndarray
     bias: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """How likely each text is to be toxic."""
-        rows, features, values = _features(texts.to_pylist(), self.terms)
-        return pa.array(sigmoid(self.bias + np.bincount(rows, values * self.weights.ravel()[features], len(texts))))
+        row, term, excess = self.vocabulary.features(texts.to_pylist())
+        return pa.array(sigmoid(self.bias + np.bincount(row, excess * self.weights[term], len(texts))))
 
 
 def train_toxicity_model(
@@ -55,7 +84,7 @@ def train_toxicity_model(
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 40_000,
-    max_terms: int = 4096,
+    max_terms: int = 16_384,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -71,14 +100,13 @@ def train_toxicity_model(
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
     examples = materialize(labelled.groupBy("text").agg(toxic), "toxicity-examples")
 
-    terms = _telling_terms(examples, max_terms)
-    features, is_toxic = _feature_matrix(examples, terms)
-    penalty = _counterfactual_penalty(examples, terms, IdentitySwaps(identity_terms), counterfactual_weight)
-    weights, bias = fit_logistic(features, is_toxic, penalty, 2 * len(terms), _LASSO)
+    vocabulary, features, is_toxic = _describe(examples, _telling_terms(examples, max_terms))
+    penalty = _counterfactual_penalty(examples, vocabulary, IdentitySwaps(identity_terms), counterfactual_weight)
+    weights, bias = fit_logistic(features, is_toxic, penalty, len(vocabulary.terms), _LASSO)
 
-    by_term = weights.reshape(-1, 2)
-    used = np.flatnonzero(by_term.any(axis=1))
-    return ToxicityModel([terms[number] for number in used], by_term[used], bias)
+    used = np.flatnonzero(weights)
+    needed = Vocabulary([vocabulary.terms[number] for number in used], vocabulary.clean_rates[used])
+    return ToxicityModel(needed, weights[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -101,63 +129,72 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that lean toward toxic texts, the one with the greatest chi-square first."""
+    """The terms that lean toward toxic texts, the one with the greatest log-likelihood ratio first."""
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    partial_counts = examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
-    counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    if not n_toxic or not n_clean:
+        return []
+    partial_counts = examples.mapInArrow(_count_terms, "term string, toxic_texts long, toxic double, clean double")
+    counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial_counts.columns[1:]))
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    leaning = counts.where((toxic >= _LEAST_TOXIC_TEXTS) & (toxic * n_clean >= _LEAST_LIFT * clean * n_toxic))
-    spread = (toxic + clean) * (n_toxic + n_clean + 1 - toxic - clean)
-    best = leaning.orderBy(F.desc((toxic * n_clean - clean * n_toxic) ** 2 / spread), "term").limit(max_terms)
+    leans = (F.col("toxic_texts") >= _LEAST_TOXIC_TEXTS) & (toxic * n_clean >= _LEAST_LIFT * clean * n_toxic)
+    usual = (toxic + clean) / (n_toxic + n_clean)
+    ratio = 2 * (toxic * F.log(toxic / n_toxic / usual) + F.zeroifnull(clean * F.log(clean / n_clean / usual)))
+    best = counts.where(leans & (ratio >= _LEAST_LIKELIHOOD_RATIO)).orderBy(ratio.desc(), "term").limit(max_terms)
     return [row.term for row in best.collect()]
 
 
-def _feature_matrix(examples: DataFrame, terms: list[str]) -> tuple[SparseMatrix, np.ndarray]:
-    """The features and the labels of the examples, in an order that does not depend on their partitioning."""
-    entries = text_function(partial(_feature_lists, terms=terms), "array<struct<feature: long, value: double>>")
-    table = examples.select(F.xxhash64("text").alias("order"), "toxic", entries.alias("entries")).toArrow()
-    table = table.sort_by("order")
-    lists = table["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    return SparseMatrix.of(pc.list_parent_indices(lists).to_numpy(), columns, values), table["toxic"].to_numpy()
+def _describe(examples: DataFrame, terms: list[str]) -> tuple[Vocabulary, SparseMatrix, np.ndarray]:
+    """The vocabulary, features and labels of the examples, in an order that does not depend on their partitioning."""
+    counted = text_function(partial(_listed_uses, terms=terms), _LISTED_USES).alias("counted")
+    table = examples.select(F.xxhash64("text").alias("order"), "toxic", counted).toArrow().sort_by("order")
+    n_words, term_lists, use_lists = table["counted"].combine_chunks().flatten()
+    row, term, uses = map(np.asarray, (term_lists.value_parent_indices(), term_lists.flatten(), use_lists.flatten()))
+    is_toxic, n_words = table["toxic"].to_numpy(), n_words.to_numpy()
 
+    clean_uses = np.bincount(term, uses * ~is_toxic[row], len(terms))
+    vocabulary = Vocabulary(terms, clean_uses / max(n_words[~is_toxic].sum(), 1))
+    return vocabulary, SparseMatrix.of(row, term, vocabulary.excess(term, uses, n_words[row])), is_toxic
 
-def _counterfactual_penalty(examples: DataFrame, terms: list[str], swaps: IdentitySwaps, weight: float) -> SparseMatrix:
+
+def _counterfactual_penalty(
+    examples: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwaps, weight: float
+) -> SparseMatrix:
     """The matrix ``P`` for which ``w' P w`` is the weighted sum of squared logit changes over all swapped sentences.
 
     Its size depends on the number of identity terms alone, however many sentences name them.
     """
     products = examples.select("text").mapInArrow(
-        partial(_swap_products, terms=terms, swaps=swaps), "one long, other long, product double"
+        partial(_swap_products, vocabulary=vocabulary, swaps=swaps), "one long, other long, product double"
     )
     sums = products.groupBy("one", "other").agg(F.round(F.sum("product"), 6) * weight).toArrow()
     return SparseMatrix.of(*(column.to_numpy() for column in sums.columns))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each portion a term occurs."""
+    """For each term of each portion, the toxic texts that have it, and its uses in toxic and in clean texts."""
     for batch in batches:
         for portion in text_portions(batch["text"], _COUNTED_BYTES_AT_ONCE):
             is_toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)
             rows, words = _words(batch["text"][portion].to_pylist())
-            rows, numbers, _ = _count_pairs(rows, words.indices.to_numpy())
             for terms in map(pc.dictionary_encode, _terms_of(words.dictionary)):
-                term = terms.indices.fill_null(-1).to_numpy()[numbers]
-                row, term, _ = _count_pairs(rows[term >= 0], term[term >= 0])
-                sides = np.bincount(2 * term + is_toxic[row], minlength=2 * len(terms.dictionary))
-                yield pa.record_batch({"term": terms.dictionary, "toxic": sides[1::2], "clean": sides[::2]})
+                term, size = terms.indices.fill_null(-1).take(words.indices).to_numpy(), len(terms.dictionary)
+                row, term, uses = _count_pairs(rows[term >= 0], term[term >= 0])
+                sides = np.bincount(term + size * is_toxic[row], np.minimum(uses, _USES_PER_TEXT), 2 * size)
+                clean, toxic = sides.astype(float).reshape(2, size)
+                texts = np.bincount(term[is_toxic[row]], minlength=size)
+                yield pa.record_batch({"term": terms.dictionary, "toxic_texts": texts, "toxic": toxic, "clean": clean})
 
 
 def _swap_products(
-    batches: Iterator[pa.RecordBatch], terms: list[str], swaps: IdentitySwaps
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, swaps: IdentitySwaps
 ) -> Iterator[pa.RecordBatch]:
     """Partial sums of the outer products of the changes that a swap makes to a sentence's features."""
     for batch in batches:
         texts = batch["text"].filter(pc.match_substring_regex(batch["text"], "|".join(swaps.peers), ignore_case=True))
         pairs = (pair for text in texts for pair in swaps.pairs(text.as_py()))
         while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-            rows, features, values = _features([sentence for pair in some for sentence in pair], terms)
+            rows, features, values = vocabulary.features([sentence for pair in some for sentence in pair])
             present, columns = np.unique(features, return_inverse=True)
             changes = np.zeros((len(some), len(present)), np.float32)
             np.add.at(changes, (rows // 2, columns), np.where(rows % 2, values, -values).astype(np.float32))
@@ -168,27 +205,22 @@ def _swap_products(
             yield pa.record_batch({"one": present[one], "other": present[other], "product": products[one, other]})
 
 
-def _feature_lists(texts: pa.Array, terms: list[str]) -> pa.Array:
-    rows, features, values = _features(texts.to_pylist(), terms)
-    entries = pa.StructArray.from_arrays([features, values], ["feature", "value"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32), entries)
-
+def _listed_uses(texts: pa.Array, terms: list[str]) -> pa.Array:
+    row, term, uses, n_words = _term_uses(texts.to_pylist(), terms)
+    offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (term, uses)]
+    return pa.StructArray.from_arrays([n_words, *lists], ["n_words", "terms", "uses"])
 
-def _features(texts: list[str], terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the texts' features, by row. Term ``t`` has the columns ``2t`` and ``2t + 1``.
 
-    The first says that the term occurs, however long the text. The second is its count over the root of the length,
-    which tells abuse from the odd innocent use of an ambiguous term.
-    """
+def _term_uses(texts: list[str], terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every term in every text, the numbers of both and the term's uses there; then the words of each text."""
     rows, words = _words(texts)
     numbers, wanted, found = words.indices.to_numpy(), pa.array(terms, pa.string()), []
     for candidates in _terms_of(words.dictionary):
         term = pc.index_in(candidates, wanted).fill_null(-1).to_numpy()
         hits = np.flatnonzero((term >= 0)[numbers])
         found.append((rows[hits], term[numbers[hits]]))
-    row, term, counts = _count_pairs(*np.concatenate(found, axis=1))
-    density = _DENSITY_SCALE * counts / np.sqrt(np.bincount(rows)[row] + _SMOOTHING_WORDS)
-    return row.repeat(2), np.c_[2 * term, 2 * term + 1].ravel(), np.c_[np.ones(len(row)), density].ravel()
+    return *_count_pairs(*np.concatenate(found, axis=1)), np.bincount(rows, minlength=len(texts))
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, pa.DictionaryArray]:
