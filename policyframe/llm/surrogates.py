@@ -76,13 +76,7 @@ def assign_surrogates(entities: DataFrame, key: str, most_attempts: int = MOST_A
     raise RuntimeError(f"After {most_attempts} attempts, no free surrogate was found for some values of {kinds}.")
 
 
-def _propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
-    seeded = entities.select(*_ENTITY, _hmac(key, F.concat_ws(":", F.lit(attempt), *_ENTITY)).alias("seed"))
-    draw = Draw(F.col("value"), F.col("seed"), attempt, key)
-    return seeded.select(*_ENTITY, for_own_kind(lambda kind: kind.surrogate(draw)).alias("surrogate"))
-
-
-def _hmac(key: bytes, message: Column) -> Column:
+def keyed_hash(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256, as in RFC 2104."""
     block = (hashlib.sha256(key).digest() if len(key) > _HMAC_BLOCK_BYTES else key).ljust(_HMAC_BLOCK_BYTES, b"\0")
     digest = message.cast("binary")
@@ -91,6 +85,12 @@ def _hmac(key: bytes, message: Column) -> Column:
     return digest
 
 
+def _propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
+    seeded = entities.select(*_ENTITY, keyed_hash(key, F.concat_ws(":", F.lit(attempt), *_ENTITY)).alias("seed"))
+    draw = Draw(F.col("value"), F.col("seed"), attempt, key)
+    return seeded.select(*_ENTITY, for_own_kind(lambda kind: kind.surrogate(draw)).alias("surrogate"))
+
+
 def _interleave(text: Column, surrogates: Column) -> Column:
     gaps = F.split(text, mention_pattern(text))
     return F.array_join(F.zip_with(gaps, surrogates, lambda gap, surrogate: F.concat_ws("", gap, surrogate)), "")
