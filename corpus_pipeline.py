@@ -13,7 +13,7 @@ from policyframe.llm.documents import in_fold
 from policyframe.llm.jobs import PACKING_END_ID, TOXICITY_HOLDOUT
 from policyframe.llm.tokenizing import default_tokenizer_file
 from policyframe.sources.tables import read_table
-from policyframe.workspace import materialize
+from policyframe.workspace import new_folder, temporary_tables
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each one's result stored as Parquet before the next reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents``, each one's result stored as Parquet before the next reads it.
+
+    The results stay in the shared folder, while each stage's intermediate tables are freed as soon as it is done.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_tables():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
