@@ -6,6 +6,7 @@ are exactly those of encoding the text in one piece, which is what happens for e
 """
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +23,11 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _PORTION_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
 _STRETCHES_PER_CALL = 512
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]*$"
+
+# A byte-level vocabulary writes the visible bytes as in Latin-1, and the others, in order, from U+0100 upward.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_ALPHABET = [chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)]
 
 
 def default_tokenizer_file() -> str:
@@ -84,13 +90,21 @@ class RememberingTokenizer:
         places[wanted_as[remembered]] = remembered
 
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._ids) + np.arange(len(new))
-        stretches = distinct.take(new)
-        ids = pa.concat_arrays([self._ids, *self._encode_apart(stretches.to_pylist())])
+        is_word = pc.match_substring_regex(distinct.take(new), _ONE_WORD).to_numpy(zero_copy_only=False)
+        words, others = distinct.take(new[is_word]), distinct.take(new[~is_word])
+        places[np.r_[new[is_word], new[~is_word]]] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._merge_words(words), *self._encode_apart(others.to_pylist())])
         if self._stretches.nbytes + self._ids.nbytes < self._room:
-            self._stretches, self._ids = pa.concat_arrays([self._stretches, stretches]), ids
+            self._stretches, self._ids = pa.concat_arrays([self._stretches, words, others]), ids
         return ids.take(places)
 
+    def _merge_words(self, words: pa.Array) -> pa.ListArray:
+        """A single word has nothing to split, so it goes straight to the library's model, which is far faster."""
+        spelled = "\n".join(words.to_pylist()).encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        merge, separator = self._tokenizer.model.tokenize, _BYTE_ALPHABET[ord("\n")]
+        ids = [[token.id for token in merge(word)] for word in spelled.split(separator) if word]
+        return pa.array(ids, self._ids.type)
+
     def _encode_apart(self, stretches: list[str]) -> Iterator[pa.ListArray]:
         for start in range(0, len(stretches), _STRETCHES_PER_CALL):
             some = stretches[start : start + _STRETCHES_PER_CALL]
@@ -110,6 +124,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.match(_ONE_WORD, token.content) for token in added)
         and all(len(_cut_at_word_ends(pa.array([token.content]))[0]) == 1 for token in added)
     )
 
