@@ -16,8 +16,8 @@ from policyframe.operators.joins import join_summary
 from policyframe.operators.ties import count_ties, place_ties
 from policyframe.workspace import materialize
 
-# A type with fewer clean claims than this is judged by the norms of the whole book.
-FEWEST_CLAIMS = 30
+# Every type's norms are learned as if it also had this many claims like those of the whole book.
+PRIOR_CLAIMS = 50
 
 # A score of 7 means about a thousand times less likely than an ordinary claim.
 UNUSUAL_SCORE = 7.0
@@ -81,16 +81,17 @@ def _learn_norms(clean: DataFrame) -> DataFrame:
         **{f"band_{band}": (F.col("band") == band).cast("int") for band in _RECOVERY_BANDS},
     }
     own = materialize(clean.groupBy("policy_type").agg(*(F.sum(terms[name]).alias(name) for name in terms)), "sums")
-    book = own.agg(F.struct(*(F.sum(name).alias(name) for name in terms))).scalar()
-    basis = F.when(F.col("claims") >= FEWEST_CLAIMS, F.struct(*terms)).otherwise(book)
+    book = own.agg(F.struct(*((F.sum(name) / F.sum("claims")).alias(name) for name in terms))).scalar()
+    with_prior = {name: F.col(name) + PRIOR_CLAIMS * F.col(f"book.{name}") for name in terms}
+    blended = own.withColumn("book", book).withColumns(with_prior)
 
-    mean = {name: F.col(f"basis.{name}") / F.col("basis.claims") for name in terms}
+    mean = {name: F.col(name) / F.col("claims") for name in terms}
     price_variance = F.greatest(mean["price_price"] - mean["price"] ** 2, F.lit(_LEAST_VARIANCE))
     covariance = mean["size_price"] - mean["size"] * mean["price"]
     unexplained = mean["size_size"] - mean["size"] ** 2 - covariance**2 / price_variance
     # One more claim in every band keeps a share that was never seen from being impossible.
-    in_band = [F.col(f"basis.band_{band}") + 1 for band in _RECOVERY_BANDS]
-    norms = own.withColumn("basis", basis).select(
+    in_band = [F.col(f"band_{band}") + 1 for band in _RECOVERY_BANDS]
+    norms = blended.select(
         "policy_type",
         mean["size"].alias("mean_size"),
         mean["price"].alias("mean_price"),

@@ -1,86 +1,93 @@
-"""Linear models with separate coefficients per line of business.
+"""Linear models with separate coefficients for every line of business, however many there are.
 
-The claims are read once and reduced to weighted cells, and MLlib iterates over the cells only.
-A fitted model is a handful of numbers, and scores claims as one native expression.
+The claims are read once and reduced to weighted cells, and Newton's method iterates over the cells only. Each step
+is one aggregation per line. A line's own unknowns are eliminated where its sums lie, so only the few shared
+coefficients are solved for in one place; the departures of the lines stay in a table.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policyframe.operators.joins import join_summary
+from policyframe.sources.schemas import empty_table
 from policyframe.workspace import materialize
 
-# This many of the most common lines get coefficients of their own; all others use the shared ones.
-MOST_LINES = 100
-
-# Pulls each coefficient towards 0 about as strongly as this many claims would.
+# Pulls each coefficient towards 0 about as strongly as this many claims would. The shared level is all but free.
 PRIOR_CLAIMS = 5.0
+_PRIOR_CLAIMS_OF_LEVEL = 0.01
 
 ORDINARY_PREMIUM = 500.0
 LEVEL = "level"
 
 _TARGET_STEP = 2**-14
+_MOST_STEPS = 50
+# Newton's method squares its error with each step, so what is left after a step this short is far smaller still.
+_SETTLED = 0.02
+
+
+@dataclass(frozen=True)
+class Family:
+    """The ``mean`` target for a linear predictor, and the ``variance`` around a mean, which is at most ``widest``."""
+
+    mean: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
+    widest: float
+
+
+GAUSSIAN = Family(lambda predictor: predictor, lambda mean: F.lit(1.0), widest=1.0)
+BINOMIAL = Family(lambda predictor: 1 / (1 + F.exp(-predictor)), lambda mean: mean * (1 - mean), widest=0.25)
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """Coefficients by the name of their term; the term ``LEVEL`` is always 1.
 
-    ``per_line`` holds, for some of the terms, how far each of the ``lines`` departs from the ``shared`` one.
+    ``per_line`` has a row for each ``line`` with its ``departures`` from ``shared``, one for each of ``line_terms``.
     """
 
-    terms: Mapping[str, Column] = field(compare=False, repr=False)
-    shared: dict[str, float]
-    lines: list[str]
-    per_line: dict[str, list[float]]
+    terms: Mapping[str, Column]
+    shared: Mapping[str, float]
+    line_terms: Sequence[str]
+    per_line: DataFrame
 
     def add_score(self, claims: DataFrame, name: str) -> DataFrame:
-        """The claims with the model's linear predictor in the column ``name``."""
+        """The claims with the model's linear predictor in the column ``name``. An unseen line has no departures."""
+        lined = claims.withColumn("_line", line_of_business())
+        per_line = self.per_line.selectExpr("line AS _line", "departures AS _departures")
+        joined = join_summary(lined, per_line, ["_line"])
+        return joined.withColumn(name, self.predictor(self.terms, "_departures")).drop("_line", "_departures")
+
+    def predictor(self, values: Mapping[str, Column], departures: str) -> Column:
+        """The linear predictor for these values of the terms and the array column ``departures``."""
         slopes = {term: F.lit(slope) for term, slope in self.shared.items()}
-        for term, departures in self.per_line.items():
-            slopes[term] += F.lit([0.0, *departures])[F.col("_line_no")]
-        score = sum(slope * self.terms[term] for term, slope in slopes.items())
-        # A line that is not listed has number 0, and so no departure.
-        numbered = claims.withColumn("_line_no", F.array_position(F.lit(self.lines), line_of_business()))
-        return numbered.withColumn(name, score).drop("_line_no")
+        for number, term in enumerate(self.line_terms):
+            slopes[term] += F.zeroifnull(F.col(departures)[number])
+        return sum(slope * values[term] for term, slope in slopes.items())
 
 
 def fit_linear(
-    claims: DataFrame, target: Column, family: str, terms: Mapping[str, Column], line_terms: Sequence[str] = ()
+    claims: DataFrame, target: Column, family: Family, terms: Mapping[str, Column], line_terms: Sequence[str] = ()
 ) -> LinearModel | None:
     """Fit a generalized linear model of ``target``; None if there are no claims.
 
-    Terms must never be null, and must take few values, as those make up the cells. Each of the most
-    common lines gets a level of its own, and its own slope for the terms named in ``line_terms``.
+    Terms must never be null, and must take few values, as those make up the cells. Every line gets a level of
+    its own, and its own slope for the terms named in ``line_terms``.
     """
+    terms = {LEVEL: F.lit(1.0), **terms}
     cells = materialize(_cells(claims, target, terms), "training-cells")
-    sizes = cells.groupBy("line").agg(F.sum("weight").alias("claims"))
-    common = dict(sizes.orderBy(F.desc("claims"), "line").take(MOST_LINES))
-    if not common:
+    if cells.isEmpty():
         return None
-    lines, varying = list(common), [LEVEL, *line_terms]
-
-    def in_own_line(term: str) -> Column:
-        return F.transform(F.lit(lines), lambda line: F.when(line == F.col("line"), F.col(term)).otherwise(0.0))
-
-    features = array_to_vector(F.concat(F.array(*terms), *map(in_own_line, varying)))
-    design = cells.withColumn(LEVEL, F.lit(1.0)).select("label", "weight", features.alias("features"))
-    fitted = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=PRIOR_CLAIMS / sum(common.values()), tol=1e-3, maxIter=15
-    ).fit(design)
-
-    shared, departures = np.split(fitted.coefficients.toArray(), [len(terms)])
-    return LinearModel(
-        terms={LEVEL: F.lit(1.0), **terms},
-        shared={LEVEL: float(fitted.intercept), **dict(zip(terms, shared.tolist(), strict=True))},
-        lines=lines,
-        per_line=dict(zip(varying, departures.reshape(len(varying), -1).tolist(), strict=True)),
-    )
+    no_lines = empty_table(claims.sparkSession, "line string, departures array<double>")
+    model = LinearModel(terms, dict.fromkeys(terms, 0.0), [LEVEL, *line_terms], no_lines)
+    for _ in range(_MOST_STEPS):
+        model, longest_move = _newton_step(cells, family, model)
+        if family is GAUSSIAN or longest_move < _SETTLED:
+            return model
+    raise ArithmeticError(f"The coefficients have not settled after {_MOST_STEPS} steps.")
 
 
 def line_of_business() -> Column:
@@ -110,3 +117,56 @@ def _cells(claims: DataFrame, target: Column, terms: Mapping[str, Column]) -> Da
     # A sum of whole numbers makes the cells, and so the model, independent of the order of rows.
     target_sum = F.sum(F.rint(target / _TARGET_STEP).cast("long")) * _TARGET_STEP
     return claims.groupBy(*keys).agg(F.count("*").alias("weight"), (target_sum / F.count("*")).alias("label"))
+
+
+def _newton_step(cells: DataFrame, family: Family, model: LinearModel) -> tuple[LinearModel, float]:
+    """The model after one step, which is exact for ``GAUSSIAN``, and about how far its coefficients moved."""
+    own, shared = len(model.line_terms), len(model.shared)
+    systems = _line_equations(cells, family, model)
+    for unknown in range(own):
+        systems = systems.withColumn("equations", _eliminate(F.col("equations"), unknown))
+    systems = materialize(systems, "line-equations")
+
+    places = [(row, column) for row in range(own, own + shared) for column in range(own, own + shared + 1)]
+    own_move = f"max(array_max(transform(slice(equations, 1, {own}), row -> abs(row[{own + shared}]))))"
+    *sums, longest = systems.selectExpr(*(f"sum(equations[{row}][{at}])" for row, at in places), own_move).first()
+    equations, before = np.reshape(sums, (shared, shared + 1)), np.array(list(model.shared.values()))
+    prior = family.widest * np.array([_PRIOR_CLAIMS_OF_LEVEL, *[PRIOR_CLAIMS] * (shared - 1)])
+    moves = np.linalg.solve(equations[:, :-1] + np.diag(prior), equations[:, -1] - prior * before)
+
+    def moved(departure: Column, number: Column) -> Column:
+        row = F.col("equations")[number]
+        return departure + row[own + shared] - sum(row[own + at] * move for at, move in enumerate(moves.tolist()))
+
+    coefficients = dict(zip(model.shared, (before + moves).tolist(), strict=True))
+    per_line = systems.select("line", F.transform("departures", moved).alias("departures"))
+    return replace(model, shared=coefficients, per_line=per_line), max(longest, *np.abs(moves))
+
+
+def _line_equations(cells: DataFrame, family: Family, model: LinearModel) -> DataFrame:
+    """Each line's part of the Newton equations as a matrix: its own unknowns, the shared ones, the right-hand side."""
+    mean = family.mean(model.predictor({term: F.col(term) for term in model.shared}, "departures"))
+    fitted = join_summary(cells, model.per_line, ["line"]).withColumns(
+        {"curvature": F.col("weight") * family.variance(mean), "residual": F.col("weight") * (F.col("label") - mean)}
+    )
+    unknowns, prior = [*model.line_terms, *model.shared], family.widest * PRIOR_CLAIMS
+    matrix = [
+        [*(f"sum(curvature * {one} * {other})" for other in unknowns), f"sum(residual * {one})"] for one in unknowns
+    ]
+    departures = [f"zeroifnull(max(departures[{number}]))" for number in range(len(model.line_terms))]
+    for number, departure in enumerate(departures):
+        matrix[number][number] += f" + {prior}"
+        matrix[number][-1] += f" - {prior} * {departure}"
+    rows = [F.expr(f"array({', '.join(row)})") for row in (departures, *matrix)]
+    return fitted.groupBy("line").agg(rows[0].alias("departures"), F.array(*rows[1:]).alias("equations"))
+
+
+def _eliminate(equations: Column, unknown: int) -> Column:
+    """One step of Gauss-Jordan elimination, after which only its own equation holds the unknown."""
+    pivot_row = F.transform(equations[unknown], lambda entry: entry / equations[unknown][unknown])
+
+    def reduced(row: Column, number: Column) -> Column:
+        others = F.zip_with(row, pivot_row, lambda entry, pivot_entry: entry - row[unknown] * pivot_entry)
+        return F.when(number == unknown, pivot_row).otherwise(others)
+
+    return F.transform(equations, reduced)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.money import clamp
-from policyframe.models.linear import LinearModel, fit_linear, in_steps, log_premium
+from policyframe.models.linear import BINOMIAL, LinearModel, fit_linear, in_steps, log_premium
 
 # A claim counts as at most e^4, about 55 times, larger or smaller than its premium.
 _FARTHEST_SIZE = 4
@@ -12,7 +12,7 @@ _FARTHEST_SIZE = 4
 
 def fit(claims: DataFrame) -> LinearModel | None:
     """Learn from the claims that were approved or rejected; None if there are none."""
-    return fit_linear(_decided(claims), _rejected(), "binomial", _terms(), ["size_for_premium", "unsized"])
+    return fit_linear(_decided(claims), _rejected(), BINOMIAL, _terms(), ["size_for_premium", "unsized"])
 
 
 def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:
@@ -20,7 +20,7 @@ def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:
     if model is None:
         return claims.withColumn("reject_probability", F.lit(0.5))
     scored = model.add_score(claims, "_log_odds")
-    return scored.withColumn("reject_probability", F.expr("1 / (1 + exp(-_log_odds))")).drop("_log_odds")
+    return scored.withColumn("reject_probability", BINOMIAL.mean(F.col("_log_odds"))).drop("_log_odds")
 
 
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:

@@ -1,8 +1,7 @@
 """Segments of similar claims, by k-means on size, premium and recovery share.
 
-Searching for good centres takes many passes and restarts, so it is done on a fixed-size grid that
-summarises all claims. Lloyd's algorithm then checks and refines the centres on the claims themselves,
-which usually takes a single pass.
+Lloyd's algorithm runs on all claims until the centres settle. Finding a good start takes many passes
+and restarts, so that is done on a fixed-size grid that summarises the claims.
 """
 
 import numpy as np
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 from policyframe.functions.money import clamp, ratio
 
 COORDINATES = ("log_amount", "log_premium", "recovered_share")
+MOST_PASSES = 100
 
 # Cells are a quarter of a standard deviation wide, out to four deviations: 33³ cells at most.
 _CELLS_PER_DEVIATION, _OUTERMOST_CELL = 4, 16
-_RESTARTS, _MOST_PASSES = 8, 30
+_RESTARTS, _GRID_PASSES = 8, 30
 # Centres have settled when they move by less than this share of the distance between the closest two.
 _SETTLED = 0.03
 
@@ -61,7 +61,7 @@ def _search_grid(cells: np.ndarray, weights: np.ndarray, segments: int, seed: in
             centres.append(random.choice(cells, p=chances / chances.sum()))
             chances = weights * _squared_distances(cells, np.array(centres)).min(axis=1)
         centres = np.array(centres)
-        for _ in range(_MOST_PASSES):
+        for _ in range(_GRID_PASSES):
             members = np.eye(len(centres))[_squared_distances(cells, centres).argmin(axis=1)].T * weights
             members = members[members.any(axis=1)]
             centres = members @ cells / members.sum(axis=1, keepdims=True)
@@ -77,16 +77,15 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray
         F.array(*map(F.avg, COORDINATES)),
         F.array(*(F.max(name) - F.min(name) for name in COORDINATES)),
     ]
-    for _ in range(_MOST_PASSES):
-        centres = centres[np.argsort(centres[:, 0])]
+    for _ in range(MOST_PASSES):
         found = sorted(points.groupBy(_nearest(centres)).agg(*means_and_widths).collect())
         means, widths = (np.array([row[index] for row in found]) for index in (1, 2))
         if len(means) < segments and widths.any():
             means = _split_widest(means, widths)
         elif len(means) == len(centres) and _settled(centres, means):
-            break
+            return means[np.argsort(means[:, 0])]
         centres = means
-    return centres
+    raise ArithmeticError(f"The segments have not settled after {MOST_PASSES} passes over the claims.")
 
 
 def _split_widest(means: np.ndarray, widths: np.ndarray) -> np.ndarray:

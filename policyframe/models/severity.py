@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.money import clamp
-from policyframe.models.linear import LinearModel, fit_linear, in_steps, log_premium
+from policyframe.models.linear import GAUSSIAN, LinearModel, fit_linear, in_steps, log_premium
 
 # A trend is not followed further than this from the base year.
 _LONGEST_TREND_YEARS = 10
@@ -19,7 +19,7 @@ def fit(claims: DataFrame, base_year: int) -> LinearModel | None:
     Each line of business gets its own rate of inflation, measured from ``base_year``.
     """
     assessed = claims.where("claim_amount > 0 AND reported_at IS NOT NULL")
-    return fit_linear(assessed, F.log("claim_amount"), "gaussian", _terms(base_year), ["no_premium", "years"])
+    return fit_linear(assessed, F.log("claim_amount"), GAUSSIAN, _terms(base_year), ["no_premium", "years"])
 
 
 def score(claims: DataFrame, model: LinearModel | None) -> DataFrame:

@@ -6,13 +6,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from policyframe.models import anomalies, jobs, rating, rejection, segments, severity
-from policyframe.models.linear import split_by_time
+from policyframe.models import anomalies, jobs, linear, rating, rejection, segments, severity
 from policyframe.sources.tables import read_claims
 from tests.building import claim, claims_frame, columns_frame
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 LATER = "reported_at >= TIMESTAMP '2024-07-01'"
 
@@ -61,18 +59,50 @@ def test_severity_model_beats_the_median_of_the_type(spark, data_dir):
     medians = dict(sql_rows(data_dir, f"SELECT policy_type, median(claim_amount::DOUBLE) {training} GROUP BY 1"))
     [(overall,)] = sql_rows(data_dir, f"SELECT median(claim_amount::DOUBLE) {training}")
 
-    scored = jobs.claim_severity_model(spark, data_dir).where("claim_amount > 0").collect()
+    later = jobs.claim_severity_model(spark, data_dir)
+    assert [(later.count(),)] == sql_rows(data_dir, f"SELECT count(*) FROM claims WHERE {LATER}")
+    scored = later.where("claim_amount > 0").collect()
     error = sum(abs(math.log(row.predicted_amount / float(row.claim_amount))) for row in scored)
     baseline = sum(abs(math.log(medians.get(row.policy_type, overall) / float(row.claim_amount))) for row in scored)
     assert error <= 0.96 * baseline
 
 
-def test_later_claims_do_not_reach_the_models(spark, tiny_dir):
-    claims = read_claims(spark, tiny_dir)
-    altered = claims.withColumn("claim_amount", F.expr(f"if({LATER}, premium, claim_amount)"))
-    earlier, altered_earlier = (split_by_time(table, jobs.TRAINING_CUTOFF)[0] for table in (claims, altered))
-    assert rejection.fit(earlier) == rejection.fit(altered_earlier)
-    assert severity.fit(earlier, 2024) == severity.fit(altered_earlier, 2024)
+@pytest.mark.parametrize("job", [jobs.claim_rejection_model, jobs.claim_severity_model])
+def test_later_claims_do_not_reach_the_models(spark, tiny_dir, tmp_path, job):
+    intruder = claim(policy_id=-1, claim_amount=2, claim_status="Rejected", reported_at=datetime(2024, 7, 1))
+    enlarged = read_claims(spark, tiny_dir).unionByName(claims_frame(spark, [intruder] * 500))
+    enlarged.write.parquet(str(tmp_path / "claims.parquet"))
+    shared_rows = job(spark, str(tmp_path)).where("NOT policy_id <=> -1")
+    assert_same_rows(rows_of(shared_rows), rows_of(job(spark, tiny_dir)))
+
+
+def test_each_of_three_hundred_types_follows_its_own_claims(at_scale):
+    claims = at_scale.range(300_000).selectExpr(
+        "string(id % 300) AS policy_type",
+        "CAST(100 + 150 * (id % 300) AS DECIMAL(12, 2)) AS claim_amount",
+        "if(id div 300 % 10 < 1 + 7 * (id % 2), 'Rejected', 'Approved') AS claim_status",
+        "0 AS recovery_amount",
+        "500 AS premium",
+        "TIMESTAMP_NTZ '2024-01-15' AS reported_at",
+    )
+    one_of_each = claims.drop("claim_status").distinct()
+    scored = severity.score(rejection.score(one_of_each, rejection.fit(claims)), severity.fit(claims, 2024)).collect()
+    assert len(scored) == 300
+    for row in scored:
+        assert row.predicted_amount == pytest.approx(float(row.claim_amount), rel=0.03)
+        assert row.reject_probability == pytest.approx(0.8 if int(row.policy_type) % 2 else 0.1, abs=0.01)
+
+
+def test_eliminating_line_by_line_solves_the_whole_ridge_regression(spark):
+    random = np.random.default_rng(0)
+    lines, sizes, targets = random.integers(4, size=200), random.integers(-3, 4, size=200), random.normal(size=200)
+    claims = columns_frame(spark, policy_type=lines.astype(str), size=sizes, target=targets + lines * sizes)
+    model = linear.fit_linear(claims, claims.target, linear.GAUSSIAN, {"slope": claims["size"]}, ["slope"])
+
+    design = np.c_[np.ones(200), sizes, np.eye(4)[lines], np.eye(4)[lines] * sizes[:, None]]
+    prior = np.diag([0.01, *[linear.PRIOR_CLAIMS] * 9])
+    expected = design @ np.linalg.solve(design.T @ design + prior, design.T @ (targets + lines * sizes))
+    assert sorted(model.add_score(claims, "score").toPandas().score) == pytest.approx(sorted(expected), abs=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -131,6 +161,8 @@ def test_rate_factors_balance_on_hard_tables(spark, cells):
 
 def test_segments_are_tight_and_settled(spark, data_dir):
     found = jobs.claim_segments(spark, data_dir).drop("policy_id").toPandas().astype(float)
+    plausible = "claim_amount > 0 AND premium > 0 AND recovery_amount BETWEEN 0 AND claim_amount"
+    assert [(len(found),)] == sql_rows(data_dir, f"SELECT count(*) FROM claims WHERE {plausible}")
     points = np.column_stack(
         [np.log(found.claim_amount), np.log(found.premium), found.recovery_amount / found.claim_amount]
     )
@@ -153,6 +185,22 @@ def test_up_to_five_distinct_points_each_get_a_segment(spark, amounts):
     assert [segment for _, segment in assigned] == list(range(1, len(amounts) + 1))
 
 
+def test_segments_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MOST_PASSES", 1)
+    claims = claims_frame(spark, [claim(claim_amount=amount) for amount in (100, 100.01, 100.02, 9e9)])
+    with pytest.raises(ArithmeticError, match="not settled"):
+        segments.segment_claims(claims)
+
+
+def test_anomaly_scores_fall_smoothly_as_a_new_type_grows(spark, sample_dir):
+    sizes = range(20, 41)
+    newcomers = [claim(policy_id=-size, policy_type=str(size), premium=90_000) for size in sizes for _ in range(size)]
+    claims = read_claims(spark, sample_dir).unionByName(claims_frame(spark, newcomers))
+    scores = dict(rows_of(anomalies.score_claims(claims).where("policy_id < 0").select("policy_id", "anomaly_score")))
+    assert all(0.9 * scores[-size] < scores[-size - 1] < scores[-size] for size in sizes[:-1])
+    assert scores[-29] < anomalies.UNUSUAL_SCORE
+
+
 def test_anomaly_model_finds_planted_claims_and_few_others(spark, sample_dir):
     planted = {
         "large_for_premium": claim(policy_id=-1, premium=800, claim_amount=900_000),
