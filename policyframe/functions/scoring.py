@@ -1,16 +1,16 @@
-"""The fixed scales that claims are graded on, and rules that callers write in Python."""
+"""The fixed scales that claims are graded on, and the forms in which callers hand in rules of their own."""
 
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, FractionalType, IntegralType, StringType
 
 Grade = str | float
 
@@ -38,7 +38,8 @@ class PythonRule:
     """A caller's function of one claim, for scores that a ``Scale`` cannot express.
 
     It gets the ``inputs`` columns as arguments: None for null, and ``Decimal`` for money.
-    It returns a value of ``result_type``, or None.
+    What it returns is converted to ``result_type``, and None is null. A number with more decimal
+    places than the type has is rounded, halves away from zero.
     """
 
     function: Callable[..., Any]
@@ -48,7 +49,7 @@ class PythonRule:
     def column(self) -> Column:
         """The function's result. Only the input columns travel to Python, in Arrow batches."""
         declared = DataType.fromDDL(self.result_type) if isinstance(self.result_type, str) else self.result_type
-        function, arrow_type = self.function, to_arrow_type(declared)
+        function, convert, arrow_type = self.function, _conversion_to(declared), to_arrow_type(declared)
 
         # Both are nested, so that they are shipped by value and executors need not have the library installed.
         def python_values(values: pa.Array) -> list:
@@ -59,11 +60,44 @@ class PythonRule:
             return [None if text is None else Decimal(text) for text in texts]
 
         def score_batch(*batch: pa.Array) -> pa.Array:
-            return pa.array(list(map(function, *map(python_values, batch))), arrow_type)
+            results = map(function, *map(python_values, batch))
+            return pa.array([None if result is None else convert(result) for result in results], arrow_type)
 
         return F.arrow_udf(score_batch, declared)(*self.inputs)
 
 
+@dataclass(frozen=True)
+class SparkRule:
+    """A ``udf``, ``pandas_udf`` or ``arrow_udf`` as it is, or any other function from columns to a column."""
+
+    function: Callable[..., Column]
+    inputs: Sequence[str]
+
+    def column(self) -> Column:
+        """The function applied to the ``inputs`` columns."""
+        return self.function(*map(F.col, self.inputs))
+
+
+ScoringRule = Scale | PythonRule | SparkRule | Column
+
+
+def score_column(rule: ScoringRule) -> Column:
+    """The score that a rule of any form gives."""
+    return rule if isinstance(rule, Column) else rule.column()
+
+
+def _conversion_to(declared: DataType) -> Callable[[Any], Any]:
+    """A function that turns what a rule returns into the Python value that Arrow expects for the type."""
+    rounding = Context(prec=38, rounding=ROUND_HALF_UP)
+    if isinstance(declared, DecimalType):
+        last_place = Decimal(1).scaleb(-declared.scale)
+        return lambda value: rounding.quantize(Decimal(str(value)), last_place)
+    if isinstance(declared, IntegralType):
+        return lambda value: int(value if isinstance(value, int) else rounding.to_integral_value(Decimal(str(value))))
+    plain = {FractionalType: float, StringType: str, BooleanType: bool}
+    return next((convert for kind, convert in plain.items() if isinstance(declared, kind)), lambda value: value)
+
+
 # The limits and grades of the three standard scales.
 CLAIM_CATEGORY = Scale(
     "claim_amount",

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from policyframe.functions.rules import ALLOWED_STATUSES, parse_list
-from policyframe.functions.scoring import PythonRule, Scale
+from policyframe.functions.scoring import ScoringRule
 from policyframe.sources.database import SPLIT_COLUMNS, Database, sql_server_url
 
 # The parts of a run, with the variable that switches each. The last three run only together with "joins".
@@ -51,7 +51,7 @@ class Settings:
     handler_key: str = "policy_type"
     status_keys: tuple[str, ...] = ("claim_status",)
     allowed_statuses: tuple[str, ...] = ALLOWED_STATUSES
-    extra_scores: Mapping[str, Scale | PythonRule] = field(default_factory=dict)
+    extra_scores: Mapping[str, ScoringRule] = field(default_factory=dict)
     preview_rows: int = 5
     top_values: int = 10
     cache_claims: bool = False
@@ -100,20 +100,20 @@ class Environment:
 
     def database(self, spark: SparkSession) -> Database:
         """The database at ``JDBC_URL``, or else the SQL Server that the ``SQL_SERVER_`` variables describe."""
-        login = {key: self._variables.get(f"JDBC_{key.upper()}") for key in ("user", "password")}
+        given = {key: self._variables.get(f"JDBC_{key.upper()}") for key in ("user", "password", "driver")}
         url = self.text("JDBC_URL", "") or sql_server_url(
             host=self.text("SQL_SERVER_HOST", "localhost"),
             port=self.count("SQL_SERVER_PORT", 1433),
             instance=self.text("SQL_SERVER_INSTANCE", "SQLEXPRESS"),
             database=self.text("SQL_SERVER_DB", "InsuranceDB"),
-            integrated_security=not login["user"],
+            integrated_security=not given["user"],
             trust_certificate=self.switch("SQL_SERVER_TRUST_CERTIFICATE", False),
             login_seconds=self.count("SQL_SERVER_CONNECT_TIMEOUT", 5),
         )
         return Database(
             spark,
             url,
-            properties={key: value for key, value in login.items() if value},
+            properties={key: value for key, value in given.items() if value},
             split_columns=self.entries("JDBC_SPLIT_COLUMNS", SPLIT_COLUMNS),
             rows_per_part=self.count("JDBC_ROWS_PER_PART", 0) or Database.rows_per_part,
             max_connections=self.count("JDBC_MAX_CONNECTIONS", 0) or Database.max_connections,

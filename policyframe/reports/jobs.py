@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.enrichment.lookups import read_rates
-from policyframe.functions.scoring import PythonRule
+from policyframe.functions.scoring import PythonRule, ScoringRule, SparkRule
 from policyframe.operators.sizes import use_all_cores
 from policyframe.reports import ranking, scoring, surges, totals
 from policyframe.sources.tables import read_claims
@@ -70,11 +70,16 @@ def claim_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.risk_scores(read_claims(spark, data_dir))
 
 
-def caller_rule_scoring(spark: SparkSession, data_dir: str, rule: PythonRule | None = None) -> DataFrame:
-    """Score every claim with the caller's own Python rule; by default, with the risk score written as one."""
-    rule = rule or scoring.risk_score_in_python()
-    scored = scoring.score_claims(use_all_cores(read_claims(spark, data_dir)), {"score": rule})
-    return scored.select(*dict.fromkeys(["policy_id", *rule.inputs]), "score")
+def caller_rule_scoring(spark: SparkSession, data_dir: str, rule: ScoringRule | None = None) -> DataFrame:
+    """Score every claim with the caller's own rule; by default, with the risk score written in Python.
+
+    The score comes beside the rule's inputs, or beside the two amounts for a rule that lists none.
+    """
+    rule = scoring.risk_score_in_python() if rule is None else rule
+    claims, shown = read_claims(spark, data_dir), ["claim_amount", "recovery_amount"]
+    if isinstance(rule, PythonRule | SparkRule):
+        claims, shown = use_all_cores(claims), rule.inputs
+    return scoring.score_claims(claims, {"score": rule}).select(*dict.fromkeys(["policy_id", *shown]), "score")
 
 
 def risk_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

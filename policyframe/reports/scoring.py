@@ -6,15 +6,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyframe.functions.scoring import RISK_SCORE, STANDARD_SCALES, PythonRule, Scale
+from policyframe.functions.scoring import RISK_SCORE, STANDARD_SCALES, PythonRule, ScoringRule, score_column
 
 
-def score_claims(claims: DataFrame, rules: Mapping[str, Scale | PythonRule] = STANDARD_SCALES) -> DataFrame:
+def score_claims(claims: DataFrame, rules: Mapping[str, ScoringRule] = STANDARD_SCALES) -> DataFrame:
     """Add one column per rule, under the rule's name."""
-    return claims.withColumns({name: rule.column() for name, rule in rules.items()})
+    return claims.withColumns({name: score_column(rule) for name, rule in rules.items()})
 
 
-def risk_scores(claims: DataFrame, extra_rules: Mapping[str, Scale | PythonRule] | None = None) -> DataFrame:
+def risk_scores(claims: DataFrame, extra_rules: Mapping[str, ScoringRule] | None = None) -> DataFrame:
     """Each claim's amounts with its size category, risk score and risk status, and any further scores."""
     rules = {**STANDARD_SCALES, **(extra_rules or {})}
     return score_claims(claims, rules).select("policy_id", "claim_amount", "recovery_amount", "net_claim", *rules)
