@@ -17,6 +17,7 @@ def claim_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     store = ClaimStore(spark, output_dir or new_folder(spark, "claim-store"))
     store.load(read_claims(spark, data_dir))
     store.merge(read_changes(spark, data_dir))
+    store.release_replaced()
     return store.read().drop("change_id")
 
 

@@ -10,6 +10,7 @@ from policyframe.functions.money import net_claim
 from policyframe.sinks.commits import Commits
 from policyframe.sinks.upserts import UpsertTable
 from policyframe.sources.schemas import CHANGES_SCHEMA, CLAIMS_SCHEMA
+from policyframe.workspace import materialize, temporary_tables
 
 # A deleted claim stays as a marked row, so that an older change arriving late cannot bring it back.
 _STORED_SCHEMA = StructType(
@@ -21,7 +22,7 @@ class ClaimStore:
     """Claims under ``<folder>/claims``, partitioned by month; unusable changes go to ``<folder>/quarantine``.
 
     The newest change of a claim replaces all rows with its key, so applying a change again, or out
-    of order, changes nothing. The month is part of the key, so only months with changes are rewritten.
+    of order, changes nothing. The month is part of the key, so only months with news are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -35,13 +36,20 @@ class ClaimStore:
         unchanged = {"change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
         self._table.load(claims.withColumns(unchanged).to(_STORED_SCHEMA))
 
-    def merge(self, changes: DataFrame, compact_every: int = 1) -> None:
-        """Apply a batch of changes. Frequent small batches should rewrite the stored months only every so often."""
-        number = max(self._table.next_number(), self._quarantine.latest() + 1)
-        self._quarantine.write(number, changes.where(~has_key()))
-        keyed = changes.where(has_key()).withColumn("deleted", is_delete())
-        self._table.upsert(keyed.to(_STORED_SCHEMA), number)
-        self._table.compact(compact_every)
+    def merge(self, changes: DataFrame, compact_every: int = 1, compact_at_share: float = 0.0) -> None:
+        """Apply what is new in a batch of changes. If nothing is, nothing is written.
+
+        Frequent small batches should rewrite the stored months only every so often; see ``UpsertTable.compact``.
+        """
+        with temporary_tables():
+            unusable = changes.where(~has_key()).distinct().join(self._quarantine.read(), "change_id", "anti")
+            if not (unusable := materialize(unusable, "unusable-changes")).isEmpty():
+                self._quarantine.write(self._quarantine.latest() + 1, unusable)
+
+            keyed = changes.where(has_key()).withColumn("deleted", is_delete())
+            if not (news := self._table.news_among(keyed.to(_STORED_SCHEMA))).isEmpty():
+                self._table.upsert(news, self._table.next_number())
+        self._table.compact(compact_every, compact_at_share)
 
     def read(self) -> DataFrame:
         """The current claims with ``net_claim``, and the ``change_id`` of those that were changed."""
@@ -49,8 +57,12 @@ class ClaimStore:
 
     def quarantined(self) -> DataFrame:
         """The changes that were set aside for a null in their key, each once."""
-        return self._quarantine.read().distinct()
+        return self._quarantine.read()
 
     def obsolete_folders(self) -> list[str]:
         """Replaced months and merged batches, which take up space and can be deleted."""
         return self._table.obsolete_folders()
+
+    def release_replaced(self) -> None:
+        """Delete those obsolete folders that this object wrote. Earlier results of ``read`` may stop working."""
+        self._table.release_replaced()

@@ -1,7 +1,7 @@
 """Numbered Parquet folders that are written once, which makes repeating a write harmless."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,11 +12,15 @@ from policyframe.workspace import list_paths
 
 @dataclass(frozen=True)
 class Commits:
-    """The folders ``<path>/commit=<number>``. One counts only once Spark has marked its job as complete."""
+    """The folders ``<path>/commit=<number>``. One counts only once Spark has marked its job as complete.
+
+    ``written`` holds the numbers of the commits that this object made.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def folder(self, number: int) -> str:
         """Where a commit is stored."""
@@ -40,6 +44,7 @@ class Commits:
             return False
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
         rows.write.options(**marked).parquet(self.folder(number), mode="overwrite", partitionBy=partition_by)
+        self.written.add(number)
         return True
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:

@@ -1,16 +1,17 @@
 """A table of plain Parquet files that takes updates by key."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policyframe.operators.joins import join_summary
+from policyframe.operators.joins import join_aggregates, join_summary
 from policyframe.operators.selection import newest_per_key
+from policyframe.operators.sizes import estimated_bytes
 from policyframe.sinks.commits import Commits, folder_number
-from policyframe.workspace import list_paths, materialize
+from policyframe.workspace import list_paths, materialize, remove_own_folders, temporary_tables
 
 _PART = "part"
 
@@ -54,14 +55,36 @@ class UpsertTable:
         """The number that follows the newest logged update."""
         return max(self._log.latest(), 0) + 1
 
-    def compact(self, fewest_updates: int = 1) -> None:
-        """Fold the logged updates into the stored rows, if at least ``fewest_updates`` are waiting."""
+    def news_among(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that an upsert would not ignore, stored: for each key the newest, if the table's is older."""
+        offered = materialize(newest_per_key(rows, self._keys, self._sequence), "offered-rows")
+        if not self._log.numbers():
+            return offered
+        version = self._stored.latest()
+        present = self._read_stored(version, self._parts_of(offered)).union(self._log.read(self._waiting(version)))
+        updated = present.select(*self._keys, self._sequence).dropna(subset=self._sequence)
+        rivals = join_summary(updated, offered.select(*self._keys), self._keys, "semi")
+        held = rivals.groupBy(*self._keys).agg(F.max(self._sequence).alias("_held"))
+        newer = F.isnull("_held") | (F.col(self._sequence) > F.col("_held"))
+        return materialize(join_aggregates(offered, held, self._keys).where(newer).drop("_held"), "new-rows")
+
+    def compact(self, fewest_updates: int = 1, least_share: float = 0.0) -> None:
+        """Fold the logged updates into the stored rows, if enough of them are waiting.
+
+        That takes ``fewest_updates``, which together have ``least_share`` of the bytes that would be rewritten. The
+        share bounds the cost of each logged byte, however large the table grows. Readers of the version before this
+        one are not disturbed; still older ones are released.
+        """
         version = self._stored.latest()
         waiting = self._waiting(version)
-        if len(waiting) >= fewest_updates:
-            updates = self._log.read(waiting)
-            touched = {part for (part,) in updates.select(self._partition).distinct().collect()}
-            self._store(waiting[-1], self._overlay(self._read_stored(version, touched), updates))
+        if len(waiting) < fewest_updates:
+            return
+        updates = self._log.read(waiting)
+        touched = self._read_stored(version, self._parts_of(updates))
+        if estimated_bytes(updates) >= least_share * estimated_bytes(touched):
+            self.release_replaced()
+            with temporary_tables():
+                self._store(waiting[-1], self._overlay(touched, updates))
 
     def read(self) -> DataFrame:
         """The current rows, with all logged updates applied."""
@@ -71,9 +94,24 @@ class UpsertTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no later read or write needs. They can be deleted once earlier reads have finished."""
+        return [folder for folder, _ in self._obsolete()]
+
+    def release_replaced(self) -> None:
+        """Delete those obsolete folders that this object wrote. What earlier runs wrote is never deleted."""
+        remove_own_folders(self._stored.spark, [folder for folder, is_own in self._obsolete() if is_own])
+
+    def _obsolete(self) -> Iterator[tuple[str, bool]]:
+        """Each obsolete folder, and whether this object wrote it."""
         version = self._stored.latest()
-        replaced = [folder for folders in self._partition_folders(version).values() for folder in folders[:-1]]
-        return replaced + [self._log.folder(number) for number in self._log.numbers() if number < version]
+        for folders in self._partition_folders(version).values():
+            for folder in folders[:-1]:
+                yield folder, folder_number(folder.split("/")[-2]) in self._stored.written
+        for number in self._log.numbers():
+            if number < version:
+                yield self._log.folder(number), number in self._log.written
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._partition).distinct().collect()}
 
     def _waiting(self, version: int) -> list[int]:
         return [number for number in self._log.numbers() if number > version]
