@@ -1,7 +1,12 @@
 -- Each claim as loaded and after each change, valid until the next change.
-WITH changes AS (
-    SELECT *, lead(changed_at) OVER (PARTITION BY policy_id, reported_at ORDER BY change_id) AS next_changed_at
+WITH effective AS (
+    SELECT * REPLACE (
+        greatest(reported_at, max(changed_at) OVER (PARTITION BY policy_id, reported_at ORDER BY change_id)) AS changed_at
+    )
     FROM (SELECT DISTINCT * FROM claim_changes WHERE policy_id IS NOT NULL AND reported_at IS NOT NULL)
+), changes AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY policy_id, reported_at ORDER BY change_id) AS next_changed_at
+    FROM effective
 ), first_changes AS (
     SELECT policy_id, reported_at, arg_min(changed_at, change_id) AS changed_at FROM changes GROUP BY ALL
 )

@@ -26,11 +26,14 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return newest_per_key(changes.where(has_key()), CLAIM_KEY, "change_id")
 
 
-def changes_in_order(changes: DataFrame, columns: Sequence[str], neighbours: Sequence[str]) -> DataFrame:
+def changes_in_order(
+    changes: DataFrame, columns: Sequence[str], neighbours: Sequence[str], peaks: Sequence[str] = ()
+) -> DataFrame:
     """Each change that names a claim, once, with its key, its id and the ``columns``.
 
-    Those among ``neighbours`` also come as ``previous_<name>`` and ``next_<name>`` from the same claim's changes.
+    Those among ``neighbours`` also come as ``previous_<name>`` and ``next_<name>`` from the same claim's changes,
+    and those among ``peaks`` as ``<name>_peak``, their greatest value so far.
     """
     events = changes.where(has_key()).select(*CLAIM_KEY, "change_id", *columns)
     delivered_once = distinct_events(events, CLAIM_KEY, F.col("change_id"))
-    return scan_in_order(delivered_once, CLAIM_KEY, "change_id", neighbours=neighbours)
+    return scan_in_order(delivered_once, CLAIM_KEY, "change_id", neighbours=neighbours, peaks=peaks)

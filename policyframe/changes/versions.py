@@ -16,14 +16,20 @@ def claim_versions(claims: DataFrame, changes: DataFrame, columns: Sequence[str]
 
     A loaded claim has no ``change_id`` and is valid from its report. A version is valid until the
     claim's next change, and ``valid_to`` is null for a current one. A delete leaves no version.
+
+    Clocks need not agree with the order of the log. A change that is dated before the report, or before an older
+    change, takes effect together with that, so a claim's versions never overlap or end before they start.
     """
-    edits = changes.withColumns({"net_claim": net_claim(), "deletes": is_delete()})
-    ordered = changes_in_order(edits, ["changed_at", "deletes", *columns], neighbours=["changed_at"])
+    not_before_report = F.greatest("changed_at", "reported_at")
+    edits = changes.withColumns({"net_claim": net_claim(), "deletes": is_delete(), "effective": not_before_report})
+    ordered = changes_in_order(edits, ["changed_at", "effective", "deletes", *columns], ["changed_at"], ["effective"])
     ordered = materialize(ordered, "ordered-changes")
 
-    first_changes = ordered.where("previous_changed_at IS NULL").selectExpr(*CLAIM_KEY, "changed_at AS valid_to")
+    first_changes = ordered.where("previous_changed_at IS NULL").selectExpr(*CLAIM_KEY, "effective AS valid_to")
     loaded = join_summary(claims.select(*CLAIM_KEY, *columns), first_changes, CLAIM_KEY)
-    changed = ordered.where("NOT deletes").selectExpr(
-        *CLAIM_KEY, "change_id", "changed_at AS valid_from", "next_changed_at AS valid_to", *columns
+    since = F.col("effective_peak")
+    until = F.when(F.isnotnull("next_changed_at"), F.greatest(since, "next_changed_at"))
+    changed = ordered.where("NOT deletes").select(
+        *CLAIM_KEY, "change_id", since.alias("valid_from"), until.alias("valid_to"), *columns
     )
     return changed.unionByName(loaded.withColumn("valid_from", F.col("reported_at")), allowMissingColumns=True)

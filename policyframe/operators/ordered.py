@@ -24,12 +24,14 @@ def scan_in_order(
     descending: bool = False,
     sums: Sequence[str] = (),
     neighbours: Sequence[str] = (),
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Walk through each group by ``order``, whose values must be distinct within a group.
 
     For each name in ``sums`` this adds ``<name>_before``, the sum over the earlier rows, and
     ``<name>_total``, the sum over the group. For each name in ``neighbours`` it adds
-    ``previous_<name>`` and ``next_<name>``. Columns that go unused are never computed.
+    ``previous_<name>`` and ``next_<name>``. For each name in ``peaks`` it adds ``<name>_peak``, the
+    greatest value up to and including the row. Columns that go unused are never computed.
 
     Groups are cut by the ``SLICE`` column, which must not decrease as ``order`` increases. Where
     that column is absent, or null throughout a group, the group is handled in one piece.
@@ -37,10 +39,10 @@ def scan_in_order(
     direction = F.desc if descending else F.asc
     if SLICE not in rows.columns:
         window = Window.partitionBy(*group).orderBy(direction(order))
-        return rows.withColumns(running_sums(window, sums) | _neighbours(window, neighbours))
+        return rows.withColumns(running_sums(window, sums) | _neighbours(window, neighbours) | _peaks(window, peaks))
 
     window = Window.partitionBy(SLICE, *group).orderBy(F.desc(_OPENER), direction(order))
-    columns = running_sums(window, sums) | _neighbours(window, neighbours)
+    columns = running_sums(window, sums) | _neighbours(window, neighbours) | _peaks(window, peaks)
 
     def from_opener(name: str) -> Column:
         return F.first(name).over(_earlier(window))
@@ -53,7 +55,7 @@ def scan_in_order(
     for following in (f"next_{name}" for name in neighbours):
         columns[following] = F.when(ends_slice, from_opener(following)).otherwise(columns[following])
 
-    openers = _opening_rows(rows, group, order, descending, sums, neighbours)
+    openers = _opening_rows(rows, group, order, descending, sums, neighbours, peaks)
     scanned = rows.unionByName(openers, allowMissingColumns=True).withColumns(columns)
     return scanned.where(F.isnull(_OPENER)).drop(_OPENER)
 
@@ -90,6 +92,11 @@ def _neighbours(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:
     return columns
 
 
+def _peaks(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {f"{name}_peak": F.max(name).over(so_far) for name in names}
+
+
 def _opening_rows(
     rows: DataFrame,
     group: Sequence[str],
@@ -97,12 +104,14 @@ def _opening_rows(
     descending: bool,
     sums: Sequence[str],
     neighbours: Sequence[str],
+    peaks: Sequence[str],
 ) -> DataFrame:
     """One row per slice that stands in for all earlier slices and knows the first values of the next."""
     first_by, last_by = (F.max_by, F.min_by) if descending else (F.min_by, F.max_by)
     slices = rows.where(F.isnotnull(SLICE)).groupBy(*group, SLICE)
     summaries = slices.agg(
         *(F.sum(name).alias(name) for name in sums),
+        *(F.max(name).alias(name) for name in peaks),
         *(first_by(name, order).alias(f"first_{name}") for name in neighbours),
         *(last_by(name, order).alias(f"last_{name}") for name in neighbours),
     )
@@ -113,6 +122,7 @@ def _opening_rows(
         F.lit(True).alias(_OPENER),
         *(F.sum(name).over(_earlier(across)).alias(name) for name in sums),
         *(F.sum(name).over(_whole(across)).alias(f"{name}_total") for name in sums),
+        *(F.max(name).over(_earlier(across)).alias(name) for name in peaks),
         *(F.lag(f"last_{name}").over(across).alias(name) for name in neighbours),
         *(F.lead(f"first_{name}").over(across).alias(f"next_{name}") for name in neighbours),
     )

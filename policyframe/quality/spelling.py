@@ -27,12 +27,9 @@ def propose_repairs(claims: DataFrame, allowed_statuses: Sequence[str] = ALLOWED
         .groupBy("column_name", "found_value")
         .agg(F.sum("count").alias("row_count"))
     )
-    unpadded = F.btrim("found_value", F.lit(PADDING))
-    folded = F.lower(unpadded)
-    # The window holds the spellings of one word, however many claims carry them.
-    spellings = Window.partitionBy("column_name", folded).orderBy(F.desc("row_count"), "found_value")
-    allowed = F.when(F.col("column_name") == "claim_status", _nearest(folded, allowed_statuses))
-    standard = F.coalesce(allowed, F.first(unpadded).over(spellings)).alias("standard_value")
+    allowed = F.when(F.col("column_name") == "claim_status", nearest_standard("found_value", allowed_statuses))
+    commonest = commonest_spelling("found_value", "row_count", "column_name")
+    standard = F.coalesce(allowed, commonest).alias("standard_value")
     return counts.select("column_name", "found_value", standard, "row_count").where("found_value <> standard_value")
 
 
@@ -49,8 +46,16 @@ def apply_repairs(claims: DataFrame, repairs: DataFrame) -> DataFrame:
     return claims
 
 
-def _nearest(folded: Column, standards: Sequence[str]) -> Column:
-    """The first standard that equals the lower-case text in any case, or else the first that is one edit away."""
+def commonest_spelling(name: str, count: str, *scope: str) -> Column:
+    """In a table with the ``count`` of each value: the commonest that differs only in case and padding, unpadded."""
+    unpadded = F.btrim(name, F.lit(PADDING))
+    # The window holds the spellings of one word, however many claims carry them.
+    return F.first(unpadded).over(Window.partitionBy(*scope, F.lower(unpadded)).orderBy(F.desc(count), name))
+
+
+def nearest_standard(name: str, standards: Sequence[str]) -> Column:
+    """The first standard that equals the text but for case and padding, or else the first that is one edit away."""
+    folded = F.lower(F.btrim(name, F.lit(PADDING)))
     edits = {text: F.levenshtein(folded, F.lit(text.lower())) for text in standards}
     matches = [F.when(edits[text] == count, text) for count in (0, 1) for text in standards]
     return F.coalesce(*matches, F.lit(None).cast("string"))

@@ -1,5 +1,7 @@
 """How the net amount of a month's claims develops as they are revised, and where it will end up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,32 +9,42 @@ from policyframe.changes.versions import claim_versions
 from policyframe.functions.dates import month_start, months_apart
 from policyframe.functions.money import clamp, ratio, total_or_zero
 from policyframe.operators.joins import join_aggregates
+from policyframe.quality.spelling import commonest_spelling
+from policyframe.reserving.cost import COSTLESS_STATUSES, is_payable
 from policyframe.workspace import materialize
 
 _COHORT = ("policy_type", "report_month")
 
 
-def triangle(claims: DataFrame, changes: DataFrame, months: int = 12) -> DataFrame:
+def triangle(
+    claims: DataFrame, changes: DataFrame, months: int = 12, costless_statuses: Sequence[str] = COSTLESS_STATUSES
+) -> DataFrame:
     """Per policy type and month of report, the ``incurred_net`` known at the end of each ``development_month``.
 
     Development month 0 is the month of the report. The triangle runs up to the latest month in the
     data, and its last development month, ``months``, takes in all later changes too.
+
+    A claim counts for nothing while it has one of the ``costless_statuses``, so a rejection releases it.
+    Types that differ only in case and padding develop as one, under their commonest spelling.
     """
 
     def development_month(time: str) -> Column:
         return F.when(F.isnotnull(time), clamp(months_apart("reported_at", time), 0, months))
 
-    versions = claim_versions(claims.where("reported_at IS NOT NULL"), changes, ["policy_type", "net_claim"])
+    described = ["policy_type", "claim_status"]
+    versions = claim_versions(claims.where("reported_at IS NOT NULL"), changes, [*described, "net_claim"])
     stretches = versions.groupBy(
-        "policy_type",
+        *described,
         month_start("reported_at").alias("report_month"),
         development_month("valid_from").alias("known_from"),
         development_month("valid_to").alias("replaced_in"),
     )
-    stretches = materialize(stretches.agg(F.sum("net_claim").alias("net_claim")), "development")
+    stretches = stretches.agg(F.count("*").alias("versions"), F.sum("net_claim").alias("net_claim"))
+    cost = F.when(is_payable(costless_statuses), F.col("net_claim"))
+    stretches = materialize(stretches.withColumn("net_claim", cost), "development")
 
     last_movement = F.add_months("report_month", F.greatest("known_from", "replaced_in"))
-    valued = stretches.withColumn("valued_in", stretches.agg(F.max(last_movement)).scalar())
+    valued = _with_standard_types(stretches).withColumn("valued_in", stretches.agg(F.max(last_movement)).scalar())
     ages = F.sequence(F.lit(0), F.least(months_apart("report_month", "valued_in"), F.lit(months)))
 
     def net_since(month: str) -> Column:
@@ -71,3 +83,9 @@ def chain_ladder(developed: DataFrame) -> DataFrame:
     return join_aggregates(latest, factors, step).withColumns(
         {"ultimate_net": incurred * factor, "reserve": incurred * (factor - 1)}
     )
+
+
+def _with_standard_types(stretches: DataFrame) -> DataFrame:
+    uses = stretches.groupBy("policy_type").agg(F.sum("versions").alias("uses"))
+    standards = uses.select("policy_type", commonest_spelling("policy_type", "uses").alias("standard"))
+    return join_aggregates(stretches, standards, ["policy_type"]).withColumn("policy_type", F.col("standard"))

@@ -5,24 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.reserving import backlog, development, layers
+from policyframe.reserving.cost import COSTLESS_STATUSES
 from policyframe.sources.tables import read_changes, read_claims
 
 
-def claim_development_triangle(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
-    """How the net amount of each month's claims moved, month by month, as they were revised."""
-    return development.triangle(read_claims(spark, data_dir), read_changes(spark, data_dir), months)
+def claim_development_triangle(
+    spark: SparkSession, data_dir: str, months: int = 12, costless_statuses: Sequence[str] = COSTLESS_STATUSES
+) -> DataFrame:
+    """How the net cost of each month's claims moved, month by month, as they were revised or rejected."""
+    return development.triangle(read_claims(spark, data_dir), read_changes(spark, data_dir), months, costless_statuses)
 
 
-def chain_ladder_reserves(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+def chain_ladder_reserves(
+    spark: SparkSession, data_dir: str, months: int = 12, costless_statuses: Sequence[str] = COSTLESS_STATUSES
+) -> DataFrame:
     """What each month's claims will finally cost if they develop like older ones, and the reserve for that."""
-    return development.chain_ladder(claim_development_triangle(spark, data_dir, months))
+    return development.chain_ladder(claim_development_triangle(spark, data_dir, months, costless_statuses))
 
 
 def large_loss_layers(
-    spark: SparkSession, data_dir: str, attachment_points: Sequence[int] = layers.ATTACHMENT_POINTS
+    spark: SparkSession,
+    data_dir: str,
+    attachment_points: Sequence[int] = layers.ATTACHMENT_POINTS,
+    costless_statuses: Sequence[str] = COSTLESS_STATUSES,
 ) -> DataFrame:
     """How much of each policy type's yearly net loss falls into each reinsurance layer."""
-    return layers.losses_by_layer(read_claims(spark, data_dir), attachment_points)
+    return layers.losses_by_layer(read_claims(spark, data_dir), attachment_points, costless_statuses)
 
 
 def pending_backlog_aging(

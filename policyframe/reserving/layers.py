@@ -7,15 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.money import ratio, total_or_zero
+from policyframe.reserving.cost import COSTLESS_STATUSES, is_payable
 
 # The net amounts at which the layers above the first begin.
 ATTACHMENT_POINTS = (5_000, 25_000, 100_000)
 
 
-def losses_by_layer(claims: DataFrame, attachment_points: Sequence[int] = ATTACHMENT_POINTS) -> DataFrame:
+def losses_by_layer(
+    claims: DataFrame,
+    attachment_points: Sequence[int] = ATTACHMENT_POINTS,
+    costless_statuses: Sequence[str] = COSTLESS_STATUSES,
+) -> DataFrame:
     """Per policy type, year and layer, the claims that reach the layer and the part of them that lies in it.
 
-    Only positive net amounts count. The top layer has no ``layer_to``, so the layers add up to the whole loss.
+    Only positive net amounts count, and none with one of the ``costless_statuses``.
+    The top layer has no ``layer_to``, so the layers add up to the whole loss.
     """
     net = F.col("net_claim")
 
@@ -31,7 +37,7 @@ def losses_by_layer(claims: DataFrame, attachment_points: Sequence[int] = ATTACH
 
     layers = [layer(start, end) for start, end in pairwise([0, *sorted(attachment_points), None])]
     return (
-        claims.where(net > 0)
+        claims.where((net > 0) & is_payable(costless_statuses))
         .groupBy("policy_type", F.year("reported_at").alias("report_year"))
         .agg(F.array(*layers).alias("layers"))
         .select("policy_type", "report_year", F.inline("layers"))

@@ -49,8 +49,22 @@ def test_young_months_are_expected_to_develop_like_old_ones(spark):
     )
 
 
+def test_a_rejection_releases_its_claim_and_spellings_of_a_type_develop_as_one(spark):
+    claims = [claim(policy_id=number, reported_at=JANUARY) for number in (1, 2, 3)]
+    claims += [claim(reported_at=FEBRUARY, policy_type="AUTO ", claim_amount=600)]
+    changes = [change(1, reported_at=JANUARY, changed_at=FEBRUARY, claim_status="rejectd")]
+    book = claims_frame(spark, claims), frame(spark, "claim_changes", changes)
+    assert_same_rows(
+        rows_of(development.chain_ladder(development.triangle(*book))),
+        [("Auto", date(2024, 1, 1), 1, 200, 1.0, 200.0, 0.0), ("Auto", date(2024, 2, 1), 0, 600, 2 / 3, 400.0, -200.0)],
+    )
+    all_payable = development.triangle(*book, costless_statuses=())
+    assert sorted(row.incurred_net for row in all_payable.collect()) == [300, 300, 600]
+
+
 def test_layers_add_up_to_the_positive_losses(spark):
-    claims = claims_frame(spark, [claim(claim_amount=amount) for amount in (-5, None, 50, 100, 350, 1500)])
+    payable = [claim(claim_amount=amount) for amount in (-5, None, 50, 100, 350, 1500)]
+    claims = claims_frame(spark, [*payable, claim(claim_status="Withdrawn")])
     assert_same_rows(
         rows_of(layers.losses_by_layer(claims, [1000, 100]).drop("policy_type", "report_year")),
         [(0, 100, 4, 350, 0.175), (100, 1000, 2, 1150, 0.575), (1000, None, 1, 500, 0.25)],
