@@ -35,11 +35,9 @@ def linked_policies(claims: DataFrame) -> DataFrame:
     least_and_size = {"group_id": F.min("policy_id"), "group_size": F.count("*")}
 
     portfolios = with_group_aggregates(holdings.where("customer IS NOT NULL"), "customer", least_and_size)
-    everyone = portfolios.unionByName(holdings.where("customer IS NULL"), allowMissingColumns=True)
-    memberships = everyone.select("policy_id", F.when(F.col("group_size") > 1, F.col("group_id")))
-    merged = merge_overlapping_sets(memberships.toDF("member", "label"))
-    labelled = materialize(merged.toDF("policy_id", "label"), "linked-policies")
-
-    linked = with_group_aggregates(labelled.where("label IS NOT NULL"), "label", least_and_size).drop("label")
-    alone = labelled.where("label IS NULL").selectExpr("policy_id", "policy_id AS group_id", "1 AS group_size")
-    return linked.unionByName(alone)
+    memberships = portfolios.where("group_size > 1").selectExpr("policy_id AS member", "group_id AS label")
+    labelled = materialize(merge_overlapping_sets(memberships).toDF("policy_id", "label"), "linked-policies")
+
+    linked = with_group_aggregates(labelled, "label", least_and_size).drop("label")
+    alone = holdings.select("policy_id").distinct().join(labelled, "policy_id", "anti")
+    return linked.unionByName(alone.selectExpr("policy_id", "policy_id AS group_id", "1 AS group_size"))
