@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
 
 _CODE_POINT_BITS = 21
+_PLACES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -82,12 +83,11 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, document_gra
 
 def _nearest_languages(texts: list[str], profiles: LanguageProfiles, compared: int) -> Iterator[tuple[str, float]]:
     codes, bounds = folded_letters(texts)
-    all_grams = _grams(codes)
     for text, (start, stop) in zip(texts, pairwise(bounds), strict=True):
         if not profiles.languages or not any(map(str.isalpha, text)):
             yield UNDETERMINED, 0.0
             continue
-        grams, uses = _tally(all_grams[:, start:stop])
+        grams, uses = _gram_uses(codes[start : stop + 1])
         ranked = grams[np.argsort(-uses, kind="stable")[:compared]]
         distances = profiles.distances(ranked)
         nearest, next_nearest = sorted([*distances, len(ranked) * profiles.size])[:2]
@@ -99,23 +99,29 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for portion in text_portions(texts):
-                grams, uses = _tally(_grams(folded_letters(texts[portion].to_pylist())[0]))
+                grams, uses = _gram_uses(folded_letters(texts[portion].to_pylist())[0])
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "uses": uses})
 
 
+def _gram_uses(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, ascending, of code points that end in a space, and how often each is used."""
+    padded = np.append(codes, codes[-1:])
+    stretches = (padded[start : start + _PLACES_AT_ONCE + 2] for start in range(0, len(codes) - 1, _PLACES_AT_ONCE))
+    tallies = [np.unique(_grams(stretch), return_counts=True) for stretch in stretches]
+    grams, uses = np.concatenate(tallies, axis=1)
+    if len(tallies) > 1:
+        grams, numbers = np.unique(grams, return_inverse=True)
+        uses = np.bincount(numbers, uses).astype(np.int64)
+    return grams[grams != 0], uses[grams != 0]
+
+
 def _grams(codes: np.ndarray) -> np.ndarray:
-    """The 1-, 2- and 3-gram that start at each place, as three rows of packed code points; 0 where there is none.
+    """The 1-, 2- and 3-gram that start at each place but the last two, as packed code points; 0 where there is none.
 
     An n-gram lies within one word, and may include the space on either side of it.
     """
-    padded = np.r_[codes, SPACE, SPACE].astype(np.int64)
-    first, second, third = padded[:-2], padded[1:-1], padded[2:]
+    first, second, third = codes[:-2].astype(np.int64), codes[1:-1], codes[2:]
     starts_in_word, goes_on = first != SPACE, second != SPACE
     pair = first << _CODE_POINT_BITS | second
     triple = pair << _CODE_POINT_BITS | third
-    return np.stack([first * starts_in_word, pair * (starts_in_word | goes_on), triple * goes_on])
-
-
-def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, uses = np.unique(grams, return_counts=True)
-    return distinct[distinct != 0], uses[distinct != 0]
+    return np.concatenate([first * starts_in_word, pair * (starts_in_word | goes_on), triple * goes_on])

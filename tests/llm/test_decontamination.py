@@ -17,7 +17,8 @@ WINDOW = " ".join(ITEM.split()[:13])
 
 
 def benchmark(spark, items):
-    return columns_frame(spark, item_id=[item for item, _ in items], text=[text for _, text in items], words=[0] * len(items))
+    item_ids, texts = map(list, zip(*items))
+    return columns_frame(spark, item_id=item_ids, text=texts, words=item_ids)
 
 
 def plain_words(text):

@@ -38,7 +38,7 @@ def profiles(spark):
 def test_verdicts_equal_the_plain_out_of_place_measure(spark, profiles):
     mixed = " ".join(SYLLABLES.values())
     texts = [prose(seed, seed - 99, parts) for parts in (*SYLLABLES.values(), mixed) for seed in range(100, 112)]
-    docs = numbered([*texts, "EN-en, 42en!", "日本語"])
+    docs = numbered([*texts, f"{LONG_TEXT} {texts[5]}", "EN-en, 42en!", "日本語"])
     found = rows_of(identify_languages(corpus(spark, docs), profiles, document_grams=25))
     assert_same_rows(found, [(doc.doc_id, *plain_verdict(doc.text, 60, 25)) for doc in docs])
     assert max(found) == (len(docs) - 1, "east", 0.0)

@@ -86,8 +86,8 @@ def test_a_name_keeps_its_script_and_gender(replaced, name):
 def test_every_mention_of_a_person_follows_the_full_name(replaced):
     given, surname = replaced["Maria Quill"].split()
     assert replaced["John Quill"].endswith(surname) and not re.search("Maria|Quill|Yarrow", replaced[STORY])
-    told = rf"Dr\. {given} {surname} met Mr\. (\w+)\. {surname}'s hat pleased \1, said {given}\. Write to \S+@\w+\.org\."
-    assert re.fullmatch(told, replaced[STORY])
+    told = rf"Dr\. {given} {surname} met Mr\. (\w+)\. {surname}'s hat pleased \1, said {given}\."
+    assert re.fullmatch(rf"{told} Write to \S+@\w+\.org\.", replaced[STORY])
 
 
 def test_everything_else_stays_as_it_is(spark, result, replaced):

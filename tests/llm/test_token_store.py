@@ -84,7 +84,7 @@ def store(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def stored(spark, store):
     rows = rows_of(read_documents(spark, str(store)).orderBy("start"))
-    return [(doc_id, start, n_tokens, tuple(np.frombuffer(ids, "<u4").tolist())) for doc_id, start, n_tokens, ids in rows]
+    return [(*figures, tuple(np.frombuffer(ids, "<u4").tolist())) for *figures, ids in rows]
 
 
 def test_documents_come_back_whole_and_in_the_order_of_their_ids(store, stored, plain_ids):
