@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from policyframe.changes.log import CLAIM_KEY, has_key, is_delete
 from policyframe.changes.store import ClaimStore
 from policyframe.functions.dates import days, month_number
-from policyframe.streaming.runner import COMPACT_EVERY_BATCHES, StreamJob, keep_current
+from policyframe.streaming.runner import COMPACT_AT_SHARE, COMPACT_EVERY_BATCHES, StreamJob, keep_current
 
 
 def current_claims(changes: DataFrame, folder: str) -> StreamJob:
     """Apply the changes to the ``ClaimStore`` in ``folder``, which may be empty or in use already.
 
-    A batch that is replayed after a stop is simply merged again, which changes nothing.
+    A batch that is replayed after a stop holds nothing new, so merging it writes nothing.
     """
     store = ClaimStore(changes.sparkSession, folder)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        store.merge(batch, COMPACT_EVERY_BATCHES)
+        store.merge(batch, COMPACT_EVERY_BATCHES, COMPACT_AT_SHARE)
 
-    return StreamJob(changes.sparkSession, folder, changes.writeStream.foreachBatch(write_batch), store.read)
+    return StreamJob(folder, changes.writeStream.foreachBatch(write_batch), store.read)
 
 
 def first_decisions(claims: DataFrame, changes: DataFrame, folder: str, within_days: int = 30) -> StreamJob:

@@ -82,7 +82,7 @@ def quality_monitor(claims: DataFrame, folder: str, allowed_statuses: Sequence[s
         per_rule = latest.unpivot("checked_count", None, "rule_name", "failed_count")
         return per_rule.select("rule_name", "checked_count", "failed_count")
 
-    return StreamJob(spark, folder, claims.writeStream.foreachBatch(write_batch), read)
+    return StreamJob(folder, claims.writeStream.foreachBatch(write_batch), read)
 
 
 def scored_export(claims: DataFrame, rates: DataFrame, handlers: DataFrame, folder: str) -> StreamJob:
@@ -96,4 +96,4 @@ def scored_export(claims: DataFrame, rates: DataFrame, handlers: DataFrame, fold
     rated = join_lookup(scored, rates.select("policy_type", "rate_factor"), ["policy_type"])
     handled = join_lookup(rated, handlers.select("policy_type", "handler_name"), ["policy_type"])
     writer = handled.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(handled.schema).parquet(path))
+    return StreamJob(folder, writer, lambda: spark.read.schema(handled.schema).parquet(path))

@@ -1,9 +1,8 @@
 """Reading Parquet files as they arrive, and running a streaming job so that it can stop and resume."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from policyframe.operators.skew import shuffle_partitions
-from policyframe.session import not_chosen
+from policyframe.session import not_chosen, session_like
 from policyframe.sinks.upserts import UpsertTable
 from policyframe.workspace import list_paths
 
 BATCH_BYTES = 256 * 1024**3
+
+# A result is rewritten once this many batches are logged, and only if they have this share of its bytes.
 COMPACT_EVERY_BATCHES = 20
+COMPACT_AT_SHARE = 0.25
 
 # Every partition of the state writes a file in every batch, so state with few rows gets few partitions.
 SMALL_STATE_PARTITIONS = 8
@@ -31,8 +33,6 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = threading.Lock()
-
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of a Parquet file or folder as a stream, in batches of about ``batch_bytes`` at most.
@@ -51,20 +51,16 @@ class StreamJob:
     """A streaming query that keeps its progress in ``<folder>/checkpoint``, and the way to ``read`` its result.
 
     Starting it again on the same folder resumes where it stopped, with every row counted once.
-    ``settings`` are Spark settings for this query alone.
     """
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process new files at an interval such as ``"1 minute"``; without one, stop after those at hand."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _applied(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all files at hand, and return the result."""
@@ -88,10 +84,10 @@ def keep_current(
         if not table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id + 1):
             # The batch was written before a stop. It must still be computed, for that is what saves its state.
             changed.write.format("noop").mode("append").save()
-        table.compact(COMPACT_EVERY_BATCHES)
+        table.compact(COMPACT_EVERY_BATCHES, COMPACT_AT_SHARE)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(spark, folder, writer, lambda: table.read().drop("batch_id"), _state_settings(spark, large_state))
+    writer = _in_own_session(aggregate, _state_settings(spark, large_state)).writeStream.outputMode("update")
+    return StreamJob(folder, writer.foreachBatch(write_batch), lambda: table.read().drop("batch_id"))
 
 
 def _state_settings(spark: SparkSession, large_state: bool) -> Mapping[str, str]:
@@ -100,18 +96,11 @@ def _state_settings(spark: SparkSession, large_state: bool) -> Mapping[str, str]
     return {"spark.sql.shuffle.partitions": str(min(SMALL_STATE_PARTITIONS, shuffle_partitions(spark)))}
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings just long enough for a starting query to copy them."""
-    with _starting:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a session of its own, so that its settings reach no other job. A global view carries it over."""
+    spark, view = stream.sparkSession, f"stream_{uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return session_like(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -28,6 +28,7 @@ def claims_stream(spark, folder):
 def test_a_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, name):
     for module in (runner, changes):
         monkeypatch.setattr(module, "COMPACT_EVERY_BATCHES", 2)
+        monkeypatch.setattr(module, "COMPACT_AT_SHARE", 0)
     data, output, tables = tmp_path / "data", tmp_path / "output", awkward_tables()
     write_tables(data, {table: rows for table, rows in tables.items() if table not in STREAMED_TABLES})
 
@@ -40,6 +41,16 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, name):
     assert_matches_sql(result, str(data), plain_sql(JOBS[name]))
 
 
+def test_a_replayed_batch_of_changes_writes_nothing(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    write_tables(data, {"claim_changes": [change(1), change(2, policy_id=None)]})
+    jobs.stream_changes_upsert(spark, str(data), str(output))
+    written = set(output.rglob("*.parquet"))
+    forget_last_batch(output)
+    assert jobs.stream_changes_upsert(spark, str(data), str(output)).count() == 1
+    assert set(output.rglob("*.parquet")) == written
+
+
 def test_a_stream_carries_on_from_batch_merges(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     write_tables(data, {"claims": [claim()], "claim_changes": [change(1, claim_amount=200)]})
