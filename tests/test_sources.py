@@ -1,8 +1,11 @@
 """Loading claims from files, text extracts and a database."""
 
+import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from policyframe.plans.run import run_claims
 from policyframe.plans.settings import DATABASE_TABLES, Environment
@@ -72,9 +75,25 @@ def test_no_part_of_a_database_read_is_large(spark, database_url):
     assert max(sizes) <= 24 and sum(sizes) == len(STORED_CLAIMS)
 
 
-def test_empty_tables_and_tables_without_a_split_column_are_read(spark, database_url):
+def test_a_copy_goes_in_waves_with_a_task_for_each_part(spark, database_url):
+    database = Database(spark, database_url, rows_per_part=40, max_connections=4)
+    copy = database.read("book.claims")
+    files_per_wave = Counter(file.split("/")[-2] for file in copy.inputFiles())
+    assert len(files_per_wave) == math.ceil(len(database.parts("book.claims")) / 4) > 1
+    sizes = [size for _, size in copy.groupBy("_metadata.file_path").count().collect()]
+    assert max(files_per_wave.values()) <= 4 and max(sizes) <= 80 and sum(sizes) == len(STORED_CLAIMS)
+
+
+def test_the_class_that_speaks_to_the_database_is_a_setting(spark, database_url):
+    variables = {"JDBC_URL": database_url, "JDBC_DRIVER": "com.example.NoSuchClass"}
+    with pytest.raises(Py4JJavaError, match="com.example.NoSuchClass"):
+        Environment(variables).database(spark).read("book.handlers")
+
+
+def test_empty_tables_and_tables_without_a_split_column_are_read(spark, database_url, caplog):
     database = Database(spark, database_url, rows_per_part=2)
     assert (database.read("book.no_claims").count(), database.read("book.handlers").count()) == (0, 9)
+    assert "9 rows of book.handlers where 1 = 1 share one connection" in caplog.text
 
 
 def test_filters_and_column_choices_reach_the_database(spark, database_url):
