@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.dates import month_start
-from policyframe.functions.money import ratio, total, total_or_zero
+from policyframe.functions.money import mean, ratio, total, total_or_zero
 
 CLAIMS_VIEW = "claims"
 
@@ -21,12 +21,25 @@ TYPE_TOTALS_SQL = """
 STATUS_COLUMNS = {"approved": "Approved", "pending": "Pending", "rejected": "Rejected"}
 
 
-def type_totals(claims: DataFrame) -> DataFrame:
-    """Net claims and rows per policy type, each beside the premium of the whole book."""
-    per_type = claims.groupBy("policy_type").agg(
-        total("net_claim").alias("total_net_claim"), F.count("*").alias("total_policies")
+def type_figures(claims: DataFrame) -> DataFrame:
+    """Per policy type, the net claims, the rows, the premiums and the average claim."""
+    return claims.groupBy("policy_type").agg(
+        total("net_claim").alias("total_net_claim"),
+        F.count("*").alias("total_policies"),
+        total("premium").alias("total_premium"),
+        mean("claim_amount").alias("avg_claim"),
     )
-    return per_type.withColumn("total_premium", claims.agg(total("premium")).scalar())
+
+
+def type_totals(claims: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """Net claims and rows per policy type, each beside the premium of the whole book.
+
+    A caller that has the ``type_figures`` already can pass them as ``figures`` to save a pass.
+    """
+    per_type = (type_figures(claims) if figures is None else figures).drop("avg_claim")
+    # Both uses of ``per_type`` read all of its columns. That keeps their plans alike, so they share one scan.
+    book = per_type.agg(F.struct(*(F.sum(name).alias(name) for name in per_type.columns[1:])))
+    return per_type.withColumn("total_premium", F.coalesce(book.scalar()["total_premium"], "total_premium"))
 
 
 def publish_view(claims: DataFrame, view: str = CLAIMS_VIEW) -> DataFrame:

@@ -3,13 +3,14 @@
 import operator
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from policyframe.functions.scoring import PythonRule, Scale
+from policyframe.functions.scoring import PythonRule, Scale, SparkRule
 from policyframe.reports import jobs, ranking, scoring, surges, totals
-from tests.building import claim, claims_frame, columns_frame, day
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import claim, claims_frame, columns_frame, day, write_tables
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 def test_scales_at_their_limits(spark):
@@ -90,3 +91,37 @@ def test_a_python_rule_sees_times_and_may_return_money_or_nothing(spark):
     claims = claims_frame(spark, [claim(claim_amount="9999999999.99"), claim(reported_at=None)])
     scores = rows_of(scoring.score_claims(claims, {"score": rule}).select("score"))
     assert_same_rows(scores, [(Decimal("19999999999.98"),), (None,)])
+
+
+def test_a_python_rule_gets_its_declared_type(spark):
+    def third(amount):
+        return None if amount is None else amount / 3
+
+    kinds = ("double", "decimal(12,2)", "int", "string", "boolean")
+    rules = {f"score_{number}": PythonRule(third, ["claim_amount"], kind) for number, kind in enumerate(kinds)}
+    claims = claims_frame(spark, [claim(claim_amount=amount) for amount in (200, -7.5, None)])
+    assert rows_of(scoring.score_claims(claims, rules).select(*rules)) == [
+        (200 / 3, Decimal("66.67"), 67, str(Decimal(200) / 3), True),
+        (-2.5, Decimal("-2.50"), -3, "-2.50", True),
+        (None,) * 5,
+    ]
+
+
+def test_a_rule_may_come_in_any_of_sparks_own_forms(spark, tmp_path):
+    @F.pandas_udf("double")
+    def in_batches(claimed: pd.Series, recovered: pd.Series) -> pd.Series:
+        return (claimed - recovered).astype(float)
+
+    by_row, inputs = F.udf(lambda a, b: float(a - b), "double"), ["claim_amount", "recovery_amount"]
+    expression = (F.col("claim_amount") - F.col("recovery_amount")).cast("double")
+    data_dir = write_tables(tmp_path, {"claims": [claim(recovery_amount=0.25)]})
+    in_python = PythonRule(operator.sub, inputs, "double"), SparkRule(in_batches, inputs), by_row(*inputs)
+    for rule in (*in_python, expression):
+        assert rows_of(jobs.caller_rule_scoring(spark, data_dir, rule)) == [(1, 100, Decimal("0.25"), 99.75)]
+    assert "Python" not in plan_of(jobs.caller_rule_scoring(spark, data_dir, expression))
+
+
+def test_the_book_premium_costs_no_second_scan(spark, tiny_dir):
+    result = jobs.policy_type_totals(spark, tiny_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
