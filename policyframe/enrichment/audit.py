@@ -1,5 +1,6 @@
 """What joins will yield, worked out from counts per key without running them, and what they did."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +18,26 @@ def join_sizes(
     handler_key: str = "policy_type",
     ties: DataFrame | None = None,
 ) -> DataFrame:
-    """The number of rows in each join of the join section; null for a self join too large for a bigint.
+    """The number of rows in each join of the join section, as an exact ``decimal(38, 0)``.
 
     ``ties`` is as in ``matching_groups``.
     """
+    self_match = matching_groups(claims, ties).agg(F.lit("self_match"), F.zeroifnull(F.sum("pair_count")))
+    sizes = lookup_join_sizes(claims, rates, handlers, handler_key)
+    return sizes.unpivot([], None, "join_name", "row_count").union(self_match)
+
+
+def lookup_join_sizes(claims: DataFrame, rates: DataFrame, handlers: DataFrame, handler_key: str) -> DataFrame:
+    """One row with the sizes of the joins ``inner_rates``, ``left_rates``, ``rates_handlers`` and ``type_summary``."""
     keys = dict.fromkeys(["policy_type", handler_key])
     per_type = (
         require_columns(claims, keys, "claims")
         .groupBy(*keys)
         .agg(F.count("*").alias("claims"))
-        .join(_rows_per_key(handlers, handler_key, "handlers"), handler_key, "left")
+        .join(_rows_per_key(handlers, [handler_key], "handlers"), handler_key, "left")
         .groupBy("policy_type")
         .agg(F.sum("claims").alias("claims"), F.sum(F.col("claims") * _at_least_once("handlers")).alias("handled"))
-        .join(_rows_per_key(rates, "policy_type", "rates"), "policy_type", "left")
+        .join(_rows_per_key(rates, ["policy_type"], "rates"), "policy_type", "left")
     )
     rows_per_type = {
         "inner_rates": F.col("claims") * F.col("rates"),
@@ -37,10 +45,7 @@ def join_sizes(
         "rates_handlers": F.col("handled") * _at_least_once("rates"),
         "type_summary": F.col("claims"),
     }
-    sizes = per_type.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_per_type.items()))
-    pairs = F.col("claim_count").cast("decimal(19, 0)") * F.col("claim_count")
-    self_match = matching_groups(claims, ties).agg(F.lit("self_match"), F.zeroifnull(F.sum(pairs)).try_cast("long"))
-    return sizes.unpivot([], None, "join_name", "row_count").union(self_match)
+    return per_type.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_per_type.items()))
 
 
 def key_coverage(claims: DataFrame, rates: DataFrame, handlers: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -73,21 +78,31 @@ def key_coverage(claims: DataFrame, rates: DataFrame, handlers: DataFrame, statu
 
 
 def reconcile(
-    exported: DataFrame, claims: DataFrame, rates: DataFrame, handlers: DataFrame, statuses: DataFrame
+    exported: DataFrame,
+    claims: DataFrame,
+    rates: DataFrame,
+    handlers: DataFrame,
+    statuses: DataFrame,
+    handler_key: str = "policy_type",
+    status_keys: Sequence[str] = ("claim_status",),
 ) -> DataFrame:
-    """Control totals per policy type for an export of the claims joined on type and on status.
+    """Control totals per policy type for an export of ``joins.enrich`` with the same tables and keys.
 
     The joins repeat claims, so the export cannot be compared with the claims directly. Its rows and
     net amount are compared with what the keys of the lookup tables predict, and must be equal.
     """
-    repeats = _at_least_once("rates") * _at_least_once("handlers") * _at_least_once("statuses")
+    coarse_keys = dict.fromkeys(["policy_type", *status_keys])
+    repeats = _at_least_once("rates") * _at_least_once("statuses")
+    # The handler key may be as fine as the policy, so its repeats are settled first and then summed away.
     source = (
-        claims.groupBy("policy_type", "claim_status")
+        claims.groupBy(*dict.fromkeys([*coarse_keys, handler_key]))
         .agg(F.count("*").alias("claim_rows"), F.sum("net_claim").alias("claim_net"))
-        .join(_rows_per_key(rates, "policy_type", "rates"), "policy_type", "left")
-        .join(_rows_per_key(handlers, "policy_type", "handlers"), "policy_type", "left")
-        .join(_rows_per_key(statuses, "claim_status", "statuses"), "claim_status", "left")
-        .withColumns({"expected_rows": F.col("claim_rows") * repeats, "expected_net": F.col("claim_net") * repeats})
+        .join(_rows_per_key(handlers, [handler_key], "handlers"), handler_key, "left")
+        .groupBy(*coarse_keys, _at_least_once("handlers").alias("handlers"))
+        .agg(F.sum("claim_rows").alias("claim_rows"), F.sum("claim_net").alias("claim_net"))
+        .join(_rows_per_key(rates, ["policy_type"], "rates"), "policy_type", "left")
+        .join(_rows_per_key(statuses, status_keys, "statuses"), list(status_keys), "left")
+        .withColumns({f"expected_{of}": F.col(f"claim_{of}") * (F.col("handlers") * repeats) for of in ("rows", "net")})
     )
     written = exported.groupBy("policy_type").agg(
         F.count("*").alias("exported_rows"), F.sum("net_claim").alias("exported_net")
@@ -104,8 +119,8 @@ def reconcile(
     )
 
 
-def _rows_per_key(lookup: DataFrame, key: str, name: str) -> DataFrame:
-    return lookup.groupBy(key).agg(F.count("*").alias(name))
+def _rows_per_key(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return lookup.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def _at_least_once(matches: str) -> Column:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.enrichment import audit, handlers, joins, ledger
 from policyframe.enrichment.lookups import list_entries, read_handlers, read_rates, read_statuses
+from policyframe.functions.counts import with_bigint_count
 from policyframe.operators.sizes import use_all_cores
+from policyframe.plans.settings import DEFAULT_SETTINGS, Settings
 from policyframe.sinks.parquet import export, export_by_value
-from policyframe.sources.tables import read_claims
+from policyframe.sources.tables import ParquetFolder, load_claims, read_claims
 from policyframe.workspace import new_folder
 
 
@@ -45,9 +47,13 @@ def claims_with_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.with_type_summary(read_claims(spark, data_dir))
 
 
-def matching_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many claims, and how many pairs of claims, share each policy type and amount."""
-    return joins.matching_groups(read_claims(spark, data_dir))
+def matching_claim_groups(spark: SparkSession, data_dir: str, wide_counts: bool = False) -> DataFrame:
+    """How many claims, and how many pairs of claims, share each policy type and amount.
+
+    A ``pair_count`` too large for a bigint is an error, unless ``wide_counts`` asks for decimals.
+    """
+    groups = joins.matching_groups(read_claims(spark, data_dir))
+    return groups if wide_counts else with_bigint_count(groups, "pair_count")
 
 
 def enriched_export_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,17 +64,26 @@ def enriched_export_by_type(spark: SparkSession, data_dir: str, output_dir: str
     return export_by_value(enriched, path, "policy_type", like=claims)
 
 
-def export_reconciliation(spark: SparkSession, data_dir: str, export_dir: str = "") -> DataFrame:
+def export_reconciliation(
+    spark: SparkSession, data_dir: str, export_dir: str = "", settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Prove with control totals that an export lost and doubled nothing.
 
-    ``export_dir`` is the output folder of an earlier run. Without one, a new export is written and checked.
+    ``export_dir`` is the output folder of an earlier run, and ``settings`` name that run's tables and join keys.
+    Without a folder, a new export is written and checked.
     """
-    claims, lookups = read_claims(spark, data_dir), _read_lookups(spark, data_dir)
+    tables, keys = settings.tables, (settings.handler_key, settings.status_keys)
+    claims = load_claims(ParquetFolder(spark, data_dir), tables.claims)
+    lookups = (
+        read_rates(spark, data_dir, tables.rates),
+        read_handlers(spark, data_dir, tables.handlers, settings.handler_key),
+        read_statuses(spark, data_dir, tables.statuses, settings.status_keys),
+    )
     if export_dir:
         exported = spark.read.parquet(f"{export_dir}/joined")
     else:
-        exported = export(joins.enrich(use_all_cores(claims), *lookups), f"{new_folder(spark, 'export')}/joined")
-    return audit.reconcile(exported, claims, *lookups)
+        exported = export(joins.enrich(use_all_cores(claims), *lookups, *keys), f"{new_folder(spark, 'export')}/joined")
+    return audit.reconcile(exported, claims, *lookups, *keys)
 
 
 def status_pivot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.functions.money import mean, total
+from policyframe.functions.counts import ordered_pairs
 from policyframe.functions.names import unique_names
 from policyframe.operators.joins import join_lookup, join_summary
 from policyframe.reports.ranking import amount_ties
+from policyframe.reports.totals import type_figures
 from policyframe.sources.schemas import require_columns
 from policyframe.workspace import materialize
 
@@ -64,27 +65,28 @@ def enrich(
     return attach(handled, statuses, status_keys, "status")
 
 
-def with_type_summary(claims: DataFrame) -> DataFrame:
-    """Each claim's type and amount beside the type's total net claim and average; null for untyped claims."""
-    summary = (
-        claims.where("policy_type IS NOT NULL")
-        .groupBy("policy_type")
-        .agg(total("net_claim").alias("total_net_claim"), mean("claim_amount").alias("avg_claim"))
-    )
-    amounts = claims.select("policy_type", "claim_amount")
-    return join_summary(amounts, materialize(summary, "type-summary"), ["policy_type"])
+def with_type_summary(claims: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """Each claim's type and amount beside the type's total net claim and average; null for untyped claims.
+
+    A caller that has stored the ``type_figures`` already can pass them as ``figures`` to save a pass.
+    """
+    shown = ["policy_type", "total_net_claim", "avg_claim"]
+    if figures is None:
+        figures = materialize(type_figures(claims).select(*shown), "type-summary")
+    summary = figures.where("policy_type IS NOT NULL").select(*shown)
+    return join_summary(claims.select("policy_type", "claim_amount"), summary, ["policy_type"])
 
 
 def matching_groups(claims: DataFrame, ties: DataFrame | None = None) -> DataFrame:
     """The claims' join with themselves on type and amount, counted per key instead of written out.
 
     Every claim of a group matches every other in both orders, and itself: n claims make n² pairs.
-    Beyond three billion claims in a group that no longer fits a bigint, and ``pair_count`` is null.
+    ``pair_count`` is a ``decimal(38, 0)``, and exact for a group of any size.
     A caller that has the ``amount_ties`` already can pass them as ``ties`` to save a shuffle.
     """
     return (
         (amount_ties(claims) if ties is None else ties)
         .where("policy_type IS NOT NULL AND claim_amount IS NOT NULL")
         .withColumnRenamed("tie_rows", "claim_count")
-        .withColumn("pair_count", F.try_multiply("claim_count", "claim_count"))
+        .withColumn("pair_count", ordered_pairs(F.col("claim_count")))
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from policyframe.enrichment import audit, handlers, jobs, joins, ledger
 from policyframe.enrichment.lookups import conform_handlers, conform_rates, conform_statuses, read_handlers, read_rates
+from policyframe.functions.counts import with_bigint_count
 from policyframe.plans.jobs import enriched_claims_export
+from policyframe.plans.settings import Settings, TableNames
 from policyframe.sinks.parquet import export, export_by_value
 from policyframe.sources.schemas import MissingColumnError
 from policyframe.sources.tables import read_claims
@@ -62,11 +64,14 @@ def test_join_sizes_follow_the_handler_key(spark, awkward_dir):
     assert sizes["rates_handlers"] == jobs.policy_handler_join(spark, awkward_dir).count()
 
 
-def test_a_pair_count_beyond_a_bigint_is_null_instead_of_stopping_the_run(spark):
+def test_a_pair_count_beyond_a_bigint_is_exact_and_is_never_narrowed_in_silence(spark):
     claims = claims_frame(spark, [claim()])
     ties = columns_frame(spark, policy_type=["Auto"] * 2, claim_amount=[1, 2], tie_rows=[3 * 10**9, 10**12])
-    assert rows_of(joins.matching_groups(claims, ties).select("pair_count")) == [(9 * 10**18,), (None,)]
-    assert dict(rows_of(audit.join_sizes(claims, claims, claims, ties=ties)))["self_match"] is None
+    groups = joins.matching_groups(claims, ties).select("pair_count")
+    assert rows_of(groups) == [(9 * 10**18,), (10**24,)]
+    assert dict(rows_of(audit.join_sizes(claims, claims, claims, ties=ties)))["self_match"] == 10**24 + 9 * 10**18
+    with pytest.raises(PySparkException, match=f"pair_count is {10**24}, which is too large"):
+        with_bigint_count(groups, "pair_count").collect()
 
 
 def test_the_pivot_is_written_with_a_column_per_status(spark, tiny_dir, tmp_path):
@@ -110,14 +115,23 @@ def test_the_pivot_follows_the_status_key(spark):
     assert ledger.status_pivot(statuses, "stage").first().asDict() == {"policy_type": "Auto", "new": 1, "old": 2}
 
 
-def test_reconciliation_finds_lost_and_altered_rows(spark, tiny_dir, tmp_path):
+@pytest.mark.parametrize(
+    "settings",
+    [
+        Settings(),
+        Settings(status_keys=("claim_status", "policy_type")),
+        Settings(tables=TableNames(handlers="policy_handlers"), handler_key="policy_id"),
+    ],
+    ids=["default keys", "two status keys", "handlers by policy"],
+)
+def test_reconciliation_finds_lost_and_altered_rows_and_passes_all_others(spark, tiny_dir, tmp_path, settings):
     damaged = (
-        enriched_claims_export(spark, tiny_dir)
+        enriched_claims_export(spark, tiny_dir, settings)
         .where("NOT (policy_type <=> 'Home' AND claim_status <=> 'Pending')")
         .withColumn("net_claim", F.expr("net_claim + if(policy_type = 'Pet', 0.01, 0)"))
     )
     export(damaged, str(tmp_path / "joined"))
-    totals = jobs.export_reconciliation(spark, tiny_dir, str(tmp_path))
+    totals = jobs.export_reconciliation(spark, tiny_dir, str(tmp_path), settings)
     assert {row.policy_type for row in totals.collect() if not row.reconciled} == {"Home", "Pet"}
 
 
