@@ -5,13 +5,13 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from policyframe.catalog import JOBS, Job
 from policyframe.functions.rules import parse_list
 from policyframe.plans.run import run_claims
-from policyframe.plans.settings import DATABASE_TABLES, Environment, Settings
+from policyframe.plans.settings import DATABASE_TABLES, SWITCHED_ON, Environment, Settings
 from policyframe.reports.totals import publish_view
 from policyframe.session import build_session
 from policyframe.sinks.console import preview
@@ -21,10 +21,11 @@ from policyframe.sources.tables import ParquetFolder, TableSource, load_claims
 DEFAULT_OUTPUT_DIR = "output"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and carry out its command."""
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Parse the command line and carry out its command. ``jobs`` are those that it can list and run."""
     parser = argparse.ArgumentParser(prog="policyframe", description="Insurance claims analytics on Spark.")
     parser.add_argument("--verbose", action="store_true", help="log table sizes, hot keys and intermediate tables")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser("run", help="run the sections chosen by environment variables")
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.set_defaults(command=_run_sections)
 
     job = commands.add_parser("job", help="run one job")
-    job.add_argument("name", choices=JOBS, metavar="name")
+    job.add_argument("name", choices=jobs, metavar="name")
     job.add_argument("data_dir", help="folder of Parquet tables")
     job.add_argument("--output-dir", help="keep the job's tables, and its result, in a subfolder of this folder")
     job.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="set an option of the job")
@@ -67,15 +68,15 @@ def _source_and_settings(data_dir: str | None) -> tuple[TableSource, Settings]:
 def _run_sections(arguments: argparse.Namespace) -> None:
     source, settings = _source_and_settings(arguments.data_dir)
     settings = replace(settings, output_dir=settings.output_dir or DEFAULT_OUTPUT_DIR)
-    run = run_claims(source, settings, console=sys.stdout)
-    if arguments.summary:
-        print(preview("summary", run.summary(), len(run.results)))
+    with run_claims(source, settings, console=sys.stdout) as run:
+        if arguments.summary:
+            print(preview("summary", run.summary(), len(run.results)))
     if settings.export and "joins" in settings.sections:
         print(f"The export is in {settings.output_dir}.")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.name]
+    job = arguments.jobs[arguments.name]
     options = dict(_parse_option(job, assignment) for assignment in arguments.set)
     parameters = inspect.signature(job).parameters
     folder = f"{arguments.output_dir or DEFAULT_OUTPUT_DIR}/{arguments.name}"
@@ -99,7 +100,7 @@ def _run_sql(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
+    for name, job in arguments.jobs.items():
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
         for option, default in _options(job).items() if arguments.options else ():
             shown = ",".join(map(str, default)) if isinstance(default, tuple) else default
@@ -122,6 +123,8 @@ def _parse_option(job: Job, assignment: str) -> tuple[str, object]:
     if name not in options:
         raise SystemExit(f"{job.__name__} has no option {name!r}; it has {list(options)}.")
     default = options[name]
+    if isinstance(default, bool):
+        return name, text.strip().lower() in SWITCHED_ON
     try:
         if isinstance(default, tuple):
             return name, tuple(map(type(default[0]), parse_list(text)))

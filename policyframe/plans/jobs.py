@@ -7,14 +7,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policyframe.functions.counts import with_bigint_count
 from policyframe.plans.run import Run, run_claims
 from policyframe.plans.settings import DEFAULT_SETTINGS, Settings
+from policyframe.sinks.commits import Commits
 from policyframe.sources.tables import ParquetFolder
 
+PROFILE_SIDE_RESULTS = ("numeric_summary", "top_category_values")
+
 
 def claims_full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Load, totals, ranks, scores, quality checks, profile, joins, pivot and export; lists each result's size."""
-    return run_claims(ParquetFolder(spark, data_dir), replace(settings, export=True)).summary()
+    with run_claims(ParquetFolder(spark, data_dir), replace(settings, export=True)) as run:
+        return run.summary()
 
 
 def quality_check_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -23,14 +28,30 @@ def quality_check_report(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def column_profile_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Type, nulls and distinct values of every claims column. Also shows the numeric summary and top values."""
-    return _run_only(spark, data_dir, settings, "profile")["column_profile_report"]
-
-
-def join_section_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """How many rows each of the five joins yields. Also shows a preview of each."""
+    """Type, nulls and distinct values of every claims column, with the numeric summary and top values on the side.
+
+    Those two become the views ``numeric_summary`` and ``top_category_values``. If the settings have an output
+    folder, each run also adds them, as the next ``commit``, to Parquet tables of the same names there.
+    """
+    run = _run_only(spark, data_dir, settings, "profile")
+    for name in PROFILE_SIDE_RESULTS:
+        run[name].createOrReplaceTempView(name)
+        if settings.output_dir:
+            history = Commits(spark, f"{settings.output_dir}/{name}", run[name].schema)
+            history.write(history.latest() + 1, run[name])
+    return run["column_profile_report"]
+
+
+def join_section_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, wide_counts: bool = False
+) -> DataFrame:
+    """How many rows each of the five joins yields. Also shows a preview of each.
+
+    A ``row_count`` too large for a bigint is an error, unless ``wide_counts`` asks for decimals.
+    """
     counting = replace(settings, fast_mode=False)
-    return _run_only(spark, data_dir, counting, "joins", "join_variants")["join_section_counts"]
+    sizes = _run_only(spark, data_dir, counting, "joins", "join_variants")["join_section_counts"]
+    return sizes if wide_counts else with_bigint_count(sizes, "row_count")
 
 
 def rates_handlers_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -1,8 +1,10 @@
 """The entry point that runs the sections on one load of the claims."""
 
 import sys
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import TextIO
+from typing import Self, TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from policyframe.plans.sections import Step, plan_steps
 from policyframe.plans.settings import DEFAULT_SETTINGS, Settings
 from policyframe.session import map_concurrently
-from policyframe.sinks.console import preview
+from policyframe.sinks.console import as_text, preview
 from policyframe.sources.tables import TableSource, load_claims
-from policyframe.workspace import materialize
-
-# Brief results are shown in full, but a console is not flooded even by a very wide table's profile.
-_LONGEST_PREVIEW = 1000
+from policyframe.workspace import Scratch, materialize
 
 
 @dataclass(frozen=True)
 class Result:
-    """One result of a run in full, with the text that was shown of it."""
+    """One result of a run in full, with the text that was shown of it and the cheapest way to count its rows."""
 
     section: str
     rows: DataFrame
     preview: str
+    count: Callable[[], int]
 
 
 @dataclass(frozen=True)
 class Run:
-    """The results of a run by name, in the order of its sections."""
+    """The results of a run by name, in the order of its sections.
+
+    They rest on the run's intermediate tables and cached claims, and can be used until it is closed.
+    """
 
     spark: SparkSession
     results: dict[str, Result]
+    resources: ExitStack
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.results[name].rows
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the cache and the intermediate tables, among them any copy of a database. Exports stay."""
+        self.resources.close()
+
     def summary(self) -> DataFrame:
         """One row per result, with its position, its section and its number of rows."""
         results = self.results.values()
-        counts = map_concurrently(self.spark, lambda result: result.rows.count(), results)
+        counts = map_concurrently(self.spark, lambda result: result.count(), results)
         summary = {
             "position": pa.array(range(1, len(results) + 1), pa.int32()),
             "section": pa.array([result.section for result in results], pa.string()),
@@ -54,28 +68,32 @@ def run_claims(source: TableSource, settings: Settings = DEFAULT_SETTINGS, conso
     """Load the claims once, build the results that the settings ask for, and show a preview of each.
 
     The results do not depend on each other, so they are built side by side. Previews go to
-    ``console``, by default to standard error.
+    ``console``, by default to standard error; the basic section opens with one of the claims.
     """
-    claims = load_claims(source, settings.tables.claims)
-    spark = claims.sparkSession
-    steps = plan_steps(claims, source, settings)
+    scratch = Scratch()
+    with ExitStack() as resources, scratch.collecting():
+        resources.callback(scratch.release)
+        claims = load_claims(source, settings.tables.claims)
+        spark, steps = claims.sparkSession, plan_steps(claims, source, settings)
+        if settings.cache_claims:
+            resources.callback(claims.persist().unpersist)
 
-    if settings.cache_claims:
-        claims.persist()
-    try:
         results = map_concurrently(spark, lambda step: _carry_out(step, settings.preview_rows), steps)
-    finally:
-        if settings.cache_claims:
-            claims.unpersist()
-    print(*(result.preview for result in results), sep="\n", file=console or sys.stderr)
-    return Run(spark, {step.name: result for step, result in zip(steps, results, strict=True)})
+        previews = [result.preview for result in results]
+        if any(step.section == "basic" for step in steps):
+            previews.insert(0, preview("basic: claims", claims, settings.preview_rows))
+        print(*previews, sep="\n", file=console or sys.stderr)
+        return Run(spark, {step.name: result for step, result in zip(steps, results, strict=True)}, resources.pop_all())
 
 
 def _carry_out(step: Step, preview_rows: int) -> Result:
     title = f"{step.section}: {step.name}"
     if step.brief:
-        # Showing it computes all of it, so it is stored and costs nothing more when it is used.
+        # Showing any of it computes all of it, so it is stored and costs nothing more when it is used.
         rows = materialize(step.build(), step.name)
-        return Result(step.section, rows, preview(title, rows.orderBy(*rows.columns), _LONGEST_PREVIEW))
+        listed = rows.coalesce(1).sortWithinPartitions(*rows.columns).collect()
+        shown = listed if step.is_preview else listed[:preview_rows]
+        return Result(step.section, rows, as_text(title, rows.columns, shown), lambda: len(listed))
     rows = step.build()
-    return Result(step.section, rows, preview(title, step.arrange(rows) if step.arrange else rows, preview_rows))
+    shown = preview(title, step.arrange(rows) if step.arrange else rows, preview_rows)
+    return Result(step.section, rows, shown, step.count or rows.count)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from policyframe.enrichment import audit, joins, ledger
@@ -13,7 +13,7 @@ from policyframe.plans.settings import Settings
 from policyframe.profiling import columns
 from policyframe.quality import checks, duplicates
 from policyframe.reports import ranking, scoring, totals
-from policyframe.session import shared_between_threads
+from policyframe.session import map_concurrently, shared_between_threads
 from policyframe.sinks.parquet import export
 from policyframe.sources.schemas import require_columns
 from policyframe.sources.tables import TableSource
@@ -26,26 +26,33 @@ Builder = Callable[[], DataFrame]
 class Step:
     """How to build one result, and how to ``arrange`` it for its preview.
 
-    A ``brief`` result has few rows whatever the input, and is shown in full.
+    A ``brief`` result has few rows whatever the input. If it ``is_preview`` itself, already cut to the
+    length that the settings ask for, it is shown in full. ``count`` tells the size without computing the rows.
     """
 
     section: str
     name: str
     build: Builder
     brief: bool = False
+    is_preview: bool = False
     arrange: Callable[[DataFrame], DataFrame] | None = None
+    count: Callable[[], int] | None = None
 
 
-def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> list[Step]:
-    """The steps of a run. Missing columns and join keys are reported here, before any step starts."""
+class SharedWork:
+    """The aggregates of the claims that several steps need. Each is computed once, by the first step that asks."""
 
-    @shared_between_threads
-    def ties() -> DataFrame:
-        return materialize(ranking.amount_ties(claims), "amount-ties")
+    def __init__(self, claims: DataFrame) -> None:
+        self.row_count = shared_between_threads(claims.count)
+        self.ties = shared_between_threads(lambda: materialize(ranking.amount_ties(claims), "amount-ties"))
+        self.type_figures = shared_between_threads(lambda: materialize(totals.type_figures(claims), "type-figures"))
 
-    steps = []
+
+def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> list[Step]:
+    """The steps of a run. Missing columns and join keys are reported here, before any step starts."""
+    steps, shared = [], SharedWork(claims)
     if not settings.joins_only:
-        on_claims_alone = _reports(claims, ties, settings) + _quality(claims, settings) + _profile(claims, settings)
+        on_claims_alone = _reports(claims, shared, settings) + _quality(claims, settings) + _profile(claims, settings)
         steps += [step for step in on_claims_alone if step.section in settings.sections]
     if "joins" not in settings.sections:
         return steps
@@ -53,17 +60,27 @@ def plan_steps(claims: DataFrame, source: TableSource, settings: Settings) -> li
     require_columns(claims, [settings.handler_key, *settings.status_keys], "claims")
     rates = conform_rates(source.read(settings.tables.rates))
     handlers = conform_handlers(source.read(settings.tables.handlers), settings.handler_key)
-    return steps + _joins(claims, ties, rates, handlers, settings) + _export(claims, rates, handlers, source, settings)
+    steps += _joins(claims, shared, rates, handlers, settings)
+    return steps + _export(claims, rates, handlers, source, settings)
+
 
+def _reports(claims: DataFrame, shared: SharedWork, settings: Settings) -> list[Step]:
+    def type_totals() -> DataFrame:
+        return totals.type_totals(totals.publish_view(claims), shared.type_figures())
+
+    def window_report() -> DataFrame:
+        return ranking.window_report(claims, shared.ties())
 
-def _reports(claims: DataFrame, ties: Builder, settings: Settings) -> list[Step]:
     def largest_first(report: DataFrame) -> DataFrame:
         return report.where(F.col("rank") <= settings.preview_rows).orderBy(F.desc("partition_total"), "row_num")
 
+    def risk_scores() -> DataFrame:
+        return scoring.risk_scores(claims, settings.extra_scores)
+
     return [
-        Step("basic", "policy_type_totals", lambda: totals.type_totals(totals.publish_view(claims))),
-        Step("window", "claim_window_report", lambda: ranking.window_report(claims, ties()), arrange=largest_first),
-        Step("scoring", "claim_risk_scoring", lambda: scoring.risk_scores(claims, settings.extra_scores)),
+        Step("basic", "policy_type_totals", type_totals),
+        Step("window", "claim_window_report", window_report, arrange=largest_first, count=shared.row_count),
+        Step("scoring", "claim_risk_scoring", risk_scores, count=shared.row_count),
     ]
 
 
@@ -82,36 +99,58 @@ def _quality(claims: DataFrame, settings: Settings) -> list[Step]:
 
     return [
         Step("quality", "quality_check_report", report, brief=True),
-        Step("quality", "quality_issue_samples", samples, brief=True),
+        Step("quality", "quality_issue_samples", samples, brief=True, is_preview=True),
         Step("quality", "invalid_claim_rows", lambda: checks.invalid_claims(claims, allowed)),
     ]
 
 
 def _profile(claims: DataFrame, settings: Settings) -> list[Step]:
+    def stored_counts(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(columns.value_counts(claims, name), "value-counts")
+
+    @shared_between_threads
+    def category_counts() -> dict[str, DataFrame]:
+        names = [name for name in columns.CATEGORY_COLUMNS if name in claims.columns]
+        return dict(map_concurrently(claims.sparkSession, stored_counts, names))
+
+    def top_values() -> DataFrame:
+        return columns.top_values(claims, settings.top_values, counted=category_counts())
+
     return [
-        Step("profile", "column_profile_report", lambda: columns.column_profile(claims), brief=True),
+        Step("profile", "column_profile_report", lambda: columns.column_profile(claims, category_counts()), brief=True),
         Step("profile", "numeric_summary", lambda: columns.numeric_profile(claims), brief=True),
-        Step("profile", "top_category_values", lambda: columns.top_values(claims, settings.top_values), brief=True),
+        Step("profile", "top_category_values", top_values, brief=True),
     ]
 
 
-def _joins(claims: DataFrame, ties: Builder, rates: DataFrame, handlers: DataFrame, settings: Settings) -> list[Step]:
+def _joins(
+    claims: DataFrame, shared: SharedWork, rates: DataFrame, handlers: DataFrame, settings: Settings
+) -> list[Step]:
     tables = (claims, rates, handlers, settings.handler_key)
-    main_join = Step("joins", "rates_handlers_join", lambda: joins.with_rates_and_handlers(*tables))
+
+    @shared_between_threads
+    def sizes() -> Row:
+        return audit.lookup_join_sizes(*tables).first()
+
+    def join(name: str, size: str, build: Builder) -> Step:
+        return Step("joins", name, build, count=lambda: sizes()[size])
+
+    main_join = join("rates_handlers_join", "rates_handlers", lambda: joins.with_rates_and_handlers(*tables))
     if settings.joins_only:
         steps = [main_join]
     elif "join_variants" in settings.sections:
+        figures = shared.type_figures
         steps = [
-            Step("joins", "claims_with_rates_inner", lambda: joins.with_rates(claims, rates, "inner")),
-            Step("joins", "claims_with_rates_left", lambda: joins.with_rates(claims, rates, "left")),
+            join("claims_with_rates_inner", "inner_rates", lambda: joins.with_rates(claims, rates, "inner")),
+            join("claims_with_rates_left", "left_rates", lambda: joins.with_rates(claims, rates, "left")),
             main_join,
-            Step("joins", "matching_claim_groups", lambda: joins.matching_groups(claims, ties())),
-            Step("joins", "claims_with_type_summary", lambda: joins.with_type_summary(claims)),
+            Step("joins", "matching_claim_groups", lambda: joins.matching_groups(claims, shared.ties())),
+            join("claims_with_type_summary", "type_summary", lambda: joins.with_type_summary(claims, figures())),
         ]
     else:
         return []
     if not settings.fast_mode:
-        steps.append(Step("joins", "join_section_counts", lambda: audit.join_sizes(*tables, ties()), brief=True))
+        steps.append(Step("joins", "join_section_counts", lambda: audit.join_sizes(*tables, shared.ties()), brief=True))
     return steps
 
 

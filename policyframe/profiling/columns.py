@@ -4,7 +4,7 @@ Every column is read and aggregated on its own, side by side in one job. A colum
 read only once in all, while a single wide aggregate would shuffle each value in a row as wide as the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -32,21 +32,41 @@ def value_counts(table: DataFrame, name: str) -> DataFrame:
     return table.groupBy(column(name).alias("value")).agg(F.count("*").alias("row_count"))
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """Each column's position and type, with the exact numbers of rows, nulls and distinct values."""
-    rows = F.col("row_count")
-    profiles = [
-        value_counts(table, field.name).agg(
-            F.lit(position).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.zeroifnull(F.sum(rows)).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.isnull("value"), rows))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
+def schema_report(table: DataFrame) -> DataFrame:
+    """Each column's position, name and type, and whether the schema admits nulls in it. No row is read."""
+    described = [
+        F.struct(*map(F.lit, (position, field.name, field.dataType.simpleString(), field.nullable)))
+        for position, field in enumerate(table.schema, 1)
+    ]
+    listed = table.sparkSession.range(1).select(F.inline(F.array(*described)))
+    return listed.toDF("position", "column_name", "data_type", "nullable")
+
+
+def column_profile(table: DataFrame, counted: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Each column's position and type, with the exact numbers of rows, nulls and distinct values.
+
+    A caller that has the ``value_counts`` of some columns already can pass them by name as ``counted``.
+    """
+    values = [
+        _counts_of(table, field.name, counted).select(
+            F.lit(position).alias("position"), F.isnull("value").alias("is_null"), "row_count"
         )
         for position, field in enumerate(table.schema, 1)
     ]
-    return reduce(DataFrame.union, profiles)
+    # A row for each column that counts nothing keeps the columns of an empty table in the profile.
+    placeholders = schema_report(table).select("position", F.lit(True), F.lit(0))
+    names, types = (F.lit(list(texts))[F.col("position") - 1] for texts in zip(*table.dtypes, strict=True))
+    return (
+        reduce(DataFrame.union, [*values, placeholders])
+        .groupBy("position")
+        .agg(
+            names.alias("column_name"),
+            types.alias("data_type"),
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("row_count"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+        )
+    )
 
 
 def numeric_profile(table: DataFrame) -> DataFrame:
@@ -55,21 +75,31 @@ def numeric_profile(table: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, summaries, empty_table(table.sparkSession, _NUMERIC_PROFILE))
 
 
-def top_values(table: DataFrame, count: int = 10, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+def top_values(
+    table: DataFrame,
+    count: int = 10,
+    columns: Sequence[str] = CATEGORY_COLUMNS,
+    counted: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """The ``count`` most frequent values of each listed column that the table has.
 
     Null is a value. Of equally frequent values the smaller comes first, so the list is repeatable.
+    ``counted`` is as in ``column_profile``.
     """
     order = [F.desc("row_count"), "column_value"]
     tops = empty_table(table.sparkSession, "column_name string, column_value string, row_count long")
     for name in columns:
         if name in table.columns:
-            counted = value_counts(table, name).select(F.lit(name), F.col("value").cast("string"), "row_count")
-            tops = tops.union(counted.toDF(*tops.columns).orderBy(*order).limit(count))
+            values = _counts_of(table, name, counted).select(F.lit(name), F.col("value").cast("string"), "row_count")
+            tops = tops.union(values.toDF(*tops.columns).orderBy(*order).limit(count))
     position = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
     return tops.select("column_name", position.alias("position"), "column_value", "row_count")
 
 
+def _counts_of(table: DataFrame, name: str, counted: Mapping[str, DataFrame] | None) -> DataFrame:
+    return counted[name] if counted and name in counted else value_counts(table, name)
+
+
 def _summarize(table: DataFrame, field: StructField) -> DataFrame:
     stored = column(field.name)
     values = limit_sketches(table.select(stored.alias("exact"), stored.cast("double").alias("value")))

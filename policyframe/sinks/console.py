@@ -1,6 +1,8 @@
 """Previews of results as text."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row
 
 
 def preview(title: str, result: DataFrame, rows: int) -> str:
@@ -8,8 +10,13 @@ def preview(title: str, result: DataFrame, rows: int) -> str:
 
     Unlike ``show``, this returns the text, so that previews made side by side can be printed in order.
     """
-    values = [["NULL" if value is None else str(value) for value in row] for row in result.take(rows)]
-    widths = [max(map(len, cells)) for cells in zip(result.columns, *values, strict=True)]
-    lines = [result.columns, ["-" * width for width in widths], *values]
+    return as_text(title, result.columns, result.take(rows))
+
+
+def as_text(title: str, columns: Sequence[str], rows: Iterable[Row]) -> str:
+    """Rows as an aligned table under a title."""
+    values = [["NULL" if value is None else str(value) for value in row] for row in rows]
+    widths = [max(map(len, cells)) for cells in zip(columns, *values, strict=True)]
+    lines = [columns, ["-" * width for width in widths], *values]
     table = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
     return "\n".join([f"== {title} ==", *table, ""])

@@ -14,6 +14,7 @@ from policyframe.plans.sections import plan_steps
 from policyframe.plans.settings import DATABASE_TABLES, Environment, Settings, TableNames
 from policyframe.sources.schemas import MissingColumnError
 from policyframe.sources.tables import ParquetFolder, load_claims
+from policyframe.workspace import list_paths
 from tests.building import claim, columns_frame, write_tables
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
@@ -80,7 +81,26 @@ def test_settings_reach_the_results_and_nothing_is_written_unasked(spark, tiny_d
     previews = console.getvalue().strip().split("\n\n")
     assert [len(text.splitlines()) for text in previews] == [3 + 2] * len(run.results)
     assert not list(tmp_path.iterdir())
-    assert not load_claims(ParquetFolder(spark, tiny_dir)).storageLevel.useMemory
+
+    [stored, *_] = run["matching_claim_groups"].inputFiles()
+    assert load_claims(ParquetFolder(spark, tiny_dir)).storageLevel.useMemory and list_paths(spark, stored)
+    run.close()
+    assert not load_claims(ParquetFolder(spark, tiny_dir)).storageLevel.useMemory and not list_paths(spark, stored)
+
+
+def test_every_preview_has_the_chosen_length_and_every_rule_as_many_samples(spark, sample_dir):
+    console, settings = io.StringIO(), Settings(sections=frozenset({"basic", "quality", "profile"}), preview_rows=2)
+    with run_claims(ParquetFolder(spark, sample_dir), settings, console=console) as run:
+        failed_rules = run["quality_check_report"].where("failed_count > 0").count()
+    shown = {lines[0]: len(lines) - 3 for lines in map(str.splitlines, console.getvalue().strip().split("\n\n"))}
+    assert shown.pop("== quality: quality_issue_samples ==") == 2 * failed_rules
+    assert next(iter(shown)) == "== basic: claims ==" and list(shown.values()) == [2] * 7
+
+
+def test_the_profile_delivers_its_side_results_as_tables(spark, tiny_dir, tmp_path):
+    JOBS["column_profile_report"](spark, tiny_dir, Settings(output_dir=str(tmp_path)))
+    assert_matches_sql(spark.table("top_category_values"), tiny_dir, plain_sql(JOBS["top_category_values"]))
+    assert spark.read.parquet(str(tmp_path / "numeric_summary")).count() == 5
 
 
 @pytest.mark.parametrize(

@@ -115,3 +115,9 @@ def test_an_amount_exactly_three_deviations_out_is_not_extreme(spark):
     claims = claims_frame(spark, [claim(claim_amount=value) for value in values])
     [clipped] = extremes.clipped_averages(claims, passes=1).collect()
     assert (clipped.kept_count, clipped.stddev_claim) == (19, pytest.approx(0.01, rel=1e-12))
+
+
+def test_the_schema_report_tells_which_columns_admit_nulls(spark):
+    table = spark.range(0).selectExpr("id", "CAST(NULL AS DECIMAL(12, 2)) AS `net.claim`")
+    expected = [(1, "id", "bigint", False), (2, "net.claim", "decimal(12,2)", True)]
+    assert rows_of(columns.schema_report(table)) == expected
