@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from policyframe.llm.documents import in_fold
 from policyframe.llm.jobs import PACKING_END_ID, TOXICITY_HOLDOUT
 from policyframe.llm.tokenizing import default_tokenizer_file
 from policyframe.sources.tables import read_table
-from policyframe.workspace import new_folder, temporary_tables
+from policyframe.workspace import list_paths, new_folder, temporary_tables
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +65,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, each one's result stored as Parquet before the next reads it.
 
-    The results stay in the shared folder, while each stage's intermediate tables are freed as soon as it is done.
+    The results stay in ``output_dir``, by default a new shared folder, while a stage's intermediate tables are freed
+    as soon as it is done. Given the folder of a run that was stopped, this carries on after its last complete stage.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        with temporary_tables():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if complete := list_paths(spark, f"{folder}/{name}/*/_SUCCESS"):
+            result = complete[0].removesuffix("/_SUCCESS")
+        else:
+            result = f"{folder}/{name}/attempt-{uuid4().hex}"
+            with temporary_tables():
+                stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
