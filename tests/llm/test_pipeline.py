@@ -64,3 +64,18 @@ def test_the_sequences_hold_the_cleaned_texts(tables, plain_ids):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_run_carries_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    data_dir, calls = write_tables(spark, tmp_path, CLEAN), []
+
+    def drop_one(_spark, docs, _folder):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where(F.col("doc_id") != calls[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_one), ("second", drop_one)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path / "output"))
+    assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "output")).count() == 58 and calls == [60, 59, 59]
