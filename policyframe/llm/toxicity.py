@@ -85,14 +85,16 @@ def train_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 40_000,
     max_terms: int = 16_384,
+    max_entries: int = 3_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     The fit sees at most ``max_examples`` labelled ids, drawn by hash, and the ``max_terms`` terms that tell the most
-    about them. ``counterfactual_weight`` is what a swapped sentence counts against one example; 0 turns that off.
+    about them. If those make over ``max_entries`` pairs of an example and one of its terms, fewer examples are drawn.
+    ``counterfactual_weight`` is what a swapped sentence counts against one example; 0 turns that off.
 
-    Null labels and labels without an id are ignored. Copies of a text count once, and as toxic if any is. Without
-    toxic examples the model finds nothing toxic.
+    Null labels and labels without an id are ignored. Copies of a text count once, and as toxic if any is. Unless
+    there are both toxic and clean examples, all texts score alike, and without toxic ones none is found toxic.
     """
     toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic)
@@ -100,7 +102,7 @@ def train_toxicity_model(
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
     examples = materialize(labelled.groupBy("text").agg(toxic), "toxicity-examples")
 
-    vocabulary, features, is_toxic = _describe(examples, _telling_terms(examples, max_terms))
+    vocabulary, features, is_toxic = _describe(examples, _telling_terms(examples, max_terms), max_entries)
     penalty = _counterfactual_penalty(examples, vocabulary, IdentitySwaps(identity_terms), counterfactual_weight)
     weights, bias = fit_logistic(features, is_toxic, penalty, len(vocabulary.terms), _LASSO)
 
@@ -144,10 +146,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in best.collect()]
 
 
-def _describe(examples: DataFrame, terms: list[str]) -> tuple[Vocabulary, SparseMatrix, np.ndarray]:
+def _describe(examples: DataFrame, terms: list[str], max_entries: int) -> tuple[Vocabulary, SparseMatrix, np.ndarray]:
     """The vocabulary, features and labels of the examples, in an order that does not depend on their partitioning."""
     counted = text_function(partial(_listed_uses, terms=terms), _LISTED_USES).alias("counted")
-    table = examples.select(F.xxhash64("text").alias("order"), "toxic", counted).toArrow().sort_by("order")
+    described = materialize(examples.select(F.xxhash64("text").alias("draw"), "toxic", counted), "example-terms")
+    (entries,) = described.agg(F.sum(F.size("counted.terms"))).first()
+    table = described.where(F.pmod("draw", F.lit(entries or 1)) < max_entries).toArrow().sort_by("draw")
     n_words, term_lists, use_lists = table["counted"].combine_chunks().flatten()
     row, term, uses = map(np.asarray, (term_lists.value_parent_indices(), term_lists.flatten(), use_lists.flatten()))
     is_toxic, n_words = table["toxic"].to_numpy(), n_words.to_numpy()

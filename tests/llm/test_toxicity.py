@@ -60,7 +60,8 @@ def test_odd_rows_each_get_a_low_score_and_stay(spark, model):
 
 def test_a_bounded_sample_gives_the_same_model_however_the_tables_are_divided(spark):
     docs, labels = biased_examples(spark)
-    one, other = (train_toxicity_model(docs.repartition(n), labels.repartition(n), max_examples=99) for n in (1, 5))
+    bounds = {"max_examples": 99, "max_entries": 150}
+    one, other = (train_toxicity_model(docs.repartition(n), labels.repartition(n), **bounds) for n in (1, 5))
     assert one.vocabulary.terms == other.vocabulary.terms != []
     assert one.weights == pytest.approx(other.weights, abs=1e-4)
 
