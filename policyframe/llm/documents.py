@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.operators.joins import join_aggregates
-from policyframe.operators.sizes import fits_broadcast
-from policyframe.workspace import materialize
 
 # The hash tells apart different texts whose ids are equal or missing.
 KEY = ("doc_id", "text_hash")
@@ -66,9 +64,8 @@ def rewrite_texts(
 def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join the documents, each wrapped in the struct ``document``, to a table with one row per key.
 
-    Findings that are measured to be small are broadcast. Otherwise a hash join spares sorting the texts, and
-    adaptive execution splits the partition of a row that repeats very often.
+    Findings grow with the corpus, so they are never broadcast. A hash join spares sorting the texts, and adaptive
+    execution splits the partition of a row that repeats very often.
     """
-    findings = materialize(findings, "findings")
-    findings = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("shuffle_hash")
-    return join_aggregates(docs.select(F.struct("*").alias("document"), *key_columns()), findings, KEY, how)
+    wrapped = docs.select(F.struct("*").alias("document"), *key_columns())
+    return join_aggregates(wrapped, findings.hint("shuffle_hash"), KEY, how)
