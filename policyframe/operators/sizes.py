@@ -39,7 +39,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     size, limit = estimated_bytes(table), broadcast_limit(table.sparkSession)
     if size <= limit:
         row_bytes = sum(map(_field_bytes, table.schema), F.lit(_FIELD_BYTES).cast("long"))
-        (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+        (size,) = table.coalesce(1).agg(F.zeroifnull(F.sum(row_bytes))).first()
     _log.info("A table of %s has %d bytes; up to %d are broadcast", table.columns, size, limit)
     return size <= limit
 
