@@ -28,8 +28,13 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
 
 def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that hold about ``size`` bytes each."""
-    return runs_of_weight(pc.binary_length(texts).to_numpy(), size)
+    """Runs of whole texts that hold about ``size`` bytes each.
+
+    Arrow would keep the memory of the greediest run for as long as the worker lives, so it is handed back after each.
+    """
+    for portion in runs_of_weight(pc.binary_length(texts).to_numpy(), size):
+        yield portion
+        pa.default_memory_pool().release_unused()
 
 
 def runs_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

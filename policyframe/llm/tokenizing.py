@@ -21,7 +21,7 @@ from policyframe.llm.batches import text_portions
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _PORTION_BYTES = 4 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _STRETCHES_PER_CALL = 512
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]*$"
 

@@ -39,7 +39,6 @@ _LEAST_EXPECTED_USES = 0.01
 _DEVIATIONS_PER_UNIT = 3
 
 _PAIRS_AT_ONCE = 2000
-_COUNTED_BYTES_AT_ONCE = 4 << 20
 _LISTED_USES = "struct<n_words: long, terms: array<long>, uses: array<long>>"
 
 
@@ -178,7 +177,7 @@ def _counterfactual_penalty(
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term of each portion, the toxic texts that have it, and its uses in toxic and in clean texts."""
     for batch in batches:
-        for portion in text_portions(batch["text"], _COUNTED_BYTES_AT_ONCE):
+        for portion in text_portions(batch["text"]):
             is_toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)
             rows, words = _words(batch["text"][portion].to_pylist())
             for terms in map(pc.dictionary_encode, _terms_of(words.dictionary)):
