@@ -26,28 +26,40 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     tally: str = "lines_removed",
+    spare_copied_pages: bool = False,
 ) -> DataFrame:
     """All rows and columns, without the lines that occur on ``min_sites`` or more sites; ``tally`` counts those.
 
     Lines end at line feeds and are compared without the ASCII blanks around them. Every occurrence goes, so a text
     may end up empty. Blank lines stay, as do null texts and the order and spelling of all other lines.
 
+    A page that many sites have copied is widespread in every line, and would vanish from the corpus. With
+    ``spare_copied_pages``, a line stays if over half of the documents that have it are over half made of widespread
+    lines, by bytes. The copies then keep their body and lose only their boilerplate, ready for a near-duplicate search.
+
     A null site adds to no line's spread, but its documents are cleaned too. Repeated rows add nothing, and all stay.
     """
     lines = materialize(hashed_lines(docs, site), "lines")
     widespread = line_spread(lines, min_sites, sketch_bits).where(F.col("sites") >= min_sites).select("line_hash")
     condemned = join_summary(lines.drop("site"), materialize(widespread, "boilerplate"), ["line_hash"], "semi")
+    if spare_copied_pages:
+        condemned = _outside_copied_bodies(condemned)
     edits = condemned.groupBy(*KEY).agg(F.collect_set("number").alias("edits"))
     return rewrite_texts(docs, edits, _without_lines, tally)
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
-    """Every line that is not blank as its document's key, its ``number`` there, ``line_hash`` and a hashed ``site``."""
+    """Every line that is not blank as its document's key, its ``number`` there, ``line_hash`` and a hashed ``site``.
+
+    ``line_bytes`` and ``text_bytes`` are the sizes of the line and of its document, each with a closing line feed.
+    """
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
-    lines = docs.select(*key_columns(), site_hash, F.split("text", "\n").alias("lines"))
-    lines = lines.select(*KEY, "site", F.posexplode_outer("lines").alias("number", "line"))
+    text_bytes, line_bytes = ((F.octet_length(name) + 1).alias(f"{name}_bytes") for name in ("text", "line"))
+    lines = docs.select(*key_columns(), site_hash, text_bytes, F.split("text", "\n").alias("lines"))
+    lines = lines.select(*KEY, "site", "text_bytes", F.posexplode_outer("lines").alias("number", "line"))
     content = F.btrim("line", F.lit(_BLANKS))
-    return lines.where(content != "").select(*KEY, "number", F.xxhash64(content).alias("line_hash"), "site")
+    line_hash = F.xxhash64(content).alias("line_hash")
+    return lines.where(content != "").select(*KEY, "number", line_hash, "site", line_bytes, "text_bytes")
 
 
 def line_spread(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -67,6 +79,17 @@ def line_spread(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int =
     return counted.union(contenders.where(~doubtful).withColumn("exact", F.lit(False)))
 
 
+def _outside_copied_bodies(widespread: DataFrame) -> DataFrame:
+    """The occurrences of widespread lines, less those of lines that mostly stand in documents with little else."""
+    occurrences = materialize(widespread.distinct(), "widespread-lines")
+    is_copy = 2 * F.sum("line_bytes") > F.max("text_bytes")
+    pages = occurrences.groupBy(*KEY).agg(is_copy.alias("is_copy"), F.collect_set("line_hash").alias("line_hashes"))
+    votes = pages.select("is_copy", F.explode("line_hashes").alias("line_hash"))
+    verdicts = votes.groupBy("line_hash").agg((2 * F.count_if("is_copy") > F.count("*")).alias("is_body"))
+    bodies = materialize(verdicts.where("is_body").select("line_hash"), "copied-lines")
+    return join_summary(occurrences, bodies, ["line_hash"], "anti")
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     """Passing the lines through a one-element array splits the text once, instead of once for each line kept."""
 

@@ -39,6 +39,27 @@ def test_the_spread_decides_and_not_the_count(request, session):
     assert cleaned.columns == [*table.columns, "lines_removed"]
 
 
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_copied_pages_can_keep_their_body_and_still_lose_their_footer(request, session):
+    body, footer = f"{prose(1, 40)}\n\n{prose(2, 40)}", "all rights reserved"
+    texts = [*(prose(10 + number, 30) for number in range(12)), *[body] * 3, f"{body}\nsent in by a reader"]
+    pages = [Doc(number, text, source=f"s{number}") for number, text in enumerate(texts)]
+    # However often it repeats itself or its footer, this document has one vote.
+    only_footers = [Doc(None, "\n".join([footer] * 50))] * 50
+    docs = [*(page._replace(text=f"{page.text}\n{footer}") for page in pages), *only_footers, *ODD_DOCS]
+    cleaned = remove_boilerplate(corpus(request.getfixturevalue(session), docs), min_sites=3, spare_copied_pages=True)
+
+    expected = [(page.doc_id, page.text, 1) for page in pages] + [(doc.doc_id, doc.text, 0) for doc in ODD_DOCS]
+    assert tally(cleaned, "doc_id", "text", "lines_removed") == Counter(expected + [(None, "", 50)] * 50)
+
+
+def test_exactly_half_of_a_page_or_of_the_pages_spares_no_line(spark):
+    texts = ["half\nown1", "half\nown2", "tied", "tied\nwith more of its own", "most\nown", "most\nyet"]
+    docs = corpus(spark, [Doc(number, text, source=f"s{number}") for number, text in enumerate(texts)])
+    cleaned = remove_boilerplate(docs, min_sites=2, spare_copied_pages=True).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == ["own1", "own2", "", "with more of its own", *texts[4:]]
+
+
 def test_only_lines_near_the_threshold_are_counted_exactly(at_scale):
     spreads = "explode(array(1, 100, 990, 999, 1000, 1001, 1010, 5000)) AS line_hash"
     lines = at_scale.range(2).selectExpr(spreads).selectExpr("*", "explode(sequence(1, line_hash)) AS site")
