@@ -30,10 +30,11 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents of which that leaves only blanks.
 
+    The body of a page that many sources have copied stays, so that the next stage sees the copies whole and keeps one.
     ``n_chars`` follows a shortened text. Documents that lose no line, null and empty ones among them, stay unchanged.
     """
     (tally,) = unique_names(["lines_removed"], docs.columns)
-    cleaned, shortened = boilerplate.remove_boilerplate(docs, tally=tally), F.col(tally) > 0
+    cleaned, shortened = boilerplate.remove_boilerplate(docs, tally=tally, spare_copied_pages=True), F.col(tally) > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(shortened, length).otherwise(F.col("n_chars")))
