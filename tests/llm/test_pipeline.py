@@ -62,6 +62,16 @@ def test_the_sequences_hold_the_cleaned_texts(tables, plain_ids):
     assert packed == [token for doc in CLEAN for token in (*plain_ids(doc.text), 1)]
 
 
+def test_one_copy_of_a_page_on_many_sites_reaches_the_sequences(spark, tmp_path, plain_ids):
+    article = "\n".join(prose(600 + number, 400) for number in range(5))
+    copies = [Doc(300 + number, article + " update" * (number % 2), source=f"mirror{number}") for number in range(24)]
+    docs = [doc._replace(text=f"{doc.text}\n{FOOTER}") for doc in (*CLEAN, *copies)]
+    sequences = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs))
+    pieces = unpack_pieces(sequences).where("doc_id >= 300").orderBy("doc_id", "start").collect()
+    assert {piece.doc_id for piece in pieces} == {300}
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == [*plain_ids(article), 1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
 
