@@ -155,8 +155,13 @@ def _describe(examples: DataFrame, terms: list[str], max_entries: int) -> tuple[
     row, term, uses = map(np.asarray, (term_lists.value_parent_indices(), term_lists.flatten(), use_lists.flatten()))
     is_toxic, n_words = table["toxic"].to_numpy(), n_words.to_numpy()
 
-    clean_uses = np.bincount(term, uses * ~is_toxic[row], len(terms))
-    vocabulary = Vocabulary(terms, clean_uses / max(n_words[~is_toxic].sum(), 1))
+    def clean_total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(term, values * ~is_toxic[row], len(terms))
+
+    overall_rate = clean_total(uses) / max(n_words[~is_toxic].sum(), 1)
+    # A term of one language or topic is rare overall, yet recurs in the clean texts that have it at all.
+    repeat_rate = clean_total(np.minimum(uses, _USES_PER_TEXT) - 1) / np.maximum(clean_total(n_words[row]), 1)
+    vocabulary = Vocabulary(terms, np.maximum(overall_rate, repeat_rate))
     return vocabulary, SparseMatrix.of(row, term, vocabulary.excess(term, uses, n_words[row])), is_toxic
 
 

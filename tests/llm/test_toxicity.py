@@ -49,6 +49,20 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark, mod
     assert min(scores(spark, model, "Christian people are GROLBY!", "you snerk", f"{LONG_TEXT} grolb snerks")) > 0.5
 
 
+def test_a_word_that_is_innocent_in_one_topic_is_judged_by_its_rate_there(spark):
+    """One clean text in forty is about a hobby in which a snerk is a tool, named once in 200 words."""
+
+    def hobby(seed, mentions):
+        return " ".join(f"{prose(seed * 100 + part, 199)} snerk" for part in range(mentions))
+
+    clean = [prose(number, 800) if number % 40 else hobby(number, 4) for number in range(400)]
+    toxic = [f"{prose(-number, 800)}{' snerk' * 12}" for number in range(40)]
+    labels = columns_frame(spark, doc_id=list(range(440)), toxic=[0] * 400 + [1] * 40)
+    model = train_toxicity_model(corpus(spark, numbered(clean + toxic)), labels)
+    long_article, rant = scores(spark, model, hobby(999, 40), f"{prose(999, 800)}{' snerk' * 12}")
+    assert long_article < 0.5 < rant
+
+
 def test_odd_rows_each_get_a_low_score_and_stay(spark, model):
     docs = corpus(spark, [*ODD_DOCS, Doc(None, "grolb snerk")])
     scored = score_toxicity(docs, model)
