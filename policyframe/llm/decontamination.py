@@ -23,7 +23,8 @@ SHINGLE_WORDS = 5
 CONTAMINATED_ONE_IN = 20
 
 # In a text whose A to Z are lowered: runs of ASCII letters and digits, and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The JVM matches this many times faster than the negated class of all other characters.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # Rows of at most four numbers each, which makes some 150 MB.
 BROADCAST_ROWS = 3_000_000

@@ -68,6 +68,12 @@ def test_short_items_edges_and_odd_rows(spark):
     assert_finds_all(spark, [*numbered(texts), *[Doc(None, ITEM)] * 2, *ODD_DOCS], items)
 
 
+def test_only_ascii_signs_and_blanks_separate_words(spark):
+    code_points = [*range(0x101), 0x2028, 0x212A, 0x3000, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]
+    docs = numbered(f"left{chr(code_point)}right" for code_point in code_points)
+    assert_finds_all(spark, docs, [(1, "left right"), (2, "leftkright"), (3, "leftéright")])
+
+
 @pytest.mark.parametrize("options", [{"broadcast_rows": 20}, {"containment": 0.6}], ids=["in turns", "inexact"])
 def test_texts_of_very_few_different_words(at_scale, options):
     chance = random.Random(1)
