@@ -53,6 +53,25 @@ def test_copied_pages_can_keep_their_body_and_still_lose_their_footer(request, s
     assert tally(cleaned, "doc_id", "text", "lines_removed") == Counter(expected + [(None, "", 50)] * 50)
 
 
+def sparing_copies(session, texts):
+    docs = corpus(session, [Doc(number, text, source=f"s{number}") for number, text in enumerate(texts)])
+    cleaned = remove_boilerplate(docs, min_sites=3, spare_copied_pages=True)
+    return [text for _, text in sorted(rows_of(cleaned.select("doc_id", "text")))]
+
+
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_a_crowd_of_copies_does_not_shield_a_common_footer(request, session):
+    texts = [*[f"{prose(1, 40)}\n{prose(2, 40)}"] * 20, *(prose(10 + number, 30) for number in range(4)), "brief"]
+    with_footers = [f"{text}\nall rights reserved" for text in texts]
+    assert sparing_copies(request.getfixturevalue(session), with_footers) == texts
+
+
+@pytest.mark.parametrize("quoting", [1, 4])
+def test_a_copied_body_stays_in_the_copies_and_leaves_the_pages_that_quote_it(spark, quoting):
+    body, own = prose(1, 20), [prose(10 + number, 60) for number in range(quoting)]
+    assert sparing_copies(spark, [body] * 20 + [f"{text}\n{body}" for text in own]) == [body] * 20 + own
+
+
 def test_exactly_half_of_a_page_or_of_the_pages_spares_no_line(spark):
     texts = ["half\nown1", "half\nown2", "tied", "tied\nwith more of its own", "most\nown", "most\nyet"]
     docs = corpus(spark, [Doc(number, text, source=f"s{number}") for number, text in enumerate(texts)])
