@@ -2,7 +2,7 @@
 
 Identical vectors are searched once. Each distinct one resides in its nearest cell of the index and visits the cells
 next to it. Cells are shuffled in strips, runs within one row of the grid, so that a vector travels once to a strip
-however many of its cells it visits.
+however many of its cells it visits. Each vector length has an index of its own, or is rare enough to need none.
 """
 
 import logging
@@ -28,6 +28,7 @@ THRESHOLD = 0.93
 _VECTORS_PER_CELL = 32
 _SAMPLES_PER_CENTROID = 16
 _CELLS_PER_STRIP = 32
+_VECTORS_WORTH_AN_INDEX = 1024
 _NUMBERS_AT_ONCE = 1 << 20
 _CONTENT = ("content_high", "content_low")
 _LINKS = "member long, label long, links long"
@@ -47,8 +48,9 @@ def near_duplicate_vectors(
     Vectors of the same label and length are linked if the search brings them together and their cosine, in double
     precision, is ``threshold`` or more. It visits enough cells to find the share ``target_recall`` of the pairs at
     exactly that cosine; closer pairs are missed less often, and identical ones never. The codebooks are fitted on at
-    most ``max_sample`` vectors, and all vectors are indexed. ``component_id`` is the least ``vec_id`` that a chain of
-    links reaches, and that row is ``kept``.
+    most ``max_sample`` vectors of each length, and all vectors are indexed; those of a rare length are compared with
+    all others of their label and length. ``component_id`` is the least ``vec_id`` that a chain of links reaches, and
+    that row is ``kept``.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Repeated rows link with each other. A null ``vec_id`` names no component and is not kept.
@@ -109,24 +111,20 @@ def _comparable(embeddings: DataFrame) -> DataFrame:
 
 def _search(distinct: DataFrame, threshold: float, recall: float, max_sample: int, tile_rows: int) -> DataFrame:
     """For each tile, its linked members with a ``label`` that they share and the number of rows they link to there."""
-    scopes = distinct.groupBy("scope", F.size("embedding").alias("length")).count()
-    lengths = scopes.groupBy("length").agg(F.sum("count").alias("vectors"), F.sum(F.col("count") ** 2).alias("pairs"))
-    usual = lengths.orderBy(F.desc("vectors"), "length").first()
-    if usual is None:
+    indexes = _fit_indexes(distinct, threshold, recall, max_sample)
+    if not indexes:
         return empty_table(distinct.sparkSession, _LINKS)
 
-    # The grid is sized for the scope that the average vector lies in, since no other vectors are compared.
-    side = math.ceil(math.sqrt(usual.pairs / usual.vectors / _VECTORS_PER_CELL))
-    typical = distinct.where(F.size("embedding") == usual.length).select("content_high", "embedding")
-    sample = _unit_vectors(bounded_sample(typical, "content_high", max_sample).toArrow()["embedding"].combine_chunks())
-    index = MultiIndex.fit(sample, min(side, math.ceil(len(sample) / _SAMPLES_PER_CENTROID)))
-    probes = index.probes_for_recall(sample, threshold, recall)
-    _log.info("Each vector visits %d of %d cells", probes, index.side**2)
-
     @F.arrow_udf("array<struct<strip: long, cells: long, resident: boolean>>")
     def itinerary(vectors: pa.Array) -> pa.Array:
-        runs = runs_of_weight(np.full(len(vectors), index.dimension + probes), _NUMBERS_AT_ONCE)
-        return pa.concat_arrays([_itineraries(vectors[run], index, probes) for run in runs])
+        lengths, parts = pc.list_value_length(vectors).to_numpy(), []
+        for length in np.unique(lengths).tolist():
+            # In a grid of one cell, every vector meets all others of its scope.
+            index, probes = indexes.get(length) or (MultiIndex.fit(np.zeros((1, length)), side=1), 1)
+            rows = np.flatnonzero(lengths == length)
+            runs = runs_of_weight(np.full(len(rows), index.dimension + probes), _NUMBERS_AT_ONCE)
+            parts += [_itineraries(vectors.take(rows[run]), index, probes) for run in runs]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     routed = distinct.select("member", "content_high", "copies", "embedding", "scope")
     routed = materialize(routed.withColumn("stops", itinerary("embedding")), "vector-itineraries")
@@ -139,9 +137,31 @@ def _search(distinct: DataFrame, threshold: float, recall: float, max_sample: in
     return tiles.groupBy("scope", "cell", "tile").applyInArrow(link, _LINKS)
 
 
+def _fit_indexes(
+    distinct: DataFrame, threshold: float, recall: float, max_sample: int
+) -> dict[int, tuple[MultiIndex, int]]:
+    """An index and its number of probes for the commonest length, and for each other one whose scopes are large."""
+    scopes = distinct.groupBy("scope", F.size("embedding").alias("length")).count()
+    lengths = scopes.groupBy("length").agg(F.sum("count").alias("vectors"), F.sum(F.col("count") ** 2).alias("pairs"))
+    indexes = {}
+    for length, vectors, pairs in sorted(lengths.collect(), key=lambda row: (-row.vectors, row.length)):
+        if indexes and pairs / vectors < _VECTORS_WORTH_AN_INDEX:
+            continue
+        # The grid is sized for the scope that the average vector lies in, since no other vectors are compared.
+        side = math.ceil(math.sqrt(pairs / vectors / _VECTORS_PER_CELL))
+        alike = distinct.where(F.size("embedding") == length).select("content_high", "embedding")
+        drawn = bounded_sample(alike, "content_high", max_sample)
+        sample = _unit_vectors(drawn.toArrow()["embedding"].combine_chunks())
+        index = MultiIndex.fit(sample, min(side, math.ceil(len(sample) / _SAMPLES_PER_CENTROID)))
+        probes = index.probes_for_recall(sample, threshold, recall)
+        _log.info("Each vector of length %d visits %d of %d cells", length, probes, index.side**2)
+        indexes[length] = index, probes
+    return indexes
+
+
 def _itineraries(vectors: pa.Array, index: MultiIndex, probes: int) -> pa.Array:
     """For each vector the strip that it resides in and those that it visits, each with a bit mask of ``cells``."""
-    visited = index.nearest_cells(_unit_vectors(vectors, index.dimension), probes)
+    visited = index.nearest_cells(_unit_vectors(vectors), probes)
     row, column = np.divmod(np.c_[visited[:, 0], np.sort(visited, axis=1)], index.side)
     strip, bit = row * index.side + column // _CELLS_PER_STRIP, 1 << column % _CELLS_PER_STRIP
 
@@ -183,11 +203,9 @@ def _close_pairs(
         yield some[visitor], hosts[host]
 
 
-def _unit_vectors(vectors: pa.Array, dimension: int | None = None) -> np.ndarray:
-    """A matrix of the vectors at length one. With a ``dimension`` they are first cut or padded to fit the index."""
-    if dimension is not None:
-        vectors = pc.list_slice(vectors, 0, dimension, return_fixed_size_list=True)
-    matrix = vectors.flatten().fill_null(0).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _unit_vectors(vectors: pa.Array) -> np.ndarray:
+    """A matrix of the vectors at length one."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares of very large or small components finite.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)

@@ -59,6 +59,24 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_just_below_is_link
     assert measure_recall(embeddings, found, one_in=5) == pytest.approx(n_links[::5].sum() / expected[::5].sum())
 
 
+def test_pairs_of_every_length_are_found_though_their_first_components_differ(spark):
+    random = np.random.default_rng(3)
+
+    def pairs(count, length):
+        head, tail = (unit(random.normal(size=(count, size))) for size in (8, length - 8))
+        return np.r_[np.c_[0.18 * head, tail], np.c_[-0.18 * head, tail]]
+
+    commonest, frequent, rare = unit(random.normal(size=(2000, 8))), pairs(700, 40), pairs(50, 48)
+    vectors = [vector for some in (commonest, frequent, rare) for vector in some.tolist()]
+    rows = [(number, vectors[number], 0) for number in random.permutation(len(vectors)).tolist()]
+    n_links = np.array(sorted(rows_of(near_duplicate_vectors(table(spark, rows)))))[:, 1]
+
+    by_length = np.split(n_links, np.cumsum([len(commonest), len(frequent)]))
+    for some, found, recall in zip((commonest, frequent, rare), by_length, (0.95, 0.95, 1)):
+        expected = true_links(some, np.zeros(len(some))).sum(axis=1)
+        assert (found <= expected).all() and found.sum() >= recall * expected.sum() > 0
+
+
 def test_a_crowd_of_copies_and_near_copies_is_split_without_losing_a_link(at_scale):
     random = np.random.default_rng(2)
     strangers = unit(random.normal(size=(150, 24)))
