@@ -50,6 +50,20 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     assert all(sum(row[column] for row in found) for column in ("n_assign", "n_access", "n_hex", "n_live"))
 
 
+def test_a_candidate_of_a_wider_rule_is_listed_whatever_its_verdict(spark, tmp_path):
+    # These tokens are made up for the test.
+    holders = [("live", made_up_key(1), 1), ("shared", made_up_key(2), 2), ("example", made_up_key(3), 3)]
+    holders += [("placeholder", "x" * 24, 1)]
+    docs = [
+        Doc(number, f"use ghp_{key}", source=f"owner{owner}")
+        for number, (_, key, owners) in enumerate(holders)
+        for owner in range(owners)
+    ]
+    corpus(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tally(jobs.secret_spans(spark, str(tmp_path)), "spans", "n_live", "n_example")
+    assert found == {(f"{name}:4:32", name == "live", name == "example"): owners for name, _, owners in holders}
+
+
 def test_ownership_tells_copied_examples_from_live_credentials(at_scale):
     holders = {
         ("example", 30, 30): [(f"owner{number}", "app") for number in range(30)],
