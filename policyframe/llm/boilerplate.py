@@ -35,16 +35,16 @@ def remove_boilerplate(
 
     A page that many sites have copied is widespread in every line, and would vanish from the corpus. With
     ``spare_copied_pages``, a document that is over half made of widespread lines, by bytes, counts as a copy. A line
-    stays in the copies if they are over half of the documents that have it, and goes from all other documents. A line
-    that is widespread even without the copies is a notice, and for it only documents over half made of notices count
-    as copies. So copies keep their body, ready for a near-duplicate search, and their number shields no common footer.
+    stays in the copies if they are over half of the documents that have it, and always goes from all other documents.
+    The copies then keep their body, ready for a near-duplicate search.
 
     A null site adds to no line's spread, but its documents are cleaned too. Repeated rows add nothing, and all stay.
     """
     lines = materialize(hashed_lines(docs, site), "lines")
-    condemned = join_summary(lines, _widespread_hashes(lines, min_sites, sketch_bits), ["line_hash"], "semi")
+    widespread = line_spread(lines, min_sites, sketch_bits).where(F.col("sites") >= min_sites).select("line_hash")
+    condemned = join_summary(lines.drop("site"), materialize(widespread, "boilerplate"), ["line_hash"], "semi")
     if spare_copied_pages:
-        condemned = _outside_copied_bodies(condemned, min_sites, sketch_bits)
+        condemned = _outside_copied_bodies(condemned)
     edits = condemned.groupBy(*KEY).agg(F.collect_set("number").alias("edits"))
     return rewrite_texts(docs, edits, _without_lines, tally)
 
@@ -80,34 +80,17 @@ def line_spread(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int =
     return counted.union(contenders.where(~doubtful).withColumn("exact", F.lit(False)))
 
 
-def _widespread_hashes(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    spread = line_spread(lines, min_sites, sketch_bits)
-    return materialize(spread.where(F.col("sites") >= min_sites).select("line_hash"), "boilerplate")
-
-
-def _outside_copied_bodies(widespread: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+def _outside_copied_bodies(widespread: DataFrame) -> DataFrame:
     """The occurrences of widespread lines, less those that stand in a copy and whose line mostly does so."""
-    occurrences = materialize(_mark_copies(widespread, min_sites, sketch_bits), "marked-lines")
+    is_copy = 2 * F.sum("line_bytes").over(Window.partitionBy(*KEY)) > F.col("text_bytes")
+    marked = widespread.distinct().select(*KEY, "number", "line_hash", is_copy.alias("is_copy"))
+    occurrences = materialize(marked, "widespread-lines")
     votes = occurrences.drop("number").distinct()
-    verdicts = votes.groupBy("line_hash").agg((2 * F.count_if("is_copy") > F.count("*")).alias("is_copy"))
-    bodies = materialize(verdicts.where("is_copy"), "copied-lines")
+    verdicts = votes.groupBy("line_hash").agg((2 * F.count_if("is_copy") > F.count("*")).alias("is_body"))
+    bodies = materialize(verdicts.where("is_body").select("line_hash", F.lit(True).alias("is_copy")), "copied-lines")
     return join_summary(occurrences, bodies, ["line_hash", "is_copy"], "anti")
 
 
-def _mark_copies(widespread: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """Each distinct occurrence with ``is_copy``: whether its document counts as a copy for that line."""
-    on_sites = materialize(widespread.distinct(), "widespread-lines")
-    occurrences, size = on_sites.drop("site").distinct(), F.col("line_bytes")
-    pages = occurrences.groupBy(*KEY).agg((2 * F.sum(size) > F.max("text_bytes")).alias("is_copy"))
-    copies = materialize(pages.where("is_copy").select(*KEY), "copied-pages")
-    notices = _widespread_hashes(join_summary(on_sites, copies, KEY, "anti"), min_sites, sketch_bits)
-
-    marked = join_summary(occurrences, notices.withColumn("is_notice", F.lit(True)), ["line_hash"])
-    is_notice, page = F.col("is_notice"), Window.partitionBy(*KEY)
-    shared_bytes = F.when(is_notice, F.sum(F.when(is_notice, size)).over(page)).otherwise(F.sum(size).over(page))
-    return marked.select(*KEY, "number", "line_hash", (2 * shared_bytes > F.col("text_bytes")).alias("is_copy"))
-
-
 def _without_lines(text: Column, numbers: Column) -> Column:
     """Passing the lines through a one-element array splits the text once, instead of once for each line kept."""
 

@@ -60,16 +60,17 @@ def sparing_copies(session, texts):
 
 
 @pytest.mark.parametrize("session", ["spark", "at_scale"])
-def test_a_crowd_of_copies_does_not_shield_a_common_footer(request, session):
-    texts = [*[f"{prose(1, 40)}\n{prose(2, 40)}"] * 20, *(prose(10 + number, 30) for number in range(4)), "brief"]
-    with_footers = [f"{text}\nall rights reserved" for text in texts]
-    assert sparing_copies(request.getfixturevalue(session), with_footers) == texts
+def test_a_crowd_of_copies_does_not_shield_its_footer_in_other_pages(request, session):
+    body, own = f"{prose(1, 40)}\n{prose(2, 40)}", [prose(10 + number, 30) for number in range(4)]
+    texts = [f"{text}\nall rights reserved" for text in [body] * 20 + own]
+    assert sparing_copies(request.getfixturevalue(session), texts) == texts[:20] + own
 
 
 @pytest.mark.parametrize("quoting", [1, 4])
-def test_a_copied_body_stays_in_the_copies_and_leaves_the_pages_that_quote_it(spark, quoting):
-    body, own = prose(1, 20), [prose(10 + number, 60) for number in range(quoting)]
-    assert sparing_copies(spark, [body] * 20 + [f"{text}\n{body}" for text in own]) == [body] * 20 + own
+def test_a_paragraph_stays_in_the_copies_and_leaves_the_pages_that_quote_it(spark, quoting):
+    quoted, own = prose(1, 20), [prose(10 + number, 60) for number in range(quoting)]
+    copies = [f"{quoted}\n{prose(2, 60)}"] * 20
+    assert sparing_copies(spark, copies + [f"{text}\n{quoted}" for text in own]) == copies + own
 
 
 def test_exactly_half_of_a_page_or_of_the_pages_spares_no_line(spark):
