@@ -22,7 +22,7 @@ def made_up_key(seed):
 
 def plain_spans(text):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -50,6 +50,33 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     assert all(sum(row[column] for row in found) for column in ("n_assign", "n_access", "n_hex", "n_live"))
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test. The last value is one character too short, however long its match.
+    texts = ['\U0001f600 Token = "9f3c07be51ad4e82"', "api_key:AKIAQ7ZP3MW9XK2RTB", "password = qZ7pW3mX9kR"]
+    corpus(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_spans(spark, str(tmp_path)).collect()
+
+    def listed(base, added):
+        return hashlib.sha256(base.encode()).hexdigest(), base + added
+
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 0, 1, *listed("assign:2:27,hex:11:27", ",live:11:27"), 1, 0),
+        (1, 1, 1, 0, *listed("assign:0:26,access:8:26", ",live:8:26"), 1, 0),
+        (2, 0, 0, 0, *listed("", ""), 0, 0),
+    ]
+
+
+def test_a_secret_is_located_with_and_without_what_surrounds_it(spark):
+    # These credentials are made up for the test.
+    key, password = made_up_key(1), made_up_key(2)
+    text = f"é secret: '{key}' db://jo:{password}@host"
+    [(_, secrets)] = scan_secrets(corpus(spark, [Doc(1, text)]), "doc_id", "source").collect()
+    assert [(text[secret.start : secret.end], text[secret.match_start : secret.match_end]) for secret in secrets] == [
+        (key, f"secret: '{key}"),
+        (password, f"://jo:{password}@"),
+    ]
+
+
 def test_a_candidate_of_a_wider_rule_is_listed_whatever_its_verdict(spark, tmp_path):
     # These tokens are made up for the test.
     holders = [("live", made_up_key(1), 1), ("shared", made_up_key(2), 2), ("example", made_up_key(3), 3)]
